@@ -48,7 +48,7 @@ def _quantise(c: Column, offset: float, span: float, bits: int) -> Column:
 def _spread(df: DataFrame, name: str) -> DataFrame:
     for shift, mask in _SPREAD_STEPS:
         c = F.col(name)
-        df = df.withColumn(name, (c | F.shiftleft(c, shift)) & F.lit(mask))
+        df = df.withColumn(name, c.bitwiseOR(F.shiftleft(c, shift)).bitwiseAND(F.lit(mask)))
     return df
 
 
@@ -70,13 +70,13 @@ def with_geohash(df: DataFrame, lon: str | Column, lat: str | Column, out: str =
         gy, _quantise(col_of(lat), 90.0, 180.0, lat_bits))
     df = _spread(_spread(df, gx), gy)
     if lon_bits == lat_bits:
-        interleaved = F.shiftleft(F.col(gx), 1) | F.col(gy)
+        interleaved = F.shiftleft(F.col(gx), 1).bitwiseOR(F.col(gy))
     else:
-        interleaved = F.col(gx) | F.shiftleft(F.col(gy), 1)
+        interleaved = F.col(gx).bitwiseOR(F.shiftleft(F.col(gy), 1))
     df = df.withColumn(gx, interleaved)
     digits = [
         F.substring(F.lit(GEOHASH_ALPHABET),
-                    (F.shiftright(F.col(gx), total - 5 * (i + 1)) & F.lit(31)).cast("int") + 1, 1)
+                    F.shiftright(F.col(gx), total - 5 * (i + 1)).bitwiseAND(F.lit(31)).cast("int") + 1, 1)
         for i in range(precision)
     ]
     cell = F.concat(*digits)

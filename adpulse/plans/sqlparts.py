@@ -52,3 +52,33 @@ def app_dictionary(keep_trailing: bool) -> str:
   FROM (SELECT regexp_split_to_array({line}, '\\s') AS f, row_number() OVER () AS row_no
         FROM app_dict_lines)
   WHERE len(f) >= 5 GROUP BY f[5])"""
+
+_SPREAD_MASKS = [(16, 281470681808895), (8, 71777214294589695), (4, 1085102592571150095),
+                 (2, 3689348814741910323), (1, 6148914691236517205)]
+GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
+
+
+def with_geohash(source: str, lon: str, lat: str, cond: str = "TRUE") -> str:
+    """Wrap ``source`` (a FROM item) so that it gains a 6-character ``geohash`` column
+    (NULL where ``cond`` fails), computed with integer bit interleaving."""
+    q = (f"(SELECT *, least(greatest(floor(({lon} + 180.0) / 360.0 * 32768), 0), 32767)::BIGINT AS gx,"
+         f" least(greatest(floor(({lat} + 90.0) / 180.0 * 32768), 0), 32767)::BIGINT AS gy"
+         f" FROM {source})")
+    for shift, mask in _SPREAD_MASKS:
+        q = (f"(SELECT * REPLACE (((gx | (gx << {shift})) & {mask}) AS gx,"
+             f" ((gy | (gy << {shift})) & {mask}) AS gy) FROM {q})")
+    chars = " || ".join(f"substr('{GEOHASH_ALPHABET}', (((gh >> {25 - 5 * i}) & 31) + 1)::INT, 1)"
+                        for i in range(6))
+    q = f"(SELECT *, ((gx << 1) | gy) AS gh FROM {q})"
+    return f"(SELECT * EXCLUDE (gx, gy, gh), CASE WHEN {cond} THEN {chars} END AS geohash FROM {q})"
+
+
+LOG_POINT = ("(SELECT *, coalesce(try_cast(lat AS DOUBLE), 0) AS point_lon,"
+             " coalesce(try_cast(long AS DOUBLE), 0) AS point_lat FROM ad_log)")
+IN_BOUNDS = "(point_lon BETWEEN 73 AND 136 AND point_lat BETWEEN 3 AND 53)"
+LOG_CELLS = with_geohash(f"(SELECT *, {IN_BOUNDS} AS in_bounds FROM {LOG_POINT})",
+                         "point_lon", "point_lat", "in_bounds")
+
+STOPWORDS = "(SELECT list(DISTINCT line) AS words FROM stopword_lines)"
+KEPT_WORDS = ("list_filter(coalesce(string_split(keywords, '|'), []),"
+              " lambda w: length(w) BETWEEN 3 AND 8 AND NOT list_contains(sw.words, w))")
