@@ -54,24 +54,31 @@ def read_day_table(spark, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def write_days(df: DataFrame, path: str, days: Sequence[str], day_col: str = "bdp_day",
-               sort_by: Sequence[str] = (), schema: T.StructType | None = None) -> None:
-    """Replace exactly the given days of a day-partitioned Parquet table.
-
-    Days present in ``df`` are rewritten through dynamic partition overwrite,
-    which leaves every other day's files untouched.  Days in ``days`` that
-    hold rows in the table but none in ``df`` are overwritten with an empty
-    result, so a day that became empty is cleared.  Rows of ``df`` outside
-    ``days`` are not written.
+def write_days(df: DataFrame, path: str, days: Sequence[str] | None = None,
+               day_col: str = "bdp_day", sort_by: Sequence[str] = (),
+               schema: T.StructType | None = None) -> None:
+    """Replace days of a day-partitioned Parquet table, leaving all other days' files alone.
+
+    Days present in ``df`` are rewritten through dynamic partition overwrite.
+    With ``days`` given, rows outside them are not written, and listed days
+    that hold rows in the table but none in ``df`` are cleared, so a day that
+    became empty does not keep stale rows.  Without ``days`` exactly the days
+    present in ``df`` are replaced.
+
+    Rows are rebalanced on the day so that each task writes few days, while
+    adaptive execution splits a large day over several tasks and files.
     """
     spark = df.sparkSession
-    wanted = list(days)
-    df = df.where(F.col(day_col).isin(wanted))
-    out = df.repartition(F.col(day_col))
+    if days is not None:
+        wanted = list(days)
+        df = df.where(F.col(day_col).isin(wanted))
+    out = df.hint("rebalance", day_col)
     if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+        out = out.sortWithinPartitions(day_col, *sort_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy").partitionBy(day_col).parquet(path))
+    if days is None:
+        return
     schema = schema or df.schema
     written = {r[0] for r in df.select(day_col).distinct().collect()}
     stored = read_day_table(spark, path, schema).where(F.col(day_col).isin(wanted))

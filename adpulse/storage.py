@@ -31,6 +31,19 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/adpulse/{purpose}/{uuid.uuid4().hex}"
 
 
+# Session setting naming the folder where jobs write their tables and exports.
+OUTPUT_DIR_CONF = "adpulse.output.dir"
+
+
+def output_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job``: under ``adpulse.output.dir`` when the
+    session sets it, else under the checkpoint root.  Never an existing path."""
+    base = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if base:
+        return f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+    return scratch_dir(spark, f"out/{job}")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the reliable checkpoint folder and return the re-read plan."""
     checkpoint_root(df.sparkSession)
