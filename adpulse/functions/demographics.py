@@ -13,11 +13,16 @@ from adpulse.functions.text import col_of
 AGE_BANDS = [(1, 17, "1"), (18, 25, "2"), (26, 35, "3"), (36, 45, "4"), (46, 100, "5")]
 
 
-def age(idcard: str | Column, as_of_year: int | None = None) -> Column:
-    """Year minus the birth year: digits 7-10 of the first run of 10 digits; NULL without one."""
-    year = as_of_year if as_of_year is not None else datetime.date.today().year
+def age(idcard: str | Column, as_of_year: int | Column | None = None) -> Column:
+    """Year minus the birth year: digits 7-10 of the first run of 10 digits; NULL without one.
+
+    ``as_of_year`` is a year or a year column; by default the current year.
+    """
+    if as_of_year is None:
+        as_of_year = datetime.date.today().year
+    year = as_of_year if isinstance(as_of_year, Column) else F.lit(as_of_year)
     run = F.regexp_extract(col_of(idcard), "[0-9]{10}", 0)
-    return (F.lit(year) - F.substring(run, 7, 4).try_cast("int")).cast("int")
+    return (year - F.substring(run, 7, 4).try_cast("int")).cast("int")
 
 
 def gender(idcard: str | Column) -> Column:
