@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.plans.reports import load_apps
+from adpulse.plans.sqlparts import app_dictionary
 from adpulse.sources import ingest
 from adpulse.sources.sinks import write_parquet
 from adpulse.sources.tables import read_table
@@ -55,3 +56,6 @@ FROM ad_log_text WHERE len(string_split(line, ',')) < 85"""
 def app_dictionary_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """One name per app id; trailing empty fields count and the last line wins."""
     return load_apps(spark, data_dir, keep_trailing=True)
+
+
+APP_DICTIONARY_SQL = f"SELECT appid, appname FROM {app_dictionary(True)}"

@@ -11,6 +11,10 @@ from adpulse.plans import sqlparts as q
 from adpulse.sources import sinks
 from adpulse.sources.lookups import app_dictionary
 from adpulse.sources.tables import read_ad_log, read_lines, table_path
+from adpulse.storage import cut_lineage, output_dir
+
+# Session setting with a JDBC URL; when set, relational exports replace a table there.
+JDBC_URL_CONF = "adpulse.jdbc.url"
 
 
 def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,14 +25,21 @@ def load_apps(spark: SparkSession, data_dir: str, keep_trailing: bool = True) ->
     return app_dictionary(read_lines(spark, table_path(data_dir, "app_dict_lines")), keep_trailing)
 
 
+def _jdbc_url(spark: SparkSession, url: str | None) -> str | None:
+    return url or spark.conf.get(JDBC_URL_CONF, None)
+
+
 def region_funnel_report(spark: SparkSession, data_dir: str, text_out: str | None = None) -> DataFrame:
-    """Nested funnel per province and city; optionally one text line per group.
+    """Nested funnel per province and city, written as one text line per group
+    (``(province,city)`` then the nine measures as doubles).
 
-    The plan is one pruned scan (11 columns), a partial aggregate and one shuffle.
+    The plan is one pruned scan (11 columns), a partial aggregate and one
+    shuffle; the small aggregate is checkpointed once, then both the text
+    export and the returned table read it.
     """
-    report = ops.region_funnel(load_log(spark, data_dir))
-    if text_out:
-        sinks.write_report_text(report, ops.REGION_KEYS, MEASURES, text_out)
+    report = cut_lineage(ops.region_funnel(load_log(spark, data_dir)))
+    sinks.write_report_text(report, ops.REGION_KEYS, MEASURES,
+                            text_out or f"{output_dir(spark, 'region_funnel')}/text")
     return report
 
 
@@ -37,10 +48,11 @@ FROM ad_log GROUP BY provincename, cityname"""
 
 
 def app_funnel_report(spark: SparkSession, data_dir: str, text_out: str | None = None) -> DataFrame:
-    """Nested funnel per app name, blank names filled from the (broadcast) dictionary."""
-    report = ops.app_funnel(load_log(spark, data_dir), load_apps(spark, data_dir))
-    if text_out:
-        sinks.write_report_text(report, ["appname"], MEASURES, text_out)
+    """Nested funnel per app name, blank names filled from the dictionary, which is
+    parsed once and broadcast to all tasks; written as one text line per app."""
+    report = cut_lineage(ops.app_funnel(load_log(spark, data_dir), load_apps(spark, data_dir)))
+    sinks.write_report_text(report, ["appname"], MEASURES,
+                            text_out or f"{output_dir(spark, 'app_funnel')}/text")
     return report
 
 
@@ -53,12 +65,14 @@ GROUP BY 1"""
 def region_distribution_report(spark: SparkSession, data_dir: str, jdbc_url: str | None = None,
                                jdbc_table: str = "region_distribution",
                                jdbc_properties: dict | None = None) -> DataFrame:
-    """Independent funnel with win rate and CTR per province and city, ordered,
-    optionally replacing a relational table."""
+    """Independent funnel with win rate and CTR per province and city, ordered;
+    replaces a relational table when a JDBC URL is given (or set in the session)."""
     report = ops.order_report(ops.distribution(load_log(spark, data_dir), ops.REGION_KEYS),
                               ops.REGION_KEYS)
-    if jdbc_url:
-        sinks.write_jdbc(report, jdbc_url, jdbc_table, jdbc_properties)
+    url = _jdbc_url(spark, jdbc_url)
+    if url:
+        report = cut_lineage(report)
+        sinks.write_jdbc(report, url, jdbc_table, jdbc_properties)
     return report
 
 
@@ -81,12 +95,14 @@ FROM (SELECT appid, {q.INDEPENDENT_MEASURES} FROM ad_log GROUP BY 1)"""
 def region_count_export(spark: SparkSession, data_dir: str, json_out: str | None = None,
                         jdbc_url: str | None = None, jdbc_table: str = "region_counts",
                         jdbc_properties: dict | None = None) -> DataFrame:
-    """Rows per province and city, exported as province/city JSON folders and a table."""
-    counts = ops.region_counts(load_log(spark, data_dir))
-    if json_out:
-        sinks.write_json(counts, json_out, partition_by=ops.REGION_KEYS)
-    if jdbc_url:
-        sinks.write_jdbc(counts, jdbc_url, jdbc_table, jdbc_properties)
+    """Rows per province and city, exported as JSON lines in province/city folders
+    (failing if the folder exists) and, with a JDBC URL, as a replaced table."""
+    counts = cut_lineage(ops.region_counts(load_log(spark, data_dir)))
+    sinks.write_json(counts, json_out or f"{output_dir(spark, 'region_counts')}/json",
+                     partition_by=ops.REGION_KEYS)
+    url = _jdbc_url(spark, jdbc_url)
+    if url:
+        sinks.write_jdbc(counts, url, jdbc_table, jdbc_properties)
     return counts
 
 

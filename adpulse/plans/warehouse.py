@@ -186,15 +186,22 @@ _BAND = ("CASE WHEN {a} BETWEEN 1 AND 17 THEN '1' WHEN {a} BETWEEN 18 AND 25 THE
          "WHEN {a} BETWEEN 26 AND 35 THEN '3' WHEN {a} BETWEEN 36 AND 45 THEN '4' "
          "WHEN {a} BETWEEN 46 AND 100 THEN '5' ELSE '' END")
 
-_DW_CUSTOMER_ROWS = f"""(SELECT release_session, release_status, device_num, device_type, sources, channels,
+def _dw_customer_rows(cond: str) -> str:
+    keys = ", ".join(f"{_ext(k)} AS {k}" for k in ["idcard", "area_code", "longitude", "latitude",
+                                                    "matter_id", "model_code", "model_version", "aid"])
+    return f"""(SELECT release_session, release_status, device_num, device_type, sources, channels,
   idcard, {_AGE.format(id='idcard')}::INT AS age, {_GENDER.format(id='idcard')}::INT AS gender,
   area_code, longitude, latitude, matter_id, model_code, model_version, aid, ct, bdp_day
-FROM (SELECT *, {', '.join(f'{_ext(k)} AS {k}' for k in ['idcard', 'area_code', 'longitude',
-      'latitude', 'matter_id', 'model_code', 'model_version', 'aid'])}
-      FROM ods_release_session WHERE release_status = '01' AND {_range()}))"""
+FROM (SELECT *, {keys} FROM ods_release_session WHERE release_status = '01' AND {cond}))"""
+
+
+_DW_CUSTOMER_ROWS = _dw_customer_rows(_range())
 
 DW_CUSTOMER_SQL = f"SELECT * FROM {_DW_CUSTOMER_ROWS}"
 
+# Every target-customer row, whatever its day, as a streaming load appends them.
+DW_CUSTOMER_ALL_DAYS_SQL = f"SELECT * FROM {_dw_customer_rows('TRUE')}"
+
 DW_EXPOSURE_SQL = f"""SELECT release_session, release_status, device_num, device_type, sources, channels,
   ct, bdp_day FROM ods_release_session WHERE release_status = '03' AND {_range()}"""
 

@@ -54,6 +54,18 @@ def read_day_table(spark, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+# Folder name under which a partitioned table keeps rows whose partition value is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def day_in(day_col: str, days: Sequence[str | None]) -> Column:
+    named = [d for d in days if d is not None]
+    cond = F.col(day_col).isin(named) if named else F.lit(False)
+    if any(d is None for d in days):
+        cond = cond | F.col(day_col).isNull()
+    return F.coalesce(cond, F.lit(False))
+
+
 def write_days(df: DataFrame, path: str, days: Sequence[str] | None = None,
                day_col: str = "bdp_day", sort_by: Sequence[str] = (),
                schema: T.StructType | None = None) -> None:
@@ -71,7 +83,7 @@ def write_days(df: DataFrame, path: str, days: Sequence[str] | None = None,
     spark = df.sparkSession
     if days is not None:
         wanted = list(days)
-        df = df.where(F.col(day_col).isin(wanted))
+        df = df.where(day_in(day_col, wanted))
     out = df.hint("rebalance", day_col)
     if sort_by:
         out = out.sortWithinPartitions(day_col, *sort_by)
@@ -81,9 +93,10 @@ def write_days(df: DataFrame, path: str, days: Sequence[str] | None = None,
         return
     schema = schema or df.schema
     written = {r[0] for r in df.select(day_col).distinct().collect()}
-    stored = read_day_table(spark, path, schema).where(F.col(day_col).isin(wanted))
+    stored = read_day_table(spark, path, schema).where(day_in(day_col, wanted))
     present = {r[0] for r in stored.select(day_col).distinct().collect()}
     data_cols = [f.name for f in schema.fields if f.name != day_col]
     empty = spark.createDataFrame([], T.StructType([schema[c] for c in data_cols]))
-    for day in sorted(present - written):
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{day_col}={day}")
+    for day in sorted(present - written, key=lambda d: (d is None, d or "")):
+        folder = NULL_PARTITION if day is None else day
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{day_col}={folder}")

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from adpulse.plans import geo, tagging
@@ -17,7 +19,6 @@ CASES = [
     (geo.unresolved_geo_cells, geo.UNRESOLVED_CELLS_SQL),
     (geo.cache_coverage_by_city, geo.CACHE_COVERAGE_SQL),
     (geo.business_area_funnel, geo.BUSINESS_AREA_FUNNEL_SQL),
-    (geo.area_cache_refresh, geo.AREA_CACHE_REFRESH_SQL),
     (geo.response_business_areas, geo.RESPONSE_AREAS_SQL),
 ]
 ORDERED = [
@@ -38,3 +39,20 @@ def test_matches_reference_sql(spark, data_dir, scale, job, sql):
 def test_ordered_counts_match_reference_sql(spark, data_dir, scale, job, sql):
     path = data_dir(scale)
     assert_same_rows(job(spark, path), sql, path, ordered=True)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_cache_refresh_appends_only_new_cells(spark, data_dir, scale, tmp_out):
+    path = data_dir(scale)
+    cache_path = os.path.join(tmp_out, "area_cache")
+    tagging.load_cache(spark, path).write.parquet(cache_path)
+    known_files = set(os.listdir(cache_path))
+    responses = geo.load_responses(spark, path)
+    once = geo.refresh_cache_table(spark, cache_path, responses)
+    assert_same_rows(once, geo.AREA_CACHE_REFRESH_SQL, path)
+    assert known_files <= set(os.listdir(cache_path))
+    n_files = len(os.listdir(cache_path))
+    twice = geo.refresh_cache_table(spark, cache_path, responses)
+    assert twice.count() == once.count()
+    assert twice.groupBy("geohash").count().where("count > 1").count() == 0
+    assert len(os.listdir(cache_path)) == n_files
