@@ -60,12 +60,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     # Edges point from larger to smaller ids.  In a star forest every source
-    # has exactly one edge and no destination is itself a source.
-    fan_out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    if not fan_out.isEmpty():
-        return False
-    return edges.join(edges.select(F.col("src").alias("dst")).distinct(), "dst",
-                      "left_semi").isEmpty()
+    # has exactly one edge and no destination is itself a source.  Both tests
+    # run as one grouped count per vertex, in a single job.
+    ends = edges.select(F.col("src").alias("v"), F.lit(1).alias("out"), F.lit(0).alias("inn")).unionByName(
+        edges.select(F.col("dst").alias("v"), F.lit(0).alias("out"), F.lit(1).alias("inn")))
+    per_vertex = ends.groupBy("v").agg(F.sum("out").alias("out"), F.max("inn").alias("inn"))
+    bad = per_vertex.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inn") > 0)))
+    return bad.isEmpty()
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame,

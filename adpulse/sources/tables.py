@@ -42,8 +42,3 @@ def read_lines(spark: SparkSession, path: str, line_col: str = "line") -> DataFr
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("row"))
     return df.select(F.col("value").alias("line"), pos.alias("pos"))
-
-
-def read_catalog_table(spark: SparkSession, name: str, exprs: list[str]) -> DataFrame:
-    """Scan a catalog table through a list of SQL expressions."""
-    return spark.table(name).selectExpr(*exprs)
