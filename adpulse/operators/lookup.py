@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables at or below this many rows are shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Lookup tables at or below this many rows (tens of MB of id-name pairs) are
+# shipped whole to every task.
+BROADCAST_ROW_LIMIT = 500_000
 # Word lists at or below this size are compiled into the plan as a literal set.
 LITERAL_SET_LIMIT = 50_000
 
