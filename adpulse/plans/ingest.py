@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.plans.reports import load_apps
 from adpulse.plans.sqlparts import app_dictionary
+from adpulse.schemas import AD_LOG_FIELDS
 from adpulse.sources import ingest
 from adpulse.sources.sinks import write_parquet
 from adpulse.sources.tables import read_table
@@ -36,11 +37,28 @@ def ingest_log(spark: SparkSession, data_dir: str, out: str | None = None) -> st
 
 
 def ingest_ad_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The typed 85-column log, written and read back."""
+    """The typed 85-column log, written (with its quarantine beside it) and read back."""
     out = ingest_log(spark, data_dir, out)
     return spark.read.parquet(f"{out}/{TYPED_LOG}")
 
 
+def _typed_field(i: int, kind: str) -> str:
+    f = f"f[{i + 1}]"
+    if kind == "string":
+        return f
+    if kind == "int":
+        return f"coalesce(CASE WHEN regexp_matches({f}, '^[+-]?[0-9]+$') THEN TRY_CAST({f} AS INTEGER) END, 0)"
+    t = f"regexp_replace({f}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    syntax = r"^[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?)$"
+    return (f"coalesce(CASE WHEN regexp_matches({t}, '{syntax}') "
+            f"THEN TRY_CAST(regexp_replace({t}, '[fFdD]$', '') AS DOUBLE) END, 0.0)")
+
+
+INGEST_AD_LOG_SQL = "SELECT " + ",\n  ".join(
+    f"{_typed_field(i, kind)} AS \"{name}\"" for i, (name, kind) in enumerate(AD_LOG_FIELDS)) + """
+FROM (SELECT string_split(line, ',') AS f FROM ad_log_text) WHERE len(f) >= 85"""
+
+
 def rejected_log_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Lines with fewer than 85 fields as ``(line, field_count)``, written to the
     quarantine folder beside the typed log and read back from there."""

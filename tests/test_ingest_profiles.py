@@ -9,6 +9,7 @@ from adpulse.plans.sqlparts import app_dictionary
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (ingest.ingest_ad_log, ingest.INGEST_AD_LOG_SQL),
     (ingest.rejected_log_lines, ingest.REJECTED_LINES_SQL),
     (ingest.app_dictionary_load, f"SELECT appid, appname FROM {app_dictionary(True)}"),
     (profiles.profile_text_export, profiles.PROFILE_TEXT_SQL),
