@@ -62,6 +62,17 @@ def conditions(rules: str = NESTED) -> tuple[dict[str, Column], Column]:
     raise ValueError(f"unknown funnel rules: {rules!r}")
 
 
+def funnel_flags(rules: str = NESTED) -> list[Column]:
+    """Per-row measures: the seven 0/1 stage indicators, then spend and cost
+    (price / 1000 on a paid row, else 0)."""
+    stages, paid = conditions(rules)
+    flags = [F.when(stages[m], F.lit(1)).otherwise(F.lit(0)).alias(m) for m in COUNT_MEASURES]
+    for name, price in (("spend", "winprice"), ("cost", "adpayment")):
+        flags.append(F.when(paid, F.coalesce(F.col(price), F.lit(0.0)) / F.lit(PRICE_SCALE))
+                     .otherwise(F.lit(0.0)).alias(name))
+    return flags
+
+
 def measure_aggregates(rules: str = NESTED) -> list[Column]:
     """Aggregate expressions for the nine measures (7 bigint counts, spend and cost)."""
     stages, paid = conditions(rules)

@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.funnel import FUNNEL_COLUMNS
-from adpulse.functions.geo import DEFAULT_BOUNDS, with_geohash, with_log_cell
+from adpulse.functions.geo import DEFAULT_BOUNDS, in_bounds, with_geohash, with_log_cell
+from adpulse.functions.text import decimal_or_zero
 from adpulse.functions.json import parse_response
 from adpulse.operators.reports import REGION_KEYS, funnel_by
 from adpulse.operators.tags import attach_business_areas
 
 
+def filter_geo_bounds(log: DataFrame, lon_col: str = "lat", lat_col: str = "long",
+                      bounds=DEFAULT_BOUNDS) -> DataFrame:
+    """Rows whose point (unparseable coordinates read as 0) lies inside ``bounds``."""
+    return log.where(in_bounds(decimal_or_zero(lon_col), decimal_or_zero(lat_col), bounds))
+
+
 def in_bounds_cells(log: DataFrame, lon_col: str = "lat", lat_col: str = "long",
                     bounds=DEFAULT_BOUNDS) -> DataFrame:
     """``(geohash, point_lon, point_lat)`` for every in-bounds log row."""

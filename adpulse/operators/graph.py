@@ -114,6 +114,20 @@ def size_histogram(components: DataFrame) -> DataFrame:
     return sizes.groupBy("size").agg(F.count(F.lit(1)).alias("components"))
 
 
+def identity_payloads(tagged: DataFrame) -> DataFrame:
+    """``(id, tags)`` with one record per row and id: the row's first id carries all
+    the row's ids at weight 0 and its tags at weight 1; the other ids carry an
+    empty list, so each tag counts once per row."""
+    rows = tagged.where(F.size("ids") > 0)
+    entry_type = "array<struct<tag:string,weight:bigint>>"
+    weighted = F.concat(
+        F.transform("ids", lambda i: F.struct(i, F.lit(0).cast("long"))).cast(entry_type),
+        F.transform("tags", lambda t: F.struct(t, F.lit(1).cast("long"))).cast(entry_type))
+    empty = F.array().cast(entry_type)
+    return rows.select(F.posexplode("ids").alias("pos", "id"), weighted.alias("__w")).select(
+        "id", F.when(F.col("pos") == 0, F.col("__w")).otherwise(empty).alias("tags"))
+
+
 def event_payloads(tagged: DataFrame) -> DataFrame:
     """One record per row and id: the first id carries the row's ids (weight 0) and
     its tags (weight 1); the other ids carry nothing, so tags count once."""

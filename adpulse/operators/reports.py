@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions import tags as tagf
 from adpulse.functions.funnel import (FUNNEL_COLUMNS, INDEPENDENT, MEASURES, NESTED,
-                                      conditions, measure_aggregates, ratio_columns)
+                                      conditions, funnel_flags, measure_aggregates, ratio_columns)
 from adpulse.functions.text import not_blank, valid_day, valid_hour
 from adpulse.functions.ids import primary_user_id
 from adpulse.operators.lookup import broadcast_if_small
@@ -20,6 +20,11 @@ REGION_KEYS = ["provincename", "cityname"]
 UNKNOWN_APP_NAME = "unknow"
 
 
+def with_funnel_flags(log: DataFrame, rules: str = NESTED) -> DataFrame:
+    """Add the per-row request, engagement and auction measures as columns."""
+    return log.select("*", *funnel_flags(rules))
+
+
 def funnel_by(log: DataFrame, keys: Sequence[str], rules: str = NESTED) -> DataFrame:
     """Sum the nine funnel measures per group (partial aggregation before the shuffle)."""
     return log.select(*keys, *FUNNEL_COLUMNS).groupBy(*keys).agg(*measure_aggregates(rules))

@@ -42,3 +42,14 @@ def read_lines(spark: SparkSession, path: str, line_col: str = "line") -> DataFr
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("row"))
     return df.select(F.col("value").alias("line"), pos.alias("pos"))
+
+
+def read_geocode_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Geocoder answers stored as JSON text, one answer per line, as ``(body, status,
+    areas, pois)``: parsed in stages so that malformed lines and non-object list
+    items are skipped rather than failing the job."""
+    from adpulse.functions.json import parse_response
+    lines = spark.read.text(path).select(F.col("value").alias("body"))
+    r = lines.select("body", parse_response("body").alias("r"))
+    return r.select("body", F.col("r.ok_status").alias("ok_status"), F.col("r.areas").alias("areas"),
+                    F.col("r.pois").alias("pois"))

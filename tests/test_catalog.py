@@ -54,3 +54,39 @@ def test_report_columns_are_pruned(spark, data_dir, keys):
     schema = schema[:schema.index(">")]
     assert len(schema.split(",")) == 11
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_geocode_reader_skips_bad_lines(spark, tmp_out):
+    import os
+    from adpulse.sources.tables import read_geocode_responses
+    path = os.path.join(tmp_out, "answers.jsonl")
+    # Made-up geocoder answers: a good one, a failed one, a truncated one, one with a bad list item.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"A"},7]},'
+                '"pois":[{"type":"x;y","businessarea":"A"},"z"]}}\n')
+        f.write('{"status":"0","regeocode":{}}\n')
+        f.write('{"status":"1","regeocode":{"pois":[\n')
+        f.write('{"status":"1","regeocode":{"addressComponent":{"businessAreas":[[]]},"pois":[]}}\n')
+    got = [(r["ok_status"], list(r["areas"]), len(r["pois"] or [])) for r in
+           read_geocode_responses(spark, path).collect()]
+    assert got == [(True, ["A"], 1), (False, [], 0), (False, [], 0), (True, [], 0)]
+
+
+def test_row_flags_sum_to_report(spark, data_dir):
+    from adpulse.functions.funnel import MEASURES
+    from adpulse.operators.geo import filter_geo_bounds
+    from adpulse.operators.reports import region_funnel, with_funnel_flags
+    from adpulse.plans.reports import load_log
+    log = load_log(spark, data_dir("odd"))
+    summed = with_funnel_flags(log).groupBy("provincename", "cityname").agg(
+        *[F.sum(m).alias(m) for m in MEASURES])
+    report = region_funnel(log)
+    key = ["provincename", "cityname"]
+    a = {tuple(r[:2]): tuple(r[2:]) for r in summed.select(*key, *MEASURES).collect()}
+    b = {tuple(r[:2]): tuple(r[2:]) for r in report.select(*key, *MEASURES).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k][:7] == b[k][:7]
+        assert all(abs(x - y) < 1e-6 for x, y in zip(a[k][7:], b[k][7:]))
+    inside = filter_geo_bounds(log)
+    assert 0 < inside.count() < log.count()

@@ -109,3 +109,12 @@ def test_identity_profiles_conserve_tag_weight(spark, data_dir, scale):
     assert prof.where("kind = 'tag'").select(F.sum("weight")).first()[0] == n_tags
     n_ids = identity.identity_components(spark, path).count()
     assert prof.where("kind = 'id'").count() == n_ids
+
+
+def test_payloads_count_each_tag_once(spark):
+    # Made-up tagged rows: ids in priority order and tags.
+    rows = [(["IMa", "MCb"], ["LC01", "Kxyz"]), (["MCb"], ["LC01"]), ([], ["LC02"])]
+    tagged = spark.createDataFrame(rows, "ids array<string>, tags array<string>")
+    got = [(r["id"], [tuple(t) for t in r["tags"]]) for r in graph.identity_payloads(tagged).collect()]
+    assert got == [("IMa", [("IMa", 0), ("MCb", 0), ("LC01", 1), ("Kxyz", 1)]), ("MCb", []),
+                   ("MCb", [("MCb", 0), ("LC01", 1)])]
