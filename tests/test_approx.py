@@ -6,7 +6,7 @@ import pytest
 from adpulse.operators.approx import frequent_items
 from adpulse.plans import approx
 from adpulse.plans.reports import PRIMARY_ID_SQL
-from adpulse.plans.sqlparts import KEPT_WORDS, STOPWORDS, not_blank
+from adpulse.plans.sqlparts import KEPT_WORDS, STOPWORDS
 from tests.oracle import duckdb_rows
 
 SCALES = ["sf0.01", "odd"]
