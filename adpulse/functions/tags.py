@@ -104,8 +104,3 @@ def kept_keywords(stopwords: Sequence[str], keywords_col: str = "keywords") -> C
 
 def keyword_tags(stopwords: Sequence[str], keywords_col: str = "keywords") -> Column:
     return F.transform(kept_keywords(stopwords, keywords_col), lambda w: F.concat(F.lit("K"), w))
-
-
-def as_weighted(tags: Column) -> Column:
-    """``array<string>`` of tags to ``array<struct<tag, weight>>`` with weight 1 each."""
-    return F.transform(tags, lambda t: F.struct(t.alias("tag"), F.lit(1).cast("long").alias("weight")))

@@ -9,7 +9,6 @@ from adpulse.functions import tags as tagf
 from adpulse.functions.ids import all_user_ids as all_ids_col
 from adpulse.functions.ids import primary_user_id
 from adpulse.operators import tags as ops
-from adpulse.operators.lookup import small_word_list
 from adpulse.plans import sqlparts as q
 from adpulse.plans.reports import PRIMARY_ID_SQL, _ID_PAIRS, load_apps, load_log
 from adpulse.sources.lookups import stopwords as parse_stopwords
@@ -134,7 +133,3 @@ KEYWORD_COUNTS_SQL = f"""WITH k AS (SELECT row_number() OVER () AS rid, {q.KEPT_
 e AS (SELECT rid, unnest(kw) AS w FROM k)
 SELECT w AS keyword, count(*)::BIGINT AS occurrences, count(DISTINCT rid)::BIGINT AS rows
 FROM e GROUP BY 1"""
-
-
-def stopword_set(spark: SparkSession, data_dir: str) -> list[str] | None:
-    return small_word_list(load_stopwords(spark, data_dir))

@@ -56,3 +56,11 @@ def test_cache_refresh_appends_only_new_cells(spark, data_dir, scale, tmp_out):
     assert twice.count() == once.count()
     assert twice.groupBy("geohash").count().where("count > 1").count() == 0
     assert len(os.listdir(cache_path)) == n_files
+
+
+@pytest.mark.parametrize("scale", ["odd"])
+def test_refreshed_cache_view(spark, data_dir, scale):
+    from adpulse.operators.geo import refresh_area_cache
+    path = data_dir(scale)
+    got = refresh_area_cache(tagging.load_cache(spark, path), geo.load_responses(spark, path))
+    assert_same_rows(got, geo.AREA_CACHE_REFRESH_SQL, path)
