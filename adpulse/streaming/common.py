@@ -40,6 +40,16 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def run_stream(writer, checkpoint: str, every: str | None, result: Callable[[], DataFrame]):
+    """Catch up and return ``result()``; or, with ``every`` (such as ``"1 minute"``),
+    start the query on that processing-time trigger and return the running
+    ``StreamingQuery``.  Either way a later run resumes from ``checkpoint``."""
+    if every:
+        return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+    run_until_caught_up(writer, checkpoint)
+    return result()
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace the change-log partition of ``batch_id`` with ``df``."""
     (df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("overwrite")

@@ -2,6 +2,10 @@
 folder holding the checkpoint, state and output tables; calling it again with
 the same folders resumes after the last committed batch.
 
+Called as is, a job processes every file that has arrived and returns the
+result; with ``every="1 minute"`` (any processing-time interval) it starts the
+query on that trigger instead and returns the running ``StreamingQuery``.
+
 Aggregates keep their running totals in Spark's state store (no watermark, so
 a row arriving days late still updates its day) and emit changed groups per
 batch into a change log.  Table loads append through the exactly-once file
@@ -31,42 +35,46 @@ from adpulse.schemas import (AD_LOG_SCHEMA, AREA_CACHE_SCHEMA, GEO_RESPONSE_SCHE
 from adpulse.sources.sinks import day_in, read_day_table
 from adpulse.storage import cut_lineage
 from adpulse.streaming.common import (BATCH_COL, change_log_writer, latest, read_log,
-                                      read_stream, run_until_caught_up, write_batch)
+                                      read_stream, run_stream, write_batch)
 
 CHECKPOINT = "checkpoint"
 CHANGES = "changes"
 
 
-def _aggregate_stream(spark: SparkSession, stream: DataFrame, keys: list[str], job_dir: str) -> DataFrame:
+def _aggregate_stream(spark: SparkSession, stream: DataFrame, keys: list[str], job_dir: str,
+                      every: str | None = None) -> DataFrame:
     """Run a streaming aggregate into the change log and return the current totals."""
     path = f"{job_dir}/{CHANGES}"
     writer = stream.writeStream.outputMode("update").foreachBatch(change_log_writer(path))
-    run_until_caught_up(writer, f"{job_dir}/{CHECKPOINT}")
-    return latest(spark, path, stream.schema, keys)
+    return run_stream(writer, f"{job_dir}/{CHECKPOINT}", every,
+                      lambda: latest(spark, path, stream.schema, keys))
 
 
 def stream_region_funnel(spark: SparkSession, input_dir: str, job_dir: str,
-                         files_per_batch: int | None = 1) -> DataFrame:
+                         files_per_batch: int | None = 1,
+        every: str | None = None) -> DataFrame:
     """Running nested funnel totals per province and city."""
     rows = read_stream(spark, input_dir, AD_LOG_SCHEMA, files_per_batch)
-    return _aggregate_stream(spark, funnel_by(rows, REGION_KEYS), REGION_KEYS, job_dir)
+    return _aggregate_stream(spark, funnel_by(rows, REGION_KEYS), REGION_KEYS, job_dir, every)
 
 
 def stream_daily_app_funnel(spark: SparkSession, input_dir: str, job_dir: str,
-                            files_per_batch: int | None = 1) -> DataFrame:
+                            files_per_batch: int | None = 1,
+        every: str | None = None) -> DataFrame:
     """Nested funnel totals per event day and app; late rows update their day."""
     rows = read_stream(spark, input_dir, AD_LOG_SCHEMA, files_per_batch)
     daily = funnel_by(with_event_day(rows.select("requestdate", "appid", *FUNNEL_COLUMNS)),
                       ["day", "appid"])
-    return _aggregate_stream(spark, daily, ["day", "appid"], job_dir)
+    return _aggregate_stream(spark, daily, ["day", "appid"], job_dir, every)
 
 
 def stream_poi_type_counts(spark: SparkSession, input_dir: str, job_dir: str,
-                           files_per_batch: int | None = 1) -> DataFrame:
+                           files_per_batch: int | None = 1,
+        every: str | None = None) -> DataFrame:
     """Running counts of point-of-interest type tags."""
     responses = read_stream(spark, input_dir, GEO_RESPONSE_SCHEMA, files_per_batch)
     counts = poi.poi_type_counts(responses, ordered=False)
-    return _aggregate_stream(spark, counts, ["tag"], job_dir)
+    return _aggregate_stream(spark, counts, ["tag"], job_dir, every)
 
 
 DW_CUSTOMER_TABLE = "dw_release_customer"
@@ -74,6 +82,7 @@ DW_CUSTOMER_TABLE = "dw_release_customer"
 
 def stream_dw_customer_load(spark: SparkSession, input_dir: str, job_dir: str,
                             files_per_batch: int | None = 1,
+        every: str | None = None,
                             as_of_year: int | None = None) -> DataFrame:
     """Append target-customer rows, unpacked, to a ``bdp_day``-partitioned table."""
     ods = read_stream(spark, input_dir, ODS_SESSION_SCHEMA, files_per_batch)
@@ -82,9 +91,9 @@ def stream_dw_customer_load(spark: SparkSession, input_dir: str, job_dir: str,
     table = f"{job_dir}/{DW_CUSTOMER_TABLE}"
     writer = rows.writeStream.format("parquet").outputMode("append").partitionBy("bdp_day").option(
         "path", table)
-    run_until_caught_up(writer, f"{job_dir}/{CHECKPOINT}")
     schema = T.StructType([rows.schema[c] for c in wh_ops.DW_CUSTOMER_COLUMNS])
-    return read_day_table(spark, table, schema).select(*wh_ops.DW_CUSTOMER_COLUMNS)
+    return run_stream(writer, f"{job_dir}/{CHECKPOINT}", every, lambda: read_day_table(
+        spark, table, schema).select(*wh_ops.DW_CUSTOMER_COLUMNS))
 
 
 CACHE_COLUMNS = ["geohash", "areas"]
@@ -100,7 +109,8 @@ def read_stream_cache(spark: SparkSession, cache_dir: str, before: int | None =
 
 
 def stream_area_cache_refresh(spark: SparkSession, input_dir: str, cache_dir: str, job_dir: str,
-                              files_per_batch: int | None = 1) -> DataFrame:
+                              files_per_batch: int | None = 1,
+        every: str | None = None) -> DataFrame:
     """Grow the cache with cells resolved by arriving answers; known cells never change.
 
     Batch ``n`` compares its answers with the cells of batches before ``n``
@@ -113,8 +123,8 @@ def stream_area_cache_refresh(spark: SparkSession, input_dir: str, cache_dir: st
         new = cut_lineage(geo_ops.new_cache_cells(known, batch))
         write_batch(new, cache_dir, batch_id)
 
-    run_until_caught_up(responses.writeStream.foreachBatch(merge), f"{job_dir}/{CHECKPOINT}")
-    return read_stream_cache(spark, cache_dir)
+    return run_stream(responses.writeStream.foreachBatch(merge), f"{job_dir}/{CHECKPOINT}", every,
+                      lambda: read_stream_cache(spark, cache_dir))
 
 
 LABELS = "labels"
@@ -167,6 +177,7 @@ def merge_components(labels: DataFrame, edges: DataFrame,
 
 def stream_identity_components(spark: SparkSession, input_dir: str, job_dir: str,
                                files_per_batch: int | None = 1,
+        every: str | None = None,
                                max_rounds: int = graph.DEFAULT_MAX_ROUNDS) -> DataFrame:
     """Keep ``(id, component)`` current as rows arrive, merging people a row links.
 
@@ -182,10 +193,13 @@ def stream_identity_components(spark: SparkSession, input_dir: str, job_dir: str
         labels = _previous_labels(spark, path, batch_id)
         write_batch(cut_lineage(merge_components(labels, edges, max_rounds)), path, batch_id)
 
-    run_until_caught_up(rows.writeStream.foreachBatch(merge), f"{job_dir}/{CHECKPOINT}")
-    last = read_log(spark, path, _LABEL_SCHEMA).agg(F.max(BATCH_COL)).first()[0]
-    return read_log(spark, path, _LABEL_SCHEMA).where(F.col(BATCH_COL) == F.lit(last)).select(
-        "id", "component")
+    def current() -> DataFrame:
+        last = read_log(spark, path, _LABEL_SCHEMA).agg(F.max(BATCH_COL)).first()[0]
+        return read_log(spark, path, _LABEL_SCHEMA).where(F.col(BATCH_COL) == F.lit(last)).select(
+            "id", "component")
+
+    return run_stream(rows.writeStream.foreachBatch(merge), f"{job_dir}/{CHECKPOINT}", every,
+                      current)
 
 
 STORE = "profile_store"
@@ -193,7 +207,8 @@ STORE = "profile_store"
 
 def stream_user_profiles(spark: SparkSession, input_dir: str, apps: DataFrame,
                          stopwords: DataFrame, cache: DataFrame, job_dir: str,
-                         files_per_batch: int | None = 1) -> DataFrame:
+                         files_per_batch: int | None = 1,
+        every: str | None = None) -> DataFrame:
     """Keep the profile store's days current as tagged rows arrive.
 
     Tag weights per (user, day, tag) are running totals in the state store;
@@ -224,5 +239,5 @@ def stream_user_profiles(spark: SparkSession, input_dir: str, apps: DataFrame,
         write_profiles(merged, store, days=days)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(merge)
-    run_until_caught_up(writer, f"{job_dir}/{CHECKPOINT}")
-    return read_day_table(spark, store, PROFILE_SCHEMA).select("user_id", "day", "tags")
+    return run_stream(writer, f"{job_dir}/{CHECKPOINT}", every, lambda: read_day_table(
+        spark, store, PROFILE_SCHEMA).select("user_id", "day", "tags"))

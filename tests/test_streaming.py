@@ -117,3 +117,17 @@ def test_profile_stream_equals_batch_profiles(spark, data_dir, scale, tmp_out):
                                          profiles.load_cache(spark, path), job)
     batch = profiles.daily_user_profiles(spark, path, os.path.join(tmp_out, "store"))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_continuous_run_then_catch_up(spark, data_dir, tmp_out):
+    path = data_dir("odd")
+    src, job = os.path.join(tmp_out, "in"), os.path.join(tmp_out, "job")
+    feed(load_log(spark, path), src, 4, 0, 2)
+    query = jobs.stream_region_funnel(spark, src, job, every="1 second")
+    try:
+        feed(load_log(spark, path), src, 4, 2, 4)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    done = jobs.stream_region_funnel(spark, src, job)
+    assert_same_rows(done, reports.REGION_FUNNEL_SQL, path)
