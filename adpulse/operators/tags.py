@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adpulse.functions import tags as tagf
 from adpulse.functions.geo import DEFAULT_BOUNDS, with_log_cell
 from adpulse.operators.lookup import broadcast_if_small, small_word_list
+from adpulse.storage import cut_lineage
 
 Tagger = Callable[[DataFrame], Column]
 
@@ -44,7 +45,9 @@ def remove_stopwords(df: DataFrame, words_col: str, stopwords: DataFrame, out: s
 
     A stop list of bounded size is compiled into the plan as a hash set.  A
     larger one is anti-joined against the exploded words, which are then
-    regrouped per row in their original order.
+    regrouped per row in their original order; the rows are numbered and
+    checkpointed once, so both sides of the regrouping join see the same ids
+    even when tasks are recomputed.
     """
     keep = keep or _always
     words = small_word_list(stopwords)
@@ -52,7 +55,7 @@ def remove_stopwords(df: DataFrame, words_col: str, stopwords: DataFrame, out: s
         def passes(w: Column) -> Column:
             return keep(w) & ~w.isin(words) if words else keep(w)
         return df.withColumn(out, F.filter(F.col(words_col), passes))
-    rid = df.withColumn("__rid", F.monotonically_increasing_id())
+    rid = cut_lineage(df.withColumn("__rid", F.monotonically_increasing_id()))
     exploded = rid.select("__rid", F.posexplode(words_col).alias("__pos", "__w")).where(
         F.col("__w").isNotNull() & keep(F.col("__w")))
     kept = exploded.join(stopwords.select(F.col("word").alias("__w")).distinct(), "__w", "left_anti")

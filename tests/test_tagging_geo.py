@@ -64,3 +64,14 @@ def test_refreshed_cache_view(spark, data_dir, scale):
     path = data_dir(scale)
     got = refresh_area_cache(tagging.load_cache(spark, path), geo.load_responses(spark, path))
     assert_same_rows(got, geo.AREA_CACHE_REFRESH_SQL, path)
+
+
+def test_large_stop_list_path_matches_small(spark, data_dir, monkeypatch):
+    from adpulse.operators import lookup, tags
+    path = data_dir("odd")
+    log = tagging.load_log(spark, path).select("sessionid", "keywords")
+    stop = tagging.load_stopwords(spark, path)
+    small = tags.with_kept_keywords(log, stop).select("sessionid", "kept_words")
+    monkeypatch.setattr(tags, "small_word_list", lambda w: lookup.small_word_list(w, limit=0))
+    large = tags.with_kept_keywords(log, stop).select("sessionid", "kept_words")
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
