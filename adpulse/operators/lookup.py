@@ -13,10 +13,11 @@ LITERAL_SET_LIMIT = 50_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows; otherwise leave the
-    join strategy to the optimizer (sort-merge, with adaptive skew handling)."""
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows (counted, not
+    estimated from file sizes); otherwise ask for a sort-merge join, which
+    adaptive execution splits where a key is skewed."""
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if n <= max_rows else df.hint("merge")
 
 
 def small_word_list(words: DataFrame, col: str = "word",

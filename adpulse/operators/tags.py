@@ -19,12 +19,13 @@ def attach_business_areas(log: DataFrame, cache: DataFrame, lon_col: str = "lat"
                           lat_col: str = "long", bounds=DEFAULT_BOUNDS) -> DataFrame:
     """Add ``geohash`` (NULL out of bounds) and ``areas`` (the cell's cached names, else empty).
 
-    The cache is unique on ``geohash``, so the row count is unchanged.  The
-    join strategy is left to the optimizer: small caches are broadcast, large
-    ones sort-merge joined with adaptive skew splitting of hot cells.
+    The cache is unique on ``geohash``, so the row count is unchanged.  A
+    cache of counted, bounded size is broadcast; a larger one is sort-merge
+    joined, with adaptive skew splitting of hot cells.
     """
     cells = with_log_cell(log, lon_col, lat_col, bounds)
-    joined = cells.join(cache.select("geohash", F.col("areas").alias("__areas")), "geohash", "left")
+    known = broadcast_if_small(cache.select("geohash", F.col("areas").alias("__areas")))
+    joined = cells.join(known, "geohash", "left")
     return joined.withColumn("areas", F.coalesce(F.col("__areas"), tagf.empty_tags())).drop(
         "__areas", "point_lon", "point_lat")
 

@@ -90,3 +90,18 @@ def test_row_flags_sum_to_report(spark, data_dir):
         assert all(abs(x - y) < 1e-6 for x, y in zip(a[k][7:], b[k][7:]))
     inside = filter_geo_bounds(log)
     assert 0 < inside.count() < log.count()
+
+
+def test_lookup_broadcast_only_within_counted_bound(spark, data_dir):
+    from adpulse.operators.lookup import broadcast_if_small
+    from adpulse.plans.reports import load_apps, load_log
+    path = data_dir("odd")
+    log, apps = load_log(spark, path).select("appid"), load_apps(spark, path)
+
+    def plan(max_rows):
+        joined = log.join(broadcast_if_small(apps, max_rows), "appid", "left")
+        return joined._jdf.queryExecution().executedPlan().toString()
+
+    assert "BroadcastHashJoin" in plan(10_000_000)
+    small_limit = plan(10)
+    assert "BroadcastHashJoin" not in small_limit and "SortMergeJoin" in small_limit
