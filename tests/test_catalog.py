@@ -105,3 +105,57 @@ def test_lookup_broadcast_only_within_counted_bound(spark, data_dir):
     assert "BroadcastHashJoin" in plan(10_000_000)
     small_limit = plan(10)
     assert "BroadcastHashJoin" not in small_limit and "SortMergeJoin" in small_limit
+
+
+def test_report_text_and_json_round_trip(spark, data_dir, tmp_out):
+    import os
+    from adpulse.functions.funnel import MEASURES
+    from adpulse.plans.reports import app_funnel_report, region_count_export, region_funnel_report
+    path = data_dir("odd")
+    text = os.path.join(tmp_out, "region_text")
+    report = region_funnel_report(spark, path, text_out=text)
+    back = {}
+    for line in spark.read.text(text).collect():
+        key, rest = line[0][1:].split(")", 1)
+        values = [float(v) for v in rest.lstrip(",").split(",")]
+        back[tuple(None if k == "null" else k for k in key.split(",", 1))] = values
+    want = {(r[0], r[1]): [float(r[m]) for m in MEASURES] for r in report.collect()}
+    assert back.keys() == want.keys()
+    assert all(abs(a - b) < 1e-9 for k in want for a, b in zip(back[k], want[k]))
+    app_text = os.path.join(tmp_out, "app_text")
+    apps = app_funnel_report(spark, path, text_out=app_text)
+    assert spark.read.text(app_text).count() == apps.count()
+    out = os.path.join(tmp_out, "counts_json")
+    counts = region_count_export(spark, path, json_out=out)
+    stored = spark.read.schema("ct long, provincename string, cityname string").json(out)
+    stored = stored.select("provincename", "cityname", "ct")
+    # Folder names cannot tell an empty name from a missing one; both read back as NULL.
+    expected = counts.select(*[F.when(F.col(c) != "", F.col(c)).alias(c)
+                               for c in ("provincename", "cityname")], "ct")
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+    import pytest as _pytest
+    with _pytest.raises(Exception):
+        region_count_export(spark, path, json_out=out)
+
+
+def test_day_range_prunes_partitions(spark, data_dir, tmp_out):
+    import os
+    path = data_dir("odd")
+    store = os.path.join(tmp_out, "wh")
+    wh.dw_release_exposure_load(spark, path, warehouse=store)
+    df = wh.read_warehouse_table(spark, store, wh.DW_EXPOSURE_TABLE).where(
+        "bdp_day >= '2026-03-03' AND bdp_day < '2026-03-05'")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bdp_day" in plan
+    assert {r[0] for r in df.select("bdp_day").distinct().collect()} <= {"2026-03-03", "2026-03-04"}
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_dir, tmp_out, capsys):
+    import os
+    from adpulse.__main__ import jobs, main
+    names = jobs()
+    assert {"region_funnel_report", "warehouse_backfill", "approx_top_keywords"} <= set(names)
+    assert not any(n.startswith("load_") for n in names)
+    out = os.path.join(tmp_out, "cli")
+    assert main(["device_funnel", data_dir("odd"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
