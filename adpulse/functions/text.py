@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 # (Java's notion of white space, which includes tab and the ideographic space).
 _NON_BLANK = r"[^\s\p{javaWhitespace}]"
 
+# Patterns end in \z (the very end), not $, which would also accept a value
+# followed by a final line break such as the "\r" of a Windows line ending.
 # Java integer syntax: optional sign, ASCII digits only, no padding.
-_INT_SYNTAX = r"^[+-]?[0-9]+$"
+_INT_SYNTAX = r"^[+-]?[0-9]+\z"
 # Java floating-point syntax after trimming control characters and spaces.
-_DOUBLE_SYNTAX = r"^[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?)$"
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_DOUBLE_SYNTAX = r"^[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?)\z"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
-DATE_SYNTAX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_SYNTAX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+DATE_SYNTAX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_SYNTAX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def col_of(c: str | Column) -> Column:

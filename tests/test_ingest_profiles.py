@@ -39,7 +39,7 @@ def test_ingest_accounts_for_every_line(spark, data_dir, tmp_out):
 def test_ingest_coerces_java_style(spark):
     from adpulse.sources.ingest import ingest_ad_log
     # Made-up lines: numeric fields spelled the ways a raw log can spell them.
-    spellings = ["+5", " 1", "1.0", "2147483648", "-0", "１", "abc", ""]
+    spellings = ["+5", " 1", "1.0", "2147483648", "-0", "１", "abc", "", "7\r"]
     rows = []
     for s in spellings:
         fields = ["x"] * 85
@@ -49,8 +49,8 @@ def test_ingest_coerces_java_style(spark):
     rows.append(("too,short",))
     got = ingest_ad_log(spark.createDataFrame(rows, "line string")).select(
         "advertisersid", "adprice").collect()
-    assert [r[0] for r in got] == [5, 0, 0, 0, 0, 0, 0, 0]
-    assert [r[1] for r in got] == [5.0, 1.0, 1.0, 2147483648.0, -0.0, 0.0, 0.0, 0.0]
+    assert [r[0] for r in got] == [5, 0, 0, 0, 0, 0, 0, 0, 0]
+    assert [r[1] for r in got] == [5.0, 1.0, 1.0, 2147483648.0, -0.0, 0.0, 0.0, 0.0, 7.0]
 
 
 def test_region_report_text_lines(spark, data_dir, tmp_out):
