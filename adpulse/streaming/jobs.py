@@ -28,6 +28,7 @@ from adpulse.operators import poi
 from adpulse.operators import profiles as profile_ops
 from adpulse.operators import warehouse as wh_ops
 from adpulse.operators.reports import REGION_KEYS, funnel_by, with_event_day
+from adpulse.operators.lookup import broadcast_if_small
 from adpulse.operators.tags import tag_events
 from adpulse.plans.profiles import TAG_INPUT_COLUMNS, profile_day, write_profiles
 from adpulse.schemas import (AD_LOG_SCHEMA, AREA_CACHE_SCHEMA, GEO_RESPONSE_SCHEMA,
@@ -157,19 +158,25 @@ def merge_components(labels: DataFrame, edges: DataFrame,
     components are computed on that small graph of touched components, and
     the merged roots are pushed back to every id they label.
     """
-    lab = labels.select(F.col("id").alias("__x"), F.col("component").alias("__c"))
     ends = edges.select("src", "dst")
+    touched = ends.select(F.col("src").alias("id")).unionByName(
+        ends.select(F.col("dst").alias("id"))).distinct()
+    # Only labels of ids the batch touches are needed to map its edges; the
+    # touched ids (bounded by the batch) are broadcast after a counted check,
+    # so the whole label table is scanned once and never shuffled here.
+    lab = labels.join(broadcast_if_small(touched), "id").select(
+        F.col("id").alias("__x"), F.col("component").alias("__c"))
     mapped = ends.join(lab, ends["src"] == lab["__x"], "left").select(
         F.coalesce("__c", "src").alias("src"), "dst")
     mapped = mapped.join(lab, mapped["dst"] == lab["__x"], "left").select(
         "src", F.coalesce("__c", "dst").alias("dst"))
     vertices = mapped.select(F.col("src").alias("id")).unionByName(mapped.select(F.col("dst").alias("id")))
-    roots = graph.connected_components(vertices, mapped, max_rounds).select(
-        F.col("id").alias("__old"), F.col("component").alias("__new"))
-    relabelled = labels.join(roots, labels["component"] == roots["__old"], "left").select(
+    roots = cut_lineage(graph.connected_components(vertices, mapped, max_rounds).select(
+        F.col("id").alias("__old"), F.col("component").alias("__new")))
+    small_roots = broadcast_if_small(roots)
+    relabelled = labels.join(small_roots, labels["component"] == small_roots["__old"], "left").select(
         "id", F.coalesce("__new", "component").alias("component"))
-    new_ids = edges.select(F.col("dst").alias("id")).distinct().join(labels.select("id"), "id",
-                                                                      "left_anti")
+    new_ids = touched.join(lab.select(F.col("__x").alias("id")), "id", "left_anti")
     fresh = new_ids.join(roots, new_ids["id"] == roots["__old"], "left").select(
         "id", F.coalesce("__new", "id").alias("component"))
     return relabelled.unionByName(fresh)
