@@ -64,17 +64,35 @@ def identity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 _ID_LIST = "[" + ", ".join(
     f"CASE WHEN regexp_matches(coalesce({c}, ''), '[^\\s]') THEN '{p}' || {c} END"
     for c, p in ID_COLUMNS) + "]"
-_EDGES = f"""(SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst FROM (
-  SELECT list_filter({_ID_LIST}, lambda x: x IS NOT NULL) AS ids FROM ad_log) WHERE len(ids) > 0)"""
 
-IDENTITY_EDGES_SQL = f"SELECT src, dst FROM {_EDGES}"
 
-IDENTITY_COMPONENTS_SQL = f"""WITH RECURSIVE e AS (SELECT src, dst FROM {_EDGES}
-  UNION SELECT dst, src FROM {_EDGES}),
+def _edges_sql(ignore_ids: Iterable[str] = ()) -> str:
+    keep = "x IS NOT NULL"
+    ignored = list(ignore_ids)
+    if ignored:
+        keep += " AND x NOT IN (" + ", ".join(f"'{i}'" for i in ignored) + ")"
+    return f"""(SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst FROM (
+  SELECT list_filter({_ID_LIST}, lambda x: {keep}) AS ids FROM ad_log) WHERE len(ids) > 0)"""
+
+
+def components_sql(ignore_ids: Iterable[str] = ()) -> str:
+    """Components by a recursive reachability query: each id's smallest reachable id."""
+    edges = _edges_sql(ignore_ids)
+    return f"""WITH RECURSIVE e AS (SELECT src, dst FROM {edges}
+  UNION SELECT dst, src FROM {edges}),
 reach(id, component) AS (SELECT DISTINCT dst, dst FROM e
   UNION SELECT e.dst, r.component FROM reach r JOIN e ON r.id = e.src)
 SELECT id, min(component) AS component FROM reach GROUP BY id"""
 
+
+_EDGES = _edges_sql()
+
+IDENTITY_EDGES_SQL = f"SELECT src, dst FROM {_EDGES}"
+
+IDENTITY_COMPONENTS_SQL = components_sql()
+
+IDENTITY_COMPONENTS_IGNORING_IDS_SQL = components_sql(PLACEHOLDER_IDS)
+
 COMPONENT_SIZES_SQL = f"""SELECT size, count(*)::BIGINT AS components FROM (
   SELECT component, count(*)::BIGINT AS size FROM ({IDENTITY_COMPONENTS_SQL}) GROUP BY 1) GROUP BY 1"""
 

@@ -118,3 +118,11 @@ def test_payloads_count_each_tag_once(spark):
     got = [(r["id"], [tuple(t) for t in r["tags"]]) for r in graph.identity_payloads(tagged).collect()]
     assert got == [("IMa", [("IMa", 0), ("MCb", 0), ("LC01", 1), ("Kxyz", 1)]), ("MCb", []),
                    ("MCb", [("MCb", 0), ("LC01", 1)])]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_components_match_reference_sql(spark, data_dir, scale):
+    path = data_dir(scale)
+    assert_same_rows(identity.identity_components(spark, path), identity.IDENTITY_COMPONENTS_SQL, path)
+    assert_same_rows(identity.identity_components_ignoring_ids(spark, path),
+                     identity.IDENTITY_COMPONENTS_IGNORING_IDS_SQL, path)
