@@ -10,7 +10,7 @@ from adpulse.functions.ids import ID_COLUMNS
 from adpulse.operators import graph
 from adpulse.operators.tags import tag_events
 from adpulse.plans.reports import load_apps, load_log
-from adpulse.plans.tagging import load_stopwords
+from adpulse.plans.tagging import load_stopwords, tagged_rows_sql
 
 # Ids that many unrelated devices report: an all-zero IMEI and the all-zero
 # advertising id, with their type prefixes.
@@ -98,3 +98,15 @@ COMPONENT_SIZES_SQL = f"""SELECT size, count(*)::BIGINT AS components FROM (
 
 COMPONENT_MEMBERS_SQL = f"""SELECT component, list_sort(list(id)) AS members, count(*)::BIGINT AS size
 FROM ({IDENTITY_COMPONENTS_SQL}) GROUP BY 1"""
+
+
+IDENTITY_EVENT_TAGS_SQL = f"""SELECT c.component, t.sessionid, t.ids AS user_ids, t.tags
+FROM {tagged_rows_sql(False)} t JOIN ({IDENTITY_COMPONENTS_SQL}) c ON t.ids[1] = c.id
+WHERE len(t.ids) > 0"""
+
+IDENTITY_PROFILES_SQL = f"""WITH et AS ({IDENTITY_EVENT_TAGS_SQL})
+SELECT component, 'id' AS kind, tag, 0::BIGINT AS weight
+FROM (SELECT DISTINCT component, unnest(user_ids) AS tag FROM et)
+UNION ALL
+SELECT component, 'tag' AS kind, tag, count(*)::BIGINT AS weight
+FROM (SELECT component, unnest(tags) AS tag FROM et) GROUP BY component, tag"""

@@ -11,7 +11,8 @@ from adpulse.functions.text import valid_day
 from adpulse.operators import profiles as ops
 from adpulse.operators.tags import tag_events
 from adpulse.plans.reports import load_apps, load_log
-from adpulse.plans.tagging import load_cache, load_stopwords
+from adpulse.plans import sqlparts as q
+from adpulse.plans.tagging import load_cache, load_stopwords, tagged_rows_sql
 from adpulse.schemas import PROFILE_SCHEMA
 from adpulse.sources.sinks import read_day_table, write_days
 from adpulse.sources.tables import read_table
@@ -109,3 +110,16 @@ def upsert_profile_day(batch: DataFrame, store_path: str, day: str) -> DataFrame
     rows = batch.select("user_id", F.array_sort("tags").alias("tags"), F.lit(day).alias("day"))
     write_profiles(rows, store_path, days=[day])
     return read_store(spark=batch.sparkSession, store_path=store_path)
+
+
+def daily_profiles_sql() -> str:
+    """The profiles built from the log: one sorted tag list per user and profile day."""
+    day = f"coalesce({q.VALID_DAY}, {q.VALID_DAY.replace('requestdate', 'callbackdate')})"
+    return f"""(SELECT user_id, day, list_sort(list({{'tag': tag, 'weight': weight}})) AS tags
+FROM (SELECT user_id, day, tag, count(*)::BIGINT AS weight FROM (
+        SELECT user_id, {day} AS day, unnest(tags) AS tag FROM {tagged_rows_sql(True)})
+      GROUP BY 1, 2, 3)
+GROUP BY 1, 2)"""
+
+
+DAILY_PROFILES_SQL = f"SELECT user_id, day, tags FROM {daily_profiles_sql()}"

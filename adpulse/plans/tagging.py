@@ -27,10 +27,11 @@ def ad_slot_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_log(spark, data_dir).select("sessionid", tagf.slot_tags().alias("tags"))
 
 
-AD_SLOT_TAGS_SQL = f"""SELECT sessionid, list_filter([
+SLOT_TAGS_EXPR = f"""list_filter([
   CASE WHEN adspacetype > 9 THEN 'LC' || adspacetype WHEN adspacetype >= 1 THEN 'LC0' || adspacetype END,
-  CASE WHEN {q.not_blank('adspacetypename')} THEN 'LN' || adspacetypename END], lambda x: x IS NOT NULL) AS tags
-FROM ad_log"""
+  CASE WHEN {q.not_blank('adspacetypename')} THEN 'LN' || adspacetypename END], lambda x: x IS NOT NULL)"""
+
+AD_SLOT_TAGS_SQL = f"SELECT sessionid, {SLOT_TAGS_EXPR} AS tags FROM ad_log"
 
 
 def app_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +40,10 @@ def app_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("sessionid", tagf.app_tags(dictionary_name="dict_appname").alias("tags"))
 
 
-APP_TAGS_SQL = f"""SELECT l.sessionid, ['APP' || coalesce(CASE WHEN {q.not_blank('l.appname')}
-  THEN l.appname END, d.appname, '其他')] AS tags
+APP_TAG_EXPR = f"""['APP' || coalesce(CASE WHEN {q.not_blank('l.appname')}
+  THEN l.appname END, d.appname, '其他')]"""
+
+APP_TAGS_SQL = f"""SELECT l.sessionid, {APP_TAG_EXPR} AS tags
 FROM ad_log l LEFT JOIN {q.app_dictionary(False)} d ON l.appid = d.appid"""
 
 
@@ -55,24 +58,26 @@ def device_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_log(spark, data_dir).select("sessionid", tagf.device_tags().alias("tags"))
 
 
-DEVICE_TAGS_SQL = """SELECT sessionid, [
+DEVICE_TAGS_EXPR = """[
   CASE client WHEN 1 THEN 'D00010001' WHEN 2 THEN 'D00010002' WHEN 3 THEN 'D00010003'
     ELSE 'D00010004' END,
   CASE networkmannername WHEN 'Wifi' THEN 'D00020001' WHEN '4G' THEN 'D00020002'
     WHEN '3G' THEN 'D00020003' WHEN '2G' THEN 'D00020004' ELSE 'D00020005' END,
   CASE ispname WHEN '移动' THEN 'D00030001' WHEN '联通' THEN 'D00030002'
-    WHEN '电信' THEN 'D00030003' ELSE 'D00030004' END] AS tags
-FROM ad_log"""
+    WHEN '电信' THEN 'D00030003' ELSE 'D00030004' END]"""
+
+DEVICE_TAGS_SQL = f"SELECT sessionid, {DEVICE_TAGS_EXPR} AS tags FROM ad_log"
 
 
 def location_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_log(spark, data_dir).select("sessionid", tagf.location_tags().alias("tags"))
 
 
-LOCATION_TAGS_SQL = f"""SELECT sessionid, list_filter([
+LOCATION_TAGS_EXPR = f"""list_filter([
   CASE WHEN {q.not_blank('provincename')} THEN 'ZP' || provincename END,
-  CASE WHEN {q.not_blank('cityname')} THEN 'ZC' || cityname END], lambda x: x IS NOT NULL) AS tags
-FROM ad_log"""
+  CASE WHEN {q.not_blank('cityname')} THEN 'ZC' || cityname END], lambda x: x IS NOT NULL)"""
+
+LOCATION_TAGS_SQL = f"SELECT sessionid, {LOCATION_TAGS_EXPR} AS tags FROM ad_log"
 
 
 def keyword_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +87,9 @@ def keyword_tags(spark: SparkSession, data_dir: str) -> DataFrame:
                        .alias("tags"))
 
 
-KEYWORD_TAGS_SQL = f"""SELECT sessionid, list_transform({q.KEPT_WORDS}, lambda w: 'K' || w) AS tags
-FROM ad_log, {q.STOPWORDS} sw"""
+KEYWORD_TAGS_EXPR = f"list_transform({q.KEPT_WORDS}, lambda w: 'K' || w)"
+
+KEYWORD_TAGS_SQL = f"SELECT sessionid, {KEYWORD_TAGS_EXPR} AS tags FROM ad_log, {q.STOPWORDS} sw"
 
 
 def business_area_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,3 +139,18 @@ KEYWORD_COUNTS_SQL = f"""WITH k AS (SELECT row_number() OVER () AS rid, {q.KEPT_
 e AS (SELECT rid, unnest(kw) AS w FROM k)
 SELECT w AS keyword, count(*)::BIGINT AS occurrences, count(DISTINCT rid)::BIGINT AS rows
 FROM e GROUP BY 1"""
+
+
+def tagged_rows_sql(with_areas: bool) -> str:
+    """Every log row with its ids, primary user id and all tag families in order:
+    slot, app, business areas (when ``with_areas``), device, location, keywords."""
+    source = q.LOG_CELLS if with_areas else "ad_log"
+    areas = " || coalesce(c.areas, [])" if with_areas else ""
+    cache_join = " LEFT JOIN area_cache c ON l.geohash = c.geohash" if with_areas else ""
+    return f"""(SELECT l.sessionid, l.requestdate, l.callbackdate,
+  list_filter({ALL_IDS_SQL}, lambda x: x IS NOT NULL) AS ids,
+  coalesce({PRIMARY_ID_SQL}, '其他') AS user_id,
+  {SLOT_TAGS_EXPR} || {APP_TAG_EXPR}{areas} || {DEVICE_TAGS_EXPR} || {LOCATION_TAGS_EXPR}
+    || {KEYWORD_TAGS_EXPR} AS tags
+FROM {source} l LEFT JOIN {q.app_dictionary(False)} d ON l.appid = d.appid{cache_join},
+  {q.STOPWORDS} sw)"""

@@ -126,3 +126,10 @@ def test_components_match_reference_sql(spark, data_dir, scale):
     assert_same_rows(identity.identity_components(spark, path), identity.IDENTITY_COMPONENTS_SQL, path)
     assert_same_rows(identity.identity_components_ignoring_ids(spark, path),
                      identity.IDENTITY_COMPONENTS_IGNORING_IDS_SQL, path)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_event_tags_and_profiles_match_reference_sql(spark, data_dir, scale):
+    path = data_dir(scale)
+    assert_same_rows(identity.identity_event_tags(spark, path), identity.IDENTITY_EVENT_TAGS_SQL, path)
+    assert_same_rows(identity.identity_profiles(spark, path), identity.IDENTITY_PROFILES_SQL, path)

@@ -95,3 +95,10 @@ def test_upsert_replaces_only_one_day(spark, data_dir, tmp_out):
     counts = {r["day"]: r["count"] for r in after.groupBy("day").count().collect()}
     assert {d: c for d, c in counts.items() if d != day} == {d: c for d, c in before.items() if d != day}
     assert sorted(os.listdir(os.path.join(store, f"day={other}"))) == files_before
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_daily_profiles_match_reference_sql(spark, data_dir, scale, tmp_out):
+    path = data_dir(scale)
+    built = profiles.daily_user_profiles(spark, path, os.path.join(tmp_out, "store"))
+    assert_same_rows(built, profiles.DAILY_PROFILES_SQL, path)
