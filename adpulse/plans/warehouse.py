@@ -248,3 +248,8 @@ VALIDATION_SQL = f"""SELECT bdp_day, count(*)::BIGINT AS rows,
   (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ods_release_session) d
                WHERE d.bdp_day = o.bdp_day))::BIGINT AS repeated_rows
 FROM ods_release_session o GROUP BY bdp_day"""
+
+WAREHOUSE_BACKFILL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS \"table\", bdp_day, count(*)::BIGINT AS rows FROM ({sql}) GROUP BY bdp_day"
+    for table, sql in [(DW_CUSTOMER_TABLE, DW_CUSTOMER_SQL), (DW_EXPOSURE_TABLE, DW_EXPOSURE_SQL),
+                       (DM_CHANNEL_USERS_TABLE, DM_CHANNEL_USERS_SQL), (DM_SOURCES_TABLE, DM_SOURCES_SQL)])

@@ -19,6 +19,7 @@ CASES = [
     (wh.customer_demographics, wh.CUSTOMER_DEMOGRAPHICS_SQL),
     (wh.exposure_by_channel, wh.EXPOSURE_BY_CHANNEL_SQL),
     (wh.ods_validation_report, wh.VALIDATION_SQL),
+    (wh.warehouse_backfill, wh.WAREHOUSE_BACKFILL_SQL),
 ]
 
 
