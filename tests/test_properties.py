@@ -52,9 +52,10 @@ def test_funnel_matches_brute_force_and_laws(spark, data, rules, parts):
         assert g[:7] == w[:7]
         assert abs(g[7] - w[7]) < 1e-9 and abs(g[8] - w[8]) < 1e-9
         raw, valid, ad, imp, clk, bids, wins = g[:7]
-        assert ad <= valid <= raw and clk <= imp
+        assert ad <= valid <= raw
         if rules == NESTED:
-            assert wins <= bids
+            # Only the nested rules count a click as an impression and a win as a bid.
+            assert clk <= imp and wins <= bids
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
