@@ -110,6 +110,7 @@ def component_members(components: DataFrame) -> DataFrame:
 
 
 def size_histogram(components: DataFrame) -> DataFrame:
+    """Number of components per component size."""
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return sizes.groupBy("size").agg(F.count(F.lit(1)).alias("components"))
 

@@ -36,6 +36,7 @@ def region_counts(log: DataFrame) -> DataFrame:
 
 
 def region_funnel(log: DataFrame, rules: str = NESTED) -> DataFrame:
+    """Nested (or independent) funnel per province and city."""
     return funnel_by(log, REGION_KEYS, rules)
 
 
@@ -53,6 +54,7 @@ def resolve_app_name(log: DataFrame, apps: DataFrame, default: str = UNKNOWN_APP
 
 
 def app_funnel(log: DataFrame, apps: DataFrame, rules: str = NESTED) -> DataFrame:
+    """Nested funnel per resolved app name."""
     slim = log.select("appid", "appname", *FUNNEL_COLUMNS)
     return funnel_by(resolve_app_name(slim, apps), ["appname"], rules)
 
@@ -70,6 +72,7 @@ def order_report(report: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_event_day(log: DataFrame, out: str = "day", source: str = "requestdate") -> DataFrame:
+    """Add the event day (valid ``yyyy-MM-dd`` prefix of the request time, else NULL)."""
     return log.withColumn(out, valid_day(source))
 
 
@@ -80,6 +83,7 @@ def daily_funnel(log: DataFrame, keys: Sequence[str], rules: str = NESTED) -> Da
 
 
 def device_funnel(log: DataFrame, rules: str = NESTED) -> DataFrame:
+    """Funnel per operating-system, network and carrier code."""
     coded = log.select(tagf.os_code().alias("os_tag"), tagf.network_code().alias("network_tag"),
                        tagf.carrier_code().alias("carrier_tag"), *FUNNEL_COLUMNS)
     return funnel_by(coded, ["os_tag", "network_tag", "carrier_tag"], rules)
@@ -101,6 +105,7 @@ def top_apps_by_impressions(log: DataFrame, k: int = 5) -> DataFrame:
 
 
 def hourly_volume(log: DataFrame) -> DataFrame:
+    """Rows, raw requests, impressions and clicks per event hour."""
     stages, _ = conditions(NESTED)
     return log.select(valid_hour("requestdate").alias("hour"), *FUNNEL_COLUMNS).groupBy(
         "hour").agg(F.count(F.lit(1)).alias("rows"),

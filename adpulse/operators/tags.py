@@ -31,6 +31,7 @@ def attach_business_areas(log: DataFrame, cache: DataFrame, lon_col: str = "lat"
 
 
 def with_app_dictionary(log: DataFrame, apps: DataFrame, out: str = "dict_appname") -> DataFrame:
+    """Add the dictionary name of each row's app id (broadcast after a size check)."""
     d = broadcast_if_small(apps.select("appid", F.col("appname").alias(out)))
     return log.join(d, "appid", "left")
 

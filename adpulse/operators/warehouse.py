@@ -49,6 +49,7 @@ def with_extensions(df: DataFrame, keys=EXTENSION_KEYS) -> DataFrame:
 
 
 def with_demographics(df: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Add ``age`` and ``gender`` from ``idcard`` (ages from the load day's year by default)."""
     year = F.lit(as_of_year) if as_of_year is not None else load_year()
     return df.withColumn("age", demo.age("idcard", year)).withColumn("gender", demo.gender("idcard"))
 
@@ -60,6 +61,7 @@ def dw_customer(ods: DataFrame, begin: str, end: str, as_of_year: int | None = N
 
 
 def dw_exposure(ods: DataFrame, begin: str, end: str) -> DataFrame:
+    """Exposure-stage rows of the range in subject-table order."""
     return stage_slice(ods, EXPOSURE, begin, end).select(*DW_EXPOSURE_COLUMNS)
 
 
@@ -108,6 +110,7 @@ def channel_stage_sessions(ods: DataFrame) -> DataFrame:
 
 
 def customer_demographics(ods: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Target-customer rows and distinct devices per load day, age band and gender."""
     rows = with_demographics(with_extensions(stage_slice(ods, TARGET), ["idcard"]), as_of_year)
     banded = rows.withColumn("age_range", demo.age_band("age"))
     return banded.groupBy("bdp_day", "age_range", "gender").agg(
@@ -115,6 +118,7 @@ def customer_demographics(ods: DataFrame, as_of_year: int | None = None) -> Data
 
 
 def exposure_by_channel(ods: DataFrame) -> DataFrame:
+    """Exposure rows and distinct devices per load day, source, channel and device type."""
     return stage_slice(ods, EXPOSURE).groupBy("bdp_day", "sources", "channels", "device_type").agg(
         F.count(F.lit(1)).alias("exposures"), F.count_distinct("device_num").alias("devices"))
 

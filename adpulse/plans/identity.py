@@ -18,25 +18,30 @@ PLACEHOLDER_IDS = ("IM000000000000000", "ID00000000-0000-0000-0000-000000000000"
 
 
 def identity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device-id graph: a star from each row's first id to all its ids."""
     return graph.identity_edges(load_log(spark, data_dir))
 
 
 def identity_components(spark: SparkSession, data_dir: str,
                         max_rounds: int = graph.DEFAULT_MAX_ROUNDS) -> DataFrame:
+    """Every device id labelled with the smallest id of its connected component."""
     return graph.id_components(load_log(spark, data_dir), max_rounds=max_rounds)
 
 
 def identity_components_ignoring_ids(spark: SparkSession, data_dir: str,
                                      ignore_ids: Iterable[str] = PLACEHOLDER_IDS,
                                      max_rounds: int = graph.DEFAULT_MAX_ROUNDS) -> DataFrame:
+    """Components with placeholder ids (shared by unrelated devices) left out of the graph."""
     return graph.id_components(load_log(spark, data_dir), ignore_ids, max_rounds)
 
 
 def identity_component_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's sorted ids and their count."""
     return graph.component_members(identity_components(spark, data_dir))
 
 
 def component_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of people per id count, to spot over-merged identities."""
     return graph.size_histogram(identity_components(spark, data_dir))
 
 

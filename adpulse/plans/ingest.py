@@ -19,6 +19,7 @@ QUARANTINE = "ad_log.rejected"
 
 
 def load_log_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw bid-log lines table."""
     return read_table(spark, data_dir, "ad_log_text")
 
 

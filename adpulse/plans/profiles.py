@@ -30,6 +30,7 @@ TAG_INPUT_COLUMNS = [
 
 
 def load_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored profile table."""
     return read_table(spark, data_dir, "profile_store", PROFILE_SCHEMA)
 
 
@@ -68,6 +69,7 @@ def daily_user_profiles(spark: SparkSession, data_dir: str, store_path: str | No
 
 
 def profile_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored profile as one line of ``(tag,weight)`` pairs sorted by tag."""
     return ops.format_profiles(load_store(spark, data_dir))
 
 
@@ -77,6 +79,7 @@ PROFILE_TEXT_SQL = """SELECT user_id, day, coalesce(array_to_string(list_transfo
 
 
 def audience_tag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and total weight per tag and stored day."""
     return ops.tag_reach(load_store(spark, data_dir))
 
 
@@ -87,10 +90,12 @@ FROM (SELECT user_id, day, unnest(tags) AS t FROM profile_store) GROUP BY 1, 2""
 
 def profile_rollup(spark: SparkSession, data_dir: str, begin: str = "2026-02-22",
                    end: str = "2026-03-08") -> DataFrame:
+    """Each user's tag weights and tag days over ``[begin, end)`` of the store."""
     return ops.rollup(load_store(spark, data_dir), begin, end)
 
 
 def profile_rollup_sql(begin: str = "2026-02-22", end: str = "2026-03-08") -> str:
+    """Reference SQL of ``profile_rollup`` for a day range."""
     cond = f"day = '{begin}'" if begin == end else f"day >= '{begin}' AND day < '{end}'"
     return f"""SELECT user_id, t.tag AS tag, coalesce(sum(t.weight), 0)::BIGINT AS weight,
   count(DISTINCT day)::BIGINT AS days

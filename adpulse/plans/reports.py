@@ -17,10 +17,12 @@ JDBC_URL_CONF = "adpulse.jdbc.url"
 
 
 def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed bid log of a data folder."""
     return read_ad_log(spark, table_path(data_dir, "ad_log"))
 
 
 def load_apps(spark: SparkSession, data_dir: str, keep_trailing: bool = True) -> DataFrame:
+    """The app dictionary of a data folder, one name per app id."""
     return app_dictionary(read_lines(spark, table_path(data_dir, "app_dict_lines")), keep_trailing)
 
 
@@ -110,6 +112,7 @@ FROM ad_log GROUP BY 1, 2"""
 
 
 def daily_region_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested funnel per event day, province and city."""
     return ops.daily_funnel(load_log(spark, data_dir), ops.REGION_KEYS)
 
 
@@ -118,6 +121,7 @@ FROM ad_log GROUP BY 1, 2, 3"""
 
 
 def daily_app_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested funnel per event day and app id."""
     return ops.daily_funnel(load_log(spark, data_dir), ["appid"])
 
 
@@ -126,6 +130,7 @@ FROM ad_log GROUP BY 1, 2"""
 
 
 def device_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested funnel per operating-system, network and carrier code."""
     return ops.device_funnel(load_log(spark, data_dir))
 
 
@@ -141,6 +146,7 @@ FROM ad_log GROUP BY 1, 2, 3"""
 
 
 def ad_slot_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested funnel per ad-slot type."""
     return ops.funnel_by(load_log(spark, data_dir), ["adspacetype"])
 
 
@@ -148,6 +154,7 @@ AD_SLOT_FUNNEL_SQL = f"""SELECT adspacetype, {q.NESTED_MEASURES} FROM ad_log GRO
 
 
 def top_apps_per_province(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` apps with most impressions in each province, ranked without gaps."""
     return ops.top_apps_by_impressions(load_log(spark, data_dir), k)
 
 
@@ -160,6 +167,7 @@ WHERE app_rank <= 5"""
 
 
 def hourly_request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, raw requests, impressions and clicks per event hour."""
     return ops.hourly_volume(load_log(spark, data_dir))
 
 
@@ -175,6 +183,7 @@ FROM ad_log GROUP BY 1"""
 
 
 def daily_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct identified users and all rows per event day."""
     return ops.daily_active_users(load_log(spark, data_dir))
 
 

@@ -16,14 +16,17 @@ from adpulse.sources.tables import read_lines, read_table, table_path
 
 
 def load_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyword stop list of a data folder."""
     return parse_stopwords(read_lines(spark, table_path(data_dir, "stopword_lines")))
 
 
 def load_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The business-area cache of a data folder."""
     return read_table(spark, data_dir, "area_cache")
 
 
 def ad_slot_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slot-type and slot-name tags per log row."""
     return load_log(spark, data_dir).select("sessionid", tagf.slot_tags().alias("tags"))
 
 
@@ -35,6 +38,7 @@ AD_SLOT_TAGS_SQL = f"SELECT sessionid, {SLOT_TAGS_EXPR} AS tags FROM ad_log"
 
 
 def app_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App tag per log row, blank names filled from the dictionary."""
     log = load_log(spark, data_dir).select("sessionid", "appid", "appname")
     joined = ops.with_app_dictionary(log, load_apps(spark, data_dir, keep_trailing=False))
     return joined.select("sessionid", tagf.app_tags(dictionary_name="dict_appname").alias("tags"))
@@ -48,6 +52,7 @@ FROM ad_log l LEFT JOIN {q.app_dictionary(False)} d ON l.appid = d.appid"""
 
 
 def app_raw_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw app-name tag per log row, without checks or lookup."""
     return load_log(spark, data_dir).select("sessionid", tagf.app_raw_tags().alias("tags"))
 
 
@@ -55,6 +60,7 @@ APP_RAW_TAGS_SQL = "SELECT sessionid, ['APP ' || coalesce(appname, 'null')] AS t
 
 
 def device_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating-system, network and carrier codes per log row."""
     return load_log(spark, data_dir).select("sessionid", tagf.device_tags().alias("tags"))
 
 
@@ -70,6 +76,7 @@ DEVICE_TAGS_SQL = f"SELECT sessionid, {DEVICE_TAGS_EXPR} AS tags FROM ad_log"
 
 
 def location_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province and city tags per log row."""
     return load_log(spark, data_dir).select("sessionid", tagf.location_tags().alias("tags"))
 
 
@@ -81,6 +88,7 @@ LOCATION_TAGS_SQL = f"SELECT sessionid, {LOCATION_TAGS_EXPR} AS tags FROM ad_log
 
 
 def keyword_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept keywords per log row as ``K`` tags, repeats kept."""
     log = load_log(spark, data_dir).select("sessionid", "keywords")
     kept = ops.with_kept_keywords(log, load_stopwords(spark, data_dir))
     return kept.select("sessionid", F.transform("kept_words", lambda w: F.concat(F.lit("K"), w))
@@ -93,6 +101,7 @@ KEYWORD_TAGS_SQL = f"SELECT sessionid, {KEYWORD_TAGS_EXPR} AS tags FROM ad_log,
 
 
 def business_area_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business areas of each row's geohash cell, from the cache."""
     log = load_log(spark, data_dir).select("sessionid", "lat", "long")
     tagged = ops.attach_business_areas(log, load_cache(spark, data_dir))
     return tagged.select("sessionid", F.col("areas").alias("tags"))
@@ -103,6 +112,7 @@ FROM {q.LOG_CELLS} l LEFT JOIN area_cache c ON l.geohash = c.geohash"""
 
 
 def primary_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One prefixed user id per log row (``其他`` when it has none)."""
     return load_log(spark, data_dir).select("sessionid", primary_user_id().alias("user_id"))
 
 
@@ -110,6 +120,7 @@ PRIMARY_USER_IDS_SQL = f"SELECT sessionid, coalesce({PRIMARY_ID_SQL}, '其他')
 
 
 def all_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prefixed device id of each log row, in priority order."""
     return load_log(spark, data_dir).select("sessionid", all_ids_col().alias("user_ids"))
 
 

@@ -48,14 +48,17 @@ TABLE_SCHEMAS[DM_SOURCES_TABLE] = TABLE_SCHEMAS[DM_CHANNEL_USERS_TABLE]
 
 
 def load_ods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw delivery-session table."""
     return read_table(spark, data_dir, "ods_release_session", ODS_SESSION_SCHEMA)
 
 
 def table_path(warehouse: str, table: str) -> str:
+    """Folder of one warehouse table."""
     return f"{warehouse.rstrip('/')}/{table}"
 
 
 def read_warehouse_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    """A warehouse table with its declared types (days stay strings)."""
     schema = TABLE_SCHEMAS[table]
     return read_day_table(spark, table_path(warehouse, table), schema).select(*schema.names)
 
@@ -84,6 +87,7 @@ def dw_release_customer_load(spark: SparkSession, data_dir: str, begin: str = DE
 
 def dw_release_exposure_load(spark: SparkSession, data_dir: str, begin: str = DEFAULT_BEGIN,
                              end: str = DEFAULT_END, warehouse: str | None = None) -> DataFrame:
+    """Exposure-stage rows of the range, written to the exposure subject table."""
     check_range(begin, end)
     rows = ops.dw_exposure(load_ods(spark, data_dir), begin, end)
     return write_range(rows, _warehouse(spark, warehouse), DW_EXPOSURE_TABLE, begin, end)
@@ -91,6 +95,7 @@ def dw_release_exposure_load(spark: SparkSession, data_dir: str, begin: str = DE
 
 def dm_customer_detail(spark: SparkSession, data_dir: str, begin: str = DEFAULT_BEGIN,
                        end: str = DEFAULT_END, as_of_year: int | None = None) -> DataFrame:
+    """Mart detail rows with age bands from the range's target-customer rows."""
     check_range(begin, end)
     dw = ops.dw_customer(load_ods(spark, data_dir), begin, end, as_of_year)
     return ops.dm_customer_detail(dw, begin, end)
@@ -98,6 +103,7 @@ def dm_customer_detail(spark: SparkSession, data_dir: str, begin: str = DEFAULT_
 
 def dm_customer_channel_users(spark: SparkSession, data_dir: str, begin: str = DEFAULT_BEGIN,
                               end: str = DEFAULT_END, warehouse: str | None = None) -> DataFrame:
+    """Distinct and total devices per channel group and day, written to the mart."""
     check_range(begin, end)
     targets = ops.stage_slice(load_ods(spark, data_dir), ops.TARGET, begin, end)
     mart = ops.dm_channel_users(targets, begin, end)
@@ -106,6 +112,7 @@ def dm_customer_channel_users(spark: SparkSession, data_dir: str, begin: str = D
 
 def dm_customer_sources_load(spark: SparkSession, data_dir: str, begin: str = DEFAULT_BEGIN,
                              end: str = DEFAULT_END, warehouse: str | None = None) -> DataFrame:
+    """Status and session counts per channel group and day, written to the mart."""
     check_range(begin, end)
     targets = ops.stage_slice(load_ods(spark, data_dir), ops.TARGET, begin, end)
     mart = ops.dm_channel_sessions(targets, begin, end)
@@ -136,19 +143,23 @@ def warehouse_backfill(spark: SparkSession, data_dir: str, begin: str = DEFAULT_
 
 
 def release_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct sessions per load day and delivery stage."""
     return ops.stage_counts(load_ods(spark, data_dir))
 
 
 def channel_stage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sessions reaching each stage per load day, source and channel."""
     return ops.channel_stage_sessions(load_ods(spark, data_dir))
 
 
 def customer_demographics(spark: SparkSession, data_dir: str,
                           as_of_year: int | None = None) -> DataFrame:
+    """Target customers and their devices per load day, age band and gender."""
     return ops.customer_demographics(load_ods(spark, data_dir), as_of_year)
 
 
 def exposure_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposures and exposed devices per load day and channel group."""
     return ops.exposure_by_channel(load_ods(spark, data_dir))
 
 
