@@ -159,3 +159,10 @@ def test_command_line_lists_and_runs_jobs(spark, data_dir, tmp_out, capsys):
     out = os.path.join(tmp_out, "cli")
     assert main(["device_funnel", data_dir("odd"), "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_top_apps_limit_runs_before_the_shuffle(spark, data_dir):
+    from adpulse.plans.reports import top_apps_per_province
+    plan = top_apps_per_province(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+    partial = plan.index("WindowGroupLimit", plan.index("Exchange hashpartitioning(provincename"))
+    assert "Partial" in plan[partial:plan.index("\n", partial)]
