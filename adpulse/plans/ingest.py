@@ -61,10 +61,10 @@ FROM (SELECT string_split(line, ',') AS f FROM ad_log_text) WHERE len(f) >= 85""
 
 
 def rejected_log_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Lines with fewer than 85 fields as ``(line, field_count)``, written to the
-    quarantine folder beside the typed log and read back from there."""
-    out = out or output_dir(spark, "ingest")
-    write_parquet(ingest.rejected_lines(load_log_text(spark, data_dir)), f"{out}/{QUARANTINE}")
+    """Lines with fewer than 85 fields as ``(line, field_count)``: the ingest runs,
+    writing the typed log and this quarantine beside it, and the quarantine is
+    read back."""
+    out = ingest_log(spark, data_dir, out)
     return spark.read.parquet(f"{out}/{QUARANTINE}")
 
 
