@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adpulse.storage import cut_lineage
+
 BATCH_COL = "batch_id"
 
 
@@ -56,10 +58,34 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(path))
 
 
-def change_log_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each batch (optionally transformed) to the log."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop-supported store)."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def snapshot_path(path: str) -> str:
+    """Folder of the compacted snapshots that sit beside a change log."""
+    return path.rstrip("/") + ".snapshots"
+
+
+def change_log_writer(path: str, schema: T.StructType | None = None, keys: Sequence[str] = (),
+                      compact_every: int = 0,
+                      prepare: Callable[[DataFrame], DataFrame] | None = None):
+    """A ``foreachBatch`` function writing each batch (optionally transformed) to the log.
+
+    With ``compact_every`` (and the rows' ``schema`` and ``keys``), every that
+    many batches the current value of every key is also written as a snapshot
+    for that batch, so readers start from the newest snapshot and skip older
+    log partitions.  A retried batch rewrites the same log partition and
+    snapshot, so both stay exactly once.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(prepare(batch) if prepare else batch, path, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            spark = batch.sparkSession
+            current = cut_lineage(latest(spark, path, schema, keys, upto=batch_id))
+            write_batch(current, snapshot_path(path), batch_id)
     return write
 
 
@@ -68,15 +94,32 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(full).parquet(path)
 
 
+def _newest_snapshot(spark: SparkSession, path: str, schema: T.StructType,
+                     upto: int | None) -> int | None:
+    snaps = snapshot_path(path)
+    if not exists(spark, snaps):
+        return None
+    ids = read_log(spark, snaps, schema)
+    if upto is not None:
+        ids = ids.where(F.col(BATCH_COL) <= F.lit(upto))
+    return ids.agg(F.max(BATCH_COL)).first()[0]
+
+
 def latest(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
-           before: int | None = None) -> DataFrame:
-    """Current value of every key: its row from the highest batch (below ``before``).
+           upto: int | None = None) -> DataFrame:
+    """Current value of every key: its row from the highest batch (up to ``upto``).
 
-    Keys are compared NULL-safely, so NULL is an ordinary key value.
+    Reading starts from the newest snapshot; older log partitions are pruned
+    by their ``batch_id``.  Keys are compared NULL-safely, so NULL is an
+    ordinary key value.
     """
     log = read_log(spark, path, schema)
-    if before is not None:
-        log = log.where(F.col(BATCH_COL) < F.lit(before))
+    if upto is not None:
+        log = log.where(F.col(BATCH_COL) <= F.lit(upto))
+    snap = _newest_snapshot(spark, path, schema, upto)
+    if snap is not None:
+        log = log.where(F.col(BATCH_COL) > F.lit(snap)).unionByName(
+            read_log(spark, snapshot_path(path), schema).where(F.col(BATCH_COL) == F.lit(snap)))
     values = [f.name for f in schema.fields if f.name not in keys]
     best = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("__v"))
     return best.select(*keys, *[F.col("__v")[v].alias(v) for v in values])

@@ -35,55 +35,60 @@ from adpulse.schemas import (AD_LOG_SCHEMA, AREA_CACHE_SCHEMA, GEO_RESPONSE_SCHE
                              ODS_SESSION_SCHEMA, PROFILE_SCHEMA)
 from adpulse.sources.sinks import day_in, read_day_table
 from adpulse.storage import cut_lineage
-from adpulse.streaming.common import (BATCH_COL, change_log_writer, latest, read_log,
+from adpulse.streaming.common import (BATCH_COL, change_log_writer, exists, latest, read_log,
                                       read_stream, run_stream, write_batch)
 
 CHECKPOINT = "checkpoint"
 CHANGES = "changes"
 
 
+# Micro-batches between snapshots of a change log.
+COMPACT_EVERY = 50
+
+
 def _aggregate_stream(spark: SparkSession, stream: DataFrame, keys: list[str], job_dir: str,
-                      every: str | None = None) -> DataFrame:
+                      every: str | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Run a streaming aggregate into the change log and return the current totals."""
     path = f"{job_dir}/{CHANGES}"
-    writer = stream.writeStream.outputMode("update").foreachBatch(change_log_writer(path))
+    writer = stream.writeStream.outputMode("update").foreachBatch(
+        change_log_writer(path, stream.schema, keys, compact_every))
     return run_stream(writer, f"{job_dir}/{CHECKPOINT}", every,
                       lambda: latest(spark, path, stream.schema, keys))
 
 
 def stream_region_funnel(spark: SparkSession, input_dir: str, job_dir: str,
-                         files_per_batch: int | None = 1,
-        every: str | None = None) -> DataFrame:
+                         files_per_batch: int | None = 1, every: str | None = None,
+                         compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Running nested funnel totals per province and city."""
     rows = read_stream(spark, input_dir, AD_LOG_SCHEMA, files_per_batch)
-    return _aggregate_stream(spark, funnel_by(rows, REGION_KEYS), REGION_KEYS, job_dir, every)
+    return _aggregate_stream(spark, funnel_by(rows, REGION_KEYS), REGION_KEYS, job_dir, every,
+                             compact_every)
 
 
 def stream_daily_app_funnel(spark: SparkSession, input_dir: str, job_dir: str,
-                            files_per_batch: int | None = 1,
-        every: str | None = None) -> DataFrame:
+                            files_per_batch: int | None = 1, every: str | None = None,
+                            compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Nested funnel totals per event day and app; late rows update their day."""
     rows = read_stream(spark, input_dir, AD_LOG_SCHEMA, files_per_batch)
     daily = funnel_by(with_event_day(rows.select("requestdate", "appid", *FUNNEL_COLUMNS)),
                       ["day", "appid"])
-    return _aggregate_stream(spark, daily, ["day", "appid"], job_dir, every)
+    return _aggregate_stream(spark, daily, ["day", "appid"], job_dir, every, compact_every)
 
 
 def stream_poi_type_counts(spark: SparkSession, input_dir: str, job_dir: str,
-                           files_per_batch: int | None = 1,
-        every: str | None = None) -> DataFrame:
+                           files_per_batch: int | None = 1, every: str | None = None,
+                           compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Running counts of point-of-interest type tags."""
     responses = read_stream(spark, input_dir, GEO_RESPONSE_SCHEMA, files_per_batch)
     counts = poi.poi_type_counts(responses, ordered=False)
-    return _aggregate_stream(spark, counts, ["tag"], job_dir, every)
+    return _aggregate_stream(spark, counts, ["tag"], job_dir, every, compact_every)
 
 
 DW_CUSTOMER_TABLE = "dw_release_customer"
 
 
 def stream_dw_customer_load(spark: SparkSession, input_dir: str, job_dir: str,
-                            files_per_batch: int | None = 1,
-        every: str | None = None,
+                            files_per_batch: int | None = 1, every: str | None = None,
                             as_of_year: int | None = None) -> DataFrame:
     """Append target-customer rows, unpacked, to a ``bdp_day``-partitioned table."""
     ods = read_stream(spark, input_dir, ODS_SESSION_SCHEMA, files_per_batch)
@@ -110,8 +115,7 @@ def read_stream_cache(spark: SparkSession, cache_dir: str, before: int | None =
 
 
 def stream_area_cache_refresh(spark: SparkSession, input_dir: str, cache_dir: str, job_dir: str,
-                              files_per_batch: int | None = 1,
-        every: str | None = None) -> DataFrame:
+                              files_per_batch: int | None = 1, every: str | None = None) -> DataFrame:
     """Grow the cache with cells resolved by arriving answers; known cells never change.
 
     Batch ``n`` compares its answers with the cells of batches before ``n``
@@ -133,15 +137,9 @@ _LABEL_SCHEMA = T.StructType([T.StructField("id", T.StringType()),
                               T.StructField("component", T.StringType())])
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _previous_labels(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     last = None
-    if _table_exists(spark, path):
+    if exists(spark, path):
         log = read_log(spark, path, _LABEL_SCHEMA).where(F.col(BATCH_COL) < F.lit(batch_id))
         last = log.agg(F.max(BATCH_COL)).first()[0]
     if last is None:
@@ -183,8 +181,7 @@ def merge_components(labels: DataFrame, edges: DataFrame,
 
 
 def stream_identity_components(spark: SparkSession, input_dir: str, job_dir: str,
-                               files_per_batch: int | None = 1,
-        every: str | None = None,
+                               files_per_batch: int | None = 1, every: str | None = None,
                                max_rounds: int = graph.DEFAULT_MAX_ROUNDS) -> DataFrame:
     """Keep ``(id, component)`` current as rows arrive, merging people a row links.
 
@@ -214,8 +211,7 @@ STORE = "profile_store"
 
 def stream_user_profiles(spark: SparkSession, input_dir: str, apps: DataFrame,
                          stopwords: DataFrame, cache: DataFrame, job_dir: str,
-                         files_per_batch: int | None = 1,
-        every: str | None = None) -> DataFrame:
+                         files_per_batch: int | None = 1, every: str | None = None) -> DataFrame:
     """Keep the profile store's days current as tagged rows arrive.
 
     Tag weights per (user, day, tag) are running totals in the state store;
@@ -233,7 +229,7 @@ def stream_user_profiles(spark: SparkSession, input_dir: str, apps: DataFrame,
         days = [r[0] for r in changed.select("day").distinct().collect()]
         if not days:
             return
-        if _table_exists(spark, store):
+        if exists(spark, store):
             stored = read_day_table(spark, store, PROFILE_SCHEMA).where(day_in("day", days))
             old = profile_ops.entries(stored)
         else:

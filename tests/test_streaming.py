@@ -47,6 +47,19 @@ def test_late_rows_update_their_day(spark, data_dir, tmp_out):
     assert_same_rows(done, reports.DAILY_APP_FUNNEL_SQL, path)
 
 
+def test_snapshots_bound_what_readers_scan(spark, data_dir, tmp_out):
+    from adpulse.streaming.common import snapshot_path
+    path = data_dir("odd")
+    src, job = os.path.join(tmp_out, "in"), os.path.join(tmp_out, "job")
+    feed(load_log(spark, path), src, 5, 0, 5)
+    done = jobs.stream_region_funnel(spark, src, job, compact_every=2)
+    assert_same_rows(done, reports.REGION_FUNNEL_SQL, path)
+    snaps = snapshot_path(os.path.join(job, jobs.CHANGES))
+    assert sorted(f for f in os.listdir(snaps) if f.startswith("batch_id=")) == ["batch_id=1", "batch_id=3"]
+    plan = done._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan
+
+
 def test_retried_batch_replaces_its_output(spark, tmp_out):
     path = os.path.join(tmp_out, "log")
     write = change_log_writer(path)
@@ -57,6 +70,13 @@ def test_retried_batch_replaces_its_output(spark, tmp_out):
     got = {r["k"]: r["n"] for r in latest(spark, path, spark.createDataFrame([], schema).schema,
                                             ["k"]).collect()}
     assert got == {"a": 5, None: 2}
+    compacting = change_log_writer(path, spark.createDataFrame([], schema).schema, ["k"], 3)
+    compacting(spark.createDataFrame([("b", 7)], schema), 2)
+    compacting(spark.createDataFrame([("b", 7)], schema), 2)
+    write(spark.createDataFrame([("a", 9)], schema), 3)
+    got = {r["k"]: r["n"] for r in latest(spark, path, spark.createDataFrame([], schema).schema,
+                                            ["k"]).collect()}
+    assert got == {"a": 9, "b": 7, None: 2}
 
 
 def _ids_row(*ids):
