@@ -105,14 +105,10 @@ def _newest_snapshot(spark: SparkSession, path: str, schema: T.StructType,
     return ids.agg(F.max(BATCH_COL)).first()[0]
 
 
-def latest(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
-           upto: int | None = None) -> DataFrame:
-    """Current value of every key: its row from the highest batch (up to ``upto``).
-
-    Reading starts from the newest snapshot; older log partitions are pruned
-    by their ``batch_id``.  Keys are compared NULL-safely, so NULL is an
-    ordinary key value.
-    """
+def log_rows(spark: SparkSession, path: str, schema: T.StructType,
+             upto: int | None = None) -> DataFrame:
+    """The rows that decide current values up to batch ``upto``: the newest snapshot
+    and the log partitions after it (older partitions are pruned)."""
     log = read_log(spark, path, schema)
     if upto is not None:
         log = log.where(F.col(BATCH_COL) <= F.lit(upto))
@@ -120,6 +116,22 @@ def latest(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[
     if snap is not None:
         log = log.where(F.col(BATCH_COL) > F.lit(snap)).unionByName(
             read_log(spark, snapshot_path(path), schema).where(F.col(BATCH_COL) == F.lit(snap)))
-    values = [f.name for f in schema.fields if f.name not in keys]
-    best = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("__v"))
+    return log
+
+
+def newest_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the values of its row with the highest ``batch_id``."""
+    values = [c for c in rows.columns if c not in keys and c != BATCH_COL]
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("__v"))
     return best.select(*keys, *[F.col("__v")[v].alias(v) for v in values])
+
+
+def latest(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
+           upto: int | None = None) -> DataFrame:
+    """Current value of every key: its row from the highest batch (up to ``upto``).
+
+    Reading starts from the newest snapshot; older log partitions are pruned
+    by their ``batch_id``.  Keys are compared NULL-safely, so NULL is an
+    ordinary key value.
+    """
+    return newest_values(log_rows(spark, path, schema, upto), keys)

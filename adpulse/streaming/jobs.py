@@ -10,8 +10,8 @@ Aggregates keep their running totals in Spark's state store (no watermark, so
 a row arriving days late still updates its day) and emit changed groups per
 batch into a change log.  Table loads append through the exactly-once file
 sink.  The cache, identity and profile jobs merge each batch into versioned
-tables inside ``foreachBatch``; every batch writes only its own version, so a
-retried batch overwrites its earlier attempt.
+tables inside ``foreachBatch``; every batch writes only its own partition, so
+a retried batch overwrites its earlier attempt.
 """
 
 from __future__ import annotations
@@ -35,8 +35,9 @@ from adpulse.schemas import (AD_LOG_SCHEMA, AREA_CACHE_SCHEMA, GEO_RESPONSE_SCHE
                              ODS_SESSION_SCHEMA, PROFILE_SCHEMA)
 from adpulse.sources.sinks import day_in, read_day_table
 from adpulse.storage import cut_lineage
-from adpulse.streaming.common import (BATCH_COL, change_log_writer, exists, latest, read_log,
-                                      read_stream, run_stream, write_batch)
+from adpulse.streaming.common import (BATCH_COL, change_log_writer, exists, latest, log_rows,
+                                      newest_values, read_log, read_stream, run_stream,
+                                      snapshot_path, write_batch)
 
 CHECKPOINT = "checkpoint"
 CHANGES = "changes"
@@ -137,33 +138,24 @@ _LABEL_SCHEMA = T.StructType([T.StructField("id", T.StringType()),
                               T.StructField("component", T.StringType())])
 
 
-def _previous_labels(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    last = None
-    if exists(spark, path):
-        log = read_log(spark, path, _LABEL_SCHEMA).where(F.col(BATCH_COL) < F.lit(batch_id))
-        last = log.agg(F.max(BATCH_COL)).first()[0]
-    if last is None:
-        return spark.createDataFrame([], _LABEL_SCHEMA)
-    return read_log(spark, path, _LABEL_SCHEMA).where(F.col(BATCH_COL) == F.lit(last)).select(
-        "id", "component")
-
-
-def merge_components(labels: DataFrame, edges: DataFrame,
+def merge_components(label_rows: DataFrame, edges: DataFrame,
                      max_rounds: int = graph.DEFAULT_MAX_ROUNDS) -> DataFrame:
-    """New ``(id, component)`` labels after adding ``edges`` to a labelled graph.
-
-    Each edge end is replaced by its current component (or itself when new),
-    components are computed on that small graph of touched components, and
-    the merged roots are pushed back to every id they label.
+    """The ``(id, component)`` labels that change when ``edges`` join a labelled graph.
+
+    ``label_rows`` holds ``(id, component, batch_id)`` versions; an id's label
+    is its newest version.  Each edge end is replaced by its current component
+    (or itself when new), components are computed on that small graph of
+    touched components, and the ids of every merged component, plus the new
+    ids, get their new label.  Each lookup is restricted first to the batch's
+    ids or to the merged components, broadcast after a counted check, so the
+    label history is scanned but never shuffled whole.
     """
     ends = edges.select("src", "dst")
     touched = ends.select(F.col("src").alias("id")).unionByName(
         ends.select(F.col("dst").alias("id"))).distinct()
-    # Only labels of ids the batch touches are needed to map its edges; the
-    # touched ids (bounded by the batch) are broadcast after a counted check,
-    # so the whole label table is scanned once and never shuffled here.
-    lab = labels.join(broadcast_if_small(touched), "id").select(
+    lab = newest_values(label_rows.join(broadcast_if_small(touched), "id"), ["id"]).select(
         F.col("id").alias("__x"), F.col("component").alias("__c"))
+    lab = cut_lineage(lab)
     mapped = ends.join(lab, ends["src"] == lab["__x"], "left").select(
         F.coalesce("__c", "src").alias("src"), "dst")
     mapped = mapped.join(lab, mapped["dst"] == lab["__x"], "left").select(
@@ -171,9 +163,13 @@ def merge_components(labels: DataFrame, edges: DataFrame,
     vertices = mapped.select(F.col("src").alias("id")).unionByName(mapped.select(F.col("dst").alias("id")))
     roots = cut_lineage(graph.connected_components(vertices, mapped, max_rounds).select(
         F.col("id").alias("__old"), F.col("component").alias("__new")))
-    small_roots = broadcast_if_small(roots)
-    relabelled = labels.join(small_roots, labels["component"] == small_roots["__old"], "left").select(
-        "id", F.coalesce("__new", "component").alias("component"))
+    moved = broadcast_if_small(roots.where(F.col("__old") != F.col("__new")))
+    # Ids that ever carried a merged component, then their current label.
+    candidates = label_rows.join(moved, label_rows["component"] == moved["__old"], "left_semi").select(
+        "id").distinct()
+    current = newest_values(label_rows.join(broadcast_if_small(candidates), "id"), ["id"])
+    relabelled = current.join(moved, current["component"] == moved["__old"]).select(
+        "id", F.col("__new").alias("component"))
     new_ids = touched.join(lab.select(F.col("__x").alias("id")), "id", "left_anti")
     fresh = new_ids.join(roots, new_ids["id"] == roots["__old"], "left").select(
         "id", F.coalesce("__new", "id").alias("component"))
@@ -182,11 +178,14 @@ def merge_components(labels: DataFrame, edges: DataFrame,
 
 def stream_identity_components(spark: SparkSession, input_dir: str, job_dir: str,
                                files_per_batch: int | None = 1, every: str | None = None,
-                               max_rounds: int = graph.DEFAULT_MAX_ROUNDS) -> DataFrame:
+                               max_rounds: int = graph.DEFAULT_MAX_ROUNDS,
+                               compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Keep ``(id, component)`` current as rows arrive, merging people a row links.
 
-    Batch ``n`` reads the labels of the latest earlier batch and writes a full
-    new version for ``n``; the current labels are the highest version.
+    Batch ``n`` writes only the labels it changes (new ids and the ids of
+    merged people) to a change log; the current labels are each id's newest
+    version, and a snapshot every ``compact_every`` batches bounds what
+    readers scan.  A retried batch rewrites its own partition.
     """
     rows = read_stream(spark, input_dir, AD_LOG_SCHEMA, files_per_batch).select(
         *[c for c, _ in ID_COLUMNS])
@@ -194,16 +193,18 @@ def stream_identity_components(spark: SparkSession, input_dir: str, job_dir: str
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         edges = cut_lineage(graph.identity_edges(batch))
-        labels = _previous_labels(spark, path, batch_id)
-        write_batch(cut_lineage(merge_components(labels, edges, max_rounds)), path, batch_id)
-
-    def current() -> DataFrame:
-        last = read_log(spark, path, _LABEL_SCHEMA).agg(F.max(BATCH_COL)).first()[0]
-        return read_log(spark, path, _LABEL_SCHEMA).where(F.col(BATCH_COL) == F.lit(last)).select(
-            "id", "component")
+        if exists(spark, path):
+            history = log_rows(spark, path, _LABEL_SCHEMA, upto=batch_id - 1)
+        else:
+            history = spark.createDataFrame([], "id string, component string, batch_id long")
+        changed = cut_lineage(merge_components(history, edges, max_rounds))
+        write_batch(changed, path, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            write_batch(cut_lineage(latest(spark, path, _LABEL_SCHEMA, ["id"], upto=batch_id)),
+                        snapshot_path(path), batch_id)
 
     return run_stream(rows.writeStream.foreachBatch(merge), f"{job_dir}/{CHECKPOINT}", every,
-                      current)
+                      lambda: latest(spark, path, _LABEL_SCHEMA, ["id"]))
 
 
 STORE = "profile_store"

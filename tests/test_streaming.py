@@ -151,3 +151,16 @@ def test_continuous_run_then_catch_up(spark, data_dir, tmp_out):
         query.stop()
     done = jobs.stream_region_funnel(spark, src, job)
     assert_same_rows(done, reports.REGION_FUNNEL_SQL, path)
+
+
+def test_identity_stream_with_snapshots_matches_batch(spark, data_dir, tmp_out):
+    from adpulse.plans import identity
+    path = data_dir("odd")
+    src, job = os.path.join(tmp_out, "in"), os.path.join(tmp_out, "job")
+    feed(load_log(spark, path), src, 5, 0, 5)
+    done = jobs.stream_identity_components(spark, src, job, compact_every=2)
+    assert_same_rows(done, identity.IDENTITY_COMPONENTS_SQL, path)
+    written = spark.read.parquet(os.path.join(job, jobs.LABELS))
+    # Later batches write only the labels they change, not the whole table.
+    sizes = {r[0]: r[1] for r in written.groupBy("batch_id").count().collect()}
+    assert sum(sizes.values()) < len(sizes) * done.count()
