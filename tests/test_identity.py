@@ -133,3 +133,10 @@ def test_event_tags_and_profiles_match_reference_sql(spark, data_dir, scale):
     path = data_dir(scale)
     assert_same_rows(identity.identity_event_tags(spark, path), identity.IDENTITY_EVENT_TAGS_SQL, path)
     assert_same_rows(identity.identity_profiles(spark, path), identity.IDENTITY_PROFILES_SQL, path)
+
+
+def test_empty_graph(spark):
+    e = spark.createDataFrame([], "src string, dst string")
+    v = spark.createDataFrame([("solo",)], "id string")
+    assert [tuple(r) for r in graph.connected_components(v, e).collect()] == [("solo", "solo")]
+    assert graph.connected_components(v.limit(0), e).count() == 0
