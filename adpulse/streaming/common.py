@@ -108,7 +108,11 @@ def _newest_snapshot(spark: SparkSession, path: str, schema: T.StructType,
 def log_rows(spark: SparkSession, path: str, schema: T.StructType,
              upto: int | None = None) -> DataFrame:
     """The rows that decide current values up to batch ``upto``: the newest snapshot
-    and the log partitions after it (older partitions are pruned)."""
+    and the log partitions after it (older partitions are pruned).  A log that
+    was never written reads as empty."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], T.StructType(
+            [*schema.fields, T.StructField(BATCH_COL, T.LongType())]))
     log = read_log(spark, path, schema)
     if upto is not None:
         log = log.where(F.col(BATCH_COL) <= F.lit(upto))

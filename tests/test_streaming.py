@@ -164,3 +164,19 @@ def test_identity_stream_with_snapshots_matches_batch(spark, data_dir, tmp_out):
     # Later batches write only the labels they change, not the whole table.
     sizes = {r[0]: r[1] for r in written.groupBy("batch_id").count().collect()}
     assert sum(sizes.values()) < len(sizes) * done.count()
+
+
+def test_unwritten_change_log_reads_empty(spark, tmp_out):
+    schema = spark.createDataFrame([], "k string, n long").schema
+    assert latest(spark, os.path.join(tmp_out, "never"), schema, ["k"]).count() == 0
+
+
+def test_stream_with_nothing_to_count(spark, tmp_out):
+    from adpulse.schemas import GEO_RESPONSE_SCHEMA
+    src, job = os.path.join(tmp_out, "in"), os.path.join(tmp_out, "job")
+    # Made-up geocoder answers that are all unusable (failed, truncated, missing).
+    rows = [(1, 116.3, 39.9, '{"status":"0"}', None), (2, 116.3, 39.9, '{"status":"1","regeocode":{', None),
+            (3, 116.3, 39.9, None, None)]
+    spark.createDataFrame(rows, "response_id long, lon double, lat double, body string, fetched_at timestamp") \
+        .select([F.col(f.name).cast(f.dataType) for f in GEO_RESPONSE_SCHEMA.fields]).write.parquet(src)
+    assert jobs.stream_poi_type_counts(spark, src, job).count() == 0
