@@ -29,6 +29,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments, run one job and print or write its result."""
     parser = argparse.ArgumentParser(prog="adpulse", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

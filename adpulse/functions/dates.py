@@ -12,12 +12,14 @@ _DAY = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\Z")
 
 
 def parse_day(text: str) -> datetime.date:
+    """A ``yyyy-MM-dd`` string as a date; anything else raises ``ValueError``."""
     if not isinstance(text, str) or not _DAY.match(text):
         raise ValueError(f"not a yyyy-MM-dd day: {text!r}")
     return datetime.datetime.strptime(text, "%Y-%m-%d").date()
 
 
 def check_range(begin: str, end: str) -> tuple[datetime.date, datetime.date]:
+    """Both days parsed, raising when either is bad or the range is reversed."""
     b, e = parse_day(begin), parse_day(end)
     if b > e:
         raise ValueError(f"day range is reversed: {begin} > {end}")

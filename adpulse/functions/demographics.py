@@ -32,6 +32,7 @@ def gender(idcard: str | Column) -> Column:
 
 
 def age_band(age_col: str | Column) -> Column:
+    """Age band code: '1' to '5' for the inclusive bands, '' otherwise (NULL included)."""
     a = col_of(age_col)
     out = None
     for lo, hi, code in AGE_BANDS:

@@ -34,6 +34,7 @@ def log_point(df: DataFrame, lon_col: str = "lat", lat_col: str = "long") -> Dat
 
 
 def in_bounds(lon: str | Column, lat: str | Column, bounds=DEFAULT_BOUNDS) -> Column:
+    """Whether (lon, lat) lies inside ``bounds`` (inclusive); NULL counts as outside."""
     lo_x, hi_x, lo_y, hi_y = bounds
     x, y = col_of(lon), col_of(lat)
     return F.coalesce(x.between(lo_x, hi_x) & y.between(lo_y, hi_y), F.lit(False))

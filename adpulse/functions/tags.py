@@ -15,6 +15,7 @@ STRING_LIST = T.ArrayType(T.StringType())
 
 
 def empty_tags() -> Column:
+    """An empty ``array<string>`` of tags."""
     return F.array().cast(STRING_LIST)
 
 # Tag given when an app has neither a name nor a dictionary entry ("other").
@@ -42,14 +43,17 @@ def _chain(c: Column, pairs, other: str) -> Column:
 
 
 def os_code(c: str | Column = "client") -> Column:
+    """Operating-system code of ``client`` (1, 2, 3, anything else)."""
     return _chain(col_of(c), OS_CODES, OS_OTHER)
 
 
 def network_code(c: str | Column = "networkmannername") -> Column:
+    """Network code of ``networkmannername`` (Wifi, 4G, 3G, 2G, anything else; case-sensitive)."""
     return _chain(col_of(c), NETWORK_CODES, NETWORK_OTHER)
 
 
 def carrier_code(c: str | Column = "ispname") -> Column:
+    """Carrier code of ``ispname`` (the three carriers, anything else)."""
     return _chain(col_of(c), CARRIER_CODES, CARRIER_OTHER)
 
 
@@ -76,10 +80,12 @@ def app_raw_tags(name_col: str = "appname") -> Column:
 
 
 def device_tags() -> Column:
+    """The operating-system, network and carrier codes of a row, always three tags."""
     return F.array(os_code(), network_code(), carrier_code())
 
 
 def location_tags(province: str = "provincename", city: str = "cityname") -> Column:
+    """``ZP`` + province and ``ZC`` + city, each unless blank."""
     zp = F.when(not_blank(province), F.concat(F.lit("ZP"), F.col(province)))
     zc = F.when(not_blank(city), F.concat(F.lit("ZC"), F.col(city)))
     return F.array_compact(F.array(zp, zc))
@@ -91,6 +97,7 @@ def keyword_words(keywords_col: str = "keywords") -> Column:
 
 
 def keep_word(w: Column, stopwords: Sequence[str]) -> Column:
+    """Whether a keyword word is 3 to 8 code points long and not a stop word."""
     ok = F.length(w).between(KEYWORD_MIN_LEN, KEYWORD_MAX_LEN)
     if stopwords:
         ok = ok & ~w.isin(list(stopwords))
@@ -103,4 +110,5 @@ def kept_keywords(stopwords: Sequence[str], keywords_col: str = "keywords") -> C
 
 
 def keyword_tags(stopwords: Sequence[str], keywords_col: str = "keywords") -> Column:
+    """Kept keywords as ``K`` tags, in order, repeats kept."""
     return F.transform(kept_keywords(stopwords, keywords_col), lambda w: F.concat(F.lit("K"), w))

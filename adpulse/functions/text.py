@@ -22,6 +22,7 @@ TIME_SYNTAX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][
 
 
 def col_of(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -31,6 +32,7 @@ def not_blank(c: str | Column) -> Column:
 
 
 def is_blank(c: str | Column) -> Column:
+    """True when the string is NULL, empty or only white space."""
     return ~not_blank(c)
 
 

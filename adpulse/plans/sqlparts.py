@@ -4,6 +4,7 @@ NOT_BLANK = "regexp_matches(coalesce({c}, ''), '[^\\s]')"
 
 
 def not_blank(c: str) -> str:
+    """SQL test that a column holds a non-white-space character."""
     return NOT_BLANK.format(c=c)
 
 

@@ -18,6 +18,7 @@ FIELD_COUNT = len(AD_LOG_FIELDS)
 
 
 def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add the comma-split ``__fields`` and their ``field_count`` (empty pieces kept)."""
     return lines.withColumn("__fields", F.split(F.col(line_col), ",", -1)).withColumn(
         "field_count", F.size("__fields").cast("int"))
 

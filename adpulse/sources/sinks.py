@@ -46,6 +46,7 @@ def report_lines(report: DataFrame, keys: Sequence[str], measures: Sequence[str]
 
 def write_report_text(report: DataFrame, keys: Sequence[str], measures: Sequence[str],
                       path: str) -> None:
+    """Write ``report_lines`` as plain text; fails if the path exists."""
     report_lines(report, keys, measures).write.mode("errorifexists").text(path)
 
 
@@ -59,6 +60,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def day_in(day_col: str, days: Sequence[str | None]) -> Column:
+    """Whether the day column is one of ``days`` (a ``None`` entry matches NULL)."""
     named = [d for d in days if d is not None]
     cond = F.col(day_col).isin(named) if named else F.lit(False)
     if any(d is None for d in days):

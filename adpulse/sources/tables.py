@@ -16,6 +16,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
+    """One table of a data folder, optionally with a declared schema."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(table_path(data_dir, name))
 

@@ -90,6 +90,7 @@ def change_log_writer(path: str, schema: T.StructType | None = None, keys: Seque
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A change log with its ``batch_id`` partition column."""
     full = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
     return spark.read.schema(full).parquet(path)
 
