@@ -146,11 +146,14 @@ def identity_profiles(event_tags: DataFrame) -> DataFrame:
     """Flat person profiles: ``(component, kind, tag, weight)``.
 
     ``kind`` is ``id`` for each distinct id of the person (weight 0) and
-    ``tag`` for each tag with its summed weight over the person's rows.
+    ``tag`` for each tag with its summed weight over the person's rows.  Ids
+    and tags are exploded together from one pass over the rows and reduced by
+    one grouped sum (partial aggregation absorbs a person's repeated entries).
     """
-    ids = event_tags.select("component", F.explode("user_ids").alias("tag")).distinct().select(
-        "component", F.lit("id").alias("kind"), "tag", F.lit(0).cast("long").alias("weight"))
-    tags = event_tags.select("component", F.explode("tags").alias("tag")).groupBy(
-        "component", "tag").agg(F.count(F.lit(1)).alias("weight")).select(
-        "component", F.lit("tag").alias("kind"), "tag", "weight")
-    return ids.unionByName(tags)
+    entry_type = "array<struct<kind:string,tag:string,weight:bigint>>"
+    ids = F.transform("user_ids", lambda i: F.struct(F.lit("id"), i, F.lit(0).cast("long")))
+    tags = F.transform("tags", lambda t: F.struct(F.lit("tag"), t, F.lit(1).cast("long")))
+    entries = event_tags.select("component", F.inline(F.concat(ids.cast(entry_type),
+                                                               tags.cast(entry_type))))
+    return entries.groupBy("component", "kind", "tag").agg(
+        F.sum("weight").cast("long").alias("weight"))
