@@ -41,11 +41,11 @@ NAMES = ["task", "kind", "doc_id", "n", "data", "body"]
 Reader = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
-def _compress(data: bytes) -> bytes:
+def compress(data: bytes) -> bytes:
     return pa.Codec("zstd", compression_level=1).compress(data, asbytes=True)
 
 
-def _decompress(data: bytes, size: int) -> bytes:
+def decompress(data: bytes, size: int) -> bytes:
     return pa.Codec("zstd").decompress(data, size, asbytes=True)
 
 
@@ -109,8 +109,8 @@ def pack(task: np.ndarray, columns: list[np.ndarray], kind: int = 0,
         part = order[start:stop]
         data = b"".join(column[part].tobytes() for column in columns)
         body = bodies(part) if bodies else b""
-        rows.append((int(task[start]), kind, len(body), stop - start, _compress(data),
-                     _compress(body) if body else b""))
+        rows.append((int(task[start]), kind, len(body), stop - start, compress(data),
+                     compress(body) if body else b""))
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], NAMES)
 
@@ -119,7 +119,7 @@ def unpack(rows: pa.Table, types: list) -> list[np.ndarray]:
     """The columns of some packed rows, joined."""
     parts: list[list[np.ndarray]] = [[np.empty(0, t)] for t in types]
     for n, data in zip(rows.column("n").to_pylist(), rows.column("data").to_pylist()):
-        at, raw = 0, _decompress(data, n * sum(np.dtype(t).itemsize for t in types))
+        at, raw = 0, decompress(data, n * sum(np.dtype(t).itemsize for t in types))
         for part, t in zip(parts, types):
             part.append(np.frombuffer(raw, t, n, at))
             at += n * np.dtype(t).itemsize
@@ -128,7 +128,7 @@ def unpack(rows: pa.Table, types: list) -> list[np.ndarray]:
 
 def unpack_bodies(rows: pa.Table) -> np.ndarray:
     """The bodies of some packed rows, joined."""
-    return np.frombuffer(b"".join(_decompress(body, size) for size, body in zip(
+    return np.frombuffer(b"".join(decompress(body, size) for size, body in zip(
         rows.column("doc_id").to_pylist(), rows.column("body").to_pylist()) if size), np.uint8)
 
 
@@ -190,7 +190,7 @@ def with_notes(docs: DataFrame, notes: DataFrame,
             yield pa.RecordBatch.from_arrays(
                 [pa.array(_task(ids.to_numpy(), n)), pa.array(np.ones(len(ids), np.int32)), ids,
                  pa.array([len(t) for t in texts], pa.int64()),
-                 pa.array([_compress(t) if t else b"" for t in texts], pa.binary()),
+                 pa.array([compress(t) if t else b"" for t in texts], pa.binary()),
                  pa.array([b""] * len(ids), pa.binary())], NAMES)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +206,7 @@ def with_notes(docs: DataFrame, notes: DataFrame,
                 stop = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + (2 << 20), "right")))
                 part = texts.slice(at, stop - at)
                 ids = part.column("doc_id").to_numpy()
-                raw = pa.array([_decompress(d, size) if size else b"" for size, d in zip(
+                raw = pa.array([decompress(d, size) if size else b"" for size, d in zip(
                     part.column("n").to_pylist(), part.column("data").to_pylist())], pa.binary())
                 low, high = np.searchsorted(told[0], ids), np.searchsorted(told[0], ids, "right")
                 rows = stretches(low, high - low)

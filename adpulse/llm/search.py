@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.llm.hashing import Words, slices
-from adpulse.llm.repeats import stretches
+from adpulse.llm.repeats import compress, decompress, stretches
 from adpulse.llm.tables import documents, stored
 
 K1, B = 1.2, 0.75
@@ -32,8 +32,8 @@ BLOCK = 64
 SHARD_BYTES = 48 << 20
 QUERY_ROWS = 200
 TERM_BLOCKS = 16
-INDEX = "shard string, words long, doc_ids binary, lengths binary, terms binary, counts binary, docs binary, tfs binary"
-FIELDS = ["doc_ids", "lengths", "terms", "counts", "docs", "tfs"]
+INDEX = "shard string, n_docs long, n_words long, doc_ids binary, lengths binary, terms binary, counts binary, docs binary, tfs binary"
+FIELDS = {"doc_ids": np.int64, "lengths": np.int64, "terms": np.uint64, "counts": np.int32, "docs": np.int32, "tfs": np.int32}
 
 
 def _bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -64,12 +64,12 @@ def build_index(docs: DataFrame) -> DataFrame:
         columns = [ids[moved], lengths[moved].astype(np.int64), names, np.bincount(name).astype(np.int32),
                    place[doc][order].astype(np.int32), tf[order].astype(np.int32)]
         return pa.RecordBatch.from_arrays(
-            [pa.array([uuid.uuid4().hex]), pa.array([int(lengths.sum())]),
-             *(pa.array([c.tobytes()], pa.binary()) for c in columns)], ["shard", "words", *FIELDS])
+            [pa.array([uuid.uuid4().hex]), pa.array([len(ids)]), pa.array([int(lengths.sum())]),
+             *(pa.array([_squeeze(c)], pa.binary()) for c in columns)], ["shard", "n_docs", "n_words", *FIELDS])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
-        for batch in slices(batches, size=4 << 20):
+        for batch in slices(batches):
             text, term, tf, lengths = _bags(batch.column("text"))
             if len(text):
                 parts.append((batch.column("doc_id").to_numpy(), text, term, tf, lengths))
@@ -83,29 +83,36 @@ def build_index(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, INDEX)
 
 
+def _squeeze(values: np.ndarray) -> bytes:
+    return values.nbytes.to_bytes(8, "little") + compress(values.tobytes())
+
+
+def _spread(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(decompress(data[8:], int.from_bytes(data[:8], "little")), kind)
+
+
+def places(names: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the sorted ``names`` of the terms found there, and which of ``terms`` they are."""
+    at = np.minimum(np.searchsorted(names, terms), len(names) - 1)
+    held = np.flatnonzero(names[at] == terms)
+    return at[held], held
+
+
 class Shard:
     """An index shard ready for queries, with impacts for a mean length over the corpus."""
 
     def __init__(self, row: dict, mean_length: float = 1.0):
-        types = [np.int64, np.int64, np.uint64, np.int32, np.int32, np.int32]
-        self.ids, lengths, self.terms, self.counts, self.docs, tfs = (
-            np.frombuffer(row[name], t) for name, t in zip(FIELDS, types))
+        self.ids, lengths, self.terms, counts, self.docs, tfs = (_spread(row[name], t) for name, t in FIELDS.items())
         self.impacts = tfs * (K1 + 1) / (tfs + K1 * (1 - B + B * lengths[self.docs] / mean_length))
-        term, block = np.repeat(np.arange(len(self.terms)), self.counts), self.docs // BLOCK
+        term, block = np.repeat(np.arange(len(self.terms)), counts), self.docs // BLOCK
         self.starts = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])))
         self.sizes = np.diff(np.append(self.starts, len(term)))
         self.blocks, self.most = block[self.starts], np.maximum.reduceat(self.impacts, self.starts)
         self.first = np.searchsorted(term[self.starts], np.arange(len(self.terms) + 1))
 
-    def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the terms that the shard holds, and which of ``terms`` they are."""
-        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        held = np.flatnonzero(self.terms[at] == terms)
-        return at[held], held
-
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best ``k`` documents, and of any that tie with the last."""
-        at, held = self.find(terms)
+        at, held = places(self.terms, terms)
         sizes = self.first[at + 1] - self.first[at]
         entries, weight = stretches(self.first[at], sizes), np.repeat(weights[held], sizes)
         blocks = self.blocks[entries]
@@ -129,25 +136,24 @@ class Shard:
         return ids, scores
 
 
-def _ask(index: DataFrame, questions: DataFrame, answer, schema: str) -> DataFrame:
-    """``answer(shard, question)`` for every shard and every question, each a packed block of
-    many terms or queries; ``index`` has ``task``, the shards' numbers from 1 on."""
+def _ask(index: DataFrame, questions: DataFrame, read, answer, schema: str) -> DataFrame:
+    """``answer(read(shard row), question)`` for every shard and every question, each a packed
+    block of many terms or queries; ``index`` has ``task``, the shards' numbers from 1 on."""
     shards = index.count()
     asked = questions.withColumn("task", F.explode(F.sequence(F.lit(1), F.lit(max(shards, 1)))))
     both = index.withColumn("is_question", F.lit(False)).unionByName(
         asked.withColumn("is_question", F.lit(True)), allowMissingColumns=True)
+    shard_fields, asked_fields = index.columns, questions.columns
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, shard = None, None
         for batch in batches:
             for k in range(batch.num_rows):
-                row = {name: batch.column(name)[k] for name in batch.schema.names}
-                if not row["is_question"].as_py():
-                    task = row["task"].as_py()
-                    shard = Shard({name: row[name].as_py() for name in FIELDS}, row["mean_length"].as_py())
-                elif row["task"].as_py() == task:
-                    yield answer(shard, {name: row[name].values.to_numpy() for name in ("terms_asked", "asked_by", "weights")
-                                         if name in row and row[name].is_valid})
+                if not batch.column("is_question")[k].as_py():
+                    task = batch.column("task")[k].as_py()
+                    shard = read({name: batch.column(name)[k].as_py() for name in shard_fields})
+                elif batch.column("task")[k].as_py() == task:
+                    yield answer(shard, {name: batch.column(name)[k].values.to_numpy() for name in asked_fields})
 
     return both.repartition("task").sortWithinPartitions("task", "is_question").mapInArrow(rows, schema)
 
@@ -162,10 +168,10 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best documents for each row of ``queries`` (query_id, text): query_id, rank,
     doc_id and score."""
     index = stored(build_index(docs), "search_index")
-    sizes = index.agg(F.sum(F.length("doc_ids") / 8).alias("docs"), F.sum("words").alias("words")).first()
+    sizes = index.agg(F.sum("n_docs").alias("docs"), F.sum("n_words").alias("words")).first()
     n_docs, mean_length = sizes.docs or 0, (sizes.words or 0) / max(sizes.docs or 0, 1)
     numbers = index.select("shard", F.row_number().over(Window.orderBy("shard")).alias("task"))
-    index = index.join(numbers, "shard").withColumn("mean_length", F.lit(float(mean_length))).drop("words")
+    index = index.join(numbers, "shard").drop("shard", "n_docs", "n_words")
 
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -174,13 +180,17 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids[text]), pa.array(term.view(np.int64)), pa.array(tf)],
                                              ["query_id", "term", "tf"])
 
-    def frequencies(shard: Shard, question: dict[str, np.ndarray]) -> pa.RecordBatch:
-        terms = question["terms_asked"]
-        at, held = shard.find(terms.view(np.uint64))
-        return pa.RecordBatch.from_arrays([pa.array(terms[held]), pa.array(shard.counts[at].astype(np.int64))], ["term", "docs"])
+    def vocabulary(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        return _spread(row["terms"], np.uint64), _spread(row["counts"], np.int32)
+
+    def frequencies(shard: tuple[np.ndarray, np.ndarray], question: dict[str, np.ndarray]) -> pa.RecordBatch:
+        terms = question["asked"]
+        at, held = places(shard[0], terms.view(np.uint64))
+        return pa.RecordBatch.from_arrays([pa.array(terms[held]), pa.array(shard[1][at].astype(np.int64))], ["term", "docs"])
 
     def best(shard: Shard, question: dict[str, np.ndarray]) -> pa.RecordBatch:
-        asked, terms, weights = (question[name] for name in ("asked_by", "terms_asked", "weights"))
+        asked, terms, tf, df = (question[name] for name in ("by", "asked", "tf", "df"))
+        weights = tf * np.log1p((n_docs - df + 0.5) / (df + 0.5))
         order = np.argsort(asked, kind="stable")
         asked, terms, weights = asked[order], terms[order].view(np.uint64), weights[order]
         edges = np.flatnonzero(np.append(True, asked[1:] != asked[:-1])).tolist()
@@ -192,14 +202,12 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     terms = stored(queries.where("query_id is not null").select(F.col("query_id").cast("long"), "text").mapInArrow(
         bags, "query_id long, term long, tf long"), "query_terms")
     distinct = terms.select("term").distinct()
-    known = _ask(index, _in_blocks(distinct, F.pmod("term", F.lit(TERM_BLOCKS)), terms_asked="term"),
-                 frequencies, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
-    weight = F.col("tf") * F.log(1 + (F.lit(float(n_docs)) - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
+    known = _ask(index.select("task", "terms", "counts"), _in_blocks(distinct, F.pmod("term", F.lit(TERM_BLOCKS)), asked="term"),
+                 vocabulary, frequencies, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
     blocks = max(1, terms.select("query_id").distinct().count() // QUERY_ROWS)
-    weighted = terms.join(known, "term").withColumn("weight", weight)
-    asked = _in_blocks(weighted, F.pmod(F.xxhash64("query_id"), F.lit(blocks)),
-                       asked_by="query_id", terms_asked="term", weights="weight")
-    found = _ask(index, asked, best, "query_id long, doc_id long, score double")
+    asked = _in_blocks(terms.join(known, "term"), F.pmod(F.xxhash64("query_id"), F.lit(blocks)),
+                       by="query_id", asked="term", tf="tf", df="docs")
+    found = _ask(index, asked, lambda row: Shard(row, mean_length), best, "query_id long, doc_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.round("score", 9).desc(), "doc_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 
