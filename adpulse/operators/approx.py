@@ -30,8 +30,9 @@ QUANTILE_ACCURACY = 10_000
 
 
 def distinct_sketch(c: str | Column, lg_k: int = DISTINCT_LG_K) -> Column:
-    """Mergeable distinct-count sketch of ``c`` (NULLs ignored); combine with ``hll_union_agg``."""
-    return F.hll_sketch_agg(c, lg_k)
+    """Mergeable distinct-count sketch of string column ``c`` (NULLs ignored); combine with
+    ``hll_union_agg``.  Sketches skip empty strings, so every value gets the same prefix."""
+    return F.hll_sketch_agg(F.concat(F.lit("="), c), lg_k)
 
 
 def approx_distinct(c: str | Column, lg_k: int = DISTINCT_LG_K) -> Column:

@@ -8,8 +8,8 @@ The number of rounds grows with log^2 of the graph size, not with its
 diameter, so long chains and large hubs both finish in few rounds.  Each
 round is checkpointed to cut lineage.  Hub ids (one id shared by a third of
 all rows) only ever appear as grouped-minimum keys, which aggregate
-partially before the shuffle, and as join keys, which adaptive execution
-splits when skewed.
+partially before the shuffle, and as join keys.  The grouped side of each join is
+dealt out evenly first, so that adaptive execution can split a skewed key.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.ids import ID_COLUMNS, all_user_ids
+from adpulse.operators.lookup import spread_evenly
 from adpulse.storage import cut_lineage
 
 DEFAULT_MAX_ROUNDS = 60
@@ -45,7 +46,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
     low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (both.where(F.col("v") > F.col("u")).join(low, "u")
+    return (both.where(F.col("v") > F.col("u")).join(spread_evenly(low), "u")
             .select(F.col("v").alias("src"), F.col("m").alias("dst")).distinct())
 
 
@@ -53,7 +54,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     # Orient every edge from its larger to its smaller end; group by the larger end.
     directed = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
     low = directed.groupBy("u").agg(F.min("v").alias("m"))
-    to_min = directed.join(low, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
+    to_min = directed.join(spread_evenly(low), "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
     centre = low.select(F.col("u").alias("src"), F.col("m").alias("dst"))
     return to_min.unionByName(centre).where(F.col("src") != F.col("dst")).distinct()
 
@@ -138,7 +139,7 @@ def event_payloads(tagged: DataFrame) -> DataFrame:
 def identity_event_tags(tagged: DataFrame, components: DataFrame) -> DataFrame:
     """Each identified row with its person, ids and tags (not aggregated)."""
     rows = event_payloads(tagged).withColumn("id", F.col("ids")[0])
-    return rows.join(components, "id").select("component", "sessionid",
+    return rows.join(spread_evenly(components), "id").select("component", "sessionid",
                                               F.col("ids").alias("user_ids"), "tags")
 
 

@@ -27,3 +27,10 @@ def small_word_list(words: DataFrame, col: str = "word",
     if len(rows) > limit:
         return None
     return [r[0] for r in rows if r[0] is not None]
+
+
+def spread_evenly(df: DataFrame) -> DataFrame:
+    """``df`` dealt out evenly, so that a join on it shuffles both sides anew.  Adaptive
+    execution splits a hot key only in such joins, not where one side, such as a grouped
+    result, still lies by its key."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
