@@ -58,7 +58,7 @@ def _aggregate_stream(spark: SparkSession, stream: DataFrame, keys: list[str], j
 
 
 def stream_region_funnel(spark: SparkSession, input_dir: str, job_dir: str,
-                         files_per_batch: int | None = 1, every: str | None = None,
+                         files_per_batch: int | None = None, every: str | None = None,
                          compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Running nested funnel totals per province and city."""
     rows = read_stream(spark, input_dir, AD_LOG_SCHEMA, files_per_batch)
@@ -67,7 +67,7 @@ def stream_region_funnel(spark: SparkSession, input_dir: str, job_dir: str,
 
 
 def stream_daily_app_funnel(spark: SparkSession, input_dir: str, job_dir: str,
-                            files_per_batch: int | None = 1, every: str | None = None,
+                            files_per_batch: int | None = None, every: str | None = None,
                             compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Nested funnel totals per event day and app; late rows update their day."""
     rows = read_stream(spark, input_dir, AD_LOG_SCHEMA, files_per_batch)
@@ -77,7 +77,7 @@ def stream_daily_app_funnel(spark: SparkSession, input_dir: str, job_dir: str,
 
 
 def stream_poi_type_counts(spark: SparkSession, input_dir: str, job_dir: str,
-                           files_per_batch: int | None = 1, every: str | None = None,
+                           files_per_batch: int | None = None, every: str | None = None,
                            compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Running counts of point-of-interest type tags."""
     responses = read_stream(spark, input_dir, GEO_RESPONSE_SCHEMA, files_per_batch)
@@ -89,7 +89,7 @@ DW_CUSTOMER_TABLE = "dw_release_customer"
 
 
 def stream_dw_customer_load(spark: SparkSession, input_dir: str, job_dir: str,
-                            files_per_batch: int | None = 1, every: str | None = None,
+                            files_per_batch: int | None = None, every: str | None = None,
                             as_of_year: int | None = None) -> DataFrame:
     """Append target-customer rows, unpacked, to a ``bdp_day``-partitioned table."""
     ods = read_stream(spark, input_dir, ODS_SESSION_SCHEMA, files_per_batch)
@@ -116,7 +116,7 @@ def read_stream_cache(spark: SparkSession, cache_dir: str, before: int | None =
 
 
 def stream_area_cache_refresh(spark: SparkSession, input_dir: str, cache_dir: str, job_dir: str,
-                              files_per_batch: int | None = 1, every: str | None = None) -> DataFrame:
+                              files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
     """Grow the cache with cells resolved by arriving answers; known cells never change.
 
     Batch ``n`` compares its answers with the cells of batches before ``n``
@@ -177,7 +177,7 @@ def merge_components(label_rows: DataFrame, edges: DataFrame,
 
 
 def stream_identity_components(spark: SparkSession, input_dir: str, job_dir: str,
-                               files_per_batch: int | None = 1, every: str | None = None,
+                               files_per_batch: int | None = None, every: str | None = None,
                                max_rounds: int = graph.DEFAULT_MAX_ROUNDS,
                                compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Keep ``(id, component)`` current as rows arrive, merging people a row links.
@@ -212,7 +212,7 @@ STORE = "profile_store"
 
 def stream_user_profiles(spark: SparkSession, input_dir: str, apps: DataFrame,
                          stopwords: DataFrame, cache: DataFrame, job_dir: str,
-                         files_per_batch: int | None = 1, every: str | None = None) -> DataFrame:
+                         files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
     """Keep the profile store's days current as tagged rows arrive.
 
     Tag weights per (user, day, tag) are running totals in the state store;
