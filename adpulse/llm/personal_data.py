@@ -256,8 +256,13 @@ def examples(texts: list[str]) -> list[tuple[str, list[tuple[int, int]], set[tup
 def fit_model(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> SpanModel:
     """A model learned from at most ``sample_docs`` documents with a digit or an at sign,
     picked by a hash of their ids."""
-    sample = docs.where(F.col("text").rlike("[0-9@]")).orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(sample_docs)
-    return SpanModel().fit(examples([row[0] for row in sample.select("text").collect()]))
+    marked = docs.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("doc_id", "text").alias("place"))
+    # Tasks send only hashes to find the last one in the sample; then its texts alone are read.
+    last = marked.select("place").orderBy("place").limit(sample_docs).agg(F.max("place")).first()[0]
+    if last is None:
+        return SpanModel()
+    sample = marked.where(F.col("place") <= last).limit(sample_docs).collect()
+    return SpanModel().fit(examples([row.text for row in sorted(sample, key=lambda row: (row.place, row.text))]))
 
 
 def all_spans(text: str, model: SpanModel) -> tuple[list[Span], list[Span]]:
