@@ -22,13 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm.tables import documents
+from adpulse.llm.hashing import slices
+from adpulse.llm.tables import documents, tokenizer_file
 
 BLANK = "▁"
 CUT = "\ud800"  # a lone surrogate, which no valid text holds
 NONE = np.iinfo(np.int32).max
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
-CACHED_CUTS = 500_000
+CACHED_CUTS = 200_000
 
 
 class PieceCodec:
@@ -195,21 +196,19 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     and ``decoded``, the text that the ids decode to."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = codec(model_path)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                cut = [model.cuts(text or "") for text in batch.column("text").to_pylist()]
-                model.learn({c for cuts in cut for c in cuts})
-                known = model.known
-                ids, decoded = [], []
-                for cuts in cut:
-                    found = [known[c] for c in cuts]
-                    ids.append(",".join([x[0] for x in found]))
-                    decoded.append("".join([x[1] for x in found]).removeprefix(" "))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(ids, pa.string()),
-                     pa.array([x.count(",") + 1 if x else 0 for x in ids], pa.int64()),
-                     pa.array(decoded, pa.string())], ["doc_id", "ids", "n_tokens", "decoded"])
+        for batch in slices(batches):
+            cut = [model.cuts(text or "") for text in batch.column("text").to_pylist()]
+            model.learn({c for cuts in cut for c in cuts})
+            known = model.known
+            ids, decoded = [], []
+            for cuts in cut:
+                found = [known[c] for c in cuts]
+                ids.append(",".join([x[0] for x in found]))
+                decoded.append("".join([x[1] for x in found]).removeprefix(" "))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(ids, pa.string()),
+                 pa.array([x.count(",") + 1 if x else 0 for x in ids], pa.int64()),
+                 pa.array(decoded, pa.string())], ["doc_id", "ids", "n_tokens", "decoded"])
 
     return docs.select("doc_id", "text").mapInArrow(
         rows, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids string, n_tokens long, decoded string")
@@ -217,8 +216,6 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
 def encoded_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, digests of its ids and of the text decoded from them."""
-    from adpulse.llm.tables import tokenizer_file
-
     encoded = encode_documents(documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
     return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.tables import BLANK_RUN, WORD_CHARACTER, let, words
+from adpulse.llm.tables import BLANK_RUN, WORD_CHARACTER, documents, let, words
 
 WINDOW = 8
 
@@ -126,8 +126,6 @@ def ablation(recorded: DataFrame, policy: Policy) -> DataFrame:
 def quality_ledger(spark, data_dir: str) -> DataFrame:
     """One row per document: measurements, failure bits, and the verdicts of the base
     and the standard policy."""
-    from adpulse.llm.tables import documents
-
     return ledger(documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id", *MEASUREMENTS, "failed", (~passes(BASE)).alias("base_failed"),
         passes(STANDARD).alias("kept"))
