@@ -25,11 +25,11 @@ def test_region_funnel_resumes_without_double_counting(spark, data_dir, tmp_out)
     path = data_dir("odd")
     src, job = os.path.join(tmp_out, "in"), os.path.join(tmp_out, "job")
     feed(load_log(spark, path), src, 4, 0, 2)
-    jobs.stream_region_funnel(spark, src, job)
-    again = jobs.stream_region_funnel(spark, src, job)
+    jobs.stream_region_funnel(spark, src, job, files_per_batch=1)
+    again = jobs.stream_region_funnel(spark, src, job, files_per_batch=1)
     half = again.select(F.sum("raw_requests")).first()[0]
     feed(load_log(spark, path), src, 4, 2, 4)
-    done = jobs.stream_region_funnel(spark, src, job)
+    done = jobs.stream_region_funnel(spark, src, job, files_per_batch=1)
     assert_same_rows(done, reports.REGION_FUNNEL_SQL, path)
     assert half <= done.select(F.sum("raw_requests")).first()[0]
 
@@ -41,9 +41,9 @@ def test_late_rows_update_their_day(spark, data_dir, tmp_out):
     first_day = log.select(F.min(F.substring("requestdate", 1, 10))).first()[0]
     # Rows of the first day arrive last, after every other day has been seen.
     log.where(F.substring("requestdate", 1, 10) != first_day).write.parquet(src)
-    jobs.stream_daily_app_funnel(spark, src, job)
+    jobs.stream_daily_app_funnel(spark, src, job, files_per_batch=1)
     log.where(F.substring("requestdate", 1, 10) == first_day).write.mode("append").parquet(src)
-    done = jobs.stream_daily_app_funnel(spark, src, job)
+    done = jobs.stream_daily_app_funnel(spark, src, job, files_per_batch=1)
     assert_same_rows(done, reports.DAILY_APP_FUNNEL_SQL, path)
 
 
@@ -52,7 +52,7 @@ def test_snapshots_bound_what_readers_scan(spark, data_dir, tmp_out):
     path = data_dir("odd")
     src, job = os.path.join(tmp_out, "in"), os.path.join(tmp_out, "job")
     feed(load_log(spark, path), src, 5, 0, 5)
-    done = jobs.stream_region_funnel(spark, src, job, compact_every=2)
+    done = jobs.stream_region_funnel(spark, src, job, files_per_batch=1, compact_every=2)
     assert_same_rows(done, reports.REGION_FUNNEL_SQL, path)
     snaps = snapshot_path(os.path.join(job, jobs.CHANGES))
     assert sorted(f for f in os.listdir(snaps) if f.startswith("batch_id=")) == ["batch_id=1", "batch_id=3"]
@@ -92,10 +92,10 @@ def test_identity_stream_merges_people_across_batches(spark, tmp_out):
     first = [_ids_row("b1", "m1"), _ids_row("a2", "m2"), _ids_row(None, None)]
     second = [_ids_row(None, "m1", None, None, None, None, None, None, None, None, None, "m2")]
     spark.createDataFrame(first, AD_LOG_SCHEMA).coalesce(1).write.parquet(src)
-    got = {r["id"]: r["component"] for r in jobs.stream_identity_components(spark, src, job).collect()}
+    got = {r["id"]: r["component"] for r in jobs.stream_identity_components(spark, src, job, files_per_batch=1).collect()}
     assert got == {"IMb1": "IMb1", "MCm1": "IMb1", "IMa2": "IMa2", "MCm2": "IMa2"}
     spark.createDataFrame(second, AD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-    got = {r["id"]: r["component"] for r in jobs.stream_identity_components(spark, src, job).collect()}
+    got = {r["id"]: r["component"] for r in jobs.stream_identity_components(spark, src, job, files_per_batch=1).collect()}
     assert set(got.values()) == {"IMa2"} and len(got) == 4
 
 
@@ -104,9 +104,9 @@ def test_dw_stream_resumes_without_loss_or_duplicates(spark, data_dir, tmp_out):
     ods = warehouse.load_ods(spark, path)
     src, job = os.path.join(tmp_out, "in"), os.path.join(tmp_out, "job")
     feed(ods, src, 4, 0, 1)
-    jobs.stream_dw_customer_load(spark, src, job)
+    jobs.stream_dw_customer_load(spark, src, job, files_per_batch=1)
     feed(ods, src, 4, 1, 4)
-    done = jobs.stream_dw_customer_load(spark, src, job)
+    done = jobs.stream_dw_customer_load(spark, src, job, files_per_batch=1)
     assert_same_rows(done, warehouse.DW_CUSTOMER_ALL_DAYS_SQL, path)
 
 
@@ -117,7 +117,7 @@ def test_cache_stream_never_rewrites_known_cells(spark, data_dir, tmp_out):
     write_batch(base, cache_dir, -1)
     responses = geo.load_responses(spark, path)
     feed(responses, src, 3, 0, 3)
-    grown = jobs.stream_area_cache_refresh(spark, src, cache_dir, job)
+    grown = jobs.stream_area_cache_refresh(spark, src, cache_dir, job, files_per_batch=1)
     assert grown.groupBy("geohash").count().where("count > 1").count() == 0
     known = {r["geohash"]: list(r["areas"]) for r in base.collect()}
     for r in grown.collect():
@@ -134,7 +134,7 @@ def test_profile_stream_equals_batch_profiles(spark, data_dir, scale, tmp_out):
     feed(load_log(spark, path), src, 3, 0, 3)
     apps = profiles.load_apps(spark, path, keep_trailing=False)
     streamed = jobs.stream_user_profiles(spark, src, apps, profiles.load_stopwords(spark, path),
-                                         profiles.load_cache(spark, path), job)
+                                         profiles.load_cache(spark, path), job, files_per_batch=1)
     batch = profiles.daily_user_profiles(spark, path, os.path.join(tmp_out, "store"))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
@@ -149,7 +149,7 @@ def test_continuous_run_then_catch_up(spark, data_dir, tmp_out):
         query.processAllAvailable()
     finally:
         query.stop()
-    done = jobs.stream_region_funnel(spark, src, job)
+    done = jobs.stream_region_funnel(spark, src, job, files_per_batch=1)
     assert_same_rows(done, reports.REGION_FUNNEL_SQL, path)
 
 
@@ -158,7 +158,7 @@ def test_identity_stream_with_snapshots_matches_batch(spark, data_dir, tmp_out):
     path = data_dir("odd")
     src, job = os.path.join(tmp_out, "in"), os.path.join(tmp_out, "job")
     feed(load_log(spark, path), src, 5, 0, 5)
-    done = jobs.stream_identity_components(spark, src, job, compact_every=2)
+    done = jobs.stream_identity_components(spark, src, job, files_per_batch=1, compact_every=2)
     assert_same_rows(done, identity.IDENTITY_COMPONENTS_SQL, path)
     written = spark.read.parquet(os.path.join(job, jobs.LABELS))
     # Later batches write only the labels they change, not the whole table.
@@ -179,4 +179,4 @@ def test_stream_with_nothing_to_count(spark, tmp_out):
             (3, 116.3, 39.9, None, None)]
     spark.createDataFrame(rows, "response_id long, lon double, lat double, body string, fetched_at timestamp") \
         .select([F.col(f.name).cast(f.dataType) for f in GEO_RESPONSE_SCHEMA.fields]).write.parquet(src)
-    assert jobs.stream_poi_type_counts(spark, src, job).count() == 0
+    assert jobs.stream_poi_type_counts(spark, src, job, files_per_batch=1).count() == 0
