@@ -145,6 +145,8 @@ class PieceCodec:
         if len(self.known) > CACHED_CUTS:
             self.known.clear()
         new = list(cuts - self.known.keys())
+        if not new:
+            return
         symbols, starts = self.merge(new)
         ends = np.append(starts[1:], len(symbols)).tolist()
         odd = np.flatnonzero((symbols >= self.size) | (symbols < self.first_byte + 256))

@@ -25,6 +25,8 @@ def test_pieces_equal_the_library():
         "".join(pick.choice(letters) for _ in range(200)) for letters in ("ab ", "tion er", "the \nin") for _ in range(50)]
     expected = codec.library.encode(texts)
     assert codec.encode(texts) == expected
+    assert codec.encode(texts) == expected  # now every cut is known
+    assert codec.encode([]) == [] and codec.encode(["", ""]) == [[], []]
     assert [codec.decode(ids) for ids in expected] == [codec.library.decode(ids) for ids in expected]
 
 
