@@ -158,3 +158,16 @@ def identity_profiles(event_tags: DataFrame) -> DataFrame:
                                                                tags.cast(entry_type))))
     return entries.groupBy("component", "kind", "tag").agg(
         F.sum("weight").cast("long").alias("weight"))
+
+
+def reach_frequency(impressions: DataFrame, components: DataFrame, ignore_ids: Iterable[str] = ()) -> DataFrame:
+    """``(advertisersid, frequency, people)``: how many people saw an advertiser how often.
+
+    Impressions are counted per advertiser and first id before they meet the people, so a
+    busy device is one row in the join.  Rows without ids belong to no one.
+    """
+    seen = row_ids(impressions, ignore_ids).where(F.size("ids") > 0).groupBy(
+        "advertisersid", F.col("ids")[0].alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    people = seen.join(spread_evenly(components), "id").groupBy("advertisersid", "component").agg(
+        F.sum("n").alias("frequency"))
+    return people.groupBy("advertisersid", "frequency").agg(F.count(F.lit(1)).alias("people"))

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.dates import in_range
+from adpulse.storage import cut_lineage
 
 
 def entries(profiles: DataFrame, keys: Sequence[str] = ("user_id", "day")) -> DataFrame:
@@ -66,3 +67,25 @@ def rollup(profiles: DataFrame, begin: str, end: str) -> DataFrame:
     return per_day.groupBy("user_id", "tag").agg(
         F.coalesce(F.sum("w"), F.lit(0)).cast("long").alias("weight"),
         F.count(F.lit(1)).alias("days"))
+
+
+def lookalikes(profiles: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``(user_id, similarity)`` for every profiled user outside ``seeds`` (``user_id``).
+
+    The model vector sums the seeds' tag vectors, each scaled to length 1; similarity is
+    its cosine with the user's own vector, 0 where either is zero or missing.
+    """
+    weight = F.when(F.col("tag").isNotNull(), F.coalesce("weight", F.lit(0))).otherwise(F.lit(0))
+    vectors = profiles.select("user_id", F.inline_outer("tags")).groupBy("user_id", "tag").agg(
+        F.sum(weight).cast("double").alias("w"))
+    of_seeds = vectors.join(seeds.select("user_id").distinct(), "user_id", "left_semi")
+    length = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("user_id")))
+    model = cut_lineage(of_seeds.withColumn("length", length).where(F.col("length") > 0).groupBy("tag").agg(
+        F.sum(F.col("w") / F.col("length")).alias("m")))
+    model_length = model.agg(F.sqrt(F.sum(F.col("m") * F.col("m")))).first()[0] or 1.0
+    scored = vectors.join(seeds.select("user_id").distinct(), "user_id", "left_anti").join(
+        model, "tag", "left").groupBy("user_id").agg(
+        F.sum(F.col("w") * F.coalesce("m", F.lit(0.0))).alias("dot"),
+        F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
+    return scored.select("user_id", F.when(F.col("length") > 0, F.col("dot") / F.col("length") / F.lit(
+        model_length)).otherwise(F.lit(0.0)).alias("similarity"))

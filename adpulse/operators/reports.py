@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions import tags as tagf
-from adpulse.functions.funnel import (FUNNEL_COLUMNS, INDEPENDENT, MEASURES, NESTED,
+from adpulse.functions.funnel import (COUNT_MEASURES, FUNNEL_COLUMNS, INDEPENDENT, MEASURES, NESTED,
                                       conditions, funnel_flags, measure_aggregates, ratio_columns)
 from adpulse.functions.text import not_blank, valid_day, valid_hour
 from adpulse.functions.ids import primary_user_id
@@ -40,6 +40,18 @@ def region_funnel(log: DataFrame, rules: str = NESTED) -> DataFrame:
     return funnel_by(log, REGION_KEYS, rules)
 
 
+def exact_region_funnel(log: DataFrame) -> DataFrame:
+    """Nested funnel per province and city whose money totals are summed as decimals, so
+    that they do not depend on the order of rows."""
+    stages, won = conditions(NESTED)
+    counts = [F.count_if(stages[m]).alias(m) for m in COUNT_MEASURES]
+    thousandth = F.lit("0.001").cast("decimal(3,3)")
+    money = [F.sum(F.when(won, F.coalesce(F.col(price).try_cast("decimal(24,12)"), F.lit(0).cast("decimal(24,12)"))
+                          * thousandth).otherwise(F.lit(0))).cast("double").alias(name)
+             for name, price in (("spend", "winprice"), ("cost", "adpayment"))]
+    return log.groupBy(*REGION_KEYS).agg(*counts, *money)
+
+
 def resolve_app_name(log: DataFrame, apps: DataFrame, default: str = UNKNOWN_APP_NAME,
                      out: str = "appname") -> DataFrame:
     """Fill a blank ``appname`` from the dictionary ``(appid, appname)``, else ``default``.

@@ -8,7 +8,7 @@ ordinary grouping key, so a 30-day backfill is one job, not 30.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions import demographics as demo
@@ -16,6 +16,7 @@ from adpulse.functions.dates import in_range
 from adpulse.functions.json import EXTENSION_KEYS, extensions, is_json_object
 from adpulse.schemas import (DM_CHANNEL_COLUMNS, DM_CUSTOMER_DETAIL_COLUMNS, DW_CUSTOMER_COLUMNS,
                              DW_EXPOSURE_COLUMNS)
+from adpulse.operators.lookup import spread_evenly
 
 # Delivery stages by status code, in funnel order.
 STAGES = [("00", "non_targets"), ("01", "targets"), ("02", "bids"), ("03", "exposures"),
@@ -162,3 +163,30 @@ def failing_rows(ods: DataFrame) -> DataFrame:
     checks = _check_columns()
     reasons = F.array_compact(F.array(*[F.when(checks[c], F.lit(c)) for c in QUARANTINE_CHECKS]))
     return ods.withColumn("failed_checks", reasons).where(F.size("failed_checks") > 0)
+
+
+def channel_attribution(ods: DataFrame) -> DataFrame:
+    """Credit each registering device to the (source, channel) pairs it was exposed to.
+
+    A device registers at its earliest stage-06 time; its touches are the distinct
+    exposures up to then.  Equal times go to the smallest source, then channel.  Touches
+    are counted per device and pair first, so a device has at most one row per pair.
+    """
+    rows = ods.where(F.col("device_num").isNotNull())
+    registered = rows.where(F.col("release_status") == "06").groupBy("device_num").agg(
+        F.min("ct").alias("__at"))
+    touches = rows.where(F.col("release_status") == "03").select(
+        "device_num", "ct", "sources", "channels").distinct()
+    pairs = touches.join(spread_evenly(registered), "device_num").where(F.col("ct") <= F.col("__at")).groupBy(
+        "device_num", "sources", "channels").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ct").alias("early"), F.max("ct").alias("late"))
+    device = Window.partitionBy("device_num")
+    first = F.struct("early", "sources", "channels")
+    last = F.struct(-F.col("late"), "sources", "channels")
+    credited = pairs.select(
+        "sources", "channels", (first == F.min(first).over(device)).alias("is_first"),
+        (last == F.min(last).over(device)).alias("is_last"),
+        (F.col("n") / F.sum("n").over(device)).alias("share"))
+    return credited.groupBy("sources", "channels").agg(
+        F.count_if("is_first").alias("first_touch"), F.count_if("is_last").alias("last_touch"),
+        F.sum("share").alias("shared_credit"))

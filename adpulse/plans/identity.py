@@ -5,12 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adpulse.functions.funnel import conditions
 from adpulse.functions.ids import ID_COLUMNS
 from adpulse.operators import graph
 from adpulse.operators.tags import tag_events
 from adpulse.plans.reports import load_apps, load_log
 from adpulse.plans.tagging import load_stopwords, tagged_rows_sql
+from adpulse.sources.sinks import write_parquet
+from adpulse.storage import cut_lineage, output_dir
+from adpulse.streaming.common import BATCH_COL
+from adpulse.streaming.jobs import merge_components
 
 # Ids that many unrelated devices report: an all-zero IMEI and the all-zero
 # advertising id, with their type prefixes.
@@ -66,6 +72,34 @@ def identity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.identity_profiles(identity_event_tags(spark, data_dir))
 
 
+def advertiser_reach_frequency(spark: SparkSession, data_dir: str,
+                               ignore_ids: Iterable[str] = PLACEHOLDER_IDS) -> DataFrame:
+    """People per advertiser and number of impressions, a person's linked devices as one."""
+    log = load_log(spark, data_dir)
+    shown = log.where(conditions()[0]["impressions"])
+    return graph.reach_frequency(shown, graph.id_components(log, ignore_ids), ignore_ids)
+
+
+def merge_log_window(known: DataFrame, log: DataFrame) -> DataFrame:
+    """``(id, old_component, component)`` after the rows of ``log`` join people already
+    resolved as ``known`` (``id``, ``component``); ids new to them have no old component."""
+    changed = cut_lineage(merge_components(known.withColumn(BATCH_COL, F.lit(0).cast("long")),
+                                           cut_lineage(graph.identity_edges(log))))
+    old = known.select("id", F.col("component").alias("old_component"))
+    return old.join(changed, "id", "full").select(
+        "id", "old_component", F.coalesce("component", "old_component").alias("component"))
+
+
+def identity_components_incremental_merge(spark: SparkSession, data_dir: str, cut: str,
+                                          labels: str | None = None) -> DataFrame:
+    """Resolve the rows that arrived before ``cut``, save their labels, and merge the later
+    rows from the saved labels alone."""
+    log = load_log(spark, data_dir)
+    labels = labels or f"{output_dir(spark, 'identity_merge')}/labels"
+    write_parquet(graph.id_components(log.where(F.col("callbackdate") < cut)), labels)
+    return merge_log_window(spark.read.parquet(labels), log.where(F.col("callbackdate") >= cut))
+
+
 _ID_LIST = "[" + ", ".join(
     f"CASE WHEN regexp_matches(coalesce({c}, ''), '[^\\s]') THEN '{p}' || {c} END"
     for c, p in ID_COLUMNS) + "]"
@@ -115,3 +149,11 @@ FROM (SELECT DISTINCT component, unnest(user_ids) AS tag FROM et)
 UNION ALL
 SELECT component, 'tag' AS kind, tag, count(*)::BIGINT AS weight
 FROM (SELECT component, unnest(tags) AS tag FROM et) GROUP BY component, tag"""
+
+REACH_FREQUENCY_SQL = f"""WITH people AS ({components_sql(PLACEHOLDER_IDS)}),
+shown AS (
+  SELECT advertisersid, list_filter({_ID_LIST}, lambda x: x IS NOT NULL AND x NOT IN {PLACEHOLDER_IDS})[1] AS id
+  FROM ad_log WHERE requestmode IN (2, 3) AND iseffective = 1)
+SELECT advertisersid, frequency, count(*)::BIGINT AS people
+FROM (SELECT advertisersid, component, count(*)::BIGINT AS frequency FROM shown JOIN people USING (id) GROUP BY 1, 2)
+GROUP BY 1, 2"""

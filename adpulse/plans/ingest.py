@@ -10,7 +10,8 @@ from adpulse.plans.sqlparts import app_dictionary
 from adpulse.schemas import AD_LOG_FIELDS
 from adpulse.sources import ingest
 from adpulse.sources.sinks import write_parquet
-from adpulse.sources.tables import read_table
+from adpulse.sources.lookups import app_conflicts
+from adpulse.sources.tables import read_lines, read_table, table_path
 from adpulse.storage import output_dir
 
 # Folder names of the typed log and of its quarantine inside an ingest output folder.
@@ -78,3 +79,14 @@ def app_dictionary_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APP_DICTIONARY_SQL = f"SELECT appid, appname FROM {app_dictionary(True)}"
+
+
+def app_dictionary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App ids that the dictionary gives several names, with every name and the line that wins."""
+    return app_conflicts(read_lines(spark, table_path(data_dir, "app_dict_lines")))
+
+
+APP_CONFLICTS_SQL = """SELECT f[5] AS appid, list_sort(list(DISTINCT f[2])) AS names, count(*)::BIGINT AS listings,
+  arg_max(f[2], row_no) AS winning_name, arg_max(line, row_no) AS winning_line
+FROM (SELECT line, regexp_split_to_array(line, '\\s') AS f, row_number() OVER () AS row_no FROM app_dict_lines)
+WHERE len(f) >= 5 GROUP BY 1 HAVING count(DISTINCT f[2]) > 1"""

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.ids import primary_user_id
+from adpulse.functions.funnel import conditions
+from adpulse.functions.ids import ID_COLUMNS, primary_user_id
 from adpulse.functions.text import valid_day
 from adpulse.operators import profiles as ops
 from adpulse.operators.tags import tag_events
@@ -88,13 +89,12 @@ AUDIENCE_REACH_SQL = """SELECT day, t.tag AS tag, count(DISTINCT user_id)::BIGIN
 FROM (SELECT user_id, day, unnest(tags) AS t FROM profile_store) GROUP BY 1, 2"""
 
 
-def profile_rollup(spark: SparkSession, data_dir: str, begin: str = "2026-02-22",
-                   end: str = "2026-03-08") -> DataFrame:
+def profile_rollup(spark: SparkSession, data_dir: str, begin: str, end: str) -> DataFrame:
     """Each user's tag weights and tag days over ``[begin, end)`` of the store."""
     return ops.rollup(load_store(spark, data_dir), begin, end)
 
 
-def profile_rollup_sql(begin: str = "2026-02-22", end: str = "2026-03-08") -> str:
+def profile_rollup_sql(begin: str, end: str) -> str:
     """Reference SQL of ``profile_rollup`` for a day range."""
     cond = f"day = '{begin}'" if begin == end else f"day >= '{begin}' AND day < '{end}'"
     return f"""SELECT user_id, t.tag AS tag, coalesce(sum(t.weight), 0)::BIGINT AS weight,
@@ -102,7 +102,37 @@ def profile_rollup_sql(begin: str = "2026-02-22", end: str = "2026-03-08") -> st
 FROM (SELECT user_id, day, unnest(tags) AS t FROM profile_store WHERE {cond}) GROUP BY 1, 2"""
 
 
-PROFILE_ROLLUP_SQL = profile_rollup_sql()
+# The day range that the roll-up's SQL states.
+SQL_BEGIN, SQL_END = "2026-02-22", "2026-03-08"
+PROFILE_ROLLUP_SQL = profile_rollup_sql(SQL_BEGIN, SQL_END)
+
+
+def lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profiled user who has not clicked, scored by how closely their tags
+    resemble those of users who have."""
+    clicked = conditions()[0]["clicks"]
+    clickers = load_log(spark, data_dir).where(clicked).select(
+        primary_user_id(anonymous=None).alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
+    return ops.lookalikes(load_store(spark, data_dir), clickers)
+
+
+_USER_ID = "coalesce(" + ", ".join(
+    f"CASE WHEN {q.not_blank(c)} THEN '{p}' || {c} END" for c, p in ID_COLUMNS) + ")"
+
+LOOKALIKE_SQL = f"""WITH clickers AS (
+  SELECT DISTINCT {_USER_ID} AS user_id FROM ad_log WHERE requestmode = 3 AND iseffective = 1),
+weights AS (
+  SELECT user_id, t.tag AS tag, sum(coalesce(t.weight, 0))::DOUBLE AS w
+  FROM (SELECT user_id, unnest(tags) AS t FROM profile_store) WHERE t.tag IS NOT NULL GROUP BY 1, 2),
+norms AS (SELECT user_id, sqrt(sum(w * w)) AS norm FROM weights GROUP BY 1),
+model AS (
+  SELECT tag, sum(w / norm) AS m FROM weights JOIN norms USING (user_id) JOIN clickers USING (user_id)
+  WHERE norm > 0 GROUP BY 1),
+dots AS (SELECT user_id, sum(w * m) AS dot FROM weights JOIN model USING (tag) GROUP BY 1)
+SELECT u.user_id, CASE WHEN norm > 0 AND dot IS NOT NULL
+    THEN dot / norm / (SELECT sqrt(sum(m * m)) FROM model) ELSE 0.0 END::DOUBLE AS similarity
+FROM (SELECT DISTINCT user_id FROM profile_store) u LEFT JOIN norms USING (user_id) LEFT JOIN dots USING (user_id)
+WHERE u.user_id NOT IN (SELECT user_id FROM clickers WHERE user_id IS NOT NULL)"""
 
 
 def upsert_profile_day(batch: DataFrame, store_path: str, day: str) -> DataFrame:

@@ -44,6 +44,14 @@ def region_funnel_report(spark: SparkSession, data_dir: str, text_out: str | Non
     return report
 
 
+def region_funnel_text(spark: SparkSession, data_dir: str, text_out: str | None = None) -> DataFrame:
+    """The region funnel as its text lines, which are also written as text files."""
+    report = cut_lineage(ops.exact_region_funnel(load_log(spark, data_dir)))
+    sinks.write_report_text(report, ops.REGION_KEYS, MEASURES,
+                            text_out or f"{output_dir(spark, 'region_funnel_text')}/text")
+    return sinks.report_lines(report, ops.REGION_KEYS, MEASURES).withColumnRenamed("value", "line")
+
+
 REGION_FUNNEL_SQL = f"""SELECT provincename, cityname, {q.NESTED_MEASURES}
 FROM ad_log GROUP BY provincename, cityname"""
 

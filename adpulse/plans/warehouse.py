@@ -19,9 +19,6 @@ from adpulse.sources.sinks import read_day_table, write_days
 from adpulse.sources.tables import read_table
 from adpulse.storage import output_dir
 
-# Range used when a job is run without one: the month the delivery data covers.
-DEFAULT_BEGIN, DEFAULT_END = "2026-03-01", "2026-03-31"
-
 DW_CUSTOMER_TABLE = "dw_release_customer"
 DW_EXPOSURE_TABLE = "dw_release_exposure"
 DM_CHANNEL_USERS_TABLE = "dm_customer_channel_users"
@@ -74,8 +71,8 @@ def _warehouse(spark: SparkSession, warehouse: str | None) -> str:
     return warehouse or output_dir(spark, "warehouse")
 
 
-def dw_release_customer_load(spark: SparkSession, data_dir: str, begin: str = DEFAULT_BEGIN,
-                             end: str = DEFAULT_END, as_of_year: int | None = None,
+def dw_release_customer_load(spark: SparkSession, data_dir: str, begin: str,
+                             end: str, as_of_year: int | None = None,
                              warehouse: str | None = None) -> DataFrame:
     """Target-customer rows of the range, extensions and demographics unpacked,
     written to the customer subject table.  Ages are counted from the load day's
@@ -85,24 +82,24 @@ def dw_release_customer_load(spark: SparkSession, data_dir: str, begin: str = DE
     return write_range(rows, _warehouse(spark, warehouse), DW_CUSTOMER_TABLE, begin, end)
 
 
-def dw_release_exposure_load(spark: SparkSession, data_dir: str, begin: str = DEFAULT_BEGIN,
-                             end: str = DEFAULT_END, warehouse: str | None = None) -> DataFrame:
+def dw_release_exposure_load(spark: SparkSession, data_dir: str, begin: str,
+                             end: str, warehouse: str | None = None) -> DataFrame:
     """Exposure-stage rows of the range, written to the exposure subject table."""
     check_range(begin, end)
     rows = ops.dw_exposure(load_ods(spark, data_dir), begin, end)
     return write_range(rows, _warehouse(spark, warehouse), DW_EXPOSURE_TABLE, begin, end)
 
 
-def dm_customer_detail(spark: SparkSession, data_dir: str, begin: str = DEFAULT_BEGIN,
-                       end: str = DEFAULT_END, as_of_year: int | None = None) -> DataFrame:
+def dm_customer_detail(spark: SparkSession, data_dir: str, begin: str,
+                       end: str, as_of_year: int | None = None) -> DataFrame:
     """Mart detail rows with age bands from the range's target-customer rows."""
     check_range(begin, end)
     dw = ops.dw_customer(load_ods(spark, data_dir), begin, end, as_of_year)
     return ops.dm_customer_detail(dw, begin, end)
 
 
-def dm_customer_channel_users(spark: SparkSession, data_dir: str, begin: str = DEFAULT_BEGIN,
-                              end: str = DEFAULT_END, warehouse: str | None = None) -> DataFrame:
+def dm_customer_channel_users(spark: SparkSession, data_dir: str, begin: str,
+                              end: str, warehouse: str | None = None) -> DataFrame:
     """Distinct and total devices per channel group and day, written to the mart."""
     check_range(begin, end)
     targets = ops.stage_slice(load_ods(spark, data_dir), ops.TARGET, begin, end)
@@ -110,8 +107,8 @@ def dm_customer_channel_users(spark: SparkSession, data_dir: str, begin: str = D
     return write_range(mart, _warehouse(spark, warehouse), DM_CHANNEL_USERS_TABLE, begin, end)
 
 
-def dm_customer_sources_load(spark: SparkSession, data_dir: str, begin: str = DEFAULT_BEGIN,
-                             end: str = DEFAULT_END, warehouse: str | None = None) -> DataFrame:
+def dm_customer_sources_load(spark: SparkSession, data_dir: str, begin: str,
+                             end: str, warehouse: str | None = None) -> DataFrame:
     """Status and session counts per channel group and day, written to the mart."""
     check_range(begin, end)
     targets = ops.stage_slice(load_ods(spark, data_dir), ops.TARGET, begin, end)
@@ -119,8 +116,8 @@ def dm_customer_sources_load(spark: SparkSession, data_dir: str, begin: str = DE
     return write_range(mart, _warehouse(spark, warehouse), DM_SOURCES_TABLE, begin, end)
 
 
-def warehouse_backfill(spark: SparkSession, data_dir: str, begin: str = DEFAULT_BEGIN,
-                       end: str = DEFAULT_END, as_of_year: int | None = None,
+def warehouse_backfill(spark: SparkSession, data_dir: str, begin: str,
+                       end: str, as_of_year: int | None = None,
                        warehouse: str | None = None) -> DataFrame:
     """Load both subject tables for the range, then build both marts from the
     written customer table (so the JSON is parsed once), replacing the range's
@@ -174,9 +171,17 @@ def ods_validation_report(spark: SparkSession, data_dir: str,
     return ops.validation_report(ods)
 
 
+def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations credited to the sources and channels whose exposures the device saw
+    before, by first, last and evenly shared touch."""
+    return ops.channel_attribution(load_ods(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the warehouse queries.
+# The day range that the SQL of the loads and marts states.
+SQL_BEGIN, SQL_END = "2026-03-01", "2026-03-31"
 
-def _range(begin: str = DEFAULT_BEGIN, end: str = DEFAULT_END) -> str:
+def _range(begin: str, end: str) -> str:
     if begin == end:
         return f"bdp_day = '{begin}'"
     return f"bdp_day >= '{begin}' AND bdp_day < '{end}'"
@@ -206,7 +211,7 @@ def _dw_customer_rows(cond: str) -> str:
 FROM (SELECT *, {keys} FROM ods_release_session WHERE release_status = '01' AND {cond}))"""
 
 
-_DW_CUSTOMER_ROWS = _dw_customer_rows(_range())
+_DW_CUSTOMER_ROWS = _dw_customer_rows(_range(SQL_BEGIN, SQL_END))
 
 DW_CUSTOMER_SQL = f"SELECT * FROM {_DW_CUSTOMER_ROWS}"
 
@@ -214,7 +219,7 @@ DW_CUSTOMER_SQL = f"SELECT * FROM {_DW_CUSTOMER_ROWS}"
 DW_CUSTOMER_ALL_DAYS_SQL = f"SELECT * FROM {_dw_customer_rows('TRUE')}"
 
 DW_EXPOSURE_SQL = f"""SELECT release_session, release_status, device_num, device_type, sources, channels,
-  ct, bdp_day FROM ods_release_session WHERE release_status = '03' AND {_range()}"""
+  ct, bdp_day FROM ods_release_session WHERE release_status = '03' AND {_range(SQL_BEGIN, SQL_END)}"""
 
 DM_DETAIL_SQL = f"""SELECT release_session, release_status, device_num, device_type, sources, channels,
   idcard, age, {_BAND.format(a='age')} AS age_range, gender, area_code, ct, bdp_day
@@ -222,12 +227,12 @@ FROM {_DW_CUSTOMER_ROWS}"""
 
 DM_CHANNEL_USERS_SQL = f"""SELECT sources, channels, device_type,
   count(DISTINCT device_num)::BIGINT AS user_count, count(device_num)::BIGINT AS total_count, bdp_day
-FROM ods_release_session WHERE release_status = '01' AND {_range()} GROUP BY sources, channels,
+FROM ods_release_session WHERE release_status = '01' AND {_range(SQL_BEGIN, SQL_END)} GROUP BY sources, channels,
   device_type, bdp_day"""
 
 DM_SOURCES_SQL = f"""SELECT sources, channels, device_type,
   count(release_status)::BIGINT AS user_count, count(release_session)::BIGINT AS total_count, bdp_day
-FROM ods_release_session WHERE release_status = '01' AND {_range()} GROUP BY sources, channels,
+FROM ods_release_session WHERE release_status = '01' AND {_range(SQL_BEGIN, SQL_END)} GROUP BY sources, channels,
   device_type, bdp_day"""
 
 STAGE_COUNTS_SQL = """SELECT bdp_day, release_status, count(*)::BIGINT AS rows,
@@ -264,3 +269,17 @@ WAREHOUSE_BACKFILL_SQL = "\nUNION ALL\n".join(
     f"SELECT '{table}' AS \"table\", bdp_day, count(*)::BIGINT AS rows FROM ({sql}) GROUP BY bdp_day"
     for table, sql in [(DW_CUSTOMER_TABLE, DW_CUSTOMER_SQL), (DW_EXPOSURE_TABLE, DW_EXPOSURE_SQL),
                        (DM_CHANNEL_USERS_TABLE, DM_CHANNEL_USERS_SQL), (DM_SOURCES_TABLE, DM_SOURCES_SQL)])
+
+CHANNEL_ATTRIBUTION_SQL = """WITH converted AS (
+  SELECT device_num, min(ct) AS at FROM ods_release_session
+  WHERE release_status = '06' AND device_num IS NOT NULL GROUP BY 1),
+touches AS (
+  SELECT DISTINCT t.device_num, t.ct, t.sources, t.channels
+  FROM ods_release_session t JOIN converted c ON t.device_num = c.device_num AND t.ct <= c.at
+  WHERE t.release_status = '03'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY device_num ORDER BY ct, sources, channels) AS early,
+    row_number() OVER (PARTITION BY device_num ORDER BY ct DESC, sources, channels) AS late,
+    count(*) OVER (PARTITION BY device_num) AS n FROM touches)
+SELECT sources, channels, count_if(early = 1)::BIGINT AS first_touch, count_if(late = 1)::BIGINT AS last_touch,
+  sum(1.0::DOUBLE / n) AS shared_credit FROM ranked GROUP BY 1, 2"""

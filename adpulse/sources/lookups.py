@@ -27,6 +27,18 @@ def app_dictionary(lines: DataFrame, keep_trailing: bool = True) -> DataFrame:
         F.max_by(F.col("f")[APP_NAME_FIELD], F.col("pos")).alias("appname"))
 
 
+def app_conflicts(lines: DataFrame) -> DataFrame:
+    """App ids that the dictionary lists under several names: the names, the number of
+    lines, and the last line in stored order, whose name wins."""
+    fields = F.split("line", _SEPARATOR, -1)
+    parsed = lines.select("line", "pos", fields.alias("f")).where(F.size("f") >= MIN_FIELDS).select(
+        F.col("f")[APP_ID_FIELD].alias("appid"), F.col("f")[APP_NAME_FIELD].alias("name"), "line", "pos")
+    return parsed.groupBy("appid").agg(
+        F.sort_array(F.collect_set("name")).alias("names"), F.count(F.lit(1)).alias("listings"),
+        F.max_by("name", "pos").alias("winning_name"), F.max_by("line", "pos").alias("winning_line")).where(
+        F.size("names") > 1)
+
+
 def stopwords(lines: DataFrame) -> DataFrame:
     """``(word)``: each whole line, untrimmed and case-sensitive, de-duplicated."""
     return lines.select(F.col("line").alias("word")).distinct()

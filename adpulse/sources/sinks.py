@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,12 +80,15 @@ def write_days(df: DataFrame, path: str, days: Sequence[str] | None = None,
     present in ``df`` are replaced.
 
     Rows are rebalanced on the day so that each task writes few days, while
-    adaptive execution splits a large day over several tasks and files.
+    adaptive execution splits a large day over several tasks and files.  The
+    write itself reports which days it filled, so ``df`` is computed once.
     """
     spark = df.sparkSession
     if days is not None:
         wanted = list(days)
-        df = df.where(day_in(day_col, wanted))
+        written = Observation()
+        df = df.where(day_in(day_col, wanted)).observe(
+            written, F.collect_set(day_col).alias("days"), F.count_if(F.col(day_col).isNull()).alias("no_day"))
     out = df.hint("rebalance", day_col)
     if sort_by:
         out = out.sortWithinPartitions(day_col, *sort_by)
@@ -94,11 +97,12 @@ def write_days(df: DataFrame, path: str, days: Sequence[str] | None = None,
     if days is None:
         return
     schema = schema or df.schema
-    written = {r[0] for r in df.select(day_col).distinct().collect()}
+    seen = written.get
+    filled = set(seen.get("days") or []) | ({None} if seen.get("no_day") else set())
     stored = read_day_table(spark, path, schema).where(day_in(day_col, wanted))
     present = {r[0] for r in stored.select(day_col).distinct().collect()}
     data_cols = [f.name for f in schema.fields if f.name != day_col]
     empty = spark.createDataFrame([], T.StructType([schema[c] for c in data_cols]))
-    for day in sorted(present - written, key=lambda d: (d is None, d or "")):
+    for day in sorted(present - filled, key=lambda d: (d is None, d or "")):
         folder = NULL_PARTITION if day is None else day
         empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{day_col}={folder}")

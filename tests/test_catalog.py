@@ -142,7 +142,7 @@ def test_day_range_prunes_partitions(spark, data_dir, tmp_out):
     import os
     path = data_dir("odd")
     store = os.path.join(tmp_out, "wh")
-    wh.dw_release_exposure_load(spark, path, warehouse=store)
+    wh.dw_release_exposure_load(spark, path, wh.SQL_BEGIN, wh.SQL_END, warehouse=store)
     df = wh.read_warehouse_table(spark, store, wh.DW_EXPOSURE_TABLE).where(
         "bdp_day >= '2026-03-03' AND bdp_day < '2026-03-05'")
     plan = df._jdf.queryExecution().executedPlan().toString()

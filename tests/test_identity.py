@@ -140,3 +140,20 @@ def test_empty_graph(spark):
     v = spark.createDataFrame([("solo",)], "id string")
     assert [tuple(r) for r in graph.connected_components(v, e).collect()] == [("solo", "solo")]
     assert graph.connected_components(v.limit(0), e).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reach_matches_reference_sql(spark, data_dir, scale):
+    path = data_dir(scale)
+    assert_same_rows(identity.advertiser_reach_frequency(spark, path), identity.REACH_FREQUENCY_SQL, path)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_merging_a_second_window_equals_resolving_all(spark, data_dir, scale):
+    path, cut = data_dir(scale), "2026-03-16"
+    log = identity.load_log(spark, path)
+    early = {r[0]: r[1] for r in graph.id_components(log.where(F.col("callbackdate") < cut)).collect()}
+    rows = identity.identity_components_incremental_merge(spark, path, cut).collect()
+    assert {r["id"]: r["component"] for r in rows} == union_find_components(log_ids(path))
+    assert len(rows) == len({r["id"] for r in rows})
+    assert {r["id"]: r["old_component"] for r in rows if r["old_component"] is not None} == early

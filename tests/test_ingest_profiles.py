@@ -14,7 +14,8 @@ CASES = [
     (ingest.app_dictionary_load, f"SELECT appid, appname FROM {app_dictionary(True)}"),
     (profiles.profile_text_export, profiles.PROFILE_TEXT_SQL),
     (profiles.audience_tag_reach, profiles.AUDIENCE_REACH_SQL),
-    (profiles.profile_rollup, profiles.PROFILE_ROLLUP_SQL),
+    (profiles.lookalike_audience, profiles.LOOKALIKE_SQL),
+    (ingest.app_dictionary_conflicts, ingest.APP_CONFLICTS_SQL),
 ]
 
 
@@ -25,6 +26,13 @@ def test_matches_reference_sql(spark, data_dir, scale, job, sql):
     assert_same_rows(job(spark, path), sql, path)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rollup_matches_reference_sql(spark, data_dir, scale):
+    path = data_dir(scale)
+    assert_same_rows(profiles.profile_rollup(spark, path, profiles.SQL_BEGIN, profiles.SQL_END),
+                     profiles.PROFILE_ROLLUP_SQL, path)
+
+
 def test_ingest_accounts_for_every_line(spark, data_dir, tmp_out):
     path = data_dir("odd")
     out = ingest.ingest_log(spark, path, os.path.join(tmp_out, "ingest"))

@@ -1,6 +1,9 @@
 import pytest
 
+from adpulse.functions.funnel import MEASURES
+from adpulse.operators.reports import REGION_KEYS, exact_region_funnel
 from adpulse.plans import reports
+from adpulse.sources.sinks import report_lines
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -30,3 +33,25 @@ def test_region_distribution_is_ordered(spark, data_dir, scale):
     path = data_dir(scale)
     df = reports.region_distribution_report(spark, path)
     assert_same_rows(df, reports.REGION_DISTRIBUTION_SQL, path, ordered=True)
+
+
+def test_region_text_sums_prices_as_decimals(spark):
+    # Made-up won rows whose prices do not add up exactly as binary fractions.
+    rows = [("p", "c", 2, 0, 1, 1, 1, 1, 7, price, 0.1) for price in (0.1, 0.2, 0.3, None)]
+    rows += [(None, "", 1, 3, 0, 0, 0, 0, 0, 5.0, 5.0), ("q", "c", 3, 0, 1, 1, 1, 1, 7, 2e10, 0.5)]
+    log = spark.createDataFrame(rows, """provincename string, cityname string, requestmode int, processnode int,
+        iseffective int, isbilling int, isbid int, iswin int, adorderid int, winprice double, adpayment double""")
+    lines = report_lines(exact_region_funnel(log), REGION_KEYS, MEASURES)
+    assert {r[0] for r in lines.collect()} == {
+        "(p,c),0.0,0.0,0.0,4.0,0.0,4.0,4.0,6.0E-4,4.0E-4",
+        "(null,),1.0,1.0,1.0,0.0,0.0,0.0,0.0,0.0,0.0",
+        "(q,c),0.0,0.0,0.0,1.0,1.0,1.0,1.0,2.0E7,5.0E-4"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_region_text_has_one_written_line_per_region(spark, data_dir, tmp_out, scale):
+    path = data_dir(scale)
+    lines = reports.region_funnel_text(spark, path, f"{tmp_out}/text")
+    assert lines.columns == ["line"]
+    assert lines.count() == reports.region_count_export(spark, path).count()
+    assert lines.exceptAll(spark.read.text(f"{tmp_out}/text")).count() == 0
