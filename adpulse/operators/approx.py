@@ -6,23 +6,17 @@ switch to 2^14 registers (about 0.8% standard error) when it grows, so small
 groups are exact and large ones stay within a few percent.  Quantiles use
 Spark's mergeable quantile summaries (``percentile_approx``).  Both are
 partial aggregates, so a hot group is summarised on every task before the
-shuffle.  Frequent items use Misra-Gries summaries (Misra and Gries, 1982;
-merged as in Agarwal et al., "Mergeable Summaries", PODS 2012): each task
-keeps at most ``k`` counters, the summaries are summed per item through one
-shuffle, and every count is under-estimated by at most ``N / (k + 1)``.
+shuffle.  Frequent items come from Spark's mergeable sketches (``approx_top_k``), whose
+estimates exceed the true count by at most 3.5 N over the size of their table.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.storage import cut_lineage
-
 # Log2 of the register count of distinct-count sketches.
 DISTINCT_LG_K = 14
 # Quantile summaries keep ranks within 1/accuracy of the row count.
@@ -45,49 +39,19 @@ def approx_quantiles(c: str | Column, qs: list[float], accuracy: int = QUANTILE_
     return F.percentile_approx(c, qs, accuracy)
 
 
-def _misra_gries_partition(col: str, k: int, prune_at: int):
-    def reduce_to_k(counts: dict) -> dict:
-        if len(counts) <= k:
-            return counts
-        cut = sorted(counts.values(), reverse=True)[k]
-        return {w: n - cut for w, n in counts.items() if n > cut}
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        total = 0
-        for batch in batches:
-            values = batch[col].dropna()
-            total += len(values)
-            for w, n in values.value_counts(sort=False).items():
-                counts[w] = counts.get(w, 0) + int(n)
-            if len(counts) > prune_at:
-                counts = reduce_to_k(counts)
-        counts = reduce_to_k(counts)
-        items = pd.DataFrame({"item": list(counts.keys()), "n": list(counts.values()),
-                              "is_total": False})
-        tot = pd.DataFrame({"item": [None], "n": [total], "is_total": [True]})
-        yield pd.concat([items, tot], ignore_index=True).astype(
-            {"item": object, "n": "int64", "is_total": bool})
-    return run
-
-
 def frequent_items(df: DataFrame, col: str, support: float, error: float) -> DataFrame:
     """``(item, occurrences)`` for the frequent values of string column ``col``.
 
-    Every value occurring at least ``support * N`` times is reported, nothing
-    under ``support * N - error * N`` is, and each estimate is at most
-    ``error * N / 2`` below the true count (N = non-NULL values).  One pass
-    over the data; only the per-task summaries (at most ``2 / error`` counters
-    each) are shuffled.
+    Every value occurring at least ``support * N`` times is reported, nothing under
+    ``(support - error / 2) * N`` is, and each estimate is at most ``error * N / 2`` above
+    the true count (N = non-NULL values).  One pass over the data; a task's sketch tracks
+    about ``7 / error`` values, of which Spark allows a million.
     """
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
-    k = math.ceil(2.0 / error)
-    summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
-        _misra_gries_partition(col, k, prune_at=4 * k),
-        "item string, n long, is_total boolean")
-    merged = cut_lineage(summaries.groupBy("is_total", "item").agg(F.sum("n").alias("n")))
-    total = merged.where("is_total").agg(F.sum("n")).first()[0] or 0
-    threshold = (support - error / 2.0) * total
-    return merged.where(~F.col("is_total") & (F.col("n") >= F.lit(threshold)) & (F.col("n") > 0)).select(
-        F.col("item").alias(col), F.col("n").alias("occurrences"))
+    tracked = math.ceil(7.0 / error)
+    most = math.ceil(1.0 / (support - error / 2.0))
+    values = df.select(F.col(col).cast("string").alias("item")).where(F.col("item").isNotNull())
+    top = values.agg(F.expr(f"approx_top_k(item, {most}, {tracked})").alias("top"), F.count("item").alias("n"))
+    return top.select("n", F.inline("top")).where(F.col("count") >= F.lit(support) * F.col("n")).select(
+        F.col("item").alias(col), F.col("count").alias("occurrences"))

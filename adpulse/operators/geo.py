@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.funnel import FUNNEL_COLUMNS
 from adpulse.functions.geo import DEFAULT_BOUNDS, in_bounds, with_geohash, with_log_cell
 from adpulse.functions.text import decimal_or_zero
-from adpulse.operators.lookup import broadcast_if_small
+from adpulse.operators.lookup import lookup_side
 from adpulse.functions.json import parse_response
 from adpulse.operators.reports import REGION_KEYS, funnel_by
 from adpulse.operators.tags import attach_business_areas
@@ -35,7 +35,7 @@ def unresolved_cells(log: DataFrame, cache: DataFrame, **kw) -> DataFrame:
     """
     cells = in_bounds_cells(log, **kw).groupBy("geohash").agg(
         F.min(F.struct(F.col("point_lon").alias("lon"), F.col("point_lat").alias("lat"))).alias("p"))
-    missing = cells.join(broadcast_if_small(cache.select("geohash")), "geohash", "left_anti")
+    missing = cells.join(lookup_side(cache.select("geohash")), "geohash", "left_anti")
     return missing.select("geohash", F.col("p.lon").alias("lon"), F.col("p.lat").alias("lat"))
 
 
@@ -43,7 +43,7 @@ def coverage_by_city(log: DataFrame, cache: DataFrame, lon_col: str = "lat",
                      lat_col: str = "long", bounds=DEFAULT_BOUNDS) -> DataFrame:
     """Per province and city: in-bounds rows, rows whose cell is cached, and their ratio."""
     cells = with_log_cell(log.select(*REGION_KEYS, lon_col, lat_col), lon_col, lat_col, bounds)
-    known = broadcast_if_small(cache.select("geohash", F.lit(True).alias("__known")))
+    known = lookup_side(cache.select("geohash", F.lit(True).alias("__known")))
     joined = cells.join(known, "geohash", "left")
     agg = joined.groupBy(*REGION_KEYS).agg(
         F.count_if(F.col("in_bounds")).alias("in_bounds_rows"),

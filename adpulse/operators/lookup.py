@@ -1,23 +1,17 @@
-"""Joins against small lookup tables, broadcast only behind a size check."""
+"""Joins against lookup tables of any size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Lookup tables at or below this many rows (tens of MB of id-name pairs) are
-# shipped whole to every task.
-BROADCAST_ROW_LIMIT = 500_000
 # Word lists at or below this size are compiled into the plan as a literal set.
 LITERAL_SET_LIMIT = 50_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows (counted, not
-    estimated from file sizes); otherwise ask for a sort-merge join, which
-    adaptive execution splits where a key is skewed."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df.hint("merge")
+def lookup_side(df: DataFrame) -> DataFrame:
+    """``df`` as the small side of a join: Spark broadcasts it if its bytes are within
+    ``spark.sql.autoBroadcastJoinThreshold``, and else splits hot keys of the other side."""
+    return spread_evenly(df)
 
 
 def small_word_list(words: DataFrame, col: str = "word",

@@ -12,7 +12,7 @@ from adpulse.functions.funnel import (COUNT_MEASURES, FUNNEL_COLUMNS, INDEPENDEN
                                       conditions, funnel_flags, measure_aggregates, ratio_columns)
 from adpulse.functions.text import not_blank, valid_day, valid_hour
 from adpulse.functions.ids import primary_user_id
-from adpulse.operators.lookup import broadcast_if_small
+from adpulse.operators.lookup import lookup_side
 
 REGION_KEYS = ["provincename", "cityname"]
 
@@ -58,7 +58,7 @@ def resolve_app_name(log: DataFrame, apps: DataFrame, default: str = UNKNOWN_APP
 
     The dictionary is unique on ``appid``, so the row count is unchanged.
     """
-    d = broadcast_if_small(apps.select("appid", F.col("appname").alias("__dict_name")))
+    d = lookup_side(apps.select("appid", F.col("appname").alias("__dict_name")))
     joined = log.join(d, "appid", "left")
     name = F.coalesce(F.when(not_blank("appname"), F.col("appname")), F.col("__dict_name"),
                       F.lit(default))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions import tags as tagf
 from adpulse.functions.geo import DEFAULT_BOUNDS, with_log_cell
-from adpulse.operators.lookup import broadcast_if_small, small_word_list
+from adpulse.operators.lookup import lookup_side, small_word_list
 from adpulse.storage import cut_lineage
 
 Tagger = Callable[[DataFrame], Column]
@@ -19,20 +19,18 @@ def attach_business_areas(log: DataFrame, cache: DataFrame, lon_col: str = "lat"
                           lat_col: str = "long", bounds=DEFAULT_BOUNDS) -> DataFrame:
     """Add ``geohash`` (NULL out of bounds) and ``areas`` (the cell's cached names, else empty).
 
-    The cache is unique on ``geohash``, so the row count is unchanged.  A
-    cache of counted, bounded size is broadcast; a larger one is sort-merge
-    joined, with adaptive skew splitting of hot cells.
+    The cache is unique on ``geohash``, so the row count is unchanged.
     """
     cells = with_log_cell(log, lon_col, lat_col, bounds)
-    known = broadcast_if_small(cache.select("geohash", F.col("areas").alias("__areas")))
+    known = lookup_side(cache.select("geohash", F.col("areas").alias("__areas")))
     joined = cells.join(known, "geohash", "left")
     return joined.withColumn("areas", F.coalesce(F.col("__areas"), tagf.empty_tags())).drop(
         "__areas", "point_lon", "point_lat")
 
 
 def with_app_dictionary(log: DataFrame, apps: DataFrame, out: str = "dict_appname") -> DataFrame:
-    """Add the dictionary name of each row's app id (broadcast after a size check)."""
-    d = broadcast_if_small(apps.select("appid", F.col("appname").alias(out)))
+    """Add the dictionary name of each row's app id."""
+    d = lookup_side(apps.select("appid", F.col("appname").alias(out)))
     return log.join(d, "appid", "left")
 
 
@@ -105,3 +103,21 @@ def tag_events(log: DataFrame, apps: DataFrame, stopwords: DataFrame,
         df = apply_taggers(df.withColumnRenamed("tags", "__base"),
                            [lambda d: F.col("__base"), *extra]).drop("__base")
     return df.drop("dict_appname", "kept_words")
+
+
+def exploded_tags(log: DataFrame, keys: Sequence[Column], apps: DataFrame, stopwords: DataFrame,
+                  cache: DataFrame | None = None) -> DataFrame:
+    """``keys`` and ``tag``, one row per tag of ``tag_events``.
+
+    Stop words leave through an anti-join on the exploded rows, so a list of any size
+    works, on streams too.
+    """
+    words = F.filter(tagf.keyword_words(), _keyword_length_ok)
+    tagged = tag_events(log.withColumn("__candidates", words).withColumn("keywords", F.lit(None).cast("string")),
+                        apps, stopwords.limit(0), cache)
+    # A stop word is one line: with a line break in front, other tags never equal one.
+    entries = F.concat(
+        F.transform("tags", lambda t: F.struct(t.alias("tag"), F.concat(F.lit("\n"), t).alias("word"))),
+        F.transform("__candidates", lambda w: F.struct(F.concat(F.lit("K"), w).alias("tag"), w.alias("word"))))
+    return tagged.select(*keys, F.inline(entries)).join(
+        lookup_side(stopwords.select("word").distinct()), "word", "left_anti").drop("word")

@@ -49,7 +49,7 @@ def approx_app_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_keywords(spark: SparkSession, data_dir: str, support: float = KEYWORD_SUPPORT,
                         error: float = KEYWORD_ERROR) -> DataFrame:
     """Keywords holding at least ``support`` of all kept occurrences, counted in one
-    pass with per-task Misra-Gries summaries."""
+    pass with mergeable sketches."""
     log = load_log(spark, data_dir).select("keywords")
     words = with_kept_keywords(log, load_stopwords(spark, data_dir)).select(
         F.explode("kept_words").alias("keyword"))

@@ -28,8 +28,8 @@ from adpulse.operators import poi
 from adpulse.operators import profiles as profile_ops
 from adpulse.operators import warehouse as wh_ops
 from adpulse.operators.reports import REGION_KEYS, funnel_by, with_event_day
-from adpulse.operators.lookup import broadcast_if_small
-from adpulse.operators.tags import tag_events
+from adpulse.operators.lookup import lookup_side
+from adpulse.operators.tags import exploded_tags
 from adpulse.plans.profiles import TAG_INPUT_COLUMNS, profile_day, write_profiles
 from adpulse.schemas import (AD_LOG_SCHEMA, AREA_CACHE_SCHEMA, GEO_RESPONSE_SCHEMA,
                              ODS_SESSION_SCHEMA, PROFILE_SCHEMA)
@@ -147,13 +147,13 @@ def merge_components(label_rows: DataFrame, edges: DataFrame,
     (or itself when new), components are computed on that small graph of
     touched components, and the ids of every merged component, plus the new
     ids, get their new label.  Each lookup is restricted first to the batch's
-    ids or to the merged components, broadcast after a counted check, so the
+    ids or to the merged components, so the
     label history is scanned but never shuffled whole.
     """
     ends = edges.select("src", "dst")
     touched = ends.select(F.col("src").alias("id")).unionByName(
         ends.select(F.col("dst").alias("id"))).distinct()
-    lab = newest_values(label_rows.join(broadcast_if_small(touched), "id"), ["id"]).select(
+    lab = newest_values(label_rows.join(lookup_side(touched), "id"), ["id"]).select(
         F.col("id").alias("__x"), F.col("component").alias("__c"))
     lab = cut_lineage(lab)
     mapped = ends.join(lab, ends["src"] == lab["__x"], "left").select(
@@ -163,11 +163,11 @@ def merge_components(label_rows: DataFrame, edges: DataFrame,
     vertices = mapped.select(F.col("src").alias("id")).unionByName(mapped.select(F.col("dst").alias("id")))
     roots = cut_lineage(graph.connected_components(vertices, mapped, max_rounds).select(
         F.col("id").alias("__old"), F.col("component").alias("__new")))
-    moved = broadcast_if_small(roots.where(F.col("__old") != F.col("__new")))
+    moved = lookup_side(roots.where(F.col("__old") != F.col("__new")))
     # Ids that ever carried a merged component, then their current label.
     candidates = label_rows.join(moved, label_rows["component"] == moved["__old"], "left_semi").select(
         "id").distinct()
-    current = newest_values(label_rows.join(broadcast_if_small(candidates), "id"), ["id"])
+    current = newest_values(label_rows.join(lookup_side(candidates), "id"), ["id"])
     relabelled = current.join(moved, current["component"] == moved["__old"]).select(
         "id", F.col("__new").alias("component"))
     new_ids = touched.join(lab.select(F.col("__x").alias("id")), "id", "left_anti")
@@ -220,8 +220,8 @@ def stream_user_profiles(spark: SparkSession, input_dir: str, apps: DataFrame,
     users of those days keep their rows, other days keep their files).
     """
     rows = read_stream(spark, input_dir, AD_LOG_SCHEMA, files_per_batch).select(*TAG_INPUT_COLUMNS)
-    tagged = tag_events(rows, apps, stopwords, cache).select(
-        primary_user_id().alias("user_id"), profile_day().alias("day"), F.explode("tags").alias("tag"))
+    tagged = exploded_tags(rows, [primary_user_id().alias("user_id"), profile_day().alias("day")],
+                           apps, stopwords, cache)
     totals = tagged.groupBy("user_id", "day", "tag").agg(F.count(F.lit(1)).alias("weight"))
     store = f"{job_dir}/{STORE}"
 

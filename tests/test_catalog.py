@@ -92,18 +92,23 @@ def test_row_flags_sum_to_report(spark, data_dir):
     assert 0 < inside.count() < log.count()
 
 
-def test_lookup_broadcast_only_within_counted_bound(spark, data_dir):
-    from adpulse.operators.lookup import broadcast_if_small
+def test_lookup_is_broadcast_only_within_the_byte_threshold(spark, data_dir):
+    from adpulse.operators.lookup import lookup_side
     from adpulse.plans.reports import load_apps, load_log
     path = data_dir("odd")
     log, apps = load_log(spark, path).select("appid"), load_apps(spark, path)
 
-    def plan(max_rows):
-        joined = log.join(broadcast_if_small(apps, max_rows), "appid", "left")
-        return joined._jdf.queryExecution().executedPlan().toString()
-
-    assert "BroadcastHashJoin" in plan(10_000_000)
-    small_limit = plan(10)
+    def plan(threshold):
+        before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        try:
+            joined = log.join(lookup_side(apps), "appid", "left")
+            return joined._jdf.queryExecution().executedPlan().toString()
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+    assert "BroadcastHashJoin" in plan("10g")
+    small_limit = plan("10")
     assert "BroadcastHashJoin" not in small_limit and "SortMergeJoin" in small_limit
 
 

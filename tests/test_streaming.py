@@ -133,7 +133,8 @@ def test_profile_stream_equals_batch_profiles(spark, data_dir, scale, tmp_out):
     src, job = os.path.join(tmp_out, "in"), os.path.join(tmp_out, "job")
     feed(load_log(spark, path), src, 3, 0, 3)
     apps = profiles.load_apps(spark, path, keep_trailing=False)
-    streamed = jobs.stream_user_profiles(spark, src, apps, profiles.load_stopwords(spark, path),
+    unused = spark.range(60_000).select(F.concat(F.lit("unused "), "id").alias("word"))
+    streamed = jobs.stream_user_profiles(spark, src, apps, profiles.load_stopwords(spark, path).union(unused),
                                          profiles.load_cache(spark, path), job, files_per_batch=1)
     batch = profiles.daily_user_profiles(spark, path, os.path.join(tmp_out, "store"))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0

@@ -77,13 +77,16 @@ def test_large_stop_list_path_matches_small(spark, data_dir, monkeypatch):
     assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
 
 
-def test_cache_join_same_result_above_broadcast_bound(spark, data_dir, monkeypatch):
-    from adpulse.operators import lookup
+def test_cache_join_same_result_above_broadcast_bound(spark, data_dir):
     path = data_dir("odd")
     small = tagging.business_area_tags(spark, path)
     expected = [tuple(r) for r in small.collect()]
-    monkeypatch.setattr(lookup.broadcast_if_small, "__defaults__", (0,))
-    large = tagging.business_area_tags(spark, path)
-    plan = large._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
-    assert sorted(map(str, (tuple(r) for r in large.collect()))) == sorted(map(str, expected))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = tagging.business_area_tags(spark, path)
+        plan = large._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert sorted(map(str, (tuple(r) for r in large.collect()))) == sorted(map(str, expected))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
