@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,8 +98,11 @@ def write_days(df: DataFrame, path: str, days: Sequence[str] | None = None,
     if days is None:
         return
     schema = schema or df.schema
-    seen = written.get
-    filled = set(seen.get("days") or []) | ({None} if seen.get("no_day") else set())
+    try:
+        seen = written.get
+        filled = set(seen["days"]) | ({None} if seen["no_day"] else set())
+    except Py4JJavaError:  # Spark reports nothing where it planned the rows away as empty
+        filled = {r[0] for r in df.select(day_col).distinct().collect()}
     stored = read_day_table(spark, path, schema).where(day_in(day_col, wanted))
     present = {r[0] for r in stored.select(day_col).distinct().collect()}
     data_cols = [f.name for f in schema.fields if f.name != day_col]

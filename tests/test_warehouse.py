@@ -64,6 +64,14 @@ def test_a_load_computes_its_rows_once(spark, tmp_out):
     assert seen.value == 3
 
 
+def test_a_load_without_rows_clears_its_days(spark, tmp_out):
+    table = os.path.join(tmp_out, "days")
+    rows = spark.createDataFrame([("a", "2026-03-01"), ("b", "2026-03-02")], "name string, day string")
+    write_days(rows, table, ["2026-03-01", "2026-03-02"], "day")
+    write_days(spark.createDataFrame([], rows.schema), table, ["2026-03-01"], "day")
+    assert [r[0] for r in spark.read.schema(rows.schema).parquet(table).collect()] == ["b"]
+
+
 def test_attribution_shares_and_ties(spark):
     # Made-up sessions: d1 sees a and b at once, then a again; d2 registers before it sees anything.
     rows = [("d1", "03", "b", "x", 1), ("d1", "03", "a", "x", 1), ("d1", "03", "a", "x", 1),
