@@ -1,4 +1,4 @@
-"""Run one job over a data folder: ``python -m adpulse JOB DATA_DIR [--begin DAY --end DAY] [--show N] [--out PATH]``.
+"""Run one job over a data folder: ``python -m adpulse JOB DATA_DIR [--begin DAY --end DAY | --day DAY] [--show N] [--out PATH]``.
 
 The job's result is written as Parquet to ``--out`` (or only counted), and
 ``--show`` prints its first rows.  Session settings come from ``spark-submit``
@@ -11,9 +11,10 @@ import argparse
 import inspect
 import sys
 
-from adpulse.plans import approx, geo, identity, ingest, profiles, reports, tagging, warehouse
+from adpulse.plans import (approx, bidding, geo, identity, ingest, nightly, profiles, reports, tagging,
+                           warehouse)
 
-_MODULES = [reports, ingest, tagging, geo, identity, profiles, warehouse, approx]
+_MODULES = [reports, ingest, nightly, tagging, geo, identity, profiles, bidding, warehouse, approx]
 
 
 def jobs() -> dict:
@@ -36,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--begin", help="first day (yyyy-MM-dd) of a job that works on a day range")
     parser.add_argument("--end", help="day after the last one, or the same day for that day alone")
+    parser.add_argument("--day", help="day (yyyy-MM-dd) of a job that works on one day")
     parser.add_argument("--cut", help="arrival time that parts known from new rows in a merge")
     parser.add_argument("--show", type=int, default=0)
     parser.add_argument("--out")
@@ -48,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.data_dir:
         parser.error(f"unknown job or missing data folder: {args.job}")
     parameters = inspect.signature(available[args.job]).parameters
-    given = {k: getattr(args, k) for k in ("begin", "end", "cut") if getattr(args, k) is not None}
+    given = {k: getattr(args, k) for k in ("begin", "end", "day", "cut") if getattr(args, k) is not None}
     missing = [k for k, v in list(parameters.items())[2:] if v.default is v.empty and k not in given]
     if missing or not given.keys() <= parameters.keys():
         parser.error(f"{args.job} takes {', '.join(parameters)}; missing: {', '.join(missing) or 'none'}")

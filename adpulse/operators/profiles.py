@@ -69,6 +69,47 @@ def rollup(profiles: DataFrame, begin: str, end: str) -> DataFrame:
         F.count(F.lit(1)).alias("days"))
 
 
+def add_weights(profiles: DataFrame, weights: DataFrame) -> DataFrame:
+    """Profiles with further ``(user_id, day, tag, weight)`` added to their tag weights.
+
+    Users and days without further weights keep their profile as it is; those without a
+    profile get one.
+    """
+    touched = weights.select(F.col("user_id").alias("__user"), F.col("day").alias("__day")).distinct()
+    same = F.col("user_id").eqNullSafe(F.col("__user")) & F.col("day").eqNullSafe(F.col("__day"))
+    sums = entries(profiles.join(touched, same, "left_semi")).unionByName(weights).groupBy(
+        "user_id", "day", "tag").agg(F.sum(F.coalesce("weight", F.lit(0))).alias("weight"))
+    return profiles.join(touched, same, "left_anti").select("user_id", "day", "tags").unionByName(nest(sums))
+
+
+def _totals(rows: DataFrame) -> DataFrame:
+    """Per user of ``rows`` (``user_id``, ``tags``): number of rows, and the tag weights
+    summed and sorted by tag."""
+    # Each row adds one entry that counts it, so users without tags stay and one pass is enough.
+    row = F.struct(F.lit(True).alias("is_row"), F.lit(None).cast("string").alias("tag"),
+                   F.lit(1).cast("long").alias("weight"))
+    tags = F.transform("tags", lambda t: F.struct(F.lit(False).alias("is_row"), t["tag"].alias("tag"),
+                                                  F.coalesce(t["weight"], F.lit(0)).cast("long").alias("weight")))
+    sums = rows.select("user_id", F.inline(F.concat(F.array(row), F.coalesce(tags, F.array())))).groupBy(
+        "user_id", "is_row", "tag").agg(F.sum("weight").alias("weight"))
+    return sums.groupBy("user_id").agg(
+        F.sum(F.when(F.col("is_row"), F.col("weight"))).alias("rows"),
+        F.array_sort(F.collect_list(F.when(~F.col("is_row"), F.struct("tag", "weight")))).alias("tags"))
+
+
+def compare_profiles(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every user of either side with both tag lists, and whether these are equal.
+
+    Both sides hold ``(user_id, tags)`` with weighted tags and any number of rows per
+    user; ``log_rows`` counts the rebuilt side's rows.  A side without the user is NULL.
+    """
+    left = _totals(rebuilt).withColumnsRenamed({"rows": "log_rows", "tags": "rebuilt_tags"})
+    right = _totals(stored).select("user_id", F.col("tags").alias("stored_tags"))
+    return left.join(right, "user_id", "full").select(
+        "user_id", F.coalesce("log_rows", F.lit(0)).cast("long").alias("log_rows"), "rebuilt_tags", "stored_tags",
+        F.coalesce(F.col("rebuilt_tags") == F.col("stored_tags"), F.lit(False)).alias("same"))
+
+
 def lookalikes(profiles: DataFrame, seeds: DataFrame) -> DataFrame:
     """``(user_id, similarity)`` for every profiled user outside ``seeds`` (``user_id``).
 

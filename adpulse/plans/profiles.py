@@ -45,12 +45,18 @@ def profile_day() -> F.Column:
     return F.coalesce(valid_day("requestdate"), valid_day("callbackdate"))
 
 
+def tag_users(log: DataFrame, apps: DataFrame, stopwords: DataFrame, cache: DataFrame,
+              day: F.Column) -> DataFrame:
+    """``(user_id, day, tags)`` per row of ``log``, all six tag families in one scan."""
+    rows = log.select(*TAG_INPUT_COLUMNS, day.alias("__day"))
+    return tag_events(rows, apps, stopwords, cache).select(
+        primary_user_id().alias("user_id"), F.col("__day").alias("day"), "tags")
+
+
 def tagged_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(user_id, day, tags)`` per bid-log row, all six tag families in one scan."""
-    log = load_log(spark, data_dir).select(*TAG_INPUT_COLUMNS)
-    tagged = tag_events(log, load_apps(spark, data_dir, keep_trailing=False),
-                        load_stopwords(spark, data_dir), load_cache(spark, data_dir))
-    return tagged.select(primary_user_id().alias("user_id"), profile_day().alias("day"), "tags")
+    """``(user_id, day, tags)`` per bid-log row of a data folder."""
+    return tag_users(load_log(spark, data_dir), load_apps(spark, data_dir, keep_trailing=False),
+                     load_stopwords(spark, data_dir), load_cache(spark, data_dir), profile_day())
 
 
 def write_profiles(profiles: DataFrame, store_path: str, days=None) -> None:
@@ -135,6 +141,34 @@ FROM (SELECT DISTINCT user_id FROM profile_store) u LEFT JOIN norms USING (user_
 WHERE u.user_id NOT IN (SELECT user_id FROM clickers WHERE user_id IS NOT NULL)"""
 
 
+def profile_store_daily_rebuild(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
+    """Rebuild the profiles of one event day from its log rows and set them beside the
+    stored ones, to find users whose stored profile is missing, stale or without log rows."""
+    log = load_log(spark, data_dir).where(F.col("requestdate").startswith(day))
+    tagged = tag_users(log, load_apps(spark, data_dir, keep_trailing=False), load_stopwords(spark, data_dir),
+                       load_cache(spark, data_dir), F.lit(day))
+    weighed = tagged.withColumn("tags", F.transform("tags", lambda t: F.struct(
+        t.alias("tag"), F.lit(1).cast("long").alias("weight"))))
+    return ops.compare_profiles(weighed, load_store(spark, data_dir).where(F.col("day") == day))
+
+
+def profile_rebuild_sql(day: str) -> str:
+    """Reference SQL of ``profile_store_daily_rebuild`` for one day."""
+    def side(rows: str) -> str:
+        return f"""(SELECT u.user_id, u.n, coalesce(t.tags, []) AS tags
+  FROM (SELECT user_id, count(*)::BIGINT AS n FROM {rows} GROUP BY 1) u LEFT JOIN (
+    SELECT user_id, list_sort(list({{'tag': tag, 'weight': weight}})) AS tags
+    FROM (SELECT user_id, e.tag AS tag, sum(coalesce(e.weight, 0))::BIGINT AS weight
+          FROM (SELECT user_id, unnest(tags) AS e FROM {rows}) GROUP BY 1, 2) GROUP BY 1) t USING (user_id))"""
+    return f"""WITH log_side AS (
+  SELECT user_id, list_transform(tags, lambda t: {{'tag': t, 'weight': 1}}) AS tags
+  FROM {tagged_rows_sql(True)} WHERE starts_with(requestdate, '{day}')),
+store_side AS (SELECT user_id, tags FROM profile_store WHERE day = '{day}')
+SELECT user_id, coalesce(r.n, 0) AS log_rows, r.tags AS rebuilt_tags, s.tags AS stored_tags,
+  coalesce(r.tags = s.tags, false) AS same
+FROM {side('log_side')} r FULL JOIN {side('store_side')} s USING (user_id)"""
+
+
 def upsert_profile_day(batch: DataFrame, store_path: str, day: str) -> DataFrame:
     """Rewrite day ``day`` of the store from ``batch`` (``user_id``, ``tags``).
 

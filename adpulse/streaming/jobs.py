@@ -30,10 +30,9 @@ from adpulse.operators import warehouse as wh_ops
 from adpulse.operators.reports import REGION_KEYS, funnel_by, with_event_day
 from adpulse.operators.lookup import lookup_side
 from adpulse.operators.tags import exploded_tags
-from adpulse.plans.profiles import TAG_INPUT_COLUMNS, profile_day, write_profiles
-from adpulse.schemas import (AD_LOG_SCHEMA, AREA_CACHE_SCHEMA, GEO_RESPONSE_SCHEMA,
-                             ODS_SESSION_SCHEMA, PROFILE_SCHEMA)
-from adpulse.sources.sinks import day_in, read_day_table
+from adpulse.plans.profiles import TAG_INPUT_COLUMNS, profile_day
+from adpulse.schemas import AD_LOG_SCHEMA, AREA_CACHE_SCHEMA, GEO_RESPONSE_SCHEMA, ODS_SESSION_SCHEMA
+from adpulse.sources.sinks import read_day_table
 from adpulse.storage import cut_lineage
 from adpulse.streaming.common import (BATCH_COL, change_log_writer, exists, latest, log_rows,
                                       newest_values, read_log, read_stream, run_stream,
@@ -207,41 +206,43 @@ def stream_identity_components(spark: SparkSession, input_dir: str, job_dir: str
                       lambda: latest(spark, path, _LABEL_SCHEMA, ["id"]))
 
 
-STORE = "profile_store"
+WEIGHTS = "tag_weights"
+_WEIGHT_KEYS = ["user_id", "day", "tag"]
+_WEIGHT_SCHEMA = T.StructType([*[T.StructField(c, T.StringType()) for c in _WEIGHT_KEYS],
+                               T.StructField("weight", T.LongType())])
 
 
-def stream_user_profiles(spark: SparkSession, input_dir: str, apps: DataFrame,
+def _summed(weights: DataFrame) -> DataFrame:
+    return weights.groupBy(*_WEIGHT_KEYS).agg(F.sum("weight").alias("weight"))
+
+
+def streamed_profiles(spark: SparkSession, stored: DataFrame, job_dir: str) -> DataFrame:
+    """The stored profiles with the weights that a profile stream has gathered so far."""
+    return profile_ops.add_weights(stored, _summed(log_rows(spark, f"{job_dir}/{WEIGHTS}", _WEIGHT_SCHEMA)))
+
+
+def stream_user_profiles(spark: SparkSession, input_dir: str, stored: DataFrame, apps: DataFrame,
                          stopwords: DataFrame, cache: DataFrame, job_dir: str,
-                         files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
-    """Keep the profile store's days current as tagged rows arrive.
+                         files_per_batch: int | None = None, every: str | None = None,
+                         compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Keep profiles current as rows arrive: their tags add to what ``stored`` holds for
+    the same user and day, and all other stored profiles stay as they are.
 
-    Tag weights per (user, day, tag) are running totals in the state store;
-    each batch rewrites the profiles of the users and days it changed (other
-    users of those days keep their rows, other days keep their files).
+    Each batch writes only its own tag weights, and keeps no state; every
+    ``compact_every`` batches these are summed up, which bounds what readers scan.
+    A retried batch rewrites its own partition.
     """
     rows = read_stream(spark, input_dir, AD_LOG_SCHEMA, files_per_batch).select(*TAG_INPUT_COLUMNS)
     tagged = exploded_tags(rows, [primary_user_id().alias("user_id"), profile_day().alias("day")],
                            apps, stopwords, cache)
-    totals = tagged.groupBy("user_id", "day", "tag").agg(F.count(F.lit(1)).alias("weight"))
-    store = f"{job_dir}/{STORE}"
+    path = f"{job_dir}/{WEIGHTS}"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = cut_lineage(batch)
-        days = [r[0] for r in changed.select("day").distinct().collect()]
-        if not days:
-            return
-        if exists(spark, store):
-            stored = read_day_table(spark, store, PROFILE_SCHEMA).where(day_in("day", days))
-            old = profile_ops.entries(stored)
-        else:
-            old = spark.createDataFrame([], "user_id string, day string, tag string, weight long")
-        key = (old["user_id"].eqNullSafe(changed["user_id"]) & old["day"].eqNullSafe(changed["day"])
-               & old["tag"].eqNullSafe(changed["tag"]))
-        kept = old.join(changed, key, "left_anti")
-        merged = cut_lineage(profile_ops.nest(kept.unionByName(changed.select(
-            "user_id", "day", "tag", F.col("weight").cast("long")))))
-        write_profiles(merged, store, days=days)
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(merge)
-    return run_stream(writer, f"{job_dir}/{CHECKPOINT}", every, lambda: read_day_table(
-        spark, store, PROFILE_SCHEMA).select("user_id", "day", "tags"))
+        write_batch(batch.groupBy(*_WEIGHT_KEYS).agg(F.count(F.lit(1)).alias("weight")), path, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            own = read_log(spark, path, _WEIGHT_SCHEMA).where(F.col(BATCH_COL) == batch_id)
+            earlier = log_rows(spark, path, _WEIGHT_SCHEMA, upto=batch_id - 1)
+            write_batch(cut_lineage(_summed(earlier.unionByName(own))), snapshot_path(path), batch_id)
+
+    return run_stream(tagged.writeStream.foreachBatch(merge), f"{job_dir}/{CHECKPOINT}", every,
+                      lambda: streamed_profiles(spark, stored, job_dir))

@@ -134,12 +134,43 @@ def test_profile_stream_equals_batch_profiles(spark, data_dir, scale, tmp_out):
     feed(load_log(spark, path), src, 3, 0, 3)
     apps = profiles.load_apps(spark, path, keep_trailing=False)
     unused = spark.range(60_000).select(F.concat(F.lit("unused "), "id").alias("word"))
-    streamed = jobs.stream_user_profiles(spark, src, apps, profiles.load_stopwords(spark, path).union(unused),
-                                         profiles.load_cache(spark, path), job, files_per_batch=1)
+    nothing = profiles.load_store(spark, path).limit(0)
+    streamed = jobs.stream_user_profiles(spark, src, nothing, apps, profiles.load_stopwords(spark, path).union(unused),
+                                         profiles.load_cache(spark, path), job, files_per_batch=1, compact_every=2)
     batch = profiles.daily_user_profiles(spark, path, os.path.join(tmp_out, "store"))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_profile_stream_adds_to_stored_profiles(spark, tmp_out):
+    src, job = os.path.join(tmp_out, "in"), os.path.join(tmp_out, "job")
+    # Made-up log rows of two users, and a made-up store.
+    def arrive(*users):
+        rows = [{**_ids_row(u), "requestdate": "2026-03-05 10:00:00", "provincename": "P"} for u in users]
+        spark.createDataFrame(rows, AD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+
+    stored = spark.createDataFrame(
+        [("IMa", "2026-03-05", [("ZPP", 5), ("old", None)]), ("IMa", "2026-03-04", [("z", 1), ("a", None)]),
+         ("IMc", "2026-03-05", [])], "user_id string, day string, tags array<struct<tag:string,weight:bigint>>")
+    apps = spark.createDataFrame([], "appid string, appname string")
+    words = spark.createDataFrame([], "word string")
+    cache = spark.createDataFrame([], "geohash string, areas array<string>")
+
+    def run():
+        found = jobs.stream_user_profiles(spark, src, stored, apps, words, cache, job, files_per_batch=1, compact_every=2)
+        return {(r["user_id"], r["day"]): [tuple(t) for t in r["tags"]] for r in found.collect()}
+
+    arrive("a", "a")
+    assert dict(run()["IMa", "2026-03-05"])["ZPP"] == 7
+    assert dict(run()["IMa", "2026-03-05"])["ZPP"] == 7
+    arrive("a", "b")
+    arrive("b")
+    got = run()
+    assert len(got) == 4
+    today = dict(got["IMa", "2026-03-05"])
+    assert (today["ZPP"], today["old"]) == (8, 0) and dict(got["IMb", "2026-03-05"])["ZPP"] == 2
+    assert got["IMa", "2026-03-04"] == [("z", 1), ("a", None)] and got["IMc", "2026-03-05"] == []
+
+
 def test_continuous_run_then_catch_up(spark, data_dir, tmp_out):
     path = data_dir("odd")
     src, job = os.path.join(tmp_out, "in"), os.path.join(tmp_out, "job")
