@@ -24,12 +24,13 @@ def impressions_and_clicks(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("impressions"), F.count_if(stages["clicks"]).alias("clicks"))
 
 
-def fit_click_model(counts: DataFrame, penalty: float = PENALTY) -> PipelineModel:
-    """A logistic model with one effect for every category of every feature.
+def fit_click_model(counts: DataFrame, path: str, penalty: float = PENALTY) -> PipelineModel:
+    """Fit a logistic model with one effect for every category of every feature, save it
+    under ``path`` (which must not exist) and return it as read back.
 
     It is fitted to weighted counts, so its work grows with the combinations, not the
     log.  NULL is a category of its own; a category not seen here has no effect on a
-    score.  The model takes the log's own columns, so it can be saved and applied later.
+    score.  The model takes the log's own columns, so it can be applied to later rows.
     ``counts`` must not be empty.
     """
     outcomes = counts.select(*FEATURES, F.inline(F.array(
@@ -38,7 +39,7 @@ def fit_click_model(counts: DataFrame, penalty: float = PENALTY) -> PipelineMode
     ))).where("rows > 0")
     names = lambda suffix: [f"{c}_{suffix}" for c in FEATURES]
     categories = ", ".join(f"coalesce(concat('=', {c}), 'null') AS {c}_category" for c in FEATURES)
-    return Pipeline(stages=[
+    fitted = Pipeline(stages=[
         SQLTransformer(statement=f"SELECT *, {categories} FROM __THIS__"),
         StringIndexer(inputCols=names("category"), outputCols=names("index"), handleInvalid="keep"),
         # The last index stands for unseen categories: dropping it leaves every seen one its effect.
@@ -47,6 +48,9 @@ def fit_click_model(counts: DataFrame, penalty: float = PENALTY) -> PipelineMode
         LogisticRegression(labelCol="clicked", weightCol="rows", family="binomial", regParam=2 * penalty,
                            standardization=False, tol=1e-14, maxIter=1000),
     ]).fit(outcomes)
+    # A model just fitted drags its training summary into every task; the saved one has none.
+    fitted.save(path)
+    return PipelineModel.load(path)
 
 
 def click_probability(impressions: DataFrame, model: PipelineModel) -> DataFrame:

@@ -19,6 +19,5 @@ def click_probability_model(spark: SparkSession, data_dir: str, model_out: str |
     counts = cut_lineage(ops.impressions_and_clicks(load_log(spark, data_dir)))
     if counts.isEmpty():
         return counts.withColumn("click_probability", F.lit(None).cast("double"))
-    model = ops.fit_click_model(counts)
-    model.save(model_out or f"{output_dir(spark, 'click_model')}/model")
+    model = ops.fit_click_model(counts, model_out or f"{output_dir(spark, 'click_model')}/model")
     return ops.click_probability(counts, model)

@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from adpulse.operators import clicks, profiles as profile_ops
@@ -57,8 +56,7 @@ def test_click_model_reaches_the_minimum(spark, tmp_out):
     rows = [("a", 1, 1, "4G", 900, 90), ("a", 2, None, "", 40, 13), (None, 1, 2, "4G", 7, 0), ("", 2, 1, None, 300, 3),
             ("b", None, 2, "", 1, 1), ("b", 1, 1, None, 55, 20)]
     counts = spark.createDataFrame(rows, COUNTS)
-    clicks.fit_click_model(counts).save(f"{tmp_out}/model")
-    model = PipelineModel.load(f"{tmp_out}/model")
+    model = clicks.fit_click_model(counts, f"{tmp_out}/model")
     got = {tuple(r)[:4]: r["click_probability"] for r in clicks.click_probability(counts, model).collect()}
     for row, expected in zip(rows, fitted(rows)):
         assert got[row[:4]] == pytest.approx(expected, abs=1e-6)
@@ -67,9 +65,9 @@ def test_click_model_reaches_the_minimum(spark, tmp_out):
 
 
 @pytest.mark.parametrize("clicked", [0, 5])
-def test_click_model_with_one_outcome(spark, clicked):
+def test_click_model_with_one_outcome(spark, tmp_out, clicked):
     counts = spark.createDataFrame([("a", 1, 1, "4G", 5, clicked), ("b", 1, 1, "4G", 5, clicked)], COUNTS)
-    got = clicks.click_probability(counts, clicks.fit_click_model(counts)).collect()
+    got = clicks.click_probability(counts, clicks.fit_click_model(counts, f"{tmp_out}/model")).collect()
     assert [r["click_probability"] for r in got] == [clicked / 5] * 2
 
 
