@@ -33,10 +33,10 @@ EMAIL_RUN = re.compile(r"[A-Za-z0-9._%+@-]+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-TOKEN = re.compile(r"[^\x20\x09-\x0D]+")
+TOKEN = re.compile(r"\S+")
 MARK = re.compile(r"[0-9@]")
 
-MOST_TOKENS = 6
+MOST_TOKENS = 7  # an IP address with blanks around its dots
 SAMPLE_DOCS = 400
 Span = tuple[int, int, str]
 
@@ -78,28 +78,29 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def passages(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of tokens (start, end) that hold a digit or an at sign, each with the token
-    before and after it."""
-    run: list[tuple[int, int]] = []
-    mark, last = MARK.search(text), 0
+    """Runs of tokens (start, end) that cover every span of up to ``MOST_TOKENS`` tokens
+    with a digit or an at sign.  No such span reaches into two runs."""
+    near, last = MOST_TOKENS - 1, 0
+    mark = MARK.search(text)
     while mark:
         start = mark.start()
-        for _ in range(2):  # back over this token's beginning, and over the one before
-            while start > last and not text[start - 1].isspace():
-                start -= 1
-            edge = start
+        while start > last and not text[start - 1].isspace():
+            start -= 1
+        for _ in range(near):
             while start > last and text[start - 1].isspace():
                 start -= 1
-        start = edge
-        tokens, after = [], None
+            while start > last and not text[start - 1].isspace():
+                start -= 1
+        tokens, marked = [], 0
         for token in TOKEN.finditer(text, start):
-            tokens.append(token.span())
-            if token.end() > mark.start() and not MARK.search(token[0]):
-                after = token.end()
+            if token.end() > mark.start() and MARK.search(token[0]):
+                marked = len(tokens) + 1
+            elif marked and len(tokens) - marked >= 2 * near:
                 break
-        run = tokens
-        yield run
-        last = after or len(text)
+            tokens.append(token.span())
+        tokens = tokens[:marked + near]
+        yield tokens
+        last = tokens[-1][1]
         mark = MARK.search(text, last)
 
 
@@ -126,32 +127,37 @@ def features(span: str) -> list[str]:
             f"check {checked} {letters}", f"blank ends {span[:1].isalpha()} {span[-1:].isalpha()} {address}"]
 
 
+def candidates(text: str, tokens: list[tuple[int, int]]) -> dict[tuple[int, int], list[str]]:
+    """Features of each span of tokens [i, j) that has a digit or an at sign."""
+    found, mark = {}, len(tokens)
+    for i in range(len(tokens) - 1, -1, -1):
+        mark = i if MARK.search(text, *tokens[i]) else mark
+        for j in range(mark + 1, min(i + MOST_TOKENS, len(tokens)) + 1):
+            start, end = _trim(text, tokens[i][0], tokens[j - 1][1])
+            if end - start <= 200:
+                found[i, j] = features(text[start:end])
+    return found
+
+
 class SpanModel:
     """Scores of whole spans by kind; a token outside every span scores 0."""
 
     def __init__(self, weights: dict[tuple[str, str], float] | None = None):
         self.weights = weights or {}
 
-    def scores(self, text: str, tokens: list[tuple[int, int]]) -> dict[tuple[int, int], tuple[list[str], list[float]]]:
-        """Features and scores by kind of each span of tokens [i, j) that has a digit or an at sign."""
-        found = {}
-        for i in range(len(tokens)):
-            for j in range(i + 1, min(i + MOST_TOKENS, len(tokens)) + 1):
-                start, end = _trim(text, tokens[i][0], tokens[j - 1][1])
-                if end - start <= 200 and MARK.search(text, start, end):
-                    seen = features(text[start:end])
-                    found[i, j] = seen, [sum(self.weights.get((kind, f), 0.0) for f in seen) for kind in KINDS]
-        return found
+    def scores(self, spans: dict[tuple[int, int], list[str]]) -> dict[tuple[int, int], list[float]]:
+        """Scores by kind of each candidate span."""
+        return {at: [sum(self.weights.get((kind, f), 0.0) for f in seen) for kind in KINDS] for at, seen in spans.items()}
 
     def best(self, text: str, tokens: list[tuple[int, int]]) -> list[Span]:
         """The best cut of a passage into spans and single other tokens."""
         total, chosen = [0.0], [None]
-        scored = self.scores(text, tokens)
+        scored = self.scores(candidates(text, tokens))
         for j in range(1, len(tokens) + 1):
             total.append(total[j - 1])
             chosen.append(None)
             for i in range(max(0, j - MOST_TOKENS), j):
-                for kind, score in zip(KINDS, scored.get((i, j), ((), ()))[1]):
+                for kind, score in zip(KINDS, scored.get((i, j), ())):
                     if total[i] + score > total[j]:
                         total[j], chosen[j] = total[i] + score, (i, kind)
         spans, j = [], len(tokens)
@@ -170,12 +176,13 @@ class SpanModel:
         weights, squares = defaultdict(float, self.weights), defaultdict(lambda: 1e-6)
         self.weights = weights
         order = random.Random(5)
+        examples = [(candidates(text, tokens), len(tokens), marked) for text, tokens, marked in examples]
         for _ in range(passes):
             order.shuffle(examples)
-            for text, tokens, marked in examples:
-                scored, n = self.scores(text, tokens), len(tokens)
+            for spans, n, marked in examples:
+                scored = self.scores(spans)
                 ahead, behind = [0.0] + [0.0] * n, [0.0] * (n + 1)
-                parts = lambda i, j: scored.get((i, j), ((), ()))[1]
+                parts = lambda i, j: scored.get((i, j), ())
                 for j in range(1, n + 1):
                     ahead[j] = _log_sum([ahead[j - 1], *(ahead[i] + s for i in range(max(0, j - MOST_TOKENS), j)
                                                          for s in parts(i, j))])
@@ -183,11 +190,11 @@ class SpanModel:
                     behind[i] = _log_sum([behind[i + 1], *(behind[j] + s for j in range(i + 1, min(n, i + MOST_TOKENS) + 1)
                                                            for s in parts(i, j))])
                 change: dict[tuple[str, str], float] = defaultdict(float)
-                for (i, j), (seen, values) in scored.items():
+                for (i, j), values in scored.items():
                     for kind, score in zip(KINDS, values):
                         miss = ((i, j, kind) in marked) - math.exp(ahead[i] + score + behind[j] - ahead[n])
                         if abs(miss) > 1e-4:
-                            for f in seen:
+                            for f in spans[i, j]:
                                 change[kind, f] += miss
                 for key, step in change.items():
                     step -= decay * weights[key]
@@ -209,6 +216,7 @@ def _variants(kind: str, span: str, pick: random.Random) -> Iterator[tuple[str,
         yield span.split("@")[0] + "@", False
     elif kind == "ip":
         yield span.replace(".", "[.]"), True
+        yield span.replace(".", " . "), True
         yield span.replace(".", ".9", 1).replace(".", ".7", 1), False
         yield ".".join(span.split(".")[:pick.choice((2, 3))]), False
     elif kind == "card":
@@ -246,10 +254,10 @@ def examples(texts: list[str]) -> list[tuple[str, list[tuple[int, int]], set[tup
             add(left + text[start:end] + right, [(len(left), len(left) + end - start, kind)])
             for other, personal in _variants(kind, text[start:end], pick):
                 add(left + other + right, [(len(left), len(left) + len(other), kind)] if personal else [])
-        if not spans:
-            for tokens in list(passages(text))[:3]:
-                start, end = tokens[0][0], tokens[-1][1]
-                add(text[start:end], [])
+        others = [tokens for tokens in passages(text)
+                  if not any(start < tokens[-1][1] and end > tokens[0][0] for start, end, _ in spans)]
+        for tokens in others[:3]:
+            add(text[tokens[0][0]:tokens[:40][-1][1]], [])
     return found
 
 

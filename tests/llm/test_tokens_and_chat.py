@@ -76,9 +76,22 @@ def test_chat_round_trip(spark):
 #: Made-up personal data and things that only look like it.
 PERSONAL = ["ann.lee{k}@mail.example.com", "+1 (98{k}) 555-248{k}", "10.2{k}.3.{k}4", "4539148803436467"]
 FILLER = "and so the story goes on for many more words without end"
+SPACED_OUT = {"room 12 bob @ mail.example.com": "bob @ mail.example.com", "call +49 30 / 1234567 now": "+49 30 / 1234567",
+              "host 192 . 168 . 1 . 1 is up": "192 . 168 . 1 . 1"}
 HARMLESS = ["on 2024-01-02 at 12:30", "1,234.56 for 17 items", "version 4.0.1", "order 4539148803436468", "a@b"]
 
 
+def test_every_short_span_with_a_mark_is_a_candidate():
+    for marks in ([0], [12], [3, 5], [0, 8, 16], [2, 13], [2, 14], [1, 30]):
+        words = ["7" if k in marks else "word" for k in range(32)]
+        text, most = " ".join(words), personal_data.MOST_TOKENS
+        found = [(tokens[i][0], tokens[j - 1][1]) for tokens in personal_data.passages(text)
+                 for i, j in personal_data.candidates(text, tokens)]
+        ends = [m.span() for m in personal_data.TOKEN.finditer(text)]
+        assert sorted(found) == [(ends[i][0], ends[j - 1][1]) for i in range(32) for j in range(i + 1, min(i + most, 32) + 1)
+                                 if "7" in words[i:j]]
+
+
 def test_personal_data(spark):
     rows = [(4 * k + i, f"{FILLER} {text.replace('{k}', str(k))} {FILLER} {HARMLESS[k % 5]}")
             for k in range(1, 9) for i, text in enumerate(PERSONAL)]
@@ -86,6 +99,8 @@ def test_personal_data(spark):
     model = personal_data.fit_model(table)
     for text, kind in (("call (981) 555-2481 now", "phone"), ("ask bob @ mail.example.com", "email")):
         assert [s[2] for s in personal_data.all_spans(text, model)[1]] == [kind]
+    for text, span in SPACED_OUT.items():
+        assert span in [text[start:end] for start, end, _ in personal_data.all_spans(text, model)[1]]
     for text in HARMLESS:
         assert personal_data.all_spans(text, model)[1] == []
     found = {r.doc_id: r for r in personal_data.find_personal_data(table, model).collect()}
