@@ -6,6 +6,10 @@ longest previous factor is the longer of the matches with the nearest suffixes,
 and after it in that order, that start earlier in the corpus; the string at a position
 repeats if that factor is at least a window long.  Suffixes are ordered by their first
 ``window`` bytes, as longer factors change nothing.
+
+A passage that very many documents share, each with other text around it, would bring
+all their windows to one task.  Such windows are first compared within each slice of
+text, and the earliest of equal ones goes to a task chosen by a hash of the window.
 See ``adpulse.llm.repeats`` for how passages are brought together and for odd inputs.
 """
 
@@ -67,43 +71,76 @@ def has_previous_factor(new: np.ndarray, rank: np.ndarray) -> np.ndarray:
     return (before < rank) | (after < rank)
 
 
-def _compare(docs: DataFrame, notes: DataFrame, window: int) -> DataFrame:
-    """Notes on the windows of open runs that repeat."""
+def repeated_windows(data: np.ndarray, suffixes: np.ndarray, doc: np.ndarray, start: np.ndarray,
+                     window: int) -> np.ndarray:
+    """Which of the windows of ``data`` that begin at ``suffixes`` repeat another of them.
+    ``doc`` and ``start`` tell their places in the corpus; equal places are one."""
+    in_corpus = np.lexsort((start, doc))
+    same = np.append(False, (np.diff(doc[in_corpus]) == 0) & (np.diff(start[in_corpus]) == 0))[:len(doc)]
+    rank = np.empty(len(doc), np.int64)
+    rank[in_corpus] = np.cumsum(~same)
+    place = np.empty(len(data), np.int64)
+    place[suffixes] = np.arange(len(suffixes))
+    ordered, new = suffix_order(data, suffixes, window)
+    at = place[ordered]
+    return at[has_previous_factor(new, rank[at])]
+
+
+def _deal(docs: DataFrame, notes: DataFrame, window: int) -> DataFrame:
+    """The open runs with their bytes (kind 0), dealt out so that equal windows meet, and
+    notes on windows found to repeat on the way (kind 1)."""
     n = repeats.tasks(docs)
 
     def passages(texts: pa.Array, ids: np.ndarray, told: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         text, start, length, anchor = (x[told[3] != 0] for x in told)
-        if len(text):
-            data, starts = hashing.text_bytes(texts)
-            begin = starts[text] + start
-            yield repeats.pack(repeats._task(anchor, n), [ids[text], start, length], bodies=lambda part: data[
-                repeats.stretches(begin[part], length[part] + window - 1)].tobytes())
+        if not len(text):
+            return
+        data, starts = hashing.text_bytes(texts)
+        begin, crowded = starts[text] + start, repeats.is_crowded(anchor)
+        if crowded.any():
+            at = np.unique(repeats.stretches(begin[crowded], length[crowded]))
+            of = np.searchsorted(starts, at, "right") - 1
+            doc, place = ids[of], (at - starts[of]).astype(np.int32)
+            again = np.zeros(len(at), bool)
+            again[repeated_windows(data, at, doc, place, window)] = True
+            yield repeats.repeat_notes(doc[again], place[again], n, kind=1)
+            at, doc, place = at[~again], doc[~again], place[~again]
+            content = repeats.Rolling(hashing._LETTERS[data]).of(at, at + window)
+            yield repeats.pack(repeats._task(content, n), [doc, place, np.ones(len(at), np.int32)], bodies=lambda part: data[
+                repeats.stretches(at[part], np.full(len(part), window))].tobytes())
+        text, start, length, anchor, begin = (x[~crowded] for x in (text, start, length, anchor, begin))
+        yield repeats.pack(repeats._task(anchor, n), [ids[text], start, length], bodies=lambda part: data[
+            repeats.stretches(begin[part], length[part] + window - 1)].tobytes())
+
+    return repeats.with_notes(docs, notes, passages, repeats.PACKED)
+
+
+def _compare(docs: DataFrame, notes: DataFrame, window: int) -> DataFrame:
+    """Notes on the windows of open runs that repeat."""
+    n = repeats.tasks(docs)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches):
+            is_note = group.column("kind").to_numpy() == 1
+            for batch in group.filter(pa.array(is_note)).to_batches():
+                yield batch.set_column(1, "kind", pa.array(np.zeros(len(batch), np.int32)))
+            group = group.filter(pa.array(~is_note))
             doc, start, length = repeats.unpack(group, PASSAGE)
-            data = repeats.unpack_bodies(group)
             sizes = length.astype(np.int64) + window - 1
             suffixes = repeats.stretches(np.cumsum(sizes) - sizes, length)
-            place = np.empty(len(data), np.int64)
             doc, start = np.repeat(doc, length), repeats.stretches(start.astype(np.int64), length)
-            in_corpus = np.lexsort((start, doc))
-            same = np.append(False, (np.diff(doc[in_corpus]) == 0) & (np.diff(start[in_corpus]) == 0))
-            rank = np.empty(len(doc), np.int64)
-            rank[in_corpus] = np.cumsum(~same)
-            place[suffixes] = np.arange(len(suffixes))
-            ordered, new = suffix_order(data, suffixes, window)
-            at = place[ordered]
-            found = at[has_previous_factor(new, rank[at])]
-            yield repeats.repeat_notes(doc[found], start[found].astype(np.int32), n)
+            if len(doc):
+                found = repeated_windows(repeats.unpack_bodies(group), suffixes, doc, start, window)
+                yield repeats.repeat_notes(doc[found], start[found].astype(np.int32), n)
 
-    return repeats.together(repeats.with_notes(docs, notes, passages, repeats.PACKED)).mapInArrow(settle, repeats.PACKED)
+    return repeats.together(_deal(docs, notes, window)).mapInArrow(settle, repeats.PACKED)
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, gram: int = GRAM,
+                          crowd: int = repeats.CROWD) -> DataFrame:
     """Per document: ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``,
     the bytes outside every repeated string of ``window`` bytes."""
-    notes = stored(repeats.notes_on_repeats(docs, _read, window, gram), "byte_runs")
+    notes = stored(repeats.notes_on_repeats(docs, _read, window, gram, crowd), "byte_runs")
     repeated = notes.unionByName(_compare(docs, notes, window))
 
     def keep(texts: pa.Array, ids: np.ndarray, told: list[np.ndarray]) -> Iterator[pa.RecordBatch]:

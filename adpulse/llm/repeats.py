@@ -34,7 +34,8 @@ from adpulse.llm.grouping import whole_groups
 NO_ID = np.iinfo(np.int64).min
 PLACE_BITS = np.uint64(28)  # of a unit in its slice; the other bits order the grams
 RUN = [np.uint64, np.uint64, np.int64, np.int32, np.int32]  # anchor, content, document, start, windows
-NOTE = [np.int64, np.int32, np.int32, np.uint64]  # document, start, windows, anchor if open, else 0
+NOTE = [np.int64, np.int32, np.int32, np.uint64]  # document, start, windows, name of the anchor if open, else 0
+CROWD = 1 << 16  # open windows of one anchor that one task may compare
 PACKED = "task long, kind int, doc_id long, n long, data binary, body binary"
 NAMES = ["task", "kind", "doc_id", "n", "data", "body"]
 
@@ -145,8 +146,18 @@ def together(packed: DataFrame) -> DataFrame:
     return packed.repartition("task").sortWithinPartitions("task", "kind")
 
 
-def notes_on_repeats(docs: DataFrame, read: Reader, window: int, gram: int) -> DataFrame:
-    """Packed notes, dealt out by document: runs that repeat as a whole, and open runs."""
+def anchor_names(anchor: np.ndarray, crowded: np.ndarray) -> np.ndarray:
+    """Names of anchors, never 0; the last bit tells whether an anchor is crowded."""
+    return anchor & ~np.uint64(3) | np.where(crowded, np.uint64(1), np.uint64(2))
+
+
+def is_crowded(names: np.ndarray) -> np.ndarray:
+    return names & np.uint64(1) == 1
+
+
+def notes_on_repeats(docs: DataFrame, read: Reader, window: int, gram: int, crowd: int = CROWD) -> DataFrame:
+    """Packed notes, dealt out by document: runs that repeat as a whole, and open runs.
+    An anchor with over ``crowd`` open windows is marked as crowded."""
     n = tasks(docs)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,9 +179,10 @@ def notes_on_repeats(docs: DataFrame, read: Reader, window: int, gram: int) -> D
             again = (doc != doc[head]) | (start != start[head])
             name = np.cumsum(new_anchor) - 1
             open_ = new & (np.bincount(name[new])[name] > 1) if len(new) else new
+            crowded = np.bincount(name, length * open_)[name] > crowd
             told = np.flatnonzero(again | open_)
             yield pack(_task(doc[told], n), [doc[told], start[told], length[told],
-                                             np.where(again, np.uint64(0), anchor)[told]])
+                                             np.where(again, np.uint64(0), anchor_names(anchor, crowded))[told]])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return together(texts.mapInArrow(send, PACKED)).mapInArrow(settle, PACKED)
@@ -217,14 +229,14 @@ def with_notes(docs: DataFrame, notes: DataFrame,
     return together(texts.unionByName(notes)).mapInArrow(meet, schema)
 
 
-def repeat_notes(doc: np.ndarray, start: np.ndarray, n: int) -> pa.RecordBatch:
+def repeat_notes(doc: np.ndarray, start: np.ndarray, n: int, kind: int = 0) -> pa.RecordBatch:
     """Notes on single repeated windows, joined where they follow each other."""
     order = np.lexsort((start, doc))
     doc, start = doc[order], start[order]
     new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1))) if len(doc) else order
     last = np.append(new[1:], len(doc)) - 1 if len(doc) else order
     return pack(_task(doc[new], n), [doc[new], start[new], (start[last] - start[new] + 1).astype(np.int32),
-                                     np.zeros(len(new), np.uint64)])
+                                     np.zeros(len(new), np.uint64)], kind)
 
 
 def covered(starts: np.ndarray, notes: list[np.ndarray], window: int) -> np.ndarray:

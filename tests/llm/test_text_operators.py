@@ -1,12 +1,13 @@
 """Text operators against brute force on small made-up documents."""
 
+import hashlib
 import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from adpulse.llm import mixing, near_duplicates, quality, repeated_bytes, repeated_words, search
+from adpulse.llm import mixing, near_duplicates, quality, repeated_bytes, repeated_words, repeats, search
 from tests.llm.conftest import DOCUMENTS
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -63,8 +64,9 @@ def test_repeated_words_match_brute_force(docs, no_docs):
     assert repeated_words.remove_repeated_words(no_docs).count() == 0
 
 
-def test_repeated_bytes_match_brute_force(docs, no_docs):
-    found, seen = by_id(repeated_bytes.remove_repeated_bytes(docs)), set()
+@pytest.mark.parametrize("crowd", [0, 200, repeats.CROWD])
+def test_repeated_bytes_match_brute_force(docs, no_docs, crowd):
+    found, seen = by_id(repeated_bytes.remove_repeated_bytes(docs, crowd=crowd)), set()
     for doc_id, text in sorted(DOCUMENTS):
         data = (text or "").encode()
         gone = repeated(data, 100, seen)
@@ -74,6 +76,17 @@ def test_repeated_bytes_match_brute_force(docs, no_docs):
     assert repeated_bytes.remove_repeated_bytes(no_docs).count() == 0
 
 
+def test_a_passage_shared_by_many_documents_is_dealt_to_many_tasks(spark):
+    shared = " ".join(f"word{i}" for i in range(20))
+    rows = [(k, f"{hashlib.sha512(b'a%d' % k).hexdigest()} {shared} {hashlib.sha512(b'b%d' % k).hexdigest()}")
+            for k in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    notes = repeats.notes_on_repeats(table, repeated_bytes._read, 100, 32, crowd=1000)
+    sent = repeated_bytes._deal(table, notes, 100).where("kind = 0").groupBy("task").agg(F.sum("doc_id").alias("bytes"))
+    sizes = [row.bytes for row in sent.collect()]
+    assert len(sizes) == repeats.tasks(table) and max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
 def test_repeated_rows_are_one_document(spark):
     text = " ".join(f"w{i}" for i in range(60))
     twice = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")
