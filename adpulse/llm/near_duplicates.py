@@ -12,9 +12,9 @@ at least ``similarity``; a group is a connected component of links.
 3. The forests' components are small blocks.  In each block, surviving pairs that
    are not connected yet are compared on their full shingle sets.
 
-With 24 bands of 5 values, a pair at the threshold meets in no band with a
-probability under one in a million.  Large bands and blocks are cut into parts
-whose pairs are dealt to separate tasks.
+There are as many bands of 5 values as it takes for a pair at the threshold to meet in
+no band with a probability of at most ``NO_BAND``.  Large bands and blocks are cut into
+parts whose pairs are dealt to separate tasks.
 
 Texts are compared in lower case (A-Z only).  A text of fewer words than a shingle
 is one shingle; null, empty and blank texts have none and are linked with nothing.
@@ -37,10 +37,20 @@ from adpulse.llm.tables import documents, stored
 from adpulse.operators.graph import connected_components
 
 SHINGLE = 5
-BANDS, BAND_VALUES, BATCH = 24, 5, 24
-MISS = 1e-5
+BAND_VALUES, BATCH = 5, 24
+MISS, NO_BAND = 1e-5, 1e-6
 PART_ROWS = 4000
-_FACTORS = np.random.default_rng(7).integers(0, 1 << 32, (BANDS * BAND_VALUES, 2), np.uint64).astype(np.uint32) | np.uint32(1)
+
+
+def bands(similarity: float) -> int:
+    """Bands needed so that a pair of this similarity is missed by all of them at most at ``NO_BAND``."""
+    met = similarity ** BAND_VALUES
+    return math.ceil(math.log(NO_BAND) / math.log1p(-met)) if met < 1 else 1
+
+
+def _factors(n: int) -> np.ndarray:
+    """Factor and shift of each of ``n`` signature values."""
+    return np.random.default_rng(7).integers(0, 1 << 32, (n, 2), np.uint64).astype(np.uint32) | np.uint32(1)
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,18 +68,20 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(out) if out else windows[:0], np.array(starts)
 
 
-def _signatures(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def _signatures(shingles: np.ndarray, starts: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """MinHash values, a row for each non-empty set."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     starts = starts[:-1][np.diff(starts) > 0]
-    out = np.empty((len(starts), len(_FACTORS)), np.uint32)
-    for k, (factor, shift) in enumerate(_FACTORS):
+    out = np.empty((len(starts), len(factors)), np.uint32)
+    for k, (factor, shift) in enumerate(factors):
         out[:, k] = np.minimum.reduceat(values * factor ^ shift, starts)
     return out
 
 
-def sketch(docs: DataFrame) -> DataFrame:
+def sketch(docs: DataFrame, n_bands: int) -> DataFrame:
     """Per document: ``n_shingles``, the set's digest (``set_a``, ``set_b``) and ``signature``."""
+    factors = _factors(n_bands * BAND_VALUES)
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             shingles, starts = shingle_sets(batch.column("text"))
@@ -80,7 +92,7 @@ def sketch(docs: DataFrame) -> DataFrame:
                 at = starts[:-1][full]
                 digests[0, full] = np.add.reduceat(shingles, at)
                 digests[1, full] = np.add.reduceat(mix(shingles), at)
-                for k, row in zip(np.flatnonzero(full).tolist(), _signatures(shingles, starts)):
+                for k, row in zip(np.flatnonzero(full).tolist(), _signatures(shingles, starts, factors)):
                     signatures[k] = row.tobytes()
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes), *map(pa.array, digests.view(np.int64)),
@@ -90,11 +102,11 @@ def sketch(docs: DataFrame) -> DataFrame:
         rows, "doc_id long, n_shingles long, set_a long, set_b long, signature binary")
 
 
-def least_matches(similarity: float, miss: float) -> list[int]:
+def least_matches(similarity: float, miss: float, n_values: int) -> list[int]:
     """For each batch of signature values, the matches so far below which a pair is dropped:
     with a uniform prior, the posterior that it reaches ``similarity`` is then under ``miss``."""
     needed = []
-    for n in range(BATCH, len(_FACTORS) + 1, BATCH):
+    for n in range(BATCH, n_values + 1, BATCH):
         total, m = 0.0, -1
         while total < miss:
             m += 1
@@ -107,7 +119,7 @@ class _Survivors:
     """Members of one group, joined as links are found, and the pairs worth a look."""
 
     def __init__(self, signatures: pa.ChunkedArray, needed: list[int]):
-        self.signatures = np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).reshape(-1, len(_FACTORS))
+        self.signatures = np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).reshape(len(signatures), -1)
         self.label, self.needed = np.arange(len(self.signatures)), needed
 
     def of(self, i: int) -> np.ndarray:
@@ -136,11 +148,11 @@ def _together(rows: DataFrame) -> DataFrame:
     return rows.repartition("task").sortWithinPartitions("task")
 
 
-def candidate_links(classes: DataFrame, needed: list[int]) -> DataFrame:
+def candidate_links(classes: DataFrame, needed: list[int], n_bands: int) -> DataFrame:
     """Spanning forests (src, dst) of the pairs that survive the comparison in each band."""
     width = 4 * BAND_VALUES
     band = lambda k: F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, width))
-    keys = classes.select("id", F.explode(F.array(*[band(k) for k in range(BANDS)])).alias("band"))
+    keys = classes.select("id", F.explode(F.array(*[band(k) for k in range(n_bands)])).alias("band"))
     shared = keys.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     met = keys.join(shared, "band").join(classes.select("id", "signature"), "id")
 
@@ -201,12 +213,13 @@ def verified_links(docs: DataFrame, classes: DataFrame, blocks: DataFrame, neede
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Per document: ``n_shingles`` and ``component_id``, the smallest id in its group."""
-    sketches = stored(sketch(docs), "sketches")
+    n_bands = bands(similarity)
+    sketches = stored(sketch(docs, n_bands), "sketches")
     set_key = ["set_a", "set_b", "n_shingles"]
     classes = stored(sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*set_key).agg(
         F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "classes")
-    needed = least_matches(similarity, MISS)
-    candidates = stored(candidate_links(classes, needed), "candidates")
+    needed = least_matches(similarity, MISS, n_bands * BAND_VALUES)
+    candidates = stored(candidate_links(classes, needed, n_bands), "candidates")
     ends = lambda links: links.select(F.explode(F.array("src", "dst")).alias("id"))
     blocks = stored(connected_components(ends(candidates), candidates).withColumnRenamed("component", "block"), "blocks")
     links = stored(verified_links(docs, classes, blocks, needed, similarity), "links")

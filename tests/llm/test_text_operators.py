@@ -112,6 +112,11 @@ def test_near_duplicates_match_brute_force(docs, no_docs, similarity):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 0.85, 1.0])
+def test_pairs_at_the_threshold_meet_in_a_band(similarity):
+    assert (1 - similarity ** near_duplicates.BAND_VALUES) ** near_duplicates.bands(similarity) <= 1e-6
+
+
 def test_large_groups_are_cut_into_parts_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "PART_ROWS", 5)
     words = [f"w{i}" for i in range(300)]
