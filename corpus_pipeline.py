@@ -21,10 +21,14 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates, one with the smallest id; rows without
+    an id come last.  Rows are told apart by a key of their own, as ids may repeat."""
+    rows = stored(docs.withColumn("__key", F.monotonically_increasing_id()), "keyed_documents")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("__key").alias("doc_id"), "text"))
+    members = rows.select("__key", "doc_id").join(groups.select(F.col("doc_id").alias("__key"), "component_id"), "__key")
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "__key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.__key")
+    return rows.join(kept, "__key", "left_semi").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

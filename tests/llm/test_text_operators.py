@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from adpulse.llm import mixing, near_duplicates, quality, repeated_bytes, repeated_words, repeats, search
 from tests.llm.conftest import DOCUMENTS
 
@@ -125,6 +126,14 @@ def test_large_groups_are_cut_into_parts_without_losing_links(spark, monkeypatch
     assert {r.component_id for r in found} == {0}
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat_or_are_missing(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abc"]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (5, texts[2])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(texts[0], 1), (texts[1], None), (texts[2], 5)]
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rows = [(i, f"s{i % 4}" if i % 9 else None, 5 + i % 17) for i in range(4000)]
     table = spark.createDataFrame(rows, "doc_id long, source string, size long")
