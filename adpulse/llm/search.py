@@ -71,7 +71,7 @@ def build_index(docs: DataFrame) -> DataFrame:
         parts, held = [], 0
         for batch in slices(batches):
             text, term, tf, lengths = _bags(batch.column("text"))
-            if len(text):
+            if len(lengths):  # documents without words count too, wherever they lie
                 parts.append((batch.column("doc_id").to_numpy(), text, term, tf, lengths))
             held += batch.column("text").nbytes
             if held > SHARD_BYTES and parts:
@@ -170,6 +170,7 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     index = stored(build_index(docs), "search_index")
     sizes = index.agg(F.sum("n_docs").alias("docs"), F.sum("n_words").alias("words")).first()
     n_docs, mean_length = sizes.docs or 0, (sizes.words or 0) / max(sizes.docs or 0, 1)
+    index = index.where("n_words > 0")
     numbers = index.select("shard", F.row_number().over(Window.orderBy("shard")).alias("task"))
     index = index.join(numbers, "shard").drop("shard", "n_docs", "n_words")
 

@@ -166,3 +166,11 @@ def test_search_equals_scoring_every_document(docs, no_docs):
         best = sorted(scores, key=lambda d: (-round(scores[d], 9), d))[:5]
         assert [r.doc_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == best
     assert search.top_k(no_docs, no_docs.withColumnRenamed("doc_id", "query_id")).count() == 0
+
+
+def test_search_scores_do_not_depend_on_where_blank_documents_lie(spark):
+    table = spark.createDataFrame([(1, "red fish"), (2, "blue fish"), (3, ""), (4, None)], "doc_id long, text string")
+    apart = table.where("doc_id < 3").coalesce(1).union(table.where("doc_id > 2").coalesce(1))
+    asked = table.where("doc_id = 1").withColumnRenamed("doc_id", "query_id")
+    together, split = (sorted(map(tuple, search.top_k(t, asked).collect())) for t in (table.coalesce(1), apart))
+    assert len(together) == 2 and together == split
