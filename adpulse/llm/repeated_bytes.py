@@ -1,11 +1,9 @@
-"""Removing byte strings that repeat, by suffix arrays and longest previous factors.
+"""Removing byte strings that repeat, by hashes of whole runs and suffix arrays.
 
 Where runs of windows share an anchor but differ, the passages around it meet in one
-task.  There the suffixes that begin a window are put in suffix order.  A position's
-longest previous factor is the longer of the matches with the nearest suffixes, before
-and after it in that order, that start earlier in the corpus; the string at a position
-repeats if that factor is at least a window long.  Suffixes are ordered by their first
-``window`` bytes, as longer factors change nothing.
+task.  There the suffixes that begin a window are ordered by their first ``window``
+bytes.  The string at a position repeats if a suffix that agrees on all of these starts
+earlier in the corpus; how much further they agree changes nothing.
 
 A passage that very many documents share, each with other text around it, would bring
 all their windows to one task.  Such windows are first compared within each slice of
