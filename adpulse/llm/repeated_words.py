@@ -1,7 +1,7 @@
-"""Removing word passages that repeat, by level-wise doubling.
+"""Removing word passages that repeat, by doubling the compared length once.
 
-Windows of half the length are compared first, and only where they repeat are they
-extended to twice that length and compared again; everything else has left by then.
+One anchor of half the length is compared for each window first, and only where it
+repeats are the full windows compared; everything else has left by then.
 See ``adpulse.llm.repeats`` for how windows are compared and for odd inputs.
 """
 
