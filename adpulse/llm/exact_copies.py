@@ -34,8 +34,10 @@ STATE = T.StructType([T.StructField("digest", T.StringType()), T.StructField("n"
                       T.StructField("keeper", _PLACE)])
 BATCH_BYTES = 1 << 40
 SNAPSHOT_EVERY = 50
-_PROVIDER = {"spark.sql.streaming.stateStore.providerClass":
-             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+_STORE = "spark.sql.streaming.stateStore"
+# State on disk; files take the room that they need, so many small partitions stay small.
+_STATE_CONF = {f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+               f"{_STORE}.rocksdb.allowFAllocate": "false"}
 
 
 def sha256(text: Column) -> Column:
@@ -55,15 +57,15 @@ def update_state(spark: SparkSession, folder: str, state_dir: str, digest: Calla
     entries = _texts(arriving, digest).groupBy("digest").agg(
         F.count(F.lit(1)).alias("n"), F.max("place").alias("keeper"))
     log = f"{state_dir}/entries"
-    before = {key: spark.conf.get(key) for key in _PROVIDER}
-    for key, value in _PROVIDER.items():
+    before = {key: spark.conf.get(key, None) for key in _STATE_CONF}
+    for key, value in _STATE_CONF.items():
         spark.conf.set(key, value)
     try:
         run_until_caught_up(entries.writeStream.outputMode("update").foreachBatch(
             change_log_writer(log, STATE, ["digest"], SNAPSHOT_EVERY)), f"{state_dir}/progress")
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     return latest(spark, log, STATE, ["digest"])
 
 
