@@ -29,7 +29,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str = "task") -> Iterat
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys = batch.column(key).to_numpy()
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
         edges = np.flatnonzero(keys[1:] != keys[:-1]) + 1
         if held and held[-1].column(key)[-1].as_py() != keys[0]:
             yield pa.Table.from_batches(held).combine_chunks()

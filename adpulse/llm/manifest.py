@@ -16,12 +16,14 @@ An empty table has no root and no rows.  Columns other than the record's are ign
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adpulse.llm.grouping import whole_groups
 from adpulse.llm.tables import stored
 
 FAN = 8
@@ -76,8 +78,12 @@ def fold(digest: str, path: list[tuple]) -> str:
     return digest
 
 
-def _sorted(table: pa.Table) -> pa.Table:
-    return table.sort_by("place").combine_chunks()
+def _group(place: Column) -> Column:
+    return F.concat(place.cast("string"), F.lit(" "), F.col("tree")).alias("group")
+
+
+def _in_groups(nodes: DataFrame) -> DataFrame:
+    return nodes.repartition("group").sortWithinPartitions("group", "place")
 
 
 def _number(nodes: DataFrame, *order: str) -> DataFrame:
@@ -99,30 +105,32 @@ def _number(nodes: DataFrame, *order: str) -> DataFrame:
 
 def _climb(nodes: DataFrame) -> list[DataFrame]:
     """``nodes``, the tops of their groups, the tops of those, ... up to one node a tree."""
-    def top(key: tuple, table: pa.Table) -> pa.Table:
-        table = _sorted(table)
-        size = table["size"][0].as_py()
-        return pa.table({"tree": [key[0].as_py()], "place": [key[1].as_py()], "size": [-(-size // GROUP)],
-                         "digest": [Subtree(table["digest"].to_pylist(), size).top]})
+    def tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_groups(batches, "group"):
+            tree, place, size = (group[name][0].as_py() for name in ("tree", "place", "size"))
+            yield pa.RecordBatch.from_pydict({
+                "tree": [tree], "place": [place // GROUP], "size": [-(-size // GROUP)],
+                "digest": [Subtree(group["digest"].to_pylist(), size).top]})
 
     floors = [nodes]
     while True:
-        grouped = floors[-1].select("tree", "place", "size", "digest").groupBy(
-            "tree", F.floor(F.col("place") / GROUP).alias("group"))
-        floors.append(stored(grouped.applyInArrow(top, _NODE), "manifest_tops"))
+        grouped = floors[-1].select("tree", "place", "size", "digest", _group(F.floor(F.col("place") / GROUP)))
+        floors.append(stored(_in_groups(grouped).mapInArrow(tops, _NODE), "manifest_tops"))
         if floors[-1].where("size > 1").isEmpty():
             return floors
 
 
 def _descend(heads: DataFrame, floor: DataFrame, emit, schema: str) -> DataFrame:
     """``emit(subtree, nodes, head)`` for each group of ``floor`` with the head that stands above it."""
-    def settle(head: pa.Table, nodes: pa.Table) -> pa.Table:
-        nodes = _sorted(nodes)
-        subtree = Subtree(nodes["digest"].to_pylist(), nodes["size"][0].as_py())
-        return emit(subtree, nodes, head.to_pylist()[0])
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_groups(batches, "group"):
+            head, nodes = group.slice(0, 1).to_pylist()[0], group.slice(1)
+            subtree = Subtree(nodes["digest"].to_pylist(), nodes["size"][0].as_py())
+            yield from emit(subtree, nodes, head).to_batches()
 
-    return heads.groupBy("tree", "place").cogroup(
-        floor.withColumn("group", F.floor(F.col("place") / GROUP)).groupBy("tree", "group")).applyInArrow(settle, schema)
+    first = heads.select(_group(F.col("place")), F.lit(-1).cast("long").alias("place"), "subroot", "root", "above")
+    rows = floor.withColumn("group", _group(F.floor(F.col("place") / GROUP))).unionByName(first, allowMissingColumns=True)
+    return _in_groups(rows).mapInArrow(settle, schema)
 
 
 def _new_heads(subtree: Subtree, nodes: pa.Table, head: dict) -> pa.Table:
@@ -158,8 +166,8 @@ def check_records(docs: DataFrame, found: Column) -> DataFrame:
     ``found`` is what ``record_digest`` gives for the record as it is now; ``verified`` says
     whether that still leads to the root."""
     tree = F.coalesce(F.concat(F.lit("="), F.col("lang")), F.lit(""))
-    leaves = docs.select(F.col("doc_id").cast("long").alias("doc_id"), tree.alias("tree"),
-                         record_digest().alias("digest"), found.alias("found"))
+    leaves = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), tree.alias("tree"),
+                                record_digest().alias("digest"), found.alias("found")), "manifest_leaves")
     floors = _climb(_number(leaves, "doc_id"))
     languages = floors[-1].select(F.lit("").alias("tree"), "digest", F.col("tree").alias("lang"))
     language_floors = _climb(stored(_number(languages, "lang"), "manifest_languages"))
