@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adpulse.functions import tags as tagf
 from adpulse.functions.funnel import (COUNT_MEASURES, FUNNEL_COLUMNS, INDEPENDENT, MEASURES, NESTED,
@@ -40,16 +41,43 @@ def region_funnel(log: DataFrame, rules: str = NESTED) -> DataFrame:
     return funnel_by(log, REGION_KEYS, rules)
 
 
+def printed_digits(price: Column) -> tuple[Column, Column]:
+    """A double as the decimal number it prints as: all digits as a whole number, and the
+    power of ten to multiply it by.  Both are 0 for NULL and for what is not a number."""
+    text = price.cast("string")
+    mantissa = F.substring_index(text, "E", 1)
+    digits = F.replace(mantissa, F.lit("."), F.lit("")).try_cast("decimal(20,0)")
+    decimals = F.length(F.substring_index(mantissa, ".", -1))
+    power = F.coalesce(F.regexp_extract(text, "E(.*)", 1).try_cast("int"), F.lit(0)) - decimals
+    return (F.coalesce(digits, F.lit(0).cast("decimal(20,0)")),
+            F.when(digits.isNotNull(), power).otherwise(F.lit(0)))
+
+
+@F.udf(T.DoubleType(), useArrow=False)
+def _total(parts) -> float:
+    """Thousandths summed exactly over their powers of ten, then rounded once."""
+    lowest = min(part["power"] for part in parts)
+    total = sum(int(part["digits"]) * 10 ** (part["power"] - lowest) for part in parts)
+    return float(f"{total}e{lowest - 3}")
+
+
 def exact_region_funnel(log: DataFrame) -> DataFrame:
-    """Nested funnel per province and city whose money totals are summed as decimals, so
-    that they do not depend on the order of rows."""
+    """Nested funnel per province and city whose money totals are exact sums of the prices as
+    printed, whatever their size, so that they do not depend on the order of rows.
+
+    Whole numbers are summed per power of ten; only these few sums of each city pass through Python."""
     stages, won = conditions(NESTED)
-    counts = [F.count_if(stages[m]).alias(m) for m in COUNT_MEASURES]
-    thousandth = F.lit("0.001").cast("decimal(3,3)")
-    money = [F.sum(F.when(won, F.coalesce(F.col(price).try_cast("decimal(24,12)"), F.lit(0).cast("decimal(24,12)"))
-                          * thousandth).otherwise(F.lit(0))).cast("double").alias(name)
-             for name, price in (("spend", "winprice"), ("cost", "adpayment"))]
-    return log.groupBy(*REGION_KEYS).agg(*counts, *money)
+    prices = {"spend": "winprice", "cost": "adpayment"}
+    rows = log.select(*REGION_KEYS, *[stages[m].alias(m) for m in COUNT_MEASURES], *[
+        column.alias(f"{name}_{part}") for name, price in prices.items()
+        for part, column in zip(("digits", "power"), printed_digits(F.when(won, F.col(price))))])
+    sums = rows.groupBy(*REGION_KEYS, *[f"{name}_power" for name in prices]).agg(
+        *[F.count_if(F.col(m)).alias(m) for m in COUNT_MEASURES],
+        *[F.sum(f"{name}_digits").alias(f"{name}_digits") for name in prices])
+    parts = [F.collect_list(F.struct(F.col(f"{name}_power").alias("power"), F.col(f"{name}_digits").alias("digits"))
+                            ).alias(name) for name in prices]
+    cities = sums.groupBy(*REGION_KEYS).agg(*[F.sum(m).alias(m) for m in COUNT_MEASURES], *parts)
+    return cities.select(*REGION_KEYS, *COUNT_MEASURES, *[_total(name).alias(name) for name in prices])
 
 
 def resolve_app_name(log: DataFrame, apps: DataFrame, default: str = UNKNOWN_APP_NAME,

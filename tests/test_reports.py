@@ -1,3 +1,6 @@
+import random
+from fractions import Fraction
+
 import pytest
 
 from adpulse.functions.funnel import MEASURES
@@ -48,6 +51,20 @@ def test_region_text_sums_prices_as_decimals(spark):
         "(q,c),0.0,0.0,0.0,1.0,1.0,1.0,1.0,2.0E7,5.0E-4"}
 
 
+def test_money_totals_are_exact_at_any_scale(spark):
+    # Made-up prices from 15 decimals up to 1e22; "NaN" counts as no price.
+    pick = random.Random(3)
+    prices = {"fine": [pick.randrange(10 ** 15) / 10 ** 15 for _ in range(200)] + [1e13],
+              "wide": [1e-15, 1e22, 123456789.125, 0.1, 1e22], "none": [float("nan"), None]}
+    rows = [("p", city, 2, 0, 1, 1, 1, 1, 7, price, price) for city, values in prices.items() for price in values]
+    log = spark.createDataFrame(rows, """provincename string, cityname string, requestmode int, processnode int,
+        iseffective int, isbilling int, isbid int, iswin int, adorderid int, winprice double, adpayment double""")
+    expected = {city: float(sum(Fraction(repr(v)) for v in values if v == v and v is not None) / 1000)
+                for city, values in prices.items()}
+    found = exact_region_funnel(log.repartition(5)).collect()
+    assert {r.cityname: (r.spend, r.cost) for r in found} == {city: (v, v) for city, v in expected.items()}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_region_text_has_one_written_line_per_region(spark, data_dir, tmp_out, scale):
     path = data_dir(scale)

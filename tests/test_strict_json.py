@@ -13,7 +13,12 @@ BODY = '{"status":"1","regeocode":{"addressComponent":{"businessAreas":%s},"pois
 
 @pytest.mark.parametrize("text, idcard", [
     ('{"idcard":"1"}', "1"), ('{"idcard":7}', "7"), ("{'idcard':'1'}", None), ('{"idcard":"1"} junk', None),
-    ('{"idcard":"1"},{"idcard":"2"}', None), ('{"idcard":"1"', None), ("", None), (None, None)])
+    ('{"idcard":"1"},{"idcard":"2"}', None), ('{"idcard":"1"', None), ("", None), (None, None),
+    ('{"idcard":"1"}]', None), ('{"idcard":"1"}] junk', None), ('{"idcard":"1"}} junk', None), ('{"idcard":NaN}', None),
+    ('{"idcard":01}', None), ('{"idcard":1.}', None), ('[{"idcard":"1"}]', None),
+    ('{"idcard":1.50}', "1.50"), ('{"idcard": 1e3 }', "1e3"), ('{"idcard":-1234567890123456789012}', "-1234567890123456789012"),
+    ('{"x":[1,2.0],"idcard":0.10,"y":-0}', "0.10"), ('{"idcard":"1.50, 2: \\" 3"}', '1.50, 2: " 3'), ('{"idcard":true}', "true"),
+    ('{"idcard":"[1, 2]"}', "[1, 2]"), ('{"idcard":{"n":1}}', '{"n":1}'), ('{"x":"%s","idcard":7.0}' % ("1a\\\\" * 300_000), "7.0")])
 def test_extensions_need_well_formed_text(spark, text, idcard):
     row = spark.createDataFrame([(text,)], "t string").select(
         extensions("t")["idcard"].alias("idcard"), is_json_object("t").alias("good")).first()
@@ -26,7 +31,7 @@ def responses(spark, *bodies):
 
 def test_only_string_names_of_objects_are_areas(spark):
     areas = '[{"name":"a"},{"name":5},{"name":[]},{"name":""},7,"{\\"name\\":\\"x\\"}",{"id":1},[{"name":"b"}]]'
-    rows = poi.response_areas(responses(spark, BODY % (areas, "[]"), BODY % ('[{"name":"a"}]', "[]") + " junk",
+    rows = poi.response_areas(responses(spark, BODY % (areas, "[]"), BODY % ('[{"name":"a"}]', "[]") + "] junk",
                                         BODY % ("[]", "[]"), BODY % ("[[]]", "[]"))).orderBy("response_id").collect()
     assert [r.areas for r in rows] == [["a", ""], [], [], []]
 
