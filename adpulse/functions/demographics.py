@@ -41,8 +41,9 @@ def age_band(age_col: str | Column) -> Column:
     return out.otherwise(F.lit(""))
 
 
-def register_functions(spark: SparkSession) -> None:
-    """Make the age band callable from SQL as ``getAgeRange(age)``."""
+def register_functions(spark: SparkSession, database: str | None = None) -> None:
+    """Make the age band callable from SQL as ``getAgeRange(age)``: for this session, or, with
+    a ``database``, for everyone who uses the catalog."""
     cases = " ".join(f"WHEN age BETWEEN {lo} AND {hi} THEN '{code}'" for lo, hi, code in AGE_BANDS)
-    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION getAgeRange(age INT) RETURNS STRING "
-              f"RETURN CASE {cases} ELSE '' END")
+    kind, name = ("", f"{database}.getAgeRange") if database else ("TEMPORARY ", "getAgeRange")
+    spark.sql(f"CREATE OR REPLACE {kind}FUNCTION {name}(age INT) RETURNS STRING RETURN CASE {cases} ELSE '' END")

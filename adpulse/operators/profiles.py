@@ -32,6 +32,11 @@ def sum_tags(tagged: DataFrame, user_col: str = "user_id", day_col: str = "day",
     return nest(counts)
 
 
+def sum_weights(weighted: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """One profile per key from rows carrying ``(tag, weight)`` entries."""
+    return nest(entries(weighted, keys).groupBy(*keys, "tag").agg(F.sum("weight").alias("weight")), keys)
+
+
 def nest(entries_df: DataFrame, keys: Sequence[str] = ("user_id", "day")) -> DataFrame:
     """Collect ``(tag, weight)`` rows into one sorted tag list per key."""
     return entries_df.groupBy(*keys).agg(F.array_sort(F.collect_list(

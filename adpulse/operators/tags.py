@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,15 @@ from adpulse.functions.geo import DEFAULT_BOUNDS, with_log_cell
 from adpulse.operators.lookup import lookup_side, small_word_list
 from adpulse.storage import cut_lineage
 
-Tagger = Callable[[DataFrame], Column]
+
+@dataclass(frozen=True)
+class TagFamily:
+    """Tags of a caller's own: ``tags`` builds each row's list of them, after ``lookup`` (unique
+    on ``on``) has been joined to the rows; each counts ``weight``."""
+    tags: Callable[[], Column]
+    weight: int = 1
+    lookup: DataFrame | None = None
+    on: str | None = None
 
 
 def attach_business_areas(log: DataFrame, cache: DataFrame, lon_col: str = "lat",
@@ -76,16 +85,10 @@ def with_kept_keywords(log: DataFrame, stopwords: DataFrame, out: str = "kept_wo
                             out, _keyword_length_ok).drop("__words")
 
 
-def apply_taggers(df: DataFrame, taggers: Sequence[Tagger], out: str = "tags") -> DataFrame:
-    """Concatenate the tag arrays of ``taggers`` (functions from DataFrame to column)."""
-    parts = [F.coalesce(t(df), tagf.empty_tags()) for t in taggers]
-    return df.withColumn(out, F.concat(*parts) if parts else tagf.empty_tags())
-
-
 def tag_events(log: DataFrame, apps: DataFrame, stopwords: DataFrame,
-               cache: DataFrame | None = None, extra: Sequence[Tagger] = ()) -> DataFrame:
+               cache: DataFrame | None = None) -> DataFrame:
     """All tag families of a row in one scan: slot, app, business area (when a cache
-    is given), device, location and keywords, then any ``extra`` taggers."""
+    is given), device, location and keywords."""
     df = with_app_dictionary(log, apps)
     if cache is not None:
         df = attach_business_areas(df, cache)
@@ -99,12 +102,28 @@ def tag_events(log: DataFrame, apps: DataFrame, stopwords: DataFrame,
         F.transform("kept_words", lambda w: F.concat(F.lit("K"), w)),
     ]
     df = df.withColumn("tags", F.concat(*[F.coalesce(c, tagf.empty_tags()) for c in families]))
-    if extra:
-        df = apply_taggers(df.withColumnRenamed("tags", "__base"),
-                           [lambda d: F.col("__base"), *extra]).drop("__base")
     return df.drop("dict_appname", "kept_words")
 
 
+def weighted_tags(log: DataFrame, apps: DataFrame, stopwords: DataFrame, cache: DataFrame | None = None,
+                  families: Sequence[TagFamily] = ()) -> DataFrame:
+    """``tag_events`` with ``tags`` as ``(tag, weight)`` entries: the built-in ones weigh 1, those
+    of the caller's ``families`` follow in their order."""
+    def entries(tags: Column, weight: int) -> Column:
+        return F.transform(F.coalesce(tags, tagf.empty_tags()), lambda t: F.struct(
+            t.alias("tag"), F.lit(weight).cast("long").alias("weight")))
+
+    rows = tag_events(log, apps, stopwords, cache).withColumn("tags", entries(F.col("tags"), 1))
+    for family in families:
+        if family.lookup is not None:
+            rows = rows.join(lookup_side(family.lookup), family.on, "left")
+            added = [c for c in family.lookup.columns if c != family.on]
+        else:
+            added = []
+        rows = rows.withColumn("tags", F.concat("tags", entries(family.tags(), family.weight))).drop(*added)
+    return rows
+
+
 def exploded_tags(log: DataFrame, keys: Sequence[Column], apps: DataFrame, stopwords: DataFrame,
                   cache: DataFrame | None = None) -> DataFrame:
     """``keys`` and ``tag``, one row per tag of ``tag_events``.

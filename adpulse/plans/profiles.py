@@ -3,6 +3,8 @@ day-partitioned store, and read the store back as text, reach and roll-ups."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,14 @@ from adpulse.functions.funnel import conditions
 from adpulse.functions.ids import ID_COLUMNS, primary_user_id
 from adpulse.functions.text import valid_day
 from adpulse.operators import profiles as ops
-from adpulse.operators.tags import tag_events
+from adpulse.operators.tags import TagFamily, tag_events, weighted_tags
 from adpulse.plans.reports import load_apps, load_log
 from adpulse.plans import sqlparts as q
 from adpulse.plans.tagging import load_cache, load_stopwords, tagged_rows_sql
 from adpulse.schemas import PROFILE_SCHEMA
+from adpulse.sources.lookups import APP_CATEGORY_FIELD, app_dictionary
 from adpulse.sources.sinks import read_day_table, write_days
-from adpulse.sources.tables import read_table
+from adpulse.sources.tables import read_lines, read_table, table_path
 from adpulse.storage import output_dir
 
 # Columns of the bid log that the tag families and the user id need.
@@ -141,6 +144,37 @@ FROM (SELECT DISTINCT user_id FROM profile_store) u LEFT JOIN norms USING (user_
 WHERE u.user_id NOT IN (SELECT user_id FROM clickers WHERE user_id IS NOT NULL)"""
 
 
+def app_category_tags(spark: SparkSession, data_dir: str, weight: int) -> TagFamily:
+    """``CAT`` tags: the category that the app dictionary gives a row's app."""
+    categories = app_dictionary(read_lines(spark, table_path(data_dir, "app_dict_lines")), keep_trailing=False,
+                                field=APP_CATEGORY_FIELD, out="category")
+    return TagFamily(lambda: F.when(F.col("category") != "", F.array(F.concat(F.lit("CAT"), "category"))),
+                     weight, categories, "appid")
+
+
+def custom_tag_profiles(spark: SparkSession, data_dir: str, families: Sequence[TagFamily]) -> DataFrame:
+    """One profile per user over the whole log: the built-in tags and the caller's ``families``."""
+    tagged = weighted_tags(load_log(spark, data_dir).select(*TAG_INPUT_COLUMNS),
+                           load_apps(spark, data_dir, keep_trailing=False), load_stopwords(spark, data_dir),
+                           load_cache(spark, data_dir), families)
+    return ops.sum_weights(tagged.select(primary_user_id().alias("user_id"), "tags"))
+
+
+CATEGORY_WEIGHT = 2
+
+CATEGORY_PROFILES_SQL = f"""WITH lines AS (
+  SELECT row_number() OVER () AS pos, string_split_regex(regexp_replace(line, '[ \t\n\x0b\f\r]+$', ''),
+    '[ \t\n\x0b\f\r]') AS f FROM app_dict_lines),
+categories AS (SELECT f[5] AS appid, max_by(f[4], pos) AS category FROM lines WHERE len(f) >= 5 GROUP BY 1),
+entries AS (
+  SELECT user_id, unnest(tags) AS tag, 1 AS weight FROM {tagged_rows_sql(True)}
+  UNION ALL
+  SELECT coalesce({_USER_ID}, '其他'), 'CAT' || category, {CATEGORY_WEIGHT} FROM ad_log JOIN categories USING (appid)
+  WHERE category <> '')
+SELECT user_id, list_sort(list({{'tag': tag, 'weight': weight}})) AS tags
+FROM (SELECT user_id, tag, sum(weight)::BIGINT AS weight FROM entries GROUP BY 1, 2) GROUP BY 1"""
+
+
 def profile_store_daily_rebuild(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
     """Rebuild the profiles of one event day from its log rows and set them beside the
     stored ones, to find users whose stored profile is missing, stale or without log rows."""

@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from adpulse.sources.sinks import day_in, observe_days
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -35,6 +38,24 @@ def insert_partitions(df: DataFrame, table: str, overwrite: bool = True) -> None
             spark.conf.set(_OVERWRITE_MODE, previous)
 
 
+def create_day_table(spark: SparkSession, name: str, schema: T.StructType, day_col: str = "bdp_day") -> None:
+    """A Parquet table partitioned by day, unless the catalog has it already."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema if f.name != day_col)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}, {day_col} STRING) USING parquet PARTITIONED BY ({day_col})")
+
+
+def replace_table_days(df: DataFrame, table: str, days: Sequence[str], day_col: str = "bdp_day") -> None:
+    """Replace ``days`` of a catalog table with the rows of ``df`` on them; all other days stay,
+    and a listed day without new rows is emptied."""
+    spark = df.sparkSession
+    before = {r[0] for r in spark.table(table).where(day_in(day_col, days)).select(day_col).distinct().collect()}
+    rows, filled_days = observe_days(df.where(day_in(day_col, days)), day_col)
+    insert_partitions(rows.hint("rebalance", day_col), table)
+    columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(table).schema if f.name != day_col)
+    for day in sorted(before - filled_days()):
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({day_col} = '{day}') SELECT {columns} WHERE false")
+
+
 def sql_report(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     """Run SQL over DataFrames registered under the given view names."""
     for name, df in tables.items():

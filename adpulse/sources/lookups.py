@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 # Fields of a dictionary line are separated by single white-space characters.
 _SEPARATOR = r"\s"
-APP_ID_FIELD, APP_NAME_FIELD, MIN_FIELDS = 4, 1, 5
+APP_ID_FIELD, APP_NAME_FIELD, APP_CATEGORY_FIELD, MIN_FIELDS = 4, 1, 3, 5
 
 
-def app_dictionary(lines: DataFrame, keep_trailing: bool = True) -> DataFrame:
+def app_dictionary(lines: DataFrame, keep_trailing: bool = True, field: int = APP_NAME_FIELD,
+                   out: str = "appname") -> DataFrame:
     """``(appid, appname)`` with one row per app id; the last line in stored order wins.
+    Another ``field`` of the lines can be taken instead of the name, as column ``out``.
 
     ``lines`` has ``line`` and an orderable ``pos``.  Every single white-space
     character separates two fields, so runs give empty fields.  Reports keep
@@ -24,7 +26,7 @@ def app_dictionary(lines: DataFrame, keep_trailing: bool = True) -> DataFrame:
     fields = F.split(text, _SEPARATOR, -1)
     parsed = lines.select(fields.alias("f"), "pos").where(F.size("f") >= MIN_FIELDS)
     return parsed.groupBy(F.col("f")[APP_ID_FIELD].alias("appid")).agg(
-        F.max_by(F.col("f")[APP_NAME_FIELD], F.col("pos")).alias("appname"))
+        F.max_by(F.col("f")[field], F.col("pos")).alias(out))
 
 
 def app_conflicts(lines: DataFrame) -> DataFrame:

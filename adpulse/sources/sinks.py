@@ -3,7 +3,7 @@ day-partitioned tables that are rewritten one day at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
@@ -69,6 +69,20 @@ def day_in(day_col: str, days: Sequence[str | None]) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def observe_days(df: DataFrame, day_col: str) -> tuple[DataFrame, Callable[[], set]]:
+    """``df`` and a function that tells, once ``df`` has been written, which days it held."""
+    written = Observation()
+    observed = df.observe(written, F.collect_set(day_col).alias("days"), F.count_if(F.col(day_col).isNull()).alias("no_day"))
+
+    def days() -> set:
+        try:
+            seen = written.get
+            return set(seen["days"]) | ({None} if seen["no_day"] else set())
+        except Py4JJavaError:  # Spark reports nothing where it planned the rows away as empty
+            return {r[0] for r in df.select(day_col).distinct().collect()}
+    return observed, days
+
+
 def write_days(df: DataFrame, path: str, days: Sequence[str] | None = None,
                day_col: str = "bdp_day", sort_by: Sequence[str] = (),
                schema: T.StructType | None = None) -> None:
@@ -87,9 +101,7 @@ def write_days(df: DataFrame, path: str, days: Sequence[str] | None = None,
     spark = df.sparkSession
     if days is not None:
         wanted = list(days)
-        written = Observation()
-        df = df.where(day_in(day_col, wanted)).observe(
-            written, F.collect_set(day_col).alias("days"), F.count_if(F.col(day_col).isNull()).alias("no_day"))
+        df, filled_days = observe_days(df.where(day_in(day_col, wanted)), day_col)
     out = df.hint("rebalance", day_col)
     if sort_by:
         out = out.sortWithinPartitions(day_col, *sort_by)
@@ -98,11 +110,7 @@ def write_days(df: DataFrame, path: str, days: Sequence[str] | None = None,
     if days is None:
         return
     schema = schema or df.schema
-    try:
-        seen = written.get
-        filled = set(seen["days"]) | ({None} if seen["no_day"] else set())
-    except Py4JJavaError:  # Spark reports nothing where it planned the rows away as empty
-        filled = {r[0] for r in df.select(day_col).distinct().collect()}
+    filled = filled_days()
     stored = read_day_table(spark, path, schema).where(day_in(day_col, wanted))
     present = {r[0] for r in stored.select(day_col).distinct().collect()}
     data_cols = [f.name for f in schema.fields if f.name != day_col]
