@@ -52,21 +52,27 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def word_places(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where words begin and end in ``data``, and each text's first word, with the end added.
+    ``offsets`` say where the texts begin; ``blank`` says of each byte whether it parts words."""
+    inside = ~blank[data]
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    edges = offsets[(offsets > 0) & (offsets < len(data))]
+    begins[edges] = inside[edges]
+    ends[edges - 1] = inside[edges - 1]
+    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return begins, ends, np.searchsorted(begins, offsets)
+
+
 class Words:
     """Words of a batch of texts: ``hashes``, and for each text its first word in ``starts``
     (with the end added).  ``begins`` and ``ends`` are byte positions in ``data``."""
 
     def __init__(self, texts: pa.Array, lower: bool = False):
         self.data, offsets = text_bytes(texts)
-        inside = ~_BLANK[self.data]
-        begins, ends = inside.copy(), inside.copy()
-        begins[1:] &= ~inside[:-1]
-        ends[:-1] &= ~inside[1:]
-        edges = offsets[(offsets > 0) & (offsets < len(self.data))]
-        begins[edges] = inside[edges]
-        ends[edges - 1] = inside[edges - 1]
-        self.begins, self.ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        self.starts = np.searchsorted(self.begins, offsets)
+        self.begins, self.ends, self.starts = word_places(self.data, offsets)
         letters = _LETTERS[_LOWER] if lower else _LETTERS
         sums = np.append(np.uint64(0), np.cumsum(letters[self.data] * powers(_BASE, len(self.data))[:len(self.data)]))
         self.hashes = mix((sums[self.ends] - sums[self.begins]) * powers(_INVERSE, len(self.data) + 1)[self.begins])

@@ -15,19 +15,23 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adpulse.llm.hashing import slices, text_bytes, word_places
 from adpulse.llm.tables import documents, tokenizer_file
 from adpulse.storage import output_dir
 
 SHARD_IDS = 1 << 21
 BLOCK = 512  # positions for each stored count of ones
 END_ID = 1
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
+SLICE_BYTES = 8 << 20
+_WORD_BREAK = np.isin(np.arange(256), [10, 32])
 
 
 class WaveletMatrix:
@@ -126,9 +130,11 @@ class WordEncoder:
     """Encodes with a tokenizer that drops blanks and ends every word with its own id,
     remembering the ids of words.
 
-    Plain words are passed to the library many at a time; anything else goes alone.
-    Letters up to U+00FF in a word, and a full stop or comma after it, are separate
-    pieces for the tokenizer and in lower case for any word, so they share an entry."""
+    A batch is cut into words as one array; each different word is looked up once, and the
+    ids of all words are copied together from one pool.  Plain words are passed to the library
+    many at a time; anything else is encoded on its own.  Letters up to U+00FF in a word, and a
+    full stop or comma after it, are separate pieces for the tokenizer and in lower case for any
+    word, so they share an entry."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -136,47 +142,85 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab()
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {"": b""}
-        self.stops = {mark: self._alone(mark) for mark in ".,"}
-
-    def _alone(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-            known[""] = b""
-        new, cores = words - known.keys(), {}
-        for word in new:
-            core = (word[:-1] if word[-1] in ".," else word)
-            if core.isalpha() and max(core) < "Ā":
-                cores[word] = core.lower()
+        self.word_ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.word_ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.marks = [ids[0] for ids in self._library([".", ","])]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.starts = self.lengths = np.empty(0, np.int64)
+        self.pool = np.empty(0, np.uint32)
+
+    def _library(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _remember(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Add words whose ids follow each other in ``ids``."""
+        self.numbers.update(zip(words, range(len(self.starts), len(self.starts) + len(words))))
+        self.starts = np.append(self.starts, len(self.pool) + np.cumsum(lengths) - lengths)
+        self.lengths = np.append(self.lengths, lengths)
+        self.pool = np.append(self.pool, ids)
+
+    def _copy(self, numbers: np.ndarray, more: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of some words one after the other, each with room for ``more``, and their lengths."""
+        lengths = self.lengths[numbers] + more
+        ends = np.cumsum(lengths)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[numbers] - ends + lengths, lengths)
+        return self.pool[np.minimum(at, len(self.pool) - 1)], lengths
+
+    def _learn(self, words: list[str]) -> None:
+        known, plain, marked, odd = self.numbers, {}, ([], []), []
+        for word in words:
+            core = word[:-1] if word[-1] in ".," else word
+            if core.isalpha() and (core.isascii() or max(core) < "Ā"):
+                core = core.lower()
+                if core not in known:
+                    plain[core] = None
+                if word != core:
+                    marked[0].append(word)
+                    marked[1].append(core)
             else:
-                known[word] = self._alone(word)
-        plain = list(set(cores.values()) - known.keys())
-        for at in range(0, len(plain), 2000):
-            part = plain[at:at + 2000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
-            stops = (np.flatnonzero(self.ends[ids]) + 1).tolist()
-            if len(stops) != len(part):
+                odd.append(word)
+        plain = list(plain)
+        for at in range(0, len(plain), 20_000):
+            part = plain[at:at + 20_000]
+            ids = self._library([" ".join(part)])[0]
+            ends = np.flatnonzero(self.word_ends[ids]) + 1
+            if len(ends) != len(part):
                 raise ValueError("the tokenizer does not end each word with its own id")
-            data, start = ids.tobytes(), 0
-            for word, stop in zip(part, stops):
-                known[word] = data[4 * start:4 * stop]
-                start = stop
-        for word, core in cores.items():
-            if word != core:
-                known[word] = known[core] + (self.stops[word[-1]] if word[-1] in ".," else b"")
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        self._learn({word for words in split for word in words})
-        known = self.known.__getitem__
-        return [b"".join(map(known, words)) for words in split]
+            self._remember(part, ids, np.diff(ends, prepend=0))
+        if marked[0]:
+            cores = np.array([known[core] for core in marked[1]])
+            mark = np.array([".,".find(word[-1]) for word in marked[0]])
+            for kind in (-1, 0, 1):
+                chosen = np.flatnonzero(mark == kind)
+                ids, lengths = self._copy(cores[chosen], int(kind >= 0))
+                if kind >= 0:
+                    ids[np.cumsum(lengths) - 1] = self.marks[kind]
+                self._remember([marked[0][k] for k in chosen.tolist()], ids, lengths)
+        if odd:
+            ids = self._library(odd)
+            self._remember(odd, np.concatenate(ids), np.array([len(part) for part in ids]))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after the other, and how many each text has."""
+        data, offsets = text_bytes(texts)
+        begins, ends, firsts = word_places(data, offsets, _WORD_BREAK)
+        sizes = np.append(0, np.cumsum(ends - begins)).astype(np.int32)
+        letters = data[~_WORD_BREAK[data]].tobytes()
+        words = pa.Array.from_buffers(pa.string(), len(begins), [None, pa.py_buffer(sizes), pa.py_buffer(letters)])
+        coded = words.dictionary_encode()
+        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.numbers) > CACHED_WORDS:
+            self._forget()
+        numbers = np.array(list(map(self.numbers.get, different, repeat(-1))), np.int64)
+        new = np.flatnonzero(numbers < 0)
+        new_words = [different[k] for k in new.tolist()]
+        self._learn(new_words)
+        numbers[new] = [self.numbers[word] for word in new_words]
+        ids, lengths = self._copy(numbers[coded.indices.to_numpy()])
+        return ids, np.diff(np.append(0, np.cumsum(lengths))[firsts])
 
 
 @lru_cache(maxsize=1)
@@ -185,31 +229,33 @@ def encoder(path: str) -> WordEncoder:
 
 
 def _shards(tokenizer_path: str, shard_ids: int):
-    def shard(doc_ids: list, parts: list[bytes]) -> pa.RecordBatch:
-        values = np.frombuffer(b"".join(parts), "<u4")
+    def shard(doc_ids: list, lengths: list[int], parts: list[np.ndarray]) -> pa.RecordBatch:
+        values = np.concatenate(parts)
         matrix = WaveletMatrix.build(values.astype(np.uint16) if values.max() < 1 << 16 else values)
-        row = {"doc_ids": doc_ids, "lengths": [len(p) // 4 for p in parts], "n_ids": len(values),
+        row = {"doc_ids": doc_ids, "lengths": lengths, "n_ids": len(values),
                "planes": [p.tobytes() for p in matrix.planes], "counts": [c.tobytes() for c in matrix.counts]}
         return pa.RecordBatch.from_pylist([row], schema=pa.schema([
             ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("n_ids", pa.int64()),
             ("planes", pa.list_(pa.binary())), ("counts", pa.list_(pa.binary()))]))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([END_ID], "<u4").tobytes()
-        doc_ids, parts, held = [], [], 0
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                for doc_id, ids in zip(batch.column("doc_id").to_pylist(),
-                                       encoder(tokenizer_path).encode(batch.column("text").to_pylist())):
-                    doc_ids.append(doc_id)
-                    parts.append(ids + end)
-                    held += len(ids) // 4 + 1
-                    if held >= shard_ids:
-                        yield shard(doc_ids, parts)
-                        doc_ids, parts, held = [], [], 0
+        doc_ids, lengths, parts, held = [], [], [], 0
+        for batch in slices(batches, size=SLICE_BYTES):
+            ids, sizes = encoder(tokenizer_path).encode(batch.column("text"))
+            ids, sizes = np.insert(ids, np.cumsum(sizes), END_ID), sizes + 1
+            ends, batch_ids, start = np.cumsum(sizes), batch.column("doc_id").to_pylist(), 0
+            while start < len(ends):
+                before = int(ends[start - 1]) if start else 0
+                stop = min(int(np.searchsorted(ends, before + shard_ids - held)) + 1, len(ends))
+                doc_ids += batch_ids[start:stop]
+                lengths += sizes[start:stop].tolist()
+                parts.append(ids[before:ends[stop - 1]])
+                held, start = held + len(parts[-1]), stop
+                if held >= shard_ids:
+                    yield shard(doc_ids, lengths, parts)
+                    doc_ids, lengths, parts, held = [], [], [], 0
         if parts:
-            yield shard(doc_ids, parts)
+            yield shard(doc_ids, lengths, parts)
 
     return rows
 
