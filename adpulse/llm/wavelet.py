@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.llm.hashing import slices, text_bytes, word_places
-from adpulse.llm.tables import documents, tokenizer_file
+from adpulse.llm.tables import documents, stored, tokenizer_file
 from adpulse.storage import output_dir
 
 SHARD_IDS = 1 << 21
@@ -289,8 +289,8 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     shards = spark.read.parquet(folder).withColumn("file", F.col("_metadata.file_path"))
     in_order = Window.orderBy(F.get("doc_ids", F.lit(0)).asc_nulls_first(), "file")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    starts = shards.select(
-        "file", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
+    # One small row for each shard, written first, so that Spark knows its size and need not move the shards.
+    starts = stored(shards.select("file", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before")), "shard_starts")
     return shards.join(starts, "file").mapInArrow(
         rows, "doc_id long, start long, n_tokens long, ids binary")
 
