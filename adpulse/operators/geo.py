@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.funnel import FUNNEL_COLUMNS
@@ -12,6 +14,7 @@ from adpulse.operators.lookup import lookup_side
 from adpulse.functions.json import parse_response
 from adpulse.operators.reports import REGION_KEYS, funnel_by
 from adpulse.operators.tags import attach_business_areas
+from adpulse.storage import cut_lineage
 
 
 def filter_geo_bounds(log: DataFrame, lon_col: str = "lat", lat_col: str = "long",
@@ -81,3 +84,51 @@ def new_cache_cells(cache: DataFrame, responses: DataFrame) -> DataFrame:
 def refresh_area_cache(cache: DataFrame, responses: DataFrame) -> DataFrame:
     """The whole cache after adding new cells; known cells are never replaced."""
     return cache.select("geohash", "areas").unionByName(new_cache_cells(cache, responses))
+
+
+EARTH_RADIUS_M = 6371008.8
+
+# Widths in degrees of the squares in which neighbours are searched; each divides 360.  With the
+# last one, a square and its neighbours are the whole earth.
+SEARCH_SQUARES = [0.05, 0.25, 1.25, 6.0, 30.0, 120.0]
+
+
+def distance_m(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
+    """Metres between two points along the surface of a sphere."""
+    a, b = F.radians(lat_a), F.radians(lat_b)
+    half = F.pow(F.sin((b - a) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(F.radians(lon_b - lon_a) / 2), 2)
+    return F.asin(F.sqrt(F.least(half, F.lit(1.0)))) * F.lit(2 * EARTH_RADIUS_M)
+
+
+def _in_squares(points: DataFrame, width: float, reach: int) -> DataFrame:
+    """``points`` once for every square up to ``reach`` squares away from their own."""
+    columns = round(360 / width)
+    steps = F.array(*[F.lit(d) for d in range(-reach, reach + 1)])
+    return (points.withColumn("__dx", F.explode(steps)).withColumn("__dy", F.explode(steps))
+            .withColumn("__x", F.pmod(F.floor((F.col("lon") + 180) / width) + F.col("__dx"), F.lit(columns)))
+            .withColumn("__y", F.floor((F.col("lat") + 90) / width) + F.col("__dy")).drop("__dx", "__dy"))
+
+
+def nearest_areas(cells: DataFrame, responses: DataFrame) -> DataFrame:
+    """``cells`` (geohash, lon, lat) with the ``areas`` of the nearest answered point and its
+    ``distance_m``; both NULL where no answer names any area.
+
+    A cell meets only the points of its own and the neighbouring squares.  Its nearest one is
+    certain if no point outside them can be closer; the cells left over look again in wider squares."""
+    known = cut_lineage(response_cells(responses).groupBy("lon", "lat").agg(F.min("areas").alias("areas")))
+    left, found = cut_lineage(cells.select("geohash", "lon", "lat")), None
+    for width in SEARCH_SQUARES:
+        last = width == SEARCH_SQUARES[-1]
+        points = _in_squares(known, width, 0).withColumnsRenamed({"lon": "__lon", "lat": "__lat"})
+        metres = distance_m(F.col("lon"), F.col("lat"), F.col("__lon"), F.col("__lat"))
+        best = _in_squares(left, width, 1).join(lookup_side(points), ["__x", "__y"]).groupBy("geohash").agg(
+            F.min(F.struct(metres.alias("m"), "__lon", "__lat", "areas")).alias("best"))
+        certain = F.asin(F.cos(F.radians("lat")) * F.lit(math.sin(math.radians(min(width, 90.0))))) * EARTH_RADIUS_M
+        looked = cut_lineage(left.join(lookup_side(best), "geohash", "left").withColumn(
+            "sure", F.lit(True) if last else F.coalesce(F.col("best.m") <= certain, F.lit(False))))
+        done = looked.where("sure").select("geohash", "lon", "lat", F.col("best.m").alias("distance_m"), "best.areas")
+        found = done if found is None else found.unionByName(done)
+        left = looked.where("NOT sure").select("geohash", "lon", "lat")
+        if left.isEmpty():
+            break
+    return found
