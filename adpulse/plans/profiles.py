@@ -12,13 +12,14 @@ from adpulse.functions.funnel import conditions
 from adpulse.functions.ids import ID_COLUMNS, primary_user_id
 from adpulse.functions.text import valid_day
 from adpulse.operators import profiles as ops
+from adpulse.operators import segments
 from adpulse.operators.tags import TagFamily, tag_events, weighted_tags
 from adpulse.plans.reports import load_apps, load_log
 from adpulse.plans import sqlparts as q
 from adpulse.plans.tagging import load_cache, load_stopwords, tagged_rows_sql
 from adpulse.schemas import PROFILE_SCHEMA
 from adpulse.sources.lookups import APP_CATEGORY_FIELD, app_dictionary
-from adpulse.sources.sinks import read_day_table, write_days
+from adpulse.sources.sinks import read_day_table, write_days, write_parquet
 from adpulse.sources.tables import read_lines, read_table, table_path
 from adpulse.storage import output_dir
 
@@ -226,3 +227,11 @@ GROUP BY 1, 2)"""
 
 
 DAILY_PROFILES_SQL = f"SELECT user_id, day, tags FROM {daily_profiles_sql()}"
+
+
+def audience_segments(spark: SparkSession, data_dir: str, k: int, centres_out: str | None = None) -> DataFrame:
+    """Divide all profiled users into ``k`` segments with similar tags; the centres are saved, so
+    that ``segments.place_users`` can place later users."""
+    placed, middle = segments.segment_users(segments.tag_vectors(load_store(spark, data_dir)), k)
+    write_parquet(middle, centres_out or f"{output_dir(spark, 'audience_segments')}/centres")
+    return placed
