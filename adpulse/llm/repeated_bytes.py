@@ -1,9 +1,9 @@
-"""Removing byte strings that repeat, by hashes of whole runs and suffix arrays.
+"""Removing byte strings that repeat, by longest-previous-factor arrays.
 
 Where runs of windows share an anchor but differ, the passages around it meet in one
-task.  There the suffixes that begin a window are ordered by their first ``window``
-bytes.  The string at a position repeats if a suffix that agrees on all of these starts
-earlier in the corpus; how much further they agree changes nothing.
+task.  There the suffixes that begin a window are put in order.  The nearest suffixes on
+either side that start earlier in the corpus tell how much of a suffix has occurred before;
+its window goes if that is at least ``window`` bytes, so the first copy always stays.
 
 A passage that very many documents share, each with other text around it, would bring
 all their windows to one task.  Such windows are first compared within each slice of
@@ -33,40 +33,60 @@ def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashing._LETTERS[data], starts
 
 
+def _equal_bytes(difference: np.ndarray) -> np.ndarray:
+    """How many bytes, from the highest, are zero in non-zero 64-bit values."""
+    return 7 - np.searchsorted(np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64), difference, "right")
+
+
 def suffix_order(data: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes in order of their first ``depth`` bytes, and whether each differs there
-    from the one before it.  ``data`` must go on for ``depth`` bytes after each suffix."""
+    """The suffixes in order of their first ``depth`` bytes, equal ones in the order given, and how
+    many of these bytes each shares with the one before it.  ``data`` must go on for ``depth``
+    bytes after each suffix."""
     padded = np.append(data, np.zeros(8, np.uint8)).astype(np.uint64)
     eight = padded
     for shift in (1, 2, 4):
         eight = eight[:-shift] << np.uint64(8 * shift) | eight[shift:]
     order = np.argsort(eight[suffixes], kind="stable")
     suffixes = suffixes[order]
-    heads = eight[suffixes]
-    new = np.append(True, heads[1:] != heads[:-1])
-    for at in [*range(8, depth - 7, 8), *([depth - 8] if depth % 8 else [])]:
-        tied = np.flatnonzero(~new | ~np.append(new[1:], True))  # only equal beginnings need another look
-        if not len(tied):
-            break
-        group = np.cumsum(new)[tied]
+    shared = np.full(len(suffixes), depth)
+    shared[:1] = 0
+    group, tied, at = np.zeros(len(suffixes), np.int64), np.arange(len(suffixes)), 0
+    for next_at in [*range(8, depth - 7, 8), *([depth - 8] if depth % 8 else []), None]:
         heads = eight[suffixes[tied] + at]
         if (heads[1:] < heads[:-1])[group[1:] == group[:-1]].any():
             moved = np.lexsort((heads, group))
             suffixes[tied], heads = suffixes[tied[moved]], heads[moved]
-        new[tied[1:]] |= (heads[1:] != heads[:-1]) & (group[1:] == group[:-1])
-    return suffixes, new
+        parted = np.flatnonzero((heads[1:] != heads[:-1]) & (group[1:] == group[:-1])) + 1
+        shared[tied[parted]] = at + _equal_bytes(heads[parted] ^ heads[parted - 1])
+        same = shared == depth
+        tied = np.flatnonzero(same | np.append(same[1:], False))  # only equal beginnings need another look
+        if next_at is None or not len(tied):
+            break
+        group, at = np.cumsum(~same)[tied], next_at
+    return suffixes, shared
+
+
+def _shared_with_smaller(shared: np.ndarray, rank: np.ndarray, least: int) -> np.ndarray:
+    """What each suffix shares with the nearest one before it that has a smaller rank.
+
+    Every suffix points to its neighbour and, while that one's rank is not smaller, takes over
+    where the neighbour points to.  Ways on which fewer than ``least`` bytes are left end early."""
+    nearest, length = np.arange(len(rank)) - 1, shared.copy()
+    open_ = np.arange(1, len(rank))
+    while len(open_):
+        open_ = open_[(length[open_] >= least) & (nearest[open_] >= 0)]
+        open_ = open_[rank[nearest[open_]] >= rank[open_]]
+        over = nearest[open_]
+        length[open_], nearest[open_] = np.minimum(length[open_], length[over]), nearest[over]
+    return np.where(nearest >= 0, length, 0)
 
 
-def has_previous_factor(new: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """Whether the nearest suffix with a smaller rank, on either side in suffix order, agrees
-    on the whole depth.  ``new`` marks where suffixes stop agreeing, ``rank`` orders positions."""
-    group = np.cumsum(new)
-    top = int(rank.max(initial=0)) + 1
-    # The lowest rank so far within a group: groups are kept apart by falling offsets.
-    before = np.minimum.accumulate(rank - group * top) + group * top
-    back = group[::-1].max(initial=0) - group[::-1]
-    after = (np.minimum.accumulate(rank[::-1] - back * top) + back * top)[::-1]
-    return (before < rank) | (after < rank)
+def previous_factors(shared: np.ndarray, rank: np.ndarray, least: int = 0) -> np.ndarray:
+    """The longest-previous-factor array, in suffix order: how many bytes each suffix shares with
+    the best suffix of a smaller rank, which is the nearest such one on either side.  Lengths below
+    ``least`` are only known to be below it."""
+    back = np.append(0, shared[:0:-1]) if len(shared) else shared
+    return np.maximum(_shared_with_smaller(shared, rank, least), _shared_with_smaller(back, rank[::-1], least)[::-1])
 
 
 def repeated_windows(data: np.ndarray, suffixes: np.ndarray, doc: np.ndarray, start: np.ndarray,
@@ -75,13 +95,12 @@ def repeated_windows(data: np.ndarray, suffixes: np.ndarray, doc: np.ndarray, st
     ``doc`` and ``start`` tell their places in the corpus; equal places are one."""
     in_corpus = np.lexsort((start, doc))
     same = np.append(False, (np.diff(doc[in_corpus]) == 0) & (np.diff(start[in_corpus]) == 0))[:len(doc)]
-    rank = np.empty(len(doc), np.int64)
-    rank[in_corpus] = np.cumsum(~same)
+    rank = np.empty(len(data), np.int64)
     place = np.empty(len(data), np.int64)
+    rank[suffixes[in_corpus]] = np.cumsum(~same)
     place[suffixes] = np.arange(len(suffixes))
-    ordered, new = suffix_order(data, suffixes, window)
-    at = place[ordered]
-    return at[has_previous_factor(new, rank[at])]
+    ordered, shared = suffix_order(data, suffixes[in_corpus], window)
+    return place[ordered[previous_factors(shared, rank[ordered], window) >= window]]
 
 
 def _deal(docs: DataFrame, notes: DataFrame, window: int) -> DataFrame:

@@ -1,9 +1,11 @@
 """Text operators against brute force on small made-up documents."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,3 +176,19 @@ def test_search_scores_do_not_depend_on_where_blank_documents_lie(spark):
     asked = table.where("doc_id = 1").withColumnRenamed("doc_id", "query_id")
     together, split = (sorted(map(tuple, search.top_k(t, asked).collect())) for t in (table.coalesce(1), apart))
     assert len(together) == 2 and together == split
+
+
+@pytest.mark.parametrize("letters, size", [("a", 60), ("ab", 200), ("abcdefgh", 300)])
+def test_longest_previous_factors(letters, size):
+    depth = 20
+    text = "".join(random.Random(size).choice(letters) for _ in range(size)) + "c" * 15 + "a" * 40
+    data = np.frombuffer(text.encode(), np.uint8)
+    suffixes = np.arange(len(text) - depth)
+    ordered, shared = repeated_bytes.suffix_order(data, suffixes, depth)
+    common = lambda a, b: next((k for k in range(depth) if text[a + k] != text[b + k]), depth)
+    assert [text[k:k + depth] for k in ordered] == sorted(text[k:k + depth] for k in suffixes)
+    assert shared.tolist() == [0] + [common(a, b) for a, b in zip(ordered, ordered[1:])]
+    best = {k: max((common(k, j) for j in range(k)), default=0) for k in suffixes.tolist()}
+    assert dict(zip(ordered.tolist(), repeated_bytes.previous_factors(shared, ordered).tolist())) == best
+    found = repeated_bytes.previous_factors(shared, ordered, depth) >= depth
+    assert dict(zip(ordered.tolist(), found.tolist())) == {k: v == depth for k, v in best.items()}
