@@ -138,10 +138,8 @@ def _compare(docs: DataFrame, notes: DataFrame, window: int) -> DataFrame:
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches):
-            is_note = group.column("kind").to_numpy() == 1
-            for batch in group.filter(pa.array(is_note)).to_batches():
-                yield batch.set_column(1, "kind", pa.array(np.zeros(len(batch), np.int32)))
-            group = group.filter(pa.array(~is_note))
+            group, found_before = repeats.passed_notes(group)
+            yield from found_before
             doc, start, length = repeats.unpack(group, PASSAGE)
             sizes = length.astype(np.int64) + window - 1
             suffixes = repeats.stretches(np.cumsum(sizes) - sizes, length)

@@ -1,8 +1,10 @@
-"""Removing word passages that repeat, by doubling the compared length once.
+"""Removing word passages that repeat, by doubling the compared length level by level.
 
-One anchor of half the length is compared for each window first, and only where it
-repeats are the full windows compared; everything else has left by then.
-See ``adpulse.llm.repeats`` for how windows are compared and for odd inputs.
+A passage of ``window`` words can only repeat if its first 5, 10, ... words do.  It is compared
+at the shortest length first; only what occurs more than once goes on to twice that length,
+until the full length is reached or no candidate is left.  Equal candidates within a slice of
+text are settled there, and only the earliest of them meets those of other slices.
+See ``adpulse.llm.repeats`` for the first level and for odd inputs.
 """
 
 from __future__ import annotations
@@ -20,8 +22,9 @@ from adpulse.llm.grouping import whole_groups
 from adpulse.llm.hashing import Words
 from adpulse.llm.tables import documents, stored
 
-WINDOW = 20
-EXTENDED = [np.uint64, np.int64, np.int32]  # content of a full window, document, start
+WINDOW, FIRST_LENGTH = 20, 5
+CANDIDATE = [np.uint64, np.int64, np.int32, np.uint8]  # content, document, start, whether already known to repeat
+OPEN = 2  # name in the notes on windows that go on to the next level
 
 
 def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -29,28 +32,46 @@ def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes, words.starts
 
 
-def _extend(docs: DataFrame, notes: DataFrame, window: int) -> DataFrame:
-    """Notes on the full windows that repeat, among those whose half-length windows do."""
-    n = repeats.tasks(docs)
+def _in_order(content: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order by content and place, the number of each one's content, and which ones have an equal
+    one at an earlier place.  A place that comes twice is one."""
+    order = np.lexsort((start, doc, content))
+    content, doc, start = content[order], doc[order], start[order]
+    new = np.append(True, content[1:] != content[:-1])[:len(order)]
+    head = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    return order, np.cumsum(new) - 1, (doc != doc[head]) | (start != start[head])
+
+
+def _extend(docs: DataFrame, notes: DataFrame, window: int, length: int) -> DataFrame:
+    """Of the open windows in ``notes``, those whose first ``length`` words occur more than once, as
+    open notes for the next level; at the full length, notes on all but the first of equal ones."""
+    n, last = repeats.tasks(docs), length == window
 
     def windows(texts: pa.Array, ids: np.ndarray, told: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        text, start, length, anchor = (x[told[3] != 0] for x in told)
+        text, start, count, name = (x[told[3] != 0] for x in told)
         if len(text):
             values, starts = _read(texts)
-            at = repeats.stretches(starts[text] + start, length)
-            text = np.repeat(text, length)
-            content = repeats.Rolling(values).of(at, at + window)
-            yield repeats.pack(repeats._task(content, n), [content, ids[text], (at - starts[text]).astype(np.int32)])
+            at = repeats.stretches(starts[text] + start, count)
+            text = np.repeat(text, count)
+            content = repeats.Rolling(values).of(at, at + length)
+            doc, start = ids[text], (at - starts[text]).astype(np.int32)
+            order, number, again = _in_order(content, doc, start)
+            content, doc, start = content[order], doc[order], start[order]
+            known = np.bincount(number, again)[number] > 0
+            found = again if last else known
+            yield repeats.repeat_notes(doc[found], start[found], n, kind=1, name=0 if last else OPEN)
+            first = np.flatnonzero(np.append(True, number[1:] != number[:-1]))
+            yield repeats.pack(repeats._task(content[first], n), [
+                content[first], doc[first], start[first], known[first].astype(np.uint8)])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches):
-            content, doc, start = repeats.unpack(group, EXTENDED)
-            order = np.lexsort((start, doc, content))
-            content, doc, start = content[order], doc[order], start[order]
-            new = np.append(True, content[1:] != content[:-1])
-            head = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-            again = (doc != doc[head]) | (start != start[head])
-            yield repeats.repeat_notes(doc[again], start[again], n)
+            group, found_before = repeats.passed_notes(group)
+            yield from found_before
+            content, doc, start, known = repeats.unpack(group, CANDIDATE)
+            order, number, again = _in_order(content, doc, start)
+            found = again if last else (np.bincount(number, again)[number] > 0) & (known[order] == 0)
+            yield repeats.repeat_notes(doc[order][found], start[order][found], n, name=0 if last else OPEN)
 
     return repeats.together(repeats.with_notes(docs, notes, windows, repeats.PACKED)).mapInArrow(settle, repeats.PACKED)
 
@@ -58,8 +79,12 @@ def _extend(docs: DataFrame, notes: DataFrame, window: int) -> DataFrame:
 def remove_repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document: ``n_words``, ``n_removed`` and ``kept``, the words outside every repeated
     window of ``window`` words, joined by blanks."""
-    notes = stored(repeats.notes_on_repeats(docs, _read, window, window // 2), "half_windows")
-    repeated = notes.unionByName(_extend(docs, notes, window))
+    length = min(FIRST_LENGTH, window)
+    repeated = candidates = stored(repeats.notes_on_repeats(docs, _read, window, length), "repeated_words")
+    while length < window and not candidates.isEmpty():
+        length = min(2 * length, window)
+        candidates = stored(_extend(docs, candidates, window, length), "repeated_words")
+    repeated = repeated.unionByName(candidates)
 
     def keep(texts: pa.Array, ids: np.ndarray, told: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         words = [text.split() for text in texts.to_pylist()]

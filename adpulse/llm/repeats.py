@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -229,14 +230,15 @@ def with_notes(docs: DataFrame, notes: DataFrame,
     return together(texts.unionByName(notes)).mapInArrow(meet, schema)
 
 
-def repeat_notes(doc: np.ndarray, start: np.ndarray, n: int, kind: int = 0) -> pa.RecordBatch:
-    """Notes on single repeated windows, joined where they follow each other."""
+def repeat_notes(doc: np.ndarray, start: np.ndarray, n: int, kind: int = 0, name: int = 0) -> pa.RecordBatch:
+    """Notes on single windows, joined where they follow each other: repeated ones, or, with a
+    ``name``, open ones."""
     order = np.lexsort((start, doc))
     doc, start = doc[order], start[order]
     new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1))) if len(doc) else order
     last = np.append(new[1:], len(doc)) - 1 if len(doc) else order
     return pack(_task(doc[new], n), [doc[new], start[new], (start[last] - start[new] + 1).astype(np.int32),
-                                     np.zeros(len(new), np.uint64)], kind)
+                                     np.full(len(new), name, np.uint64)], kind)
 
 
 def covered(starts: np.ndarray, notes: list[np.ndarray], window: int) -> np.ndarray:
@@ -250,5 +252,13 @@ def covered(starts: np.ndarray, notes: list[np.ndarray], window: int) -> np.ndar
     return np.cumsum(change[:-1]) > 0
 
 
+def passed_notes(group: pa.Table) -> tuple[pa.Table, Iterator[pa.RecordBatch]]:
+    """The rows of a group without the notes that came with them (kind 1), and these notes, ready to go on."""
+    is_note = pa.array(group.column("kind").to_numpy() == 1)
+    notes = (batch.set_column(1, "kind", pa.array(np.zeros(len(batch), np.int32)))
+             for batch in group.filter(is_note).to_batches())
+    return group.filter(pc.invert(is_note)), notes
+
+
 def written_ids(ids: np.ndarray) -> pa.Array:
     return pa.array(ids, pa.int64(), mask=ids == NO_ID)
