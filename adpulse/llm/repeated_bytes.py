@@ -129,7 +129,7 @@ def _deal(docs: DataFrame, notes: DataFrame, window: int) -> DataFrame:
         yield repeats.pack(repeats._task(anchor, n), [ids[text], start, length], bodies=lambda part: data[
             repeats.stretches(begin[part], length[part] + window - 1)].tobytes())
 
-    return repeats.with_notes(docs, notes, passages, repeats.PACKED)
+    return repeats.with_notes(docs, notes, repeats.each(passages), repeats.PACKED)
 
 
 def _compare(docs: DataFrame, notes: DataFrame, window: int) -> DataFrame:
@@ -173,7 +173,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, gram: int = GRA
              pa.array([kept[a:b] for a, b in zip(kept_starts.tolist(), kept_starts[1:].tolist())], pa.binary())],
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return repeats.with_notes(docs, repeated, keep,
+    return repeats.with_notes(docs, repeated, repeats.each(keep),
                               "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -9,7 +9,7 @@ See ``adpulse.llm.repeats`` for the first level and for odd inputs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -24,6 +24,7 @@ from adpulse.llm.tables import documents, stored
 
 WINDOW, FIRST_LENGTH = 20, 5
 CANDIDATE = [np.uint64, np.int64, np.int32, np.uint8]  # content, document, start, whether already known to repeat
+HELD = 1 << 20  # windows that a task gathers before it passes them on
 OPEN = 2  # name in the notes on windows that go on to the next level
 
 
@@ -42,14 +43,40 @@ def _in_order(content: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[
     return order, np.cumsum(new) - 1, (doc != doc[head]) | (start != start[head])
 
 
+def _packed(found: Iterator, pack: Callable[[list], pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Record batches as they come; arrays of what was found are packed together, many at a
+    time, so that they travel in few rows however many tasks there are."""
+    held, size = [], 0
+    for part in found:
+        if isinstance(part, pa.RecordBatch):
+            yield part
+            continue
+        held.append(part)
+        size += len(part[0])
+        if size >= HELD:
+            yield pack(held)
+            held, size = [], 0
+    if size:
+        yield pack(held)
+
+
 def _extend(docs: DataFrame, notes: DataFrame, window: int, length: int) -> DataFrame:
     """Of the open windows in ``notes``, those whose first ``length`` words occur more than once, as
     open notes for the next level; at the full length, notes on all but the first of equal ones."""
     n, last = repeats.tasks(docs), length == window
 
-    def windows(texts: pa.Array, ids: np.ndarray, told: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        text, start, count, name = (x[told[3] != 0] for x in told)
-        if len(text):
+    def tell(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        return repeats.repeat_notes(*map(np.concatenate, zip(*found)), n, name=0 if last else OPEN)
+
+    def send(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        columns = [np.concatenate(column) for column in zip(*found)]
+        return repeats.pack(repeats._task(columns[0], n), columns)
+
+    def windows(parts: Iterator[repeats.Part]) -> Iterator[tuple]:
+        for texts, ids, told in parts:
+            text, start, count, name = (x[told[3] != 0] for x in told)
+            if not len(text):
+                continue
             values, starts = _read(texts)
             at = repeats.stretches(starts[text] + start, count)
             text = np.repeat(text, count)
@@ -61,19 +88,19 @@ def _extend(docs: DataFrame, notes: DataFrame, window: int, length: int) -> Data
             found = again if last else known
             yield repeats.repeat_notes(doc[found], start[found], n, kind=1, name=0 if last else OPEN)
             first = np.flatnonzero(np.append(True, number[1:] != number[:-1]))
-            yield repeats.pack(repeats._task(content[first], n), [
-                content[first], doc[first], start[first], known[first].astype(np.uint8)])
+            yield content[first], doc[first], start[first], known[first].astype(np.uint8)
 
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for group in whole_groups(batches):
             group, found_before = repeats.passed_notes(group)
             yield from found_before
             content, doc, start, known = repeats.unpack(group, CANDIDATE)
             order, number, again = _in_order(content, doc, start)
             found = again if last else (np.bincount(number, again)[number] > 0) & (known[order] == 0)
-            yield repeats.repeat_notes(doc[order][found], start[order][found], n, name=0 if last else OPEN)
+            yield doc[order][found], start[order][found]
 
-    return repeats.together(repeats.with_notes(docs, notes, windows, repeats.PACKED)).mapInArrow(settle, repeats.PACKED)
+    candidates = repeats.with_notes(docs, notes, lambda parts: _packed(windows(parts), send), repeats.PACKED)
+    return repeats.together(candidates).mapInArrow(lambda batches: _packed(settle(batches), tell), repeats.PACKED)
 
 
 def remove_repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -98,7 +125,7 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             [repeats.written_ids(ids), pa.array(np.diff(starts)), pa.array(removed), pa.array(kept, pa.binary()).cast(pa.string())],
             ["doc_id", "n_words", "n_removed", "kept"])
 
-    return repeats.with_notes(docs, repeated, keep, "doc_id long, n_words long, n_removed long, kept string")
+    return repeats.with_notes(docs, repeated, repeats.each(keep), "doc_id long, n_words long, n_removed long, kept string")
 
 
 def word_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,7 @@ PACKED = "task long, kind int, doc_id long, n long, data binary, body binary"
 NAMES = ["task", "kind", "doc_id", "n", "data", "body"]
 
 Reader = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+Part = tuple[pa.Array, np.ndarray, list[np.ndarray]]  # texts of a slice, their ids, the notes about them
 
 
 def compress(data: bytes) -> bytes:
@@ -189,11 +190,19 @@ def notes_on_repeats(docs: DataFrame, read: Reader, window: int, gram: int, crow
     return together(texts.mapInArrow(send, PACKED)).mapInArrow(settle, PACKED)
 
 
-def with_notes(docs: DataFrame, notes: DataFrame,
-               work: Callable[[pa.Array, np.ndarray, list[np.ndarray]], Iterator[pa.RecordBatch]],
+def each(work: Callable[[pa.Array, np.ndarray, list[np.ndarray]], Iterator[pa.RecordBatch]]
+         ) -> Callable[[Iterator[Part]], Iterator[pa.RecordBatch]]:
+    """Work on a stream of slices that handles each on its own."""
+    def run(parts: Iterator[Part]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            yield from work(*part)
+    return run
+
+
+def with_notes(docs: DataFrame, notes: DataFrame, work: Callable[[Iterator[Part]], Iterator[pa.RecordBatch]],
                schema: str) -> DataFrame:
-    """``work(texts, ids, notes)`` for slices of the documents with the notes about them;
-    the first column of the notes is then the document's place in the slice."""
+    """``work`` on the stream of slices of the documents, each with the notes about them; the
+    first column of the notes is then the document's place in the slice."""
     n = tasks(docs)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +215,7 @@ def with_notes(docs: DataFrame, notes: DataFrame,
                  pa.array([compress(t) if t else b"" for t in texts], pa.binary()),
                  pa.array([b""] * len(ids), pa.binary())], NAMES)
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Part]:
         for group in whole_groups(batches):
             is_text = group.column("kind").to_numpy() == 1
             told = unpack(group.filter(pa.array(~is_text)), NOTE)
@@ -223,9 +232,12 @@ def with_notes(docs: DataFrame, notes: DataFrame,
                     part.column("n").to_pylist(), part.column("data").to_pylist())], pa.binary())
                 low, high = np.searchsorted(told[0], ids), np.searchsorted(told[0], ids, "right")
                 rows = stretches(low, high - low)
-                yield from work(raw, ids, [np.repeat(np.arange(len(ids)), high - low), *(x[rows] for x in told[1:])])
+                yield raw, ids, [np.repeat(np.arange(len(ids)), high - low), *(x[rows] for x in told[1:])]
                 at = stop
 
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return work(parts(batches))
+
     texts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(send, PACKED)
     return together(texts.unionByName(notes)).mapInArrow(meet, schema)
 
