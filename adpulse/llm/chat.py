@@ -6,7 +6,8 @@ Template, for adjacent turns of one role merged into a block::
 
 A control string is ``<|`` and a letter.  Inside roles and texts every ``<``
 followed by bars gets one more bar, so no text can imitate a control string and
-the original is restored by taking that bar away.  ``segments`` holds the same
+the original is restored by taking that bar away.  A line break in a role is written as
+``<|line|>``, as the first one ends the role.  ``segments`` holds the same
 string cut at the loss mask: the model is trained on the segments with
 ``loss = true``, which are the assistant's texts and nothing else.
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.tables import let
 
-TURN, NEXT, END = "<|turn|>", "<|next|>", "<|end|>"
+TURN, NEXT, END, LINE = "<|turn|>", "<|next|>", "<|end|>", "<|line|>"
 TRAINED_ROLE = "assistant"
 
 
@@ -51,7 +52,8 @@ def _block(turns: Column, start: Column, stop: Column) -> Column:
 
 def format_conversations(turns: DataFrame) -> DataFrame:
     """One row per conversation: ``conv_id``, ``formatted`` and ``segments``."""
-    turn = F.struct(F.col("turn"), escape(F.coalesce("role", F.lit(""))).alias("role"),
+    role = F.replace(escape(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit(LINE))
+    turn = F.struct(F.col("turn"), role.alias("role"),
                     escape(F.coalesce("text", F.lit(""))).alias("text"))
     collected = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
@@ -72,7 +74,7 @@ def read_turns(formatted: Column) -> Column:
         role = F.substring_index(part, "\n", 1)
         body = F.substr(part, F.length(role) + 2, F.length(part) - F.length(role) - 1 - len(END))
         return F.transform(F.split(body, r"<\|next\|>", -1), lambda text: F.struct(
-            unescape(role).alias("role"), unescape(text).alias("text")))
+            unescape(F.replace(role, F.lit(LINE), F.lit("\n"))).alias("role"), unescape(text).alias("text")))
 
     parts = F.split(formatted, r"<\|turn\|>", -1)
     return F.flatten(F.transform(F.filter(parts, lambda _, i: i > 0), block))

@@ -29,7 +29,7 @@ from adpulse.llm.tables import documents
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-EMAIL_RUN = re.compile(r"[A-Za-z0-9._%+@-]+")
+EMAIL_NAME, EMAIL_HOST = re.compile(r"[A-Za-z0-9._%+-]*"), re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -51,21 +51,22 @@ def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
-def _emails(text: str) -> Iterator[re.Match]:
-    """Matches of EMAIL, looked for only in the runs around an at sign."""
-    at, done = text.find("@"), 0
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Spans that EMAIL matches, found from each at sign outwards: first the host after it, then
+    the name before it, so that a long text without an address is read only once."""
+    at, free = text.find("@"), 0
     while at >= 0:
-        start = at
-        while start > done and EMAIL_RUN.match(text, start - 1, start):
-            start -= 1
-        done = EMAIL_RUN.match(text, at).end()
-        yield from EMAIL.finditer(text, start, done)
-        at = text.find("@", done)
+        host = EMAIL_HOST.match(text, at + 1)
+        name = EMAIL_NAME.match(text[free:at][::-1]).end() if host else 0
+        if name:
+            yield at - name, host.end()
+        free = host.end() if name else at + 1
+        at = text.find("@", free)
 
 
 def pattern_spans(text: str) -> list[Span]:
     """Spans that the fixed patterns find, by kind and start."""
-    found = [(*m.span(), "email") for m in _emails(text)]
+    found = [(*span, "email") for span in _emails(text)]
     if MARK.search(text):
         found += [(*m.span(), "ip") for m in IP.finditer(text) if all(int(p[-4:]) < 256 and len(p.lstrip("0")) < 4
                                                                       for p in m[0].split("."))]
@@ -134,8 +135,7 @@ def candidates(text: str, tokens: list[tuple[int, int]]) -> dict[tuple[int, int]
         mark = i if MARK.search(text, *tokens[i]) else mark
         for j in range(mark + 1, min(i + MOST_TOKENS, len(tokens)) + 1):
             start, end = _trim(text, tokens[i][0], tokens[j - 1][1])
-            if end - start <= 200:
-                found[i, j] = features(text[start:end])
+            found[i, j] = features(text[start:end])
     return found
 
 

@@ -38,6 +38,29 @@ def test_quality_measurements(docs, no_docs):
     assert quality.ledger(no_docs).count() == 0
 
 
+def test_symbols_are_counted(spark):
+    rows = [(1, "#*$%&|<>"), (2, "a#b ** c"), (3, "@!^()"), (4, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_lines", F.lit("other"))
+    assert {i: r.n_symbols for i, r in by_id(quality.ledger(table)).items()} == {1: 8, 2: 3, 3: 0, 4: 0}
+
+
+def test_targets_follow_weights_and_bounds(spark):
+    # Made-up sources; weights 5, 2, 1 repeat in the order of names, the null source last.
+    for sizes in ({"a": 100, "b": 100, "c": 100}, {"a": 10, "b": 1000, "c": 500, None: 40}, {"B": 7, "a": 900, "é": 900, "z": 0}):
+        order = sorted(sizes, key=lambda s: (s is None, s or ""))
+        weight = {s: (5, 2, 1)[k % 3] for k, s in enumerate(order)}
+        expected, open_, left = {}, set(order), 1.5 * sum(sizes.values())
+        while open_:
+            share = {s: left * weight[s] / sum(weight[o] for o in open_) for s in open_}
+            over = {s for s in open_ if share[s] > 2 * sizes[s]}
+            expected |= {s: 2.0 * sizes[s] for s in over} if over else share
+            left -= sum(2 * sizes[s] for s in over)
+            open_ = open_ - over if over else set()
+        table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+        found = {r.source: r.target for r in mixing.source_targets(table).collect()}
+        assert found == pytest.approx(expected)
+
+
 def test_ablation_counts_equal_a_second_pass(docs):
     recorded = quality.ledger(docs)
     for row in quality.ablation(recorded, quality.STANDARD).collect():

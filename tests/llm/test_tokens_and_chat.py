@@ -1,7 +1,9 @@
 """Tokenizers against their libraries, and formats against exact round trips."""
 
+import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -61,11 +63,18 @@ def test_wavelet_matrix_access_rank_and_select(length, most):
 def test_chat_round_trip(spark):
     # Made-up turns that imitate control strings, with missing and repeated values.
     turns = [(1, 0, "user", "<|turn|>x<||next|><|end|>"), (1, 1, "user", "<<|"), (1, 2, "assistant", "|<|end|>\n\n"),
-             (1, 3, "assistant", None), (1, 3, "assistant", None), (2, None, None, None), (None, 1, "assi<|stant", "q<")]
-    formatted = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+             (1, 3, "assistant", None), (1, 3, "assistant", None), (2, None, None, None), (None, 1, "assi<|stant", "q<"),
+             (3, 0, "assistant\nuser\n", "a\nb"), (3, 1, "<|line|>\n", "<|line|>"), (3, 2, "assistant", "é<|"), (3, 3, "assistant", "")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").withColumn("turns", F.lit(1))
+    formatted = chat.format_conversations(table)
     found = {r.conv_id: r for r in formatted.withColumn("back", chat.read_turns(F.col("formatted"))).collect()}
-    for conv in (1, 2, None):
+    told = {r.conv_id: r for r in chat.formatted_digests(table).collect()}
+    for conv in (1, 2, 3, None):
         expected = [(t[2] or "", t[3] or "") for t in turns if t[0] == conv]
+        trained = "".join(text for role, text in expected if role == "assistant")
+        sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        assert tuple(told[conv])[1:] == (len(expected), sha("".join(f"{role}\n{text}\n" for role, text in expected)),
+                                         len(trained), sha(trained), len(found[conv].formatted))
         assert [tuple(t) for t in found[conv].back] == expected
         assert "".join(s.text for s in found[conv].segments) == found[conv].formatted
         assert sum(s.loss for s in found[conv].segments) == sum(role == "assistant" for role, _ in expected)
@@ -111,3 +120,21 @@ def test_personal_data(spark):
     assert hidden.where("text rlike 'example|555|4539148803436467'").count() == 0
     assert hidden.where("text rlike '<(email|ip|card|phone)>'").count() == len(rows)
     assert personal_data.fit_model(table.limit(0)).weights == {}
+
+
+def test_emails_are_those_of_the_plain_pattern():
+    pick = random.Random(4)
+    texts = ["".join(pick.choice("ab.@@-_ %é1") for _ in range(40)) for _ in range(3000)] + ["a@b.c@d.e", "@a.b", "x@y@z.com"]
+    for text in texts:
+        assert list(personal_data._emails(text)) == [m.span() for m in personal_data.EMAIL.finditer(text)], text
+    start = time.monotonic()
+    long = "a" * 1_000_000
+    text = f"{long}@ {long}@{long} {long}@x.org"
+    assert list(personal_data._emails(text)) == [(text.rindex(" ") + 1, len(text))]
+    assert time.monotonic() - start < 5
+
+
+def test_long_spans_are_candidates_too():
+    text = "see " + "x1" * 500 + " now"
+    (tokens,) = personal_data.passages(text)
+    assert (4, 1004) in [(tokens[i][0], tokens[j - 1][1]) for i, j in personal_data.candidates(text, tokens)]
