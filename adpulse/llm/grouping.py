@@ -1,4 +1,4 @@
-"""Dealing groups of unknown size out to tasks, and reading them back whole."""
+"""Reading groups of rows back whole within a task."""
 
 from __future__ import annotations
 
@@ -6,21 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-
-def deal(rows: DataFrame, group: str, size: Column, member: str, most: int) -> DataFrame:
-    """``rows`` with ``task``, a key under which every two members of a group meet.
-
-    A group of up to ``most`` rows has one key.  A larger one is cut into parts by a
-    hash of ``member``, and its rows are repeated for every pair of parts, so that no
-    task holds more than about two parts and still no pair is left out."""
-    parts = F.ceil(size / most).cast("int")
-    part = F.pmod(F.xxhash64(member), parts).cast("int")
-    keys = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.xxhash64(
-        F.col(group), F.least(part, other), F.greatest(part, other)))
-    return rows.withColumn("task", F.explode(F.array_distinct(keys)))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str = "task") -> Iterator[pa.Table]:

@@ -13,8 +13,8 @@ at least ``similarity``; a group is a connected component of links.
    are not connected yet are compared on their full shingle sets.
 
 There are as many bands of 5 values as it takes for a pair at the threshold to meet in
-no band with a probability of at most ``NO_BAND``.  Large bands and blocks are cut into
-parts whose pairs are dealt to separate tasks.
+no band with a probability of at most ``NO_BAND``.  Members of large bands and blocks are
+first compared with a few of their group, so that copies of one text never all meet.
 
 Texts are compared in lower case (A-Z only).  A text of fewer words than a shingle
 is one shingle; null, empty and blank texts have none and are linked with nothing.
@@ -24,14 +24,14 @@ Rows without an id are left out of links; rows that share an id count as copies.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm.grouping import deal, whole_groups
+from adpulse.llm.grouping import whole_groups
 from adpulse.llm.hashing import Words, mix, slices, window_hashes
 from adpulse.llm.tables import documents, stored
 from adpulse.operators.graph import connected_components
@@ -39,7 +39,7 @@ from adpulse.operators.graph import connected_components
 SHINGLE = 5
 BAND_VALUES, BATCH = 5, 24
 MISS, NO_BAND = 1e-5, 1e-6
-PART_ROWS = 4000
+LEADERS, SLICE_ROWS, PART_ROWS = 16, 256, 4000
 
 
 def bands(similarity: float) -> int:
@@ -118,9 +118,9 @@ def least_matches(similarity: float, miss: float, n_values: int) -> list[int]:
 class _Survivors:
     """Members of one group, joined as links are found, and the pairs worth a look."""
 
-    def __init__(self, signatures: pa.ChunkedArray, needed: list[int]):
-        self.signatures = np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).reshape(len(signatures), -1)
-        self.label, self.needed = np.arange(len(self.signatures)), needed
+    def __init__(self, group: pa.Table, needed: list[int]):
+        self.signatures = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint32).reshape(len(group), -1)
+        self.label, self.needed = np.arange(len(group)), needed
 
     def of(self, i: int) -> np.ndarray:
         """Later members not joined with ``i`` that may be similar to it."""
@@ -139,76 +139,139 @@ class _Survivors:
         self.label[self.label == self.label[j]] = self.label[i]
         return True
 
+    def links(self, leaders: int) -> list[tuple[int, int]]:
+        """A spanning forest of the links between the first ``leaders`` members and all others."""
+        return [(i, j) for i in range(leaders) for j in self.of(i).tolist() if self.join(i, j)]
 
-def _edges(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["src", "dst"])
 
+class _Verified(_Survivors):
+    """As above, with the survivors compared on their full shingle sets."""
 
-def _together(rows: DataFrame) -> DataFrame:
-    return rows.repartition("task").sortWithinPartitions("task")
+    def __init__(self, group: pa.Table, needed: list[int], similarity: float):
+        super().__init__(group, needed)
+        held = [np.frombuffer(x, np.uint64) for x in group.column("shingles").to_pylist()]
+        names, flat = np.unique(np.concatenate(held), return_inverse=True)
+        self.sizes, self.similarity = np.array([len(x) for x in held]), similarity
+        self.held, self.mine = np.split(flat, np.cumsum(self.sizes)[:-1]), np.zeros(len(names), bool)
+
+    def of(self, i: int) -> np.ndarray:
+        others = super().of(i)
+        if not len(others):
+            return others
+        self.mine[self.held[i]] = True
+        starts = np.cumsum(self.sizes[others]) - self.sizes[others]
+        common = np.add.reduceat(self.mine[np.concatenate([self.held[j] for j in others])].astype(np.int64), starts)
+        self.mine[self.held[i]] = False
+        return others[common >= self.similarity * (self.sizes[i] + self.sizes[others] - common) - 1e-9]
+
+
+def _star_members(large: DataFrame, attach: Callable[[DataFrame], DataFrame],
+                  compare: Callable[[pa.Table], _Survivors]) -> DataFrame:
+    """Members of large groups compared with some ``LEADERS`` of their group, slice by slice: rows
+    with the links found (src, dst), and a row for each member (group, id) with ``star``, a leader
+    that those links join it to, if any."""
+    n_slices = F.ceil(F.col("members") / SLICE_ROWS).cast("int")
+    own = F.pmod(F.xxhash64("id", F.lit(1)), n_slices).cast("int")
+    rows = large.withColumn("leads", F.pmod(F.xxhash64("id"), "members") < LEADERS).withColumn("own", own)
+    task = lambda k: F.struct(F.xxhash64("group", k).alias("key"), (k == F.col("own")).alias("home"))
+    tasks = F.when(F.col("leads"), F.transform(F.sequence(F.lit(0), n_slices - 1), task)).otherwise(F.array(task(F.col("own"))))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in whole_groups(batches, "key"):
+            ids, leaders = part.column("id").to_numpy(), int(np.count_nonzero(part.column("leads")))
+            members = compare(part)
+            pairs = members.links(leaders)
+            star = {int(label): int(ids[k]) for k, label in reversed(list(enumerate(members.label[:leaders])))}
+            home = np.flatnonzero(part.column("home"))
+            none = [None] * len(pairs)
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in (
+                [*part.column("group").take(home).to_pylist(), *none], [*ids[home].tolist(), *none],
+                [*(star.get(label) for label in members.label[home].tolist()), *none],
+                [*[None] * len(home), *(int(ids[i]) for i, _ in pairs)],
+                [*[None] * len(home), *(int(ids[j]) for _, j in pairs)])], ["group", "id", "star", "src", "dst"])
+
+    dealt = attach(rows).withColumn("task", F.explode(tasks)).select("*", "task.*").drop("task", "own", "members")
+    return dealt.repartition("key").sortWithinPartitions("key", F.desc("leads"), "id").mapInArrow(
+        compared, "group long, id long, star long, src long, dst long")
+
+
+def links_within(keys: DataFrame, attach: Callable[[DataFrame], DataFrame],
+                 compare: Callable[[pa.Table], _Survivors]) -> DataFrame:
+    """Links (src, dst) that join all similar members of each group of ``keys`` (group, id).
+
+    ``attach`` adds to each row what ``compare`` needs.  Groups of up to ``SLICE_ROWS`` members
+    are compared within one task.  In a larger one, all members first meet a few leaders.  The
+    largest set joined in this way is settled: its members need not meet each other again, only
+    the group's remaining ones, which also meet among themselves.  So a group of copies costs
+    in proportion to its size, and no task holds more than about ``2 * PART_ROWS`` of it."""
+    sizes = keys.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    sized = keys.join(sizes, "group")
+    stars = stored(_star_members(sized.where(F.col("members") > SLICE_ROWS), attach, compare), "stars")
+    per_star = stars.where("group is not null").groupBy("group", "star").agg(F.count(F.lit(1)).alias("n"))
+    joined = F.when(F.col("star").isNotNull(), F.struct("n", "star"))
+    largest = per_star.groupBy("group").agg(F.sum("n").alias("members"), F.max(joined).alias("most")).select(
+        "group", F.coalesce("most.n", F.lit(0)).alias("settled"), F.col("most.star").alias("main"), "members")
+    open_groups = largest.where(F.col("settled") < F.col("members"))
+    rest = stars.where("group is not null").join(open_groups, "group").select(
+        "group", "id", (~F.col("star").eqNullSafe(F.col("main")) | F.isnull("main")).alias("leads"),
+        "settled", (F.col("members") - F.col("settled")).alias("open"))
+    small = sized.where(F.col("members") <= SLICE_ROWS).select(
+        "group", "id", F.lit(True).alias("leads"), F.lit(0).cast("long").alias("settled"), F.col("members").alias("open"))
+
+    most = F.greatest(F.lit(SLICE_ROWS), F.least(F.col("open"), F.lit(PART_ROWS)))
+    open_parts, settled_parts = (F.ceil(F.col(n) / most).cast("int") for n in ("open", "settled"))
+    part = F.pmod(F.xxhash64("id", F.lit(2)), F.when(F.col("leads"), open_parts).otherwise(settled_parts)).cast("int")
+    upto = lambda n: F.slice(F.sequence(F.lit(0), n), F.lit(1), n)
+    with_open = F.transform(upto(open_parts), lambda k: F.xxhash64("group", F.least(part, k), F.greatest(part, k)))
+    with_settled = F.transform(upto(settled_parts), lambda k: F.xxhash64("group", part, -1 - k))
+    tasks = F.when(F.col("leads"), F.array_distinct(F.concat(with_open, with_settled))).otherwise(
+        F.transform(upto(open_parts), lambda k: F.xxhash64("group", k, -1 - part)))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_groups(batches):
+            ids, leaders = group.column("id").to_pylist(), int(np.count_nonzero(group.column("leads")))
+            members = compare(group)
+            members.label[leaders:] = leaders
+            pairs = members.links(leaders)
+            if pairs:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([ids[pair[k]] for pair in pairs], pa.int64()) for k in (0, 1)], ["src", "dst"])
+
+    dealt = attach(small.unionByName(rest)).withColumn("task", F.explode(tasks)).drop("group", "settled", "open")
+    found = dealt.repartition("task").sortWithinPartitions("task", F.desc("leads"), "id").mapInArrow(
+        compared, "src long, dst long")
+    return found.unionByName(stars.where("src is not null").select("src", "dst")).distinct()
 
 
 def candidate_links(classes: DataFrame, needed: list[int], n_bands: int) -> DataFrame:
-    """Spanning forests (src, dst) of the pairs that survive the comparison in each band."""
+    """Links (src, dst) that join the pairs surviving the comparison in each band."""
     width = 4 * BAND_VALUES
     band = lambda k: F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, width))
-    keys = classes.select("id", F.explode(F.array(*[band(k) for k in range(n_bands)])).alias("band"))
-    shared = keys.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    met = keys.join(shared, "band").join(classes.select("id", "signature"), "id")
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches):
-            ids, pairs = group.column("id").to_pylist(), []
-            survivors = _Survivors(group.column("signature"), needed)
-            for i in range(len(ids)):
-                pairs += [(ids[i], ids[j]) for j in survivors.of(i).tolist() if survivors.join(i, j)]
-            if pairs:
-                yield _edges(pairs)
-
-    dealt = deal(met, "band", F.col("members"), "id", PART_ROWS).select("task", "id", "signature")
-    return _together(dealt).mapInArrow(rows, "src long, dst long").distinct()
+    keys = classes.select("id", F.explode(F.array(*[band(k) for k in range(n_bands)])).alias("group"))
+    return links_within(keys, lambda rows: rows.join(classes.select("id", "signature"), "id"),
+                        lambda group: _Survivors(group, needed))
 
 
 def verified_links(docs: DataFrame, classes: DataFrame, blocks: DataFrame, needed: list[int],
                    similarity: float) -> DataFrame:
-    """Spanning forests (src, dst) of the links between classes, checked on full shingle sets."""
-    sizes = blocks.groupBy("block").agg(F.count(F.lit(1)).alias("members"))
-    members = blocks.join(sizes, "block").join(classes.select("id", "signature"), "id")
-    texts = members.join(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), "id")
+    """Links (src, dst) that join similar classes, checked on full shingle sets."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            shingles, starts = shingle_sets(batch.column("text"))
-            data = [shingles[a:b].tobytes() for a, b in zip(starts.tolist(), starts[1:].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in ("id", "block", "members", "signature")], pa.array(data, pa.binary())],
-                ["id", "block", "members", "signature", "shingles"])
+    def with_sets(rows: DataFrame) -> DataFrame:
+        kept = [name for name in rows.columns if name != "id"]
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches):
-            ids, pairs = group.column("id").to_pylist(), []
-            survivors = _Survivors(group.column("signature"), needed)
-            held = [np.frombuffer(x, np.uint64) for x in group.column("shingles").to_pylist()]
-            names, flat = np.unique(np.concatenate(held), return_inverse=True)
-            sizes = np.array([len(x) for x in held])
-            held = np.split(flat, np.cumsum(sizes)[:-1])
-            mine = np.zeros(len(names), bool)
-            for i in range(len(ids)):
-                others = survivors.of(i)
-                if not len(others):
-                    continue
-                mine[held[i]] = True
-                starts = np.cumsum(sizes[others]) - sizes[others]
-                common = np.add.reduceat(mine[np.concatenate([held[j] for j in others])].astype(np.int64), starts)
-                mine[held[i]] = False
-                linked = common >= similarity * (sizes[i] + sizes[others] - common) - 1e-9
-                pairs += [(ids[i], ids[j]) for j in others[linked].tolist() if survivors.join(i, j)]
-            if pairs:
-                yield _edges(pairs)
+        def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                shingles, starts = shingle_sets(batch.column("text"))
+                data = [shingles[a:b].tobytes() for a, b in zip(starts.tolist(), starts[1:].tolist())]
+                names = ["id", *kept, "signature"]
+                yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(data, pa.binary())], [*names, "shingles"])
+
+        full = rows.join(classes.select("id", "signature"), "id").join(texts, "id").select("id", *kept, "signature", "text")
+        return full.mapInArrow(sets, full.drop("text").schema.add("shingles", "binary"))
 
-    found = texts.mapInArrow(sets, "id long, block long, members long, signature binary, shingles binary")
-    dealt = deal(found, "block", F.col("members"), "id", PART_ROWS).select("task", "id", "signature", "shingles")
-    return _together(dealt).mapInArrow(rows, "src long, dst long")
+    return links_within(blocks.select(F.col("block").alias("group"), "id"), with_sets,
+                        lambda group: _Verified(group, needed, similarity))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

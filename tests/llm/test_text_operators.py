@@ -143,12 +143,35 @@ def test_pairs_at_the_threshold_meet_in_a_band(similarity):
     assert (1 - similarity ** near_duplicates.BAND_VALUES) ** near_duplicates.bands(similarity) <= 1e-6
 
 
-def test_large_groups_are_cut_into_parts_without_losing_links(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "PART_ROWS", 5)
+@pytest.mark.parametrize("leaders", [0, 1, 3])
+def test_large_groups_are_compared_in_parts_without_losing_links(spark, monkeypatch, leaders):
+    for name, value in {"PART_ROWS": 6, "SLICE_ROWS": 4, "LEADERS": leaders}.items():
+        monkeypatch.setattr(near_duplicates, name, value)
     words = [f"w{i}" for i in range(300)]
-    rows = [(k, " ".join(words[:k * 3] + ["edit"] + words[k * 3 + 1:])) for k in range(40)]
-    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.component_id for r in found} == {0}
+    chain = [" ".join(words[:k * 3] + ["edit"] + words[k * 3 + 1:]) for k in range(40)]
+    # Made-up drafts: each differs from the next by 12 words, so that only neighbours are similar.
+    drafts = [" ".join([f"new{i}" for i in range(k * 12)] + [f"old{i}" for i in range(k * 12, 240)]) for k in range(20)]
+    table = spark.createDataFrame(list(enumerate(chain + drafts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table).collect()}
+    assert found == {k: 0 if k < 40 else 40 for k in range(60)}
+
+
+def test_copies_settled_by_leaders_do_not_meet_again(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SLICE_ROWS", 10)
+    met = spark.sparkContext.accumulator(0)
+
+    class Counted(near_duplicates._Survivors):
+        def of(self, i):
+            others = super().of(i)
+            met.add(len(others))
+            return others
+
+    signature = bytes(4 * near_duplicates.BATCH)
+    members = spark.range(1000).select(F.lit(7).cast("long").alias("group"), "id")
+    links = near_duplicates.links_within(members, lambda rows: rows.withColumn("signature", F.lit(signature)),
+                                         lambda group: Counted(group, [near_duplicates.BATCH])).collect()
+    assert {r.src for r in links} | {r.dst for r in links} == set(range(1000))
+    assert met.value < 5000  # a thousand equal rows make half a million pairs
 
 
 def test_one_row_of_each_group_stays_when_ids_repeat_or_are_missing(spark):
