@@ -28,7 +28,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.llm.grouping import whole_groups
@@ -167,12 +167,15 @@ class _Verified(_Survivors):
 
 def _star_members(large: DataFrame, attach: Callable[[DataFrame], DataFrame],
                   compare: Callable[[pa.Table], _Survivors]) -> DataFrame:
-    """Members of large groups compared with some ``LEADERS`` of their group, slice by slice: rows
-    with the links found (src, dst), and a row for each member (group, id) with ``star``, a leader
-    that those links join it to, if any."""
+    """Members of large groups compared with the ``LEADERS`` of highest ``rank`` in their group, slice
+    by slice: rows with the links found (src, dst), and a row for each member (group, id) with
+    ``star``, a leader that those links join it to, if any."""
+    place = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("rank"), "id"))
+    leaders = large.select("group", "id", place.alias("place")).where(F.col("place") <= LEADERS)
     n_slices = F.ceil(F.col("members") / SLICE_ROWS).cast("int")
     own = F.pmod(F.xxhash64("id", F.lit(1)), n_slices).cast("int")
-    rows = large.withColumn("leads", F.pmod(F.xxhash64("id"), "members") < LEADERS).withColumn("own", own)
+    rows = large.drop("rank").join(leaders, ["group", "id"], "left").withColumn(
+        "leads", F.col("place").isNotNull()).withColumn("own", own).drop("place")
     task = lambda k: F.struct(F.xxhash64("group", k).alias("key"), (k == F.col("own")).alias("home"))
     tasks = F.when(F.col("leads"), F.transform(F.sequence(F.lit(0), n_slices - 1), task)).otherwise(F.array(task(F.col("own"))))
 
@@ -197,13 +200,14 @@ def _star_members(large: DataFrame, attach: Callable[[DataFrame], DataFrame],
 
 def links_within(keys: DataFrame, attach: Callable[[DataFrame], DataFrame],
                  compare: Callable[[pa.Table], _Survivors]) -> DataFrame:
-    """Links (src, dst) that join all similar members of each group of ``keys`` (group, id).
+    """Links (src, dst) that join all similar members of each group of ``keys`` (group, id, rank).
 
     ``attach`` adds to each row what ``compare`` needs.  Groups of up to ``SLICE_ROWS`` members
-    are compared within one task.  In a larger one, all members first meet a few leaders.  The
+    are compared within one task.  In a larger one, all members first meet the highest ranks.  The
     largest set joined in this way is settled: its members need not meet each other again, only
     the group's remaining ones, which also meet among themselves.  So a group of copies costs
-    in proportion to its size, and no task holds more than about ``2 * PART_ROWS`` of it."""
+    in proportion to its size.  What is left of it is dealt out in an eighth of the group at a
+    time or in ``PART_ROWS``, whichever is less, and a task holds two such parts."""
     sizes = keys.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     sized = keys.join(sizes, "group")
     stars = stored(_star_members(sized.where(F.col("members") > SLICE_ROWS), attach, compare), "stars")
@@ -218,7 +222,7 @@ def links_within(keys: DataFrame, attach: Callable[[DataFrame], DataFrame],
     small = sized.where(F.col("members") <= SLICE_ROWS).select(
         "group", "id", F.lit(True).alias("leads"), F.lit(0).cast("long").alias("settled"), F.col("members").alias("open"))
 
-    most = F.greatest(F.lit(SLICE_ROWS), F.least(F.col("open"), F.lit(PART_ROWS)))
+    most = F.greatest(F.lit(SLICE_ROWS), F.least((F.col("open") + F.col("settled")) / 8, F.lit(PART_ROWS)))
     open_parts, settled_parts = (F.ceil(F.col(n) / most).cast("int") for n in ("open", "settled"))
     part = F.pmod(F.xxhash64("id", F.lit(2)), F.when(F.col("leads"), open_parts).otherwise(settled_parts)).cast("int")
     upto = lambda n: F.slice(F.sequence(F.lit(0), n), F.lit(1), n)
@@ -243,18 +247,33 @@ def links_within(keys: DataFrame, attach: Callable[[DataFrame], DataFrame],
     return found.unionByName(stars.where("src is not null").select("src", "dst")).distinct()
 
 
-def candidate_links(classes: DataFrame, needed: list[int], n_bands: int) -> DataFrame:
-    """Links (src, dst) that join the pairs surviving the comparison in each band."""
+def in_bands(classes: DataFrame, n_bands: int) -> DataFrame:
+    """A row (group, id) for each class and band of its signature."""
     width = 4 * BAND_VALUES
     band = lambda k: F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, width))
-    keys = classes.select("id", F.explode(F.array(*[band(k) for k in range(n_bands)])).alias("group"))
-    return links_within(keys, lambda rows: rows.join(classes.select("id", "signature"), "id"),
+    return classes.select("id", F.explode(F.array(*[band(k) for k in range(n_bands)])).alias("group"))
+
+
+def candidate_links(classes: DataFrame, needed: list[int], n_bands: int) -> DataFrame:
+    """Links (src, dst) that join the pairs surviving the comparison in each band."""
+    return links_within(in_bands(classes, n_bands).withColumn("rank", F.xxhash64("id")),
+                        lambda rows: rows.join(classes.select("id", "signature"), "id"),
                         lambda group: _Survivors(group, needed))
 
 
+def ranked(blocks: DataFrame, classes: DataFrame, n_bands: int) -> DataFrame:
+    """``blocks`` with ``rank``: in large ones, how many members share bands with this one, counted
+    once for each band.  The text that others are copies of shares the most."""
+    large = blocks.groupBy("block").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > SLICE_ROWS)
+    keys = in_bands(classes.join(blocks.join(large, "block", "left_semi"), "id", "left_semi"), n_bands)
+    shared = keys.groupBy("group").agg(F.count(F.lit(1)).alias("sharing"))
+    ranks = keys.join(shared, "group").groupBy("id").agg(F.sum("sharing").alias("rank"))
+    return blocks.join(ranks, "id", "left").select(F.col("block").alias("group"), "id", F.coalesce("rank", F.lit(0)).alias("rank"))
+
+
 def verified_links(docs: DataFrame, classes: DataFrame, blocks: DataFrame, needed: list[int],
                    similarity: float) -> DataFrame:
-    """Links (src, dst) that join similar classes, checked on full shingle sets."""
+    """Links (src, dst) that join similar classes of each block, checked on full shingle sets."""
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
 
     def with_sets(rows: DataFrame) -> DataFrame:
@@ -270,8 +289,7 @@ def verified_links(docs: DataFrame, classes: DataFrame, blocks: DataFrame, neede
         full = rows.join(classes.select("id", "signature"), "id").join(texts, "id").select("id", *kept, "signature", "text")
         return full.mapInArrow(sets, full.drop("text").schema.add("shingles", "binary"))
 
-    return links_within(blocks.select(F.col("block").alias("group"), "id"), with_sets,
-                        lambda group: _Verified(group, needed, similarity))
+    return links_within(blocks, with_sets, lambda group: _Verified(group, needed, similarity))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -285,7 +303,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     candidates = stored(candidate_links(classes, needed, n_bands), "candidates")
     ends = lambda links: links.select(F.explode(F.array("src", "dst")).alias("id"))
     blocks = stored(connected_components(ends(candidates), candidates).withColumnRenamed("component", "block"), "blocks")
-    links = stored(verified_links(docs, classes, blocks, needed, similarity), "links")
+    links = stored(verified_links(docs, classes, ranked(blocks, classes, n_bands), needed, similarity), "links")
     groups = connected_components(ends(links), links)
     named = classes.drop("signature").join(groups, "id", "left").select(
         *set_key, F.coalesce("component", "id").alias("component_id"))

@@ -167,7 +167,7 @@ def test_copies_settled_by_leaders_do_not_meet_again(spark, monkeypatch):
             return others
 
     signature = bytes(4 * near_duplicates.BATCH)
-    members = spark.range(1000).select(F.lit(7).cast("long").alias("group"), "id")
+    members = spark.range(1000).select(F.lit(7).cast("long").alias("group"), "id", F.col("id").alias("rank"))
     links = near_duplicates.links_within(members, lambda rows: rows.withColumn("signature", F.lit(signature)),
                                          lambda group: Counted(group, [near_duplicates.BATCH])).collect()
     assert {r.src for r in links} | {r.dst for r in links} == set(range(1000))
