@@ -103,10 +103,10 @@ def repeated_windows(data: np.ndarray, suffixes: np.ndarray, doc: np.ndarray, st
     return place[ordered[previous_factors(shared, rank[ordered], window) >= window]]
 
 
-def _deal(docs: DataFrame, notes: DataFrame, window: int) -> DataFrame:
-    """The open runs with their bytes (kind 0), dealt out so that equal windows meet, and
-    notes on windows found to repeat on the way (kind 1)."""
-    n = repeats.tasks(docs)
+def _deal(docs: DataFrame, notes: DataFrame, window: int, n: int | None = None) -> DataFrame:
+    """The open runs with their bytes (kind 0), dealt out to ``n`` keys so that equal windows meet,
+    and notes on windows found to repeat on the way (kind 1)."""
+    n = n or repeats.tasks(docs)
 
     def passages(texts: pa.Array, ids: np.ndarray, told: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         text, start, length, anchor = (x[told[3] != 0] for x in told)
@@ -129,14 +129,12 @@ def _deal(docs: DataFrame, notes: DataFrame, window: int) -> DataFrame:
         yield repeats.pack(repeats._task(anchor, n), [ids[text], start, length], bodies=lambda part: data[
             repeats.stretches(begin[part], length[part] + window - 1)].tobytes())
 
-    return repeats.with_notes(docs, notes, repeats.each(passages), repeats.PACKED)
+    return repeats.with_notes(docs, notes, repeats.each(passages), repeats.PACKED, n)
 
 
-def _compare(docs: DataFrame, notes: DataFrame, window: int) -> DataFrame:
+def _compare(docs: DataFrame, notes: DataFrame, window: int, n: int) -> DataFrame:
     """Notes on the windows of open runs that repeat."""
-    n = repeats.tasks(docs)
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple | pa.RecordBatch]:
         for group in whole_groups(batches):
             group, found_before = repeats.passed_notes(group)
             yield from found_before
@@ -146,17 +144,22 @@ def _compare(docs: DataFrame, notes: DataFrame, window: int) -> DataFrame:
             doc, start = np.repeat(doc, length), repeats.stretches(start.astype(np.int64), length)
             if len(doc):
                 found = repeated_windows(repeats.unpack_bodies(group), suffixes, doc, start, window)
-                yield repeats.repeat_notes(doc[found], start[found].astype(np.int32), n)
+                yield doc[found], start[found].astype(np.int32)
 
-    return repeats.together(_deal(docs, notes, window)).mapInArrow(settle, repeats.PACKED)
+    def tell(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        return repeats.repeat_notes(*repeats.joined(found), n)
+
+    return repeats.together(_deal(docs, notes, window, n)).mapInArrow(
+        lambda batches: repeats.packed(settle(batches), tell), repeats.PACKED)
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, gram: int = GRAM,
                           crowd: int = repeats.CROWD) -> DataFrame:
     """Per document: ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``,
     the bytes outside every repeated string of ``window`` bytes."""
-    notes = stored(repeats.notes_on_repeats(docs, _read, window, gram, crowd), "byte_runs")
-    repeated = notes.unionByName(_compare(docs, notes, window))
+    n = repeats.tasks(docs)
+    notes = stored(repeats.notes_on_repeats(docs, _read, window, gram, crowd, n), "byte_runs")
+    repeated = notes.unionByName(_compare(docs, notes, window, n))
 
     def keep(texts: pa.Array, ids: np.ndarray, told: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         data, starts = hashing.text_bytes(texts)
@@ -174,7 +177,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW, gram: int = GRA
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return repeats.with_notes(docs, repeated, repeats.each(keep),
-                              "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+                              "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary", n)
 
 
 def byte_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:

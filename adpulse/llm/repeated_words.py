@@ -24,7 +24,6 @@ from adpulse.llm.tables import documents, stored
 
 WINDOW, FIRST_LENGTH = 20, 5
 CANDIDATE = [np.uint64, np.int64, np.int32, np.uint8]  # content, document, start, whether already known to repeat
-HELD = 1 << 20  # windows that a task gathers before it passes them on
 OPEN = 2  # name in the notes on windows that go on to the next level
 
 
@@ -43,33 +42,16 @@ def _in_order(content: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[
     return order, np.cumsum(new) - 1, (doc != doc[head]) | (start != start[head])
 
 
-def _packed(found: Iterator, pack: Callable[[list], pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Record batches as they come; arrays of what was found are packed together, many at a
-    time, so that they travel in few rows however many tasks there are."""
-    held, size = [], 0
-    for part in found:
-        if isinstance(part, pa.RecordBatch):
-            yield part
-            continue
-        held.append(part)
-        size += len(part[0])
-        if size >= HELD:
-            yield pack(held)
-            held, size = [], 0
-    if size:
-        yield pack(held)
-
-
-def _extend(docs: DataFrame, notes: DataFrame, window: int, length: int) -> DataFrame:
+def _extend(docs: DataFrame, notes: DataFrame, window: int, length: int, n: int) -> DataFrame:
     """Of the open windows in ``notes``, those whose first ``length`` words occur more than once, as
     open notes for the next level; at the full length, notes on all but the first of equal ones."""
-    n, last = repeats.tasks(docs), length == window
+    last = length == window
 
     def tell(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        return repeats.repeat_notes(*map(np.concatenate, zip(*found)), n, name=0 if last else OPEN)
+        return repeats.repeat_notes(*repeats.joined(found), n, name=0 if last else OPEN)
 
     def send(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        columns = [np.concatenate(column) for column in zip(*found)]
+        columns = repeats.joined(found)
         return repeats.pack(repeats._task(columns[0], n), columns)
 
     def windows(parts: Iterator[repeats.Part]) -> Iterator[tuple]:
@@ -99,18 +81,18 @@ def _extend(docs: DataFrame, notes: DataFrame, window: int, length: int) -> Data
             found = again if last else (np.bincount(number, again)[number] > 0) & (known[order] == 0)
             yield doc[order][found], start[order][found]
 
-    candidates = repeats.with_notes(docs, notes, lambda parts: _packed(windows(parts), send), repeats.PACKED)
-    return repeats.together(candidates).mapInArrow(lambda batches: _packed(settle(batches), tell), repeats.PACKED)
+    candidates = repeats.with_notes(docs, notes, lambda parts: repeats.packed(windows(parts), send), repeats.PACKED, n)
+    return repeats.together(candidates).mapInArrow(lambda batches: repeats.packed(settle(batches), tell), repeats.PACKED)
 
 
 def remove_repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document: ``n_words``, ``n_removed`` and ``kept``, the words outside every repeated
     window of ``window`` words, joined by blanks."""
-    length = min(FIRST_LENGTH, window)
-    repeated = candidates = stored(repeats.notes_on_repeats(docs, _read, window, length), "repeated_words")
+    length, n = min(FIRST_LENGTH, window), repeats.tasks(docs)
+    repeated = candidates = stored(repeats.notes_on_repeats(docs, _read, window, length, n=n), "repeated_words")
     while length < window and not candidates.isEmpty():
         length = min(2 * length, window)
-        candidates = stored(_extend(docs, candidates, window, length), "repeated_words")
+        candidates = stored(_extend(docs, candidates, window, length, n), "repeated_words")
     repeated = repeated.unionByName(candidates)
 
     def keep(texts: pa.Array, ids: np.ndarray, told: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +107,7 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             [repeats.written_ids(ids), pa.array(np.diff(starts)), pa.array(removed), pa.array(kept, pa.binary()).cast(pa.string())],
             ["doc_id", "n_words", "n_removed", "kept"])
 
-    return repeats.with_notes(docs, repeated, repeats.each(keep), "doc_id long, n_words long, n_removed long, kept string")
+    return repeats.with_notes(docs, repeated, repeats.each(keep), "doc_id long, n_words long, n_removed long, kept string", n)
 
 
 def word_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ same document, so repeated rows give equal results.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -37,6 +38,8 @@ PLACE_BITS = np.uint64(28)  # of a unit in its slice; the other bits order the g
 RUN = [np.uint64, np.uint64, np.int64, np.int32, np.int32]  # anchor, content, document, start, windows
 NOTE = [np.int64, np.int32, np.int32, np.uint64]  # document, start, windows, name of the anchor if open, else 0
 CROWD = 1 << 16  # open windows of one anchor that one task may compare
+GROUP_BYTES = 8 << 20  # of text for each key that packed rows are dealt to
+HELD = 1 << 20  # runs or windows that a task gathers before it passes them on
 PACKED = "task long, kind int, doc_id long, n long, data binary, body binary"
 NAMES = ["task", "kind", "doc_id", "n", "data", "body"]
 
@@ -135,9 +138,33 @@ def unpack_bodies(rows: pa.Table) -> np.ndarray:
         rows.column("doc_id").to_pylist(), rows.column("body").to_pylist()) if size), np.uint8)
 
 
+def packed(found: Iterator, pack: Callable[[list], pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Record batches as they come; arrays of what was found are packed together, many at a
+    time, so that they travel in few rows however many tasks there are."""
+    held, size = [], 0
+    for part in found:
+        if isinstance(part, pa.RecordBatch):
+            yield part
+            continue
+        held.append(part)
+        size += len(part[0])
+        if size >= HELD:
+            yield pack(held)
+            held, size = [], 0
+    if size:
+        yield pack(held)
+
+
+def joined(found: list[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+    """The columns of several finds, one after another."""
+    return [np.concatenate(column) for column in zip(*found)]
+
+
 def tasks(docs: DataFrame) -> int:
-    """Number of keys that packed rows are dealt to: two for each shuffle partition."""
-    return 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Number of keys that packed rows are dealt to: two for each shuffle partition, and more for
+    a large corpus.  The rows of a key are held in memory together, so they must not grow with it."""
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("binary")))).first()[0] or 0
+    return max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / GROUP_BYTES))
 
 
 def _task(values: np.ndarray, n: int) -> np.ndarray:
@@ -157,20 +184,24 @@ def is_crowded(names: np.ndarray) -> np.ndarray:
     return names & np.uint64(1) == 1
 
 
-def notes_on_repeats(docs: DataFrame, read: Reader, window: int, gram: int, crowd: int = CROWD) -> DataFrame:
-    """Packed notes, dealt out by document: runs that repeat as a whole, and open runs.
+def notes_on_repeats(docs: DataFrame, read: Reader, window: int, gram: int, crowd: int = CROWD,
+                     n: int | None = None) -> DataFrame:
+    """Packed notes, dealt out by document to ``n`` keys: runs that repeat as a whole, and open runs.
     An anchor with over ``crowd`` open windows is marked as crowded."""
-    n = tasks(docs)
+    n = n or tasks(docs)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_first(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        columns = joined(found)
+        return pack(_task(columns[0], n), columns)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in hashing.slices(batches, size=2 << 20):
             values, starts = read(batch.column("text"))
             text, first, lengths, anchors, contents = find_runs(values, starts, window, gram)
             ids = batch.column("doc_id").fill_null(NO_ID).to_numpy()
-            yield pack(_task(anchors, n), [anchors, contents, ids[text], (first - starts[text]).astype(np.int32),
-                                           lengths.astype(np.int32)])
+            yield anchors, contents, ids[text], (first - starts[text]).astype(np.int32), lengths.astype(np.int32)
 
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for group in whole_groups(batches):
             anchor, content, doc, start, length = unpack(group, RUN)
             order = np.lexsort((start, doc, content, anchor))
@@ -183,11 +214,11 @@ def notes_on_repeats(docs: DataFrame, read: Reader, window: int, gram: int, crow
             open_ = new & (np.bincount(name[new])[name] > 1) if len(new) else new
             crowded = np.bincount(name, length * open_)[name] > crowd
             told = np.flatnonzero(again | open_)
-            yield pack(_task(doc[told], n), [doc[told], start[told], length[told],
-                                             np.where(again, np.uint64(0), anchor_names(anchor, crowded))[told]])
+            yield doc[told], start[told], length[told], np.where(again, np.uint64(0), anchor_names(anchor, crowded))[told]
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return together(texts.mapInArrow(send, PACKED)).mapInArrow(settle, PACKED)
+    sent = texts.mapInArrow(lambda batches: packed(runs(batches), by_first), PACKED)
+    return together(sent).mapInArrow(lambda batches: packed(settle(batches), by_first), PACKED)
 
 
 def each(work: Callable[[pa.Array, np.ndarray, list[np.ndarray]], Iterator[pa.RecordBatch]]
@@ -200,10 +231,10 @@ def each(work: Callable[[pa.Array, np.ndarray, list[np.ndarray]], Iterator[pa.Re
 
 
 def with_notes(docs: DataFrame, notes: DataFrame, work: Callable[[Iterator[Part]], Iterator[pa.RecordBatch]],
-               schema: str) -> DataFrame:
-    """``work`` on the stream of slices of the documents, each with the notes about them; the
-    first column of the notes is then the document's place in the slice."""
-    n = tasks(docs)
+               schema: str, n: int | None = None) -> DataFrame:
+    """``work`` on the stream of slices of the documents, each with the notes about them, which were
+    dealt to ``n`` keys; the first column of the notes is then the document's place in the slice."""
+    n = n or tasks(docs)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -113,6 +113,15 @@ def test_a_passage_shared_by_many_documents_is_dealt_to_many_tasks(spark):
     assert len(sizes) == repeats.tasks(table) and max(sizes) < 2 * sum(sizes) / len(sizes)
 
 
+def test_more_text_is_dealt_to_more_tasks(docs, monkeypatch):
+    expected = [by_id(f(docs)) for f in (repeated_bytes.remove_repeated_bytes, repeated_words.remove_repeated_words)]
+    few = repeats.tasks(docs)
+    size = sum(len((row.text or "").encode()) for row in docs.collect())
+    monkeypatch.setattr(repeats, "GROUP_BYTES", size // (3 * few))
+    assert repeats.tasks(docs) >= 3 * few
+    assert [by_id(f(docs)) for f in (repeated_bytes.remove_repeated_bytes, repeated_words.remove_repeated_words)] == expected
+
+
 def test_repeated_rows_are_one_document(spark):
     text = " ".join(f"w{i}" for i in range(60))
     twice = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")
