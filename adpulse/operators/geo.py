@@ -90,7 +90,8 @@ EARTH_RADIUS_M = 6371008.8
 
 # Widths in degrees of the squares in which neighbours are searched; each divides 360.  With the
 # last one, a square and its neighbours are the whole earth.
-SEARCH_SQUARES = [0.05, 0.25, 1.25, 6.0, 30.0, 120.0]
+SEARCH_SQUARES = [0.01, 0.05, 0.25, 1.25, 6.0, 30.0, 120.0]
+PARTS = 5  # into which each side of a square is cut to leave out points that cannot be nearest
 
 
 def distance_m(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -> Column:
@@ -109,20 +110,39 @@ def _in_squares(points: DataFrame, width: float, reach: int) -> DataFrame:
             .withColumn("__y", F.floor((F.col("lat") + 90) / width) + F.col("__dy")).drop("__dx", "__dy"))
 
 
+def pairs_in_reach(cells: DataFrame, known: DataFrame, width: float) -> DataFrame:
+    """Each cell with the ``known`` points (lon, lat, areas) of its own and the neighbouring squares
+    that may be its nearest: ``m`` metres away, at ``__lon`` and ``__lat``.
+
+    A cell first meets one point from each part of these squares, and then all points of those parts
+    that may hold a closer one, so that cells near a crowded square do not meet the whole crowd."""
+    side, part = width / PARTS, ["__x", "__y", "__part_x", "__part_y"]
+    points = (_in_squares(known, width, 0).withColumn("__part_x", F.floor((F.col("lon") + 180) / side))
+              .withColumn("__part_y", F.floor((F.col("lat") + 90) / side))
+              .withColumnsRenamed({"lon": "__lon", "lat": "__lat"}))
+    one_each = points.groupBy(*part).agg(F.min(F.struct("__lon", "__lat")).alias("p")).select(*part, "p.*")
+    metres = distance_m(F.col("lon"), F.col("lat"), F.col("__lon"), F.col("__lat"))
+    within = _in_squares(cells, width, 1).join(lookup_side(one_each), ["__x", "__y"]).groupBy("geohash").agg(
+        (F.min(metres) * (1 + 1e-9)).alias("within"))
+    across = 2 * math.radians(side) * EARTH_RADIUS_M
+    likely = _in_squares(cells.join(lookup_side(within), "geohash"), width, 1).join(
+        lookup_side(one_each), ["__x", "__y"]).where(metres - across <= F.col("within")).drop("__lon", "__lat")
+    return likely.join(lookup_side(points), part).where(metres <= F.col("within")).select(
+        "geohash", metres.alias("m"), "__lon", "__lat", "areas")
+
+
 def nearest_areas(cells: DataFrame, responses: DataFrame) -> DataFrame:
     """``cells`` (geohash, lon, lat) with the ``areas`` of the nearest answered point and its
     ``distance_m``; both NULL where no answer names any area.
 
-    A cell meets only the points of its own and the neighbouring squares.  Its nearest one is
+    A cell meets only points of its own and the neighbouring squares.  Its nearest one is
     certain if no point outside them can be closer; the cells left over look again in wider squares."""
     known = cut_lineage(response_cells(responses).groupBy("lon", "lat").agg(F.min("areas").alias("areas")))
     left, found = cut_lineage(cells.select("geohash", "lon", "lat")), None
     for width in SEARCH_SQUARES:
         last = width == SEARCH_SQUARES[-1]
-        points = _in_squares(known, width, 0).withColumnsRenamed({"lon": "__lon", "lat": "__lat"})
-        metres = distance_m(F.col("lon"), F.col("lat"), F.col("__lon"), F.col("__lat"))
-        best = _in_squares(left, width, 1).join(lookup_side(points), ["__x", "__y"]).groupBy("geohash").agg(
-            F.min(F.struct(metres.alias("m"), "__lon", "__lat", "areas")).alias("best"))
+        best = pairs_in_reach(left, known, width).groupBy("geohash").agg(
+            F.min(F.struct("m", "__lon", "__lat", "areas")).alias("best"))
         certain = F.asin(F.cos(F.radians("lat")) * F.lit(math.sin(math.radians(min(width, 90.0))))) * EARTH_RADIUS_M
         looked = cut_lineage(left.join(lookup_side(best), "geohash", "left").withColumn(
             "sure", F.lit(True) if last else F.coalesce(F.col("best.m") <= certain, F.lit(False))))

@@ -124,6 +124,17 @@ def test_curve_over_many_slices_of_prices(spark):
         assert len(set(pools)) == len(set(rates))
 
 
+def test_a_cell_meets_few_points_of_a_crowd(spark):
+    points = [(113.5 + i * 0.0004, 34.5 + j * 0.0004, ["centre"]) for i in range(50) for j in range(50)]
+    known = spark.createDataFrame(points, "lon double, lat double, areas array<string>")
+    cells = spark.createDataFrame([(f"c{i}", 113.48 - i * 0.001, 34.51) for i in range(10)], "geohash string, lon double, lat double")
+    pairs = geo_ops.pairs_in_reach(cells, known, 0.05)
+    assert pairs.count() < len(points)  # of ten times as many
+    nearest = pairs.groupBy("geohash").agg(F.min(F.struct("m", "__lon", "__lat")).alias("p")).select("p.*").collect()
+    assert len(nearest) == 10 and {round(p["__lon"], 6) for p in nearest} == {113.5}
+    assert {round(p["__lat"], 6) for p in nearest} == {34.51}
+
+
 def test_nearest_answer_may_lie_across_the_date_line_or_an_ocean(spark):
     body = '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"%s"}]}}}'
     answers = [(179.99, 10.0, body % "east"), (-60.0, -30.0, body % "far"), (20.0, 50.0, body % "b"), (20.0, 50.0, body % "a"),
