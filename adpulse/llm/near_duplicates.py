@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adpulse.llm.bitmaps import bitmap, marked
 from adpulse.llm.grouping import whole_groups
 from adpulse.llm.hashing import Words, mix, slices, window_hashes
 from adpulse.llm.tables import documents, stored
@@ -40,6 +41,9 @@ SHINGLE = 5
 BAND_VALUES, BATCH = 5, 24
 MISS, NO_BAND = 1e-5, 1e-6
 LEADERS, SLICE_ROWS, PART_ROWS = 16, 256, 4000
+#: Signatures keep 16 bits of each value.  Unequal values then match once in 65,536, which
+#: adds pairs to look at and loses none.
+VALUE = np.dtype(np.uint16)
 
 
 def bands(similarity: float) -> int:
@@ -72,9 +76,9 @@ def _signatures(shingles: np.ndarray, starts: np.ndarray, factors: np.ndarray) -
     """MinHash values, a row for each non-empty set."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     starts = starts[:-1][np.diff(starts) > 0]
-    out = np.empty((len(starts), len(factors)), np.uint32)
+    out = np.empty((len(starts), len(factors)), VALUE)
     for k, (factor, shift) in enumerate(factors):
-        out[:, k] = np.minimum.reduceat(values * factor ^ shift, starts)
+        out[:, k] = np.minimum.reduceat(values * factor ^ shift, starts).astype(VALUE)
     return out
 
 
@@ -119,7 +123,7 @@ class _Survivors:
     """Members of one group, joined as links are found, and the pairs worth a look."""
 
     def __init__(self, group: pa.Table, needed: list[int]):
-        self.signatures = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint32).reshape(len(group), -1)
+        self.signatures = np.frombuffer(b"".join(group.column("signature").to_pylist()), VALUE).reshape(len(group), -1)
         self.label, self.needed = np.arange(len(group)), needed
 
     def of(self, i: int) -> np.ndarray:
@@ -149,7 +153,8 @@ class _Verified(_Survivors):
 
     def __init__(self, group: pa.Table, needed: list[int], similarity: float):
         super().__init__(group, needed)
-        held = [np.frombuffer(x, np.uint64) for x in group.column("shingles").to_pylist()]
+        sets = (shingle_sets(part.column("text")) for part in slices(group.to_batches()))
+        held = [x for shingles, starts in sets for x in np.split(shingles, starts[1:-1])]
         names, flat = np.unique(np.concatenate(held), return_inverse=True)
         self.sizes, self.similarity = np.array([len(x) for x in held]), similarity
         self.held, self.mine = np.split(flat, np.cumsum(self.sizes)[:-1]), np.zeros(len(names), bool)
@@ -249,14 +254,26 @@ def links_within(keys: DataFrame, attach: Callable[[DataFrame], DataFrame],
 
 def in_bands(classes: DataFrame, n_bands: int) -> DataFrame:
     """A row (group, id) for each class and band of its signature."""
-    width = 4 * BAND_VALUES
+    width = VALUE.itemsize * BAND_VALUES
     band = lambda k: F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, width))
     return classes.select("id", F.explode(F.array(*[band(k) for k in range(n_bands)])).alias("group"))
 
 
+def distinct_groups(keys: DataFrame) -> DataFrame:
+    """The rows (group, id) of groups with two members or more, one group for each set of members:
+    similar texts meet in most bands, and often no others do."""
+    keys = keys.repartition("group")
+    part = lambda k: F.sum(F.shiftrightunsigned(F.xxhash64("id", F.lit(k)), 28))
+    sets = keys.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("first"),
+                                     F.max("id").alias("last"), part(3).alias("a"), part(4).alias("b"))
+    one = sets.where("members > 1").groupBy("members", "first", "last", "a", "b").agg(F.min("group").alias("group"))
+    return keys.join(one.select("group"), "group")
+
+
 def candidate_links(classes: DataFrame, needed: list[int], n_bands: int) -> DataFrame:
     """Links (src, dst) that join the pairs surviving the comparison in each band."""
-    return links_within(in_bands(classes, n_bands).withColumn("rank", F.xxhash64("id")),
+    keys = stored(distinct_groups(in_bands(classes, n_bands)), "bands")
+    return links_within(keys.withColumn("rank", F.xxhash64("id")),
                         lambda rows: rows.join(classes.select("id", "signature"), "id"),
                         lambda group: _Survivors(group, needed))
 
@@ -275,21 +292,13 @@ def verified_links(docs: DataFrame, classes: DataFrame, blocks: DataFrame, neede
                    similarity: float) -> DataFrame:
     """Links (src, dst) that join similar classes of each block, checked on full shingle sets."""
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    place = F.pmod(F.xxhash64("id"), F.lit(8 * blocks.count() + 1))
 
-    def with_sets(rows: DataFrame) -> DataFrame:
-        kept = [name for name in rows.columns if name != "id"]
-
-        def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
-                shingles, starts = shingle_sets(batch.column("text"))
-                data = [shingles[a:b].tobytes() for a, b in zip(starts.tolist(), starts[1:].tolist())]
-                names = ["id", *kept, "signature"]
-                yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(data, pa.binary())], [*names, "shingles"])
-
-        full = rows.join(classes.select("id", "signature"), "id").join(texts, "id").select("id", *kept, "signature", "text")
-        return full.mapInArrow(sets, full.drop("text").schema.add("shingles", "binary"))
+    def with_texts(rows: DataFrame) -> DataFrame:
+        wanted = marked(texts, place, bitmap(rows.select(place.alias("number"))))
+        return rows.join(classes.select("id", "signature"), "id").join(wanted, "id")
 
-    return links_within(blocks, with_sets, lambda group: _Verified(group, needed, similarity))
+    return links_within(blocks, with_texts, lambda group: _Verified(group, needed, similarity))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm import mixing, near_duplicates, personal_data, pieces, quality
+from adpulse.llm.bitmaps import bitmap, marked
 from adpulse.llm.tables import documents, stored, tokenizer_file
 
 
@@ -27,8 +28,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     groups = near_duplicates.near_duplicates(rows.select(F.col("__key").alias("doc_id"), "text"))
     members = rows.select("__key", "doc_id").join(groups.select(F.col("doc_id").alias("__key"), "component_id"), "__key")
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "__key"))
-    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.__key")
-    return rows.join(kept, "__key", "left_semi").select(*docs.columns)
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(F.col("first.__key").alias("number"))
+    return marked(rows, F.col("__key"), bitmap(kept)).select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from adpulse.llm import mixing, near_duplicates, quality, repeated_bytes, repeated_words, repeats, search
+from adpulse.llm import bitmaps, mixing, near_duplicates, quality, repeated_bytes, repeated_words, repeats, search
 from tests.llm.conftest import DOCUMENTS
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -191,6 +191,37 @@ def test_one_row_of_each_group_stays_when_ids_repeat_or_are_missing(spark):
     assert sorted((r.text, r.doc_id) for r in kept) == [(texts[0], 1), (texts[1], None), (texts[2], 5)]
 
 
+def test_choosing_one_row_of_each_group_does_not_shuffle_the_texts(spark, capsys):
+    table = spark.createDataFrame([(k, f"text {k % 3}") for k in range(9)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table, "")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftSemi" in line]
+    assert len(joins) == 1 and "BroadcastHashJoin" in joins[0]
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+
+
+def test_bitmaps_hold_exactly_their_numbers(spark):
+    numbers = [0, 7, 8, 32766, 32767, 32768, 65535, 1 << 33, (1 << 33) + 5]
+    near = spark.createDataFrame([(n + k,) for n in numbers for k in range(-2, 3) if n + k >= 0], "number long").distinct()
+    bits = bitmaps.bitmap(spark.createDataFrame([(n,) for n in numbers], "number long"))
+    assert sorted(r.number for r in bitmaps.marked(near, F.col("number"), bits).collect()) == numbers
+    assert bitmaps.marked(near, F.col("number"), bitmaps.bitmap(near.limit(0))).count() == 0
+
+
+def test_bands_with_the_same_members_are_compared_once(spark):
+    groups = {1: [1, 2], 2: [1, 2], 3: [1, 2, 3], 4: [4], 5: [1, 4, 3], 6: [3, 2, 1]}
+    keys = spark.createDataFrame([(g, i) for g, ids in groups.items() for i in ids], "group long, id long")
+    left = {}
+    for row in near_duplicates.distinct_groups(keys).collect():
+        left.setdefault(row["group"], set()).add(row["id"])
+    assert left == {1: {1, 2}, 3: {1, 2, 3}, 5: {1, 3, 4}}
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rows = [(i, f"s{i % 4}" if i % 9 else None, 5 + i % 17) for i in range(4000)]
     table = spark.createDataFrame(rows, "doc_id long, source string, size long")
