@@ -46,39 +46,45 @@ def _bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return text[new], term[new], np.diff(np.append(new, len(term))), np.diff(words.starts)
 
 
+def pack_shard(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """A shard's row from its parts: documents' ids, and text, term and frequency of each posting,
+    and the texts' lengths.  Empties ``parts``, so that a task never holds two copies of them."""
+    shift = np.cumsum([0, *(len(p[0]) for p in parts)])
+    ids, lengths = (np.concatenate([p[k] for p in parts]) for k in (0, 4))
+    doc = np.concatenate([p[1] + at for p, at in zip(parts, shift.astype(np.int32))])
+    term, tf = (np.concatenate([p[k] for p in parts]) for k in (2, 3))
+    parts.clear()
+    names, name = np.unique(term, return_inverse=True)
+    del term
+    name = name.astype(np.int32)
+    common = np.flatnonzero((np.bincount(name, minlength=len(names)) * 10 > len(ids))[name])
+    kin = np.full(len(ids), len(names))
+    np.minimum.at(kin, doc[common], name[common])
+    place = np.empty(len(ids), np.int32)
+    place[np.lexsort((lengths, kin))] = np.arange(len(ids))
+    moved = np.argsort(place)
+    order = np.lexsort((place[doc], name))
+    columns = [ids[moved], lengths[moved].astype(np.int64), names, np.bincount(name).astype(np.int32),
+               place[doc][order], tf[order]]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([uuid.uuid4().hex]), pa.array([len(ids)]), pa.array([int(lengths.sum())]),
+         *(pa.array([_squeeze(c)], pa.binary()) for c in columns)], ["shard", "n_docs", "n_words", *FIELDS])
+
+
 def build_index(docs: DataFrame) -> DataFrame:
     """One row for each shard: documents' ids and lengths, terms, and postings by term."""
-    def shard(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        shift = np.cumsum([0, *(len(p[0]) for p in parts)])
-        ids, lengths = (np.concatenate([p[k] for p in parts]) for k in (0, 4))
-        doc = np.concatenate([p[1] + at for p, at in zip(parts, shift)])
-        term, tf = (np.concatenate([p[k] for p in parts]) for k in (2, 3))
-        names, name = np.unique(term, return_inverse=True)
-        common = np.flatnonzero((np.bincount(name, minlength=len(names)) * 10 > len(ids))[name])
-        kin = np.full(len(ids), len(names))
-        np.minimum.at(kin, doc[common], name[common])
-        place = np.empty(len(ids), np.int64)
-        place[np.lexsort((lengths, kin))] = np.arange(len(ids))
-        moved = np.argsort(place)
-        order = np.lexsort((place[doc], name))
-        columns = [ids[moved], lengths[moved].astype(np.int64), names, np.bincount(name).astype(np.int32),
-                   place[doc][order].astype(np.int32), tf[order].astype(np.int32)]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([uuid.uuid4().hex]), pa.array([len(ids)]), pa.array([int(lengths.sum())]),
-             *(pa.array([_squeeze(c)], pa.binary()) for c in columns)], ["shard", "n_docs", "n_words", *FIELDS])
-
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in slices(batches):
             text, term, tf, lengths = _bags(batch.column("text"))
             if len(lengths):  # documents without words count too, wherever they lie
-                parts.append((batch.column("doc_id").to_numpy(), text, term, tf, lengths))
+                parts.append((batch.column("doc_id").to_numpy(), text.astype(np.int32), term, tf.astype(np.int32), lengths))
             held += batch.column("text").nbytes
             if held > SHARD_BYTES and parts:
-                yield shard(parts)
-                parts, held = [], 0
+                yield pack_shard(parts)
+                held = 0
         if parts:
-            yield shard(parts)
+            yield pack_shard(parts)
 
     return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, INDEX)
 
@@ -103,10 +109,13 @@ class Shard:
 
     def __init__(self, row: dict, mean_length: float = 1.0):
         self.ids, lengths, self.terms, counts, self.docs, tfs = (_spread(row[name], t) for name, t in FIELDS.items())
-        self.impacts = tfs * (K1 + 1) / (tfs + K1 * (1 - B + B * lengths[self.docs] / mean_length))
-        term, block = np.repeat(np.arange(len(self.terms)), counts), self.docs // BLOCK
-        self.starts = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])))
-        self.sizes = np.diff(np.append(self.starts, len(term)))
+        self.impacts = (K1 * (1 - B + B * lengths / mean_length))[self.docs]
+        self.impacts += tfs
+        np.divide(tfs * (K1 + 1), self.impacts, out=self.impacts)
+        del tfs
+        term, block = np.repeat(np.arange(len(self.terms), dtype=np.int32), counts), self.docs // BLOCK
+        self.starts = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (block[1:] != block[:-1]))).astype(np.int32)
+        self.sizes = np.diff(np.append(self.starts, np.int32(len(term))))
         self.blocks, self.most = block[self.starts], np.maximum.reduceat(self.impacts, self.starts)
         self.first = np.searchsorted(term[self.starts], np.arange(len(self.terms) + 1))
 
@@ -132,7 +141,7 @@ class Shard:
                 least = np.partition(scores, -k)[-k]
                 keep = scores >= least * (1 - 1e-9)
                 ids, scores = ids[keep], scores[keep]
-            done, step = done + step, step * 2
+            done, step = done + step, step * 8
         return ids, scores
 
 

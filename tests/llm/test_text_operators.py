@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -256,6 +257,23 @@ def test_search_equals_scoring_every_document(docs, no_docs):
     assert search.top_k(no_docs, no_docs.withColumnRenamed("doc_id", "query_id")).count() == 0
 
 
+def test_packing_a_shard_takes_little_memory_for_each_posting():
+    docs, each = 4000, 250
+    rng = np.random.default_rng(1)
+    tracemalloc.start()
+    try:
+        terms = np.sort(rng.integers(0, 100_000, (docs, each), np.uint64), axis=1).ravel()
+        parts = [(np.arange(docs), np.repeat(np.arange(docs, dtype=np.int32), each), terms,
+                  np.ones(docs * each, np.int32), np.full(docs, each))]
+        del terms
+        row = search.pack_shard(parts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert row.column("n_docs")[0].as_py() == docs and not parts
+    assert peak < 70 * docs * each
+
+
 def test_search_scores_do_not_depend_on_where_blank_documents_lie(spark):
     table = spark.createDataFrame([(1, "red fish"), (2, "blue fish"), (3, ""), (4, None)], "doc_id long, text string")
     apart = table.where("doc_id < 3").coalesce(1).union(table.where("doc_id > 2").coalesce(1))
