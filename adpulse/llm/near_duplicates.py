@@ -205,7 +205,8 @@ def _star_members(large: DataFrame, attach: Callable[[DataFrame], DataFrame],
 
 def links_within(keys: DataFrame, attach: Callable[[DataFrame], DataFrame],
                  compare: Callable[[pa.Table], _Survivors]) -> DataFrame:
-    """Links (src, dst) that join all similar members of each group of ``keys`` (group, id, rank).
+    """Links (src, dst) that join all similar members of each group of ``keys`` (group, id, rank,
+    and ``members``, the group's size, if it is known).
 
     ``attach`` adds to each row what ``compare`` needs.  Groups of up to ``SLICE_ROWS`` members
     are compared within one task.  In a larger one, all members first meet the highest ranks.  The
@@ -214,7 +215,7 @@ def links_within(keys: DataFrame, attach: Callable[[DataFrame], DataFrame],
     in proportion to its size.  What is left of it is dealt out in an eighth of the group at a
     time or in ``PART_ROWS``, whichever is less, and a task holds two such parts."""
     sizes = keys.groupBy("group").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    sized = keys.join(sizes, "group")
+    sized = keys if "members" in keys.columns else keys.join(sizes, "group")
     stars = stored(_star_members(sized.where(F.col("members") > SLICE_ROWS), attach, compare), "stars")
     per_star = stars.where("group is not null").groupBy("group", "star").agg(F.count(F.lit(1)).alias("n"))
     joined = F.when(F.col("star").isNotNull(), F.struct("n", "star"))
@@ -260,32 +261,26 @@ def in_bands(classes: DataFrame, n_bands: int) -> DataFrame:
 
 
 def distinct_groups(keys: DataFrame) -> DataFrame:
-    """The rows (group, id) of groups with two members or more, one group for each set of members:
-    similar texts meet in most bands, and often no others do."""
+    """The rows (group, id, members) of groups with two members or more, one group for each set of
+    members: similar texts meet in most bands, and often no others do."""
     keys = keys.repartition("group")
     part = lambda k: F.sum(F.shiftrightunsigned(F.xxhash64("id", F.lit(k)), 28))
     sets = keys.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("first"),
                                      F.max("id").alias("last"), part(3).alias("a"), part(4).alias("b"))
     one = sets.where("members > 1").groupBy("members", "first", "last", "a", "b").agg(F.min("group").alias("group"))
-    return keys.join(one.select("group"), "group")
+    return keys.join(one.select("group", "members"), "group")
 
 
-def candidate_links(classes: DataFrame, needed: list[int], n_bands: int) -> DataFrame:
-    """Links (src, dst) that join the pairs surviving the comparison in each band."""
-    keys = stored(distinct_groups(in_bands(classes, n_bands)), "bands")
-    return links_within(keys.withColumn("rank", F.xxhash64("id")),
-                        lambda rows: rows.join(classes.select("id", "signature"), "id"),
-                        lambda group: _Survivors(group, needed))
+def ranked(keys: DataFrame) -> DataFrame:
+    """``keys`` (group, id, members) with ``rank``: how many members all groups of this id have together.
+    The text that others are copies of meets the most."""
+    return keys.withColumn("rank", F.sum("members").over(Window.partitionBy("id")))
 
 
-def ranked(blocks: DataFrame, classes: DataFrame, n_bands: int) -> DataFrame:
-    """``blocks`` with ``rank``: in large ones, how many members share bands with this one, counted
-    once for each band.  The text that others are copies of shares the most."""
-    large = blocks.groupBy("block").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > SLICE_ROWS)
-    keys = in_bands(classes.join(blocks.join(large, "block", "left_semi"), "id", "left_semi"), n_bands)
-    shared = keys.groupBy("group").agg(F.count(F.lit(1)).alias("sharing"))
-    ranks = keys.join(shared, "group").groupBy("id").agg(F.sum("sharing").alias("rank"))
-    return blocks.join(ranks, "id", "left").select(F.col("block").alias("group"), "id", F.coalesce("rank", F.lit(0)).alias("rank"))
+def candidate_links(keys: DataFrame, classes: DataFrame, needed: list[int]) -> DataFrame:
+    """Links (src, dst) that join the pairs surviving the comparison in each band."""
+    return links_within(keys, lambda rows: rows.join(classes.select("id", "signature"), "id"),
+                        lambda group: _Survivors(group, needed))
 
 
 def verified_links(docs: DataFrame, classes: DataFrame, blocks: DataFrame, needed: list[int],
@@ -309,10 +304,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     classes = stored(sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*set_key).agg(
         F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "classes")
     needed = least_matches(similarity, MISS, n_bands * BAND_VALUES)
-    candidates = stored(candidate_links(classes, needed, n_bands), "candidates")
+    keys = stored(ranked(distinct_groups(in_bands(classes, n_bands))), "bands")
+    candidates = stored(candidate_links(keys, classes, needed), "candidates")
     ends = lambda links: links.select(F.explode(F.array("src", "dst")).alias("id"))
-    blocks = stored(connected_components(ends(candidates), candidates).withColumnRenamed("component", "block"), "blocks")
-    links = stored(verified_links(docs, classes, ranked(blocks, classes, n_bands), needed, similarity), "links")
+    ranks = keys.groupBy("id").agg(F.first("rank").alias("rank"))
+    blocks = stored(connected_components(ends(candidates), candidates).withColumnRenamed("component", "group").join(
+        ranks, "id"), "blocks")
+    links = stored(verified_links(docs, classes, blocks, needed, similarity), "links")
     groups = connected_components(ends(links), links)
     named = classes.drop("signature").join(groups, "id", "left").select(
         *set_key, F.coalesce("component", "id").alias("component_id"))

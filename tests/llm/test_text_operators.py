@@ -184,6 +184,25 @@ def test_copies_settled_by_leaders_do_not_meet_again(spark, monkeypatch):
     assert met.value < 5000  # a thousand equal rows make half a million pairs
 
 
+def test_large_groups_are_ranked_without_a_second_pass_over_the_bands(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SLICE_ROWS", 4)
+    passes, in_bands = [], near_duplicates.in_bands
+    monkeypatch.setattr(near_duplicates, "in_bands", lambda *given: passes.append(given) or in_bands(*given))
+    # Made-up copies of one text, each with another word changed.
+    copies = [" ".join("edit" if i == 9 * k else f"w{i}" for i in range(200)) for k in range(20)]
+    table = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.near_duplicates(table).collect()} == {0}
+    assert len(passes) == 1
+
+
+def test_the_text_that_meets_most_others_leads_each_of_its_bands(spark):
+    groups = {1: [5, 1, 2], 2: [5, 3], 3: [5, 4, 6, 7], 4: [1, 2]}
+    keys = spark.createDataFrame([(g, i) for g, ids in groups.items() for i in ids], "group long, id long")
+    found = near_duplicates.ranked(near_duplicates.distinct_groups(keys)).collect()
+    assert {(r["group"], r["id"]): (r["members"], r["rank"]) for r in found} == {
+        (g, i): (len(ids), sum(len(other) for other in groups.values() if i in other)) for g, ids in groups.items() for i in ids}
+
+
 def test_one_row_of_each_group_stays_when_ids_repeat_or_are_missing(spark):
     texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abc"]
     rows = [(1, texts[0]), (1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (5, texts[2])]
