@@ -1,11 +1,13 @@
-"""Exact top-k BM25 search with block-max WAND pruning, shard by shard.
+"""Exact top-k BM25 search with block-max pruning, shard by shard.
 
 The corpus is indexed in shards of some ten million words.  Within a shard,
-documents that share common words are neighbours, and each term's postings are cut
-into blocks of ``BLOCK`` documents with the highest impact that the term has there.
-A query adds these up to a bound for every block, scores blocks from the highest
-bound down, and stops at the first bound below its k-th best score so far.  Scores
-use statistics of the whole corpus, so the shards' best documents merge exactly.
+documents that share common words are neighbours.  A query first adds up the few
+postings of its rarer terms.  Frequent terms have a table for each block of ``BLOCK``
+documents, with the highest impact that the term has there.  These give a bound for every
+block; a query scores the blocks of highest bound, and then only those whose bound reaches
+its k-th best score so far.  A block is scored for all queries that need it at once, as a
+product of matrices.  Scores use statistics of the whole corpus, so the shards' best
+documents merge exactly.
 
 A query is a whole text and every word counts as often as it occurs.  Words are
 compared in lower case (A-Z only).  Null, empty and blank texts find nothing and are
@@ -32,6 +34,13 @@ BLOCK = 64
 SHARD_BYTES = 48 << 20
 QUERY_ROWS = 200
 TERM_BLOCKS = 16
+#: Share of a shard's documents above which a term is frequent.
+FREQUENT = 0.05
+#: Most cells for each posting in the table of frequent terms; terms that do not fit are scored like rare ones.
+CELLS = 2
+FIRST_BLOCKS = 8
+#: Scores that a task holds at once: documents of a shard times queries.
+SCORES = 4 << 20
 INDEX = "shard string, n_docs long, n_words long, doc_ids binary, lengths binary, terms binary, counts binary, docs binary, tfs binary"
 FIELDS = {"doc_ids": np.int64, "lengths": np.int64, "terms": np.uint64, "counts": np.int32, "docs": np.int32, "tfs": np.int32}
 
@@ -105,44 +114,65 @@ def places(names: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 class Shard:
-    """An index shard ready for queries, with impacts for a mean length over the corpus."""
+    """An index shard ready for queries, with impacts for a mean length over the corpus.
+
+    ``table`` has for each block of documents the impacts of the frequent terms on them, and
+    ``most`` the highest of each term; ``line`` is a term's row there, -1 for all other terms."""
 
     def __init__(self, row: dict, mean_length: float = 1.0):
-        self.ids, lengths, self.terms, counts, self.docs, tfs = (_spread(row[name], t) for name, t in FIELDS.items())
+        self.ids, lengths, self.terms, self.counts, self.docs, tfs = (_spread(row[name], t) for name, t in FIELDS.items())
         self.impacts = (K1 * (1 - B + B * lengths / mean_length))[self.docs]
         self.impacts += tfs
         np.divide(tfs * (K1 + 1), self.impacts, out=self.impacts)
         del tfs
-        term, block = np.repeat(np.arange(len(self.terms), dtype=np.int32), counts), self.docs // BLOCK
-        self.starts = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (block[1:] != block[:-1]))).astype(np.int32)
-        self.sizes = np.diff(np.append(self.starts, np.int32(len(term))))
-        self.blocks, self.most = block[self.starts], np.maximum.reduceat(self.impacts, self.starts)
-        self.first = np.searchsorted(term[self.starts], np.arange(len(self.terms) + 1))
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best ``k`` documents, and of any that tie with the last."""
-        at, held = places(self.terms, terms)
-        sizes = self.first[at + 1] - self.first[at]
-        entries, weight = stretches(self.first[at], sizes), np.repeat(weights[held], sizes)
-        blocks = self.blocks[entries]
-        bounds = np.bincount(blocks, weight * self.most[entries], len(self.ids) // BLOCK + 1)
-        order = np.argsort(-bounds)
-        bounds = bounds[order] * (1 + 1e-9)
-        ids, scores, least, done, step = self.ids[:0], bounds[:0], 0.0, 0, 4
-        while done < len(order) and bounds[done] > 0 and bounds[done] >= least:
-            chosen = np.zeros(len(order), bool)
-            chosen[order[done:done + step][bounds[done:done + step] >= least]] = True
-            now = np.flatnonzero(chosen[blocks])
-            postings = stretches(self.starts[entries[now]], self.sizes[entries[now]])
-            total = np.bincount(self.docs[postings], np.repeat(weight[now], self.sizes[entries[now]]) * self.impacts[postings])
-            found = np.flatnonzero(total > 0)
-            ids, scores = np.append(ids, self.ids[found]), np.append(scores, total[found])
-            if len(scores) > k:
-                least = np.partition(scores, -k)[-k]
-                keep = scores >= least * (1 - 1e-9)
-                ids, scores = ids[keep], scores[keep]
-            done, step = done + step, step * 8
-        return ids, scores
+        self.firsts = np.cumsum(self.counts) - self.counts
+        frequent = np.flatnonzero(self.counts > len(self.ids) * FREQUENT)
+        frequent = frequent[np.argsort(-self.counts[frequent], kind="stable")][:CELLS * len(self.docs) // len(self.ids)]
+        self.line = np.full(len(self.terms), -1, np.int32)
+        self.line[frequent] = np.arange(len(frequent))
+        self.table = np.zeros((-(-len(self.ids) // BLOCK), len(frequent), BLOCK))
+        for line, term in enumerate(frequent.tolist()):
+            postings = slice(self.firsts[term], self.firsts[term] + self.counts[term])
+            self.table[self.docs[postings] // BLOCK, line, self.docs[postings] % BLOCK] = self.impacts[postings]
+        self.most = self.table.max(axis=2)
+
+    def search(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, its terms and their weights: ids and scores of the best ``k`` documents,
+        and of any that tie with the last."""
+        at_once = max(1, SCORES // len(self.ids))
+        for start in range(0, len(queries), at_once):
+            yield from self._search(queries[start:start + at_once], k)
+
+    def _search(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        scores = np.empty((len(queries), len(self.table), BLOCK))
+        weights = np.zeros((len(queries), self.most.shape[1]))
+        for query, (terms, weight) in enumerate(queries):
+            at, held = places(self.terms, terms)
+            line, weight = self.line[at], weight[held]
+            weights[query, line[line >= 0]] = weight[line >= 0]
+            at, weight = at[line < 0], weight[line < 0]
+            postings = stretches(self.firsts[at], self.counts[at])
+            scores[query] = np.bincount(self.docs[postings], np.repeat(weight, self.counts[at]) * self.impacts[postings],
+                                        scores[query].size).reshape(-1, BLOCK)
+
+        def add_frequent(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(axis=0)).tolist():
+                asking = np.flatnonzero(wanted[:, block])
+                scores[asking, block] += weights[asking] @ self.table[block]
+
+        bounds = (scores.max(axis=2) + weights @ self.most.T) * (1 + 1e-9)
+        first = np.argsort(-bounds, axis=1)[:, :FIRST_BLOCKS]
+        done = np.zeros(bounds.shape, bool)
+        np.put_along_axis(done, first, True, axis=1)
+        add_frequent(done)
+        best = np.take_along_axis(scores, first[:, :, None], axis=1).reshape(len(queries), -1)
+        least = np.partition(best, -k, axis=1)[:, -k] * (1 - 1e-9) if best.shape[1] > k else np.zeros(len(queries))
+        add_frequent(~done & (bounds >= least[:, None]))
+        for score, enough in zip(scores.reshape(len(queries), -1), least):
+            found = np.flatnonzero((score >= enough) & (score > 0))
+            if len(found) > k:
+                found = found[score[found] >= np.partition(score[found], -k)[-k] * (1 - 1e-9)]
+            yield self.ids[found], score[found]
 
 
 def _ask(index: DataFrame, questions: DataFrame, read, answer, schema: str) -> DataFrame:
@@ -204,7 +234,8 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         order = np.argsort(asked, kind="stable")
         asked, terms, weights = asked[order], terms[order].view(np.uint64), weights[order]
         edges = np.flatnonzero(np.append(True, asked[1:] != asked[:-1])).tolist()
-        found = [(asked[a], *shard.search(terms[a:b], weights[a:b], k)) for a, b in zip(edges, [*edges[1:], len(asked)])]
+        bags = [(terms[a:b], weights[a:b]) for a, b in zip(edges, [*edges[1:], len(asked)])]
+        found = [(asked[a], *best) for a, best in zip(edges, shard.search(bags, k))]
         return pa.RecordBatch.from_arrays(
             [pa.array(np.repeat([f[0] for f in found], [len(f[1]) for f in found])),
              *(pa.array(np.concatenate([f[i] for f in found])) for i in (1, 2))], ["query_id", "doc_id", "score"])

@@ -293,6 +293,26 @@ def test_packing_a_shard_takes_little_memory_for_each_posting():
     assert peak < 70 * docs * each
 
 
+def test_search_reads_few_postings_of_frequent_words(monkeypatch):
+    docs, rng = 3000, np.random.default_rng(3)
+    tf = rng.poisson(1 / np.arange(1, 2001) ** 0.7, (docs, 2000))
+    doc, term = np.nonzero(tf)
+    lengths = tf.sum(axis=1)
+    row = search.pack_shard([(np.arange(docs), doc.astype(np.int32), term.astype(np.uint64), tf[doc, term].astype(np.int32), lengths)])
+    shard = search.Shard(row.to_pylist()[0], lengths.mean())
+    weights = np.log1p((docs + 1) / ((tf > 0).sum(axis=0) + 0.5))
+    impacts = tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * lengths / lengths.mean())[:, None])
+    asked = [np.flatnonzero(tf[k]) for k in range(0, docs, 100)]
+    stretches, read = search.stretches, []
+    monkeypatch.setattr(search, "stretches", lambda starts, sizes: read.append(sizes.sum()) or stretches(starts, sizes))
+    found = list(shard.search([(terms.astype(np.uint64), weights[terms]) for terms in asked], 10))
+    for terms, (ids, scores) in zip(asked, found, strict=True):
+        expected = impacts[:, terms] @ weights[terms]
+        assert set(ids) == set(np.argsort(-expected)[:10])
+        assert np.allclose(scores, expected[ids], rtol=1e-12)
+    assert sum(read) < 0.5 * sum((tf[:, terms] > 0).sum() for terms in asked)
+
+
 def test_search_scores_do_not_depend_on_where_blank_documents_lie(spark):
     table = spark.createDataFrame([(1, "red fish"), (2, "blue fish"), (3, ""), (4, None)], "doc_id long, text string")
     apart = table.where("doc_id < 3").coalesce(1).union(table.where("doc_id > 2").coalesce(1))
